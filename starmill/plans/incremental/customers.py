@@ -1,0 +1,49 @@
+"""Three ways to keep the customer dimension in step: overwriting, keeping history, and inferring members."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.operators.dimensions import infer_members, number_members, resolve_key
+from starmill.operators.history import validity_periods
+from starmill.retail import incremental
+from starmill.retail.sales import sale_rows
+from starmill.retail.tables import UPDATE_ORDER, read_table
+from starmill.sources.versioned import VersionedTable
+from starmill.sources.zones import zones_at
+
+TRACKED_ATTRIBUTES = ("city", "state", "loyalty_tier")
+
+
+def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the customer dimension and merge the updates into it. Known customers keep their keys."""
+    dimension = VersionedTable(spark, f"{zones_at(spark, root).curated}/current_customers")
+    incremental.start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
+    incremental.merge_customer_updates(dimension, read_table(spark, data_dir, "customer_updates"))
+    return dimension.read().drop(*UPDATE_ORDER)
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return each customer's successive cities, states and tiers with the period each was valid."""
+    exported = incremental.first_per_id(read_table(spark, data_dir, "raw_customers"), "customer_id")
+    updates = read_table(spark, data_dir, "customer_updates")
+    versions = incremental.versions_over_time(exported, updates, "customer_id", TRACKED_ATTRIBUTES)
+    history = VersionedTable(spark, f"{zones_at(spark, root).curated}/customer_history")
+    history.replace(validity_periods(versions, "customer_id", TRACKED_ATTRIBUTES))
+    return history.read()
+
+
+def inferred_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give every customer that only the sales know a placeholder row, and count the sales that each key takes."""
+    sales = read_table(spark, data_dir, "raw_sales").select("customer_id", "order_datetime")
+    registered = number_members(read_table(spark, data_dir, "raw_customers"), "customer_id", "customer_sk")
+    extended = infer_members(registered, sales, "customer_id", "customer_sk")
+    table = VersionedTable(spark, f"{zones_at(spark, root).curated}/customers_with_inferred")
+    table.replace(extended.withColumnRenamed("customer_id", "customer_code"))
+
+    dimension = table.read()
+    activity = (
+        resolve_key(sales, "customer_id", dimension, "customer_code", "customer_sk", null_safe=True)
+        .groupBy("customer_sk")
+        .agg(sale_rows(), F.min("order_datetime").alias("first_sale"))
+    )
+    return dimension.join(activity, "customer_sk", "left").fillna(0, ["sale_rows"])

@@ -1,0 +1,11 @@
+"""Access to the plain SQL statements that say what jobs return."""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def statement_of(job: Callable) -> str | None:
+    """The DuckDB query in the ``.sql`` file that lies beside a job and bears its name, if there is one."""
+    package = job.__module__.rpartition(".")[0]
+    file = files(package) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
