@@ -1,6 +1,8 @@
 """Comparing what Spark returns with what DuckDB computes from the same tables."""
 
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -28,6 +30,13 @@ def rows(table: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, found), key=_sort_key)
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as output:
+        table.explain()
+    return output.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
     actual, expected = rows(actual), rows(expected)
