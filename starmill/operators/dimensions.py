@@ -11,6 +11,7 @@ from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.frames import named, stack, union_by_name
 from starmill.operators.joins import JoinType, lookup
 from starmill.operators.keys import add_surrogate_key, next_key
+from starmill.sources.scratch import materialize
 
 UNKNOWN_KEY = 0
 
@@ -73,22 +74,20 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     return facts
 
 
-def upsert_dimension(
+def changed_members(
     dimension: DataFrame, changes: DataFrame, code: str, key: str, version: Sequence[str]
 ) -> DataFrame:
-    """Overwrite members with their latest version. Known codes keep their keys, and new ones get the next keys.
+    """The rows to merge into a dimension to overwrite its members with their latest versions.
 
-    The dimension holds the version columns too, so a change that arrives after a newer one has no effect.
+    Known codes keep their keys, and new ones get the next keys in code order. The dimension holds the version
+    columns too, so a change that arrives after a newer one has no effect.
     """
-    latest = keep_latest(changes.dropna(subset=[code]), [code], version)
-    newcomers = latest.join(dimension, code, "left_anti")
-    numbered = add_surrogate_key(newcomers, key, [code], start=next_key(dimension, key))
-
-    update = F.col("_update")
-    is_newer = F.struct(*(update[name].alias(name) for name in version)) > F.struct(*version)
-    paired = dimension.join(latest.select(code, F.struct("*").alias("_update")), code, "left")
-    attributes = {name: F.when(is_newer, update[name]).otherwise(F.col(name)) for name in latest.columns}
-    return paired.withColumns(attributes).select(*dimension.columns).unionByName(numbered)
+    latest = materialize(keep_latest(changes.dropna(subset=[code]), [code], version))
+    stored = dimension.select(code, key, F.struct(*version).alias("_stored_version"))
+    updated = stored.join(latest, code).where(F.struct(*version) > F.col("_stored_version")).drop("_stored_version")
+    # Narrowed down to the changed codes first, the dimension is scanned rather than shuffled when changes are few.
+    newcomers = latest.join(stored.join(latest, code, "left_semi"), code, "left_anti")
+    return add_surrogate_key(newcomers, key, [code], start=next_key(dimension, key)).unionByName(updated)
 
 
 def infer_members(members: DataFrame, facts: DataFrame, code: str, key: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_of
+from starmill.operators.dedup import keep_latest
 from starmill.operators.frames import rows_of, union_by_name
 from starmill.operators.joins import lookup
-from starmill.operators.windows import next_value, previous_value, running_sum, sliced_window
+from starmill.operators.windows import SlicedWindow
 from starmill.sources.scratch import materialize
 
 _STATE = "_state"
-_EARLIER = "_earlier"
 _DAY = "_day"
+_CHANGE_DAY = "_change_day"
 
 
 def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -22,55 +23,56 @@ def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> D
     A null ``valid_from`` means since ever. A version that changes no tracked column is dropped. The others get a
     ``version_no`` from 1, an exclusive ``valid_to`` and ``is_current``.
     """
-    timeline = {"group_by": [key], "order_by": ["valid_from"], "slice_by": date_of("valid_from")}
-    state = F.struct(*tracked)
-    compared = sliced_window(versions, {_EARLIER: previous_value(state)}, **timeline)
-    changes = materialize(compared.where(~state.eqNullSafe(F.col(_EARLIER))).select(key, *tracked, "valid_from"))
-    periods = sliced_window(
-        changes, {"version_no": running_sum(F.lit(1)), "valid_to": next_value(F.col("valid_from"))}, **timeline
-    )
-    return periods.select(
+    timeline = SlicedWindow([key], order_by=["valid_from"], slice_by=date_of("valid_from"))
+    compared = timeline.with_previous(versions, "previous", *tracked)
+    changes = materialize(compared.where(~F.struct(*tracked).eqNullSafe(F.col("previous"))).drop("previous"))
+    numbered = timeline.with_sums(changes, {"versions": F.lit(1)})
+    return timeline.with_next(numbered, "next", "valid_from").select(
         key,
-        F.col("version_no").cast("int"),
+        F.col("versions_so_far").cast("int").alias("version_no"),
         *tracked,
         "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("next.valid_from").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
     )
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
-    """Add to each event the columns of its key's version in force at ``moment``, or nulls if there is none.
+def aggregate_as_of(
+    events: DataFrame, versions: DataFrame, key: str, moment: str, aggregates: Sequence[Column]
+) -> DataFrame:
+    """Sum events up into rows that share a key, a date and the key's version in force, with that version's columns.
+
+    ``versions`` has one row per key and ``valid_from``, where null means since ever. Events without a version get
+    nulls. Only the date of the returned ``moment`` is meaningful, and the caller adds the rows up further.
 
-    ``versions`` has one row per key and ``valid_from``, where null means since ever. Events and versions are
-    merged along the time line a day at a time, so a key with many of both never pairs them up. Sum up events
-    that share key and moment beforehand.
+    Events and versions are merged along a time line and never paired. On most days a key does not change: its
+    events of such a day become one row, and all those rows share one time line. Each day with a change has a time
+    line of its own. So a task sees at most one row per day of a key, or one day of it.
     """
     attributes = [name for name in versions.columns if name not in (key, "valid_from")]
-    changes = versions.dropna(subset=[key]).select(
-        key, F.col("valid_from").alias(moment), F.struct(*attributes).alias(_STATE)
+    changes = materialize(
+        versions.dropna(subset=[key]).select(
+            key,
+            F.col("valid_from").alias(moment),
+            date_of("valid_from").alias(_CHANGE_DAY),
+            F.struct(*attributes).alias(_STATE),
+        )
+    )
+    change_days = changes.select(key, F.col(_CHANGE_DAY).alias(_DAY), _CHANGE_DAY).dropna().distinct()
+    coarse_moment = F.when(F.col(_CHANGE_DAY).isNull(), F.col(_DAY).cast("timestamp_ntz")).otherwise(F.col(moment))
+    summed = (
+        lookup(events.withColumn(_DAY, date_of(moment)), change_days, [key, _DAY], "left")
+        .groupBy(key, _CHANGE_DAY, coarse_moment.alias(moment))
+        .agg(*aggregates)
     )
     is_event = F.col(_STATE).isNull()
-    timeline = sliced_window(
-        union_by_name([events, changes]),
-        {_EARLIER: previous_value(F.col(_STATE))},
-        group_by=[key],
-        order_by=[moment, is_event],
-        slice_by=date_of(moment),
+    timeline = Window.partitionBy(key, _CHANGE_DAY).orderBy(moment, is_event).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_by_name([summed, changes.dropna(subset=[_CHANGE_DAY]), _overnight_states(changes, key, moment)])
+        .withColumn("_in_force", F.last(_STATE, ignorenulls=True).over(timeline))
+        .where(is_event)
+        .select(*summed.drop(_CHANGE_DAY).columns, "_in_force.*")
     )
-    return timeline.where(is_event).select(*events.columns, f"{_EARLIER}.*")
-
-
-def coarsen_moments(events: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
-    """Move events to midnight on days without a new version of their key.
-
-    ``as_of_join`` finds the same versions afterwards, but the events of such a day can first be summed into one
-    row. That pays off for keys with many events a day.
-    """
-    change_days = versions.select(key, date_of("valid_from").alias(_DAY), F.lit(True).alias("_changes")).distinct()
-    flagged = lookup(events.withColumn(_DAY, date_of(moment)), change_days, [key, _DAY], "left")
-    coarse = F.when(F.col("_changes"), F.col(moment)).otherwise(F.col(_DAY).cast("timestamp_ntz"))
-    return flagged.withColumn(moment, coarse).select(*events.columns)
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -95,3 +97,12 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
     differing = paired.where(~before.eqNullSafe(after)).select(key, cells)
     return differing.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def _overnight_states(changes: DataFrame, key: str, moment: str) -> DataFrame:
+    """The state that each change day leaves to the quiet days after it, and the state that it starts from."""
+    closing = keep_latest(changes, [key, _CHANGE_DAY], [moment])
+    days = closing.withColumn("_opening", F.lag(_STATE).over(Window.partitionBy(key).orderBy(_CHANGE_DAY)))
+    for_quiet_days = {_CHANGE_DAY: F.lit(None), moment: moment, _STATE: _STATE}
+    for_the_day = {_CHANGE_DAY: _CHANGE_DAY, moment: F.lit(None), _STATE: "_opening"}
+    return days.select(key, rows_of([for_quiet_days, for_the_day])).dropna(subset=[_STATE])

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions import quoted
 from starmill.sources.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 MAX_HOT_KEYS = 1000
+MAX_SALTS = 1024
 HOT_KEY_SAMPLE = 0.01
 
 _KEY = "_join_key"
@@ -23,7 +25,7 @@ def lookup(
     """Equi-join ``rows`` to ``table`` on equally named and typed columns, with the result of a plain join.
 
     The table is broadcast if its size allows, so that the rows are not shuffled at all. Otherwise the most
-    frequent keys of the rows are salted over all tasks. With ``null_safe``, null keys match each other.
+    frequent keys of the rows are salted over many tasks. With ``null_safe``, null keys match each other.
     """
     if null_safe:
         # Structs are equal when their null fields line up.
@@ -63,15 +65,17 @@ def broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Jo
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", *, hot: Sequence[int]
 ) -> DataFrame:
-    """Shuffle join that spreads the rows of each hot key over all tasks and copies its table rows to each.
+    """Shuffle join that spreads the rows of each hot key over many tasks and copies its table rows to each.
 
-    Adaptive execution cannot do this when the table ends in an aggregation on the join key, as most lookup
-    tables do. The salt is the input partition, which stays the same when a lost task is retried.
+    Adaptive execution alone cannot split a skewed join whose table ends in an aggregation on the join key, as most
+    lookup tables do. Once salted, both sides have shuffles of their own, so it also splits what is still too large.
+    The salt is the input partition, which stays the same when a lost task is retried.
     """
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _among(F.xxhash64(*on), hot)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    hashes = ", ".join(f"{key}L" for key in hot) or "NULL"
+    is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _rows_first(spread.join(copied, [*on, _SALT], how).drop(_SALT), rows)
@@ -83,10 +87,6 @@ def with_match_count(rows: DataFrame, table: DataFrame, key: str, name: str) ->
     return lookup(rows, measured(matches), [key], "left").fillna(0, [name])
 
 
-def _among(value: Column, choices: Sequence[int]) -> Column:
-    return value.isin(list(choices)) if choices else F.lit(False)
-
-
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     """Undo the move of the join columns to the front."""
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -17,6 +17,7 @@ def merge_into(
     *,
     combine: Combine | None = None,
     within: Column | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
     batch_id: int | None = None,
 ) -> None:
     """Replace the stored rows of each changed key, rewriting only the partitions that lose or gain rows.
@@ -28,12 +29,13 @@ def merge_into(
         combine: Reduces the changes together with the stored rows of their keys to the rows to keep. By
             default the changes win.
         within: A condition that every affected stored row meets. It spares the search a scan of the others.
+        audit: Is shown the merged table, and keeps it from becoming current by raising.
         batch_id: The stream batch that the changes come from, so that a replayed batch is skipped.
     """
     if table.holds_batch(batch_id):
         return
     if not table.version():
-        table.replace(changes, batch_id=batch_id)
+        table.replace(changes, audit=audit, batch_id=batch_id)
         return
     changed_keys = measured(changes.select(*keys).distinct())
     partitions = _touched_partitions(table, changes, changed_keys, within)
@@ -41,7 +43,7 @@ def merge_into(
     if combine is not None:
         changes = combine(lookup(stored, changed_keys, keys, "left_semi", null_safe=True).unionByName(changes))
     unchanged = lookup(stored, changed_keys, keys, "left_anti", null_safe=True)
-    table.replace(unchanged.unionByName(changes), partitions, batch_id=batch_id)
+    table.replace(changes, partitions, carried_over=unchanged, audit=audit, batch_id=batch_id)
 
 
 def _touched_partitions(

@@ -6,28 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import rows_of
-from starmill.operators.windows import group_sum, running_sum, sliced_window
+from starmill.operators.windows import SlicedWindow
 
 
 def cumulative_histogram(rows: DataFrame, group_by: Sequence[str], value: str, *, slice_width: int) -> DataFrame:
     """One row per group and distinct non-null value of a numeric column.
 
-    ``value_rows`` counts the rows with the value, ``rows_through`` those with at most the value, and
-    ``group_rows`` all of the group. One task handles the distinct values in a span of ``slice_width``.
+    ``value_rows`` counts the rows with the value, ``rows_so_far`` those with at most the value, and
+    ``rows_in_all`` all of the group. One task handles the distinct values in a span of ``slice_width``.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*group_by, value).agg(F.count("*").alias("value_rows"))
-    return sliced_window(
-        histogram,
-        {"rows_through": running_sum(F.col("value_rows")), "group_rows": group_sum(F.col("value_rows"))},
-        group_by=group_by,
-        order_by=[value],
-        slice_by=F.floor(F.col(value).cast("double") / slice_width),
-    )
+    ascending = SlicedWindow(group_by, order_by=[value], slice_by=F.floor(F.col(value).cast("double") / slice_width))
+    return ascending.with_sums(histogram, {"rows": F.col("value_rows")})
 
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate over a cumulative histogram: the value at ``percent`` of the group's rows, the position rounded up."""
-    return F.min(F.when(F.col("rows_through") * 100 >= F.col("group_rows") * percent, F.col(value)))
+    return F.min(F.when(F.col("rows_so_far") * 100 >= F.col("rows_in_all") * percent, F.col(value)))
 
 
 def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int, *, slice_width: int) -> DataFrame:
@@ -37,9 +32,9 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels
     scored where they lie, without a sort or a join.
     """
     values = rows.select(rows_of({"score": F.lit(name), "value": measure} for name, measure in measures.items()))
-    rows_below = F.col("rows_through") - F.col("value_rows")
+    rows_below = F.col("rows_so_far") - F.col("value_rows")
     starts = [
-        F.min(F.when(rows_below * levels >= F.col("group_rows") * step, F.col("value"))) for step in range(1, levels)
+        F.min(F.when(rows_below * levels >= F.col("rows_in_all") * step, F.col("value"))) for step in range(1, levels)
     ]
     histogram = cumulative_histogram(values, ["score"], "value", slice_width=slice_width)
     cuts = dict(histogram.groupBy("score").agg(F.array_compact(F.array(*starts))).collect())

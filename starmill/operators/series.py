@@ -1,10 +1,12 @@
 """Daily series."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.sources.scratch import materialize
+
 
 def fill_days(days: DataFrame, group_by: Sequence[str], day: str) -> DataFrame:
     """Add a row with null measures for each date missing between a group's first and last.
@@ -19,3 +21,22 @@ def fill_days(days: DataFrame, group_by: Sequence[str], day: str) -> DataFrame:
     return filled.select(
         *group_by, F.col("_date").alias(day), *(F.when(is_original, F.col(name)).alias(name) for name in measures)
     )
+
+
+def with_baselines(days: DataFrame, day: str, baselines: Mapping[str, str], length: int) -> DataFrame:
+    """One row per date from the first to the last, with its counts and their sums over the ``length`` days before.
+
+    ``baselines`` gives the count column under the name of its sum. A date without a row counts as 0.
+    """
+    days = materialize(days)
+    calendar = days.agg(F.explode(F.sequence(F.min(day), F.max(day))).alias(day))
+    is_own_day = F.col("_ahead") == 0
+    sums = (
+        days.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(length))))
+        .groupBy(F.date_add(day, "_ahead").alias(day))
+        .agg(
+            *(F.sum(F.when(is_own_day, F.col(count))).alias(count) for count in baselines.values()),
+            *(F.sum(F.when(~is_own_day, F.col(count))).alias(name) for name, count in baselines.items()),
+        )
+    )
+    return calendar.join(sums, day, "left").fillna(0)

@@ -1,14 +1,14 @@
 """Ordered window functions over groups that are too large for one task.
 
 A plain window sends a whole group to one task. Here the caller cuts each group into slices, such as days. Every
-slice is scanned on its own, and what it needs from the others comes from a second window over one summary row
-per slice. No task sees more than one slice's rows or one group's summaries.
+slice is scanned on its own, and what it needs from the others comes from a second window over one or two rows per
+slice. The results are exactly those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions import ColumnOrName
@@ -18,86 +18,54 @@ _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
-class WindowFunction:
-    """A window function taken apart into its three steps."""
+class SlicedWindow:
+    """A window per group, ascending with nulls first. Null is a group and a slice like any other.
 
-    summarise: Callable[[Column], Column]
-    """Aggregates one slice, given the rows' sort key."""
-    carry: Callable[[Column, WindowSpec], Column]
-    """Computes what a slice takes over from the other slices, given their summaries in order."""
-    finish: Callable[[Column, WindowSpec], Column]
-    """Computes a row's result, given what was carried and the rows of its slice in order."""
-
-
-def sliced_window(
-    rows: DataFrame,
-    functions: Mapping[str, WindowFunction],
-    *,
-    group_by: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    slice_by: Column,
-) -> DataFrame:
-    """Add one column per function, exactly as a window over each whole group would.
-
-    The order is ascending with nulls first and must have no ties that matter. ``slice_by`` must never decrease
-    along it. Null is a group and a slice like any other.
+    Attributes:
+        group_by: The columns that make a group.
+        order_by: The order within a group. It must have no ties.
+        slice_by: A coarse version of the order: it must never decrease along it.
     """
-    cells = rows.withColumn(_CELL, F.struct(*group_by, slice_by.alias(_SLICE)))
-    sort_key = F.struct(*order_by)
-    summaries = cells.groupBy(_CELL).agg(*(f.summarise(sort_key).alias(name) for name, f in functions.items()))
-    across = Window.partitionBy(*(F.col(_CELL)[name] for name in group_by)).orderBy(F.col(_CELL)[_SLICE])
-    carried = summaries.select(
-        _CELL, *(f.carry(F.col(name), across).alias(f"_carried_{name}") for name, f in functions.items())
-    )
-    within = Window.partitionBy(_CELL).orderBy(*order_by)
-    return cells.join(carried.dropna("all", subset=carried.columns[1:]), _CELL, "left").select(
-        *rows.columns, *(f.finish(F.col(f"_carried_{name}"), within).alias(name) for name, f in functions.items())
-    )
-
-
-def running_sum(value: Column) -> WindowFunction:
-    """The sum of a never-null value from the group's first row through the current one."""
-    return WindowFunction(
-        summarise=lambda _: F.sum(value),
-        carry=lambda summary, slices: F.sum(summary).over(_before(slices)),
-        finish=lambda carried, rows: F.coalesce(carried, F.lit(0)) + F.sum(value).over(_through(rows)),
-    )
-
-
-def group_sum(value: Column) -> WindowFunction:
-    """The sum of a value over the whole group."""
-    return WindowFunction(
-        summarise=lambda _: F.sum(value),
-        carry=lambda summary, slices: F.sum(summary).over(_whole(slices)),
-        finish=lambda carried, _: carried,
-    )
-
-
-def previous_value(value: Column) -> WindowFunction:
-    """The nearest non-null value among the group's earlier rows."""
-    return WindowFunction(
-        summarise=lambda sort_key: F.max_by(value, F.when(value.isNotNull(), sort_key)),
-        carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(_before(slices)),
-        finish=lambda carried, rows: F.coalesce(F.last(value, ignorenulls=True).over(_before(rows)), carried),
-    )
-
-
-def next_value(value: Column) -> WindowFunction:
-    """The value of the group's next row. Only the group's first row may hold a null."""
-    return WindowFunction(
-        summarise=lambda sort_key: F.min_by(value, sort_key),
-        carry=lambda summary, slices: F.lead(summary).over(slices),
-        finish=lambda carried, rows: F.coalesce(F.lead(value).over(rows), carried),
-    )
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _through(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group_by: Sequence[str]
+    order_by: Sequence[ColumnOrName]
+    slice_by: Column
+
+    def with_previous(self, rows: DataFrame, name: str, *values: ColumnOrName) -> DataFrame:
+        """Add a struct of the values in the group's previous row; null in its first row."""
+        return self._with_neighbour(rows, name, F.struct(*values), look=F.lag, look_back=F.lead)
+
+    def with_next(self, rows: DataFrame, name: str, *values: ColumnOrName) -> DataFrame:
+        """Add a struct of the values in the group's next row; null in its last row."""
+        return self._with_neighbour(rows, name, F.struct(*values), look=F.lead, look_back=F.lag)
+
+    def with_sums(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """For each never-null amount, add ``<name>_so_far`` through the row and ``<name>_in_all`` of the group."""
+        cells = rows.withColumn(_CELL, F.struct(*self.group_by, self.slice_by.alias(_SLICE)))
+        group = Window.partitionBy(*(F.col(_CELL)[name] for name in self.group_by))
+        earlier_slices = group.orderBy(F.col(_CELL)[_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            cells.groupBy(_CELL)
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .select(
+                _CELL,
+                *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
+                *(F.sum(name).over(group).alias(f"{name}_in_all") for name in amounts),
+            )
+        )
+        within = Window.partitionBy(_CELL).orderBy(*self.order_by).rowsBetween(Window.unboundedPreceding, 0)
+        sums = {
+            f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(within) for name, amount in amounts.items()
+        }
+        return cells.join(carried, _CELL).withColumns(sums).drop(_CELL)
+
+    def _with_neighbour(
+        self, rows: DataFrame, name: str, value: Column, look: Callable, look_back: Callable
+    ) -> DataFrame:
+        """Only the two rows at the edges of a slice have to meet those of other slices."""
+        within = Window.partitionBy(*self.group_by, self.slice_by).orderBy(*self.order_by)
+        across = Window.partitionBy(*self.group_by).orderBy(*self.order_by)
+        scanned = rows.withColumns({name: look(value).over(within), "_behind": look_back(F.lit(True)).over(within)})
+        is_inner = F.col(name).isNotNull() & F.col("_behind").isNotNull()
+        edges = scanned.where(~is_inner).withColumn(name, F.coalesce(name, look(value).over(across)))
+        return scanned.where(is_inner).unionByName(edges).drop("_behind")

@@ -8,7 +8,7 @@ from starmill.functions.dates import seconds_between
 from starmill.operators.frames import stack
 from starmill.operators.joins import lookup, measured
 from starmill.operators.quantiles import cumulative_histogram, percentile
-from starmill.operators.series import fill_days
+from starmill.operators.series import with_baselines
 from starmill.quality.profile import profile_columns
 from starmill.retail.sales import is_orphan, sale_date, sale_month, sale_rows, with_master_matches
 from starmill.retail.tables import read_masters, read_table
@@ -44,22 +44,15 @@ def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(sale_date())
         .agg(sale_rows(), F.count_if(is_orphan()).alias("orphan_rows"))
     )
-    # One row per calendar day is left by now, however many sales there are.
-    baseline = Window.orderBy("sale_date").rowsBetween(-BASELINE_DAYS, -1)
     rows, orphans = F.col("sale_rows"), F.col("orphan_rows")
     base_rows, base_orphans = F.col("base_rows"), F.col("base_orphans")
-    return (
-        fill_days(days, [], "sale_date")
-        .withColumns({"base_rows": F.sum(rows).over(baseline), "base_orphans": F.sum(orphans).over(baseline)})
-        .fillna(0)
-        .withColumns(
-            {
-                "low_volume": rows * BASELINE_DAYS * LOW_VOLUME_FACTOR < base_rows,
-                "orphan_spike": (orphans >= MIN_SPIKE_ORPHANS)
-                & (_unbounded(orphans) * base_rows > _unbounded(base_orphans) * rows * SPIKE_FACTOR),
-            }
-        )
-    )
+    share_jumps = _unbounded(orphans) * base_rows > _unbounded(base_orphans) * rows * SPIKE_FACTOR
+    alerts = {
+        "low_volume": rows * BASELINE_DAYS * LOW_VOLUME_FACTOR < base_rows,
+        "orphan_spike": (orphans >= MIN_SPIKE_ORPHANS) & share_jumps,
+    }
+    baselines = {"base_rows": "sale_rows", "base_orphans": "orphan_rows"}
+    return with_baselines(days, "sale_date", baselines, BASELINE_DAYS).withColumns(alerts)
 
 
 def store_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starmill.functions.conditions import filled
 from starmill.functions.dates import date_of, month_index, month_start
 from starmill.functions.money import total
-from starmill.operators.history import as_of_join
+from starmill.operators.history import aggregate_as_of
 from starmill.operators.quantiles import with_quantile_scores
 from starmill.operators.ranking import most_frequent
-from starmill.operators.windows import previous_value, sliced_window
+from starmill.operators.windows import SlicedWindow
 from starmill.retail.incremental import versions_over_time
 from starmill.retail.members import member_activity
 from starmill.retail.sales import is_member, sale_date, sale_month, sale_rows, total_net_amount
@@ -82,15 +82,10 @@ def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("customer_id", "order_datetime", "channel")
         .distinct()
     )
-    with_earlier = sliced_window(
-        orders,
-        {"earlier": previous_value(F.struct("channel", sale_date()))},
-        group_by=["customer_id"],
-        order_by=["order_datetime", "channel"],
-        slice_by=date_of("order_datetime"),
-    )
+    timeline = SlicedWindow(["customer_id"], order_by=["order_datetime", "channel"], slice_by=date_of("order_datetime"))
     moves = (
-        with_earlier.where(filled("earlier"))
+        timeline.with_previous(orders, "earlier", "channel", sale_date())
+        .where(filled("earlier"))
         .groupBy(F.col("earlier.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
         .agg(
             F.count("*").alias("moves"),
@@ -111,14 +106,9 @@ def sales_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     updates = read_table(spark, data_dir, "customer_updates")
     tiers = versions_over_time(registered, updates, "customer_id", ["loyalty_tier"])
-    orders = (
-        read_table(spark, data_dir, "raw_sales")
-        .where(filled("order_datetime"))
-        .groupBy("customer_id", "order_datetime")
-        .agg(sale_rows(), total_net_amount())
-    )
+    sales = read_table(spark, data_dir, "raw_sales").where(filled("order_datetime"))
     return (
-        as_of_join(orders, tiers, "customer_id", "order_datetime")
+        aggregate_as_of(sales, tiers, "customer_id", "order_datetime", [sale_rows(), total_net_amount()])
         .groupBy(sale_month(), "loyalty_tier")
         .agg(
             F.sum("sale_rows").alias("sale_rows"),

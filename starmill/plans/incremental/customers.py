@@ -7,7 +7,7 @@ from starmill.operators.dimensions import infer_members, number_members, resolve
 from starmill.operators.history import validity_periods
 from starmill.retail import incremental
 from starmill.retail.sales import sale_rows
-from starmill.retail.tables import UPDATE_ORDER, read_table
+from starmill.retail.tables import read_table
 from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 
@@ -16,10 +16,10 @@ TRACKED_ATTRIBUTES = ("city", "state", "loyalty_tier")
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the customer dimension and merge the updates into it. Known customers keep their keys."""
-    dimension = VersionedTable(spark, f"{zones_at(spark, root).curated}/current_customers")
+    dimension = incremental.customer_table(spark, f"{zones_at(spark, root).curated}/current_customers")
     incremental.start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
     incremental.merge_customer_updates(dimension, read_table(spark, data_dir, "customer_updates"))
-    return dimension.read().drop(*UPDATE_ORDER)
+    return incremental.read_customer_dimension(dimension)
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

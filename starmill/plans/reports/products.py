@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.conditions import at_least, filled
 from starmill.functions.money import net_amount, ratio, total
-from starmill.operators.history import as_of_join, coarsen_moments
+from starmill.operators.history import aggregate_as_of
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import top_per_group
-from starmill.operators.windows import group_sum, running_sum, sliced_window
+from starmill.operators.windows import SlicedWindow
 from starmill.retail.incremental import versions_over_time
 from starmill.retail.sales import sale_month, sale_rows, total_net_amount, total_quantity
 from starmill.retail.star import PREMIUM_COST
@@ -49,18 +49,14 @@ def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = versions_over_time(listed, read_table(spark, data_dir, "product_updates"), "product_id", ["unit_cost"])
     sales = read_table(spark, data_dir, "raw_sales").where(filled("product_id", "order_datetime"))
     has_net = filled(net_amount())
-    moments = (
-        coarsen_moments(sales, costs, "product_id", "order_datetime")
-        .groupBy("product_id", "order_datetime")
-        .agg(
-            sale_rows(),
-            F.count_if(has_net).alias("priced_rows"),
-            F.sum(F.when(has_net, F.col("quantity"))).alias("total_quantity"),
-            total_net_amount(),
-        )
-    )
+    sums = [
+        sale_rows(),
+        F.count_if(has_net).alias("priced_rows"),
+        F.sum(F.when(has_net, F.col("quantity"))).alias("total_quantity"),
+        total_net_amount(),
+    ]
     return (
-        as_of_join(moments, costs, "product_id", "order_datetime")
+        aggregate_as_of(sales, costs, "product_id", "order_datetime", sums)
         .groupBy("product_id", sale_month())
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
@@ -94,14 +90,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(total_net_amount())
         .where(revenue > 0)
     )
-    ranked = sliced_window(
-        earning,
-        {"place": running_sum(F.lit(1)), "so_far": running_sum(revenue), "whole": group_sum(revenue)},
-        group_by=["store_id"],
-        order_by=[-revenue, "product_id"],
-        slice_by=-F.floor(F.log2(revenue)),
-    )
-    ahead, whole = F.col("so_far") - revenue, F.col("whole")
+    best_first = SlicedWindow(["store_id"], order_by=[-revenue, "product_id"], slice_by=-F.floor(F.log2(revenue)))
+    ranked = best_first.with_sums(earning, {"products": F.lit(1), "revenue": revenue})
+    ahead, whole = F.col("revenue_so_far") - revenue, F.col("revenue_in_all")
     abc_class = (
         F.when(ahead * 100 < whole * CLASS_A_PERCENT, "A")
         .when(ahead * 100 < whole * CLASS_B_PERCENT, "B")
@@ -110,9 +101,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(
         "store_id",
         "product_id",
-        F.col("place").cast("int"),
+        F.col("products_so_far").cast("int").alias("place"),
         revenue,
-        ratio("so_far", whole).alias("cumulative_share"),
+        ratio("revenue_so_far", whole).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

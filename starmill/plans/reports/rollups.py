@@ -1,14 +1,12 @@
-"""Totals at many levels at once, with exact customer counts.
+"""Dashboard totals at many levels at once, with exact customer counts."""
 
-Sales are first summed up per customer and finest group, so the levels multiply those rows rather than the sales.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.conditions import filled
 from starmill.functions.money import total
 from starmill.operators.joins import lookup
+from starmill.operators.rollups import cube_levels, rollup_levels, totals_by_level
 from starmill.retail.sales import sale_month, sale_rows, total_net_amount, total_quantity
 from starmill.retail.tables import read_table
 
@@ -24,14 +22,16 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store_id", "customer_id")
         .agg(sale_rows(), total_quantity(), total_net_amount())
     )
-    stores = read_table(spark, data_dir, "raw_stores").select(*STORE_HIERARCHY)
-    depth = len(STORE_HIERARCHY) - F.bit_count(F.grouping_id())
-    levels = (
-        lookup(per_customer, stores, ["store_id"])
-        .rollup(*STORE_HIERARCHY)
-        .agg(depth.alias("depth"), _sum("sale_rows"), _customers(), _sum("total_quantity"), _sum("total_net_amount"))
+    located = lookup(per_customer, read_table(spark, data_dir, "raw_stores").select(*STORE_HIERARCHY), ["store_id"])
+    sums = ["sale_rows", "total_quantity", "total_net_amount"]
+    return totals_by_level(located, STORE_HIERARCHY, rollup_levels(STORE_HIERARCHY), sums, "customer_id").select(
+        (len(STORE_HIERARCHY) - F.bit_count("rolled_up")).alias("depth"),
+        *STORE_HIERARCHY,
+        "sale_rows",
+        F.col("members").alias("customers"),
+        "total_quantity",
+        "total_net_amount",
     )
-    return levels.select("depth", *levels.drop("depth").columns)
 
 
 def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +46,13 @@ def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             total_net_amount(),
         )
     )
-    cells = per_customer.cube(*CUBE_AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        _sum("sale_rows"),
-        _sum("discounted_rows"),
-        _customers(),
-        _sum("total_discount"),
-        _sum("total_net_amount"),
+    sums = ["sale_rows", "discounted_rows", "total_discount", "total_net_amount"]
+    return totals_by_level(per_customer, CUBE_AXES, cube_levels(CUBE_AXES), sums, "customer_id").select(
+        "rolled_up",
+        *CUBE_AXES,
+        "sale_rows",
+        "discounted_rows",
+        F.col("members").alias("customers"),
+        "total_discount",
+        "total_net_amount",
     )
-    return cells.select("rolled_up", *cells.drop("rolled_up").columns)
-
-
-def _sum(name: str) -> Column:
-    return F.sum(name).alias(name)
-
-
-def _customers() -> Column:
-    return F.count_distinct("customer_id").alias("customers")

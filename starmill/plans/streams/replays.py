@@ -7,8 +7,8 @@ same checkpoint with files that land for real.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.routing import Intake
-from starmill.retail.incremental import monthly_table, start_customer_dimension
-from starmill.retail.tables import SALES, UPDATE_ORDER, read_masters, read_table
+from starmill.retail.incremental import customer_table, monthly_table, read_customer_dimension, start_customer_dimension
+from starmill.retail.tables import SALES, read_masters, read_table
 from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 from starmill.streaming.daily_close import DailyBooks, close_days
@@ -54,10 +54,10 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension, started from the export and kept current by the stream of updates."""
     work = _Workspace(spark, data_dir, root, "live_customers")
-    updates, dimension = work.replay("customer_updates"), VersionedTable(spark, work.result)
+    updates, dimension = work.replay("customer_updates"), customer_table(spark, work.result)
     start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
     run_replay(upsert_customers(updates.stream(), dimension, work.checkpoint), updates)
-    return dimension.read().drop(*UPDATE_ORDER)
+    return read_customer_dimension(dimension)
 
 
 def stream_daily_channel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

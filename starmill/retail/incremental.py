@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.dedup import keep_first, keep_latest
-from starmill.operators.dimensions import upsert_dimension
+from starmill.operators.dimensions import changed_members
 from starmill.operators.frames import named, union_by_name
 from starmill.operators.joins import lookup, measured
 from starmill.operators.keys import add_surrogate_key, next_key
@@ -22,6 +22,8 @@ from starmill.retail.tables import DELIVERY_ORDER, LONG, TIMESTAMP, UPDATE_ORDER
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
 
+CUSTOMERS_PER_RANGE = 1_000_000
+
 # A fact that grows refers to dates by date_key, which unlike date_sk never shifts when an earlier date turns up.
 GROWING_FACT_COLUMNS = (
     "sale_id",
@@ -87,23 +89,39 @@ def merge_deliveries(table: VersionedTable, feed: DataFrame, batch_id: int | Non
     merge_into(table, changes, ["sale_id"], combine=latest_version, batch_id=batch_id)
 
 
+def customer_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A customer dimension with one folder per ``key_range``, so that a few updates rewrite only a few ranges."""
+    return VersionedTable(spark, path, partition_by=["key_range"])
+
+
+def read_customer_dimension(table: VersionedTable) -> DataFrame:
+    """The dimension without the columns that only serve merging."""
+    return table.read().drop(*UPDATE_ORDER, "key_range")
+
+
 def start_customer_dimension(table: VersionedTable, customers: DataFrame) -> None:
     """Store one numbered row per customer of an export, as a version older than any update."""
     unversioned = {"changed_at": F.lit(None).cast(TIMESTAMP), "update_id": F.lit(None).cast(LONG)}
-    table.replace(build_dim_customer(first_per_id(customers, "customer_id")).withColumns(unversioned))
+    dimension = build_dim_customer(first_per_id(customers, "customer_id"))
+    table.replace(_with_key_range(dimension.withColumns(unversioned)))
 
 
 def merge_customer_updates(table: VersionedTable, updates: DataFrame, batch_id: int | None = None) -> None:
-    """Overwrite customers with their latest version under stable keys, once codes and keys are seen to be unique."""
+    """Overwrite customers with their latest version under stable keys.
+
+    The merged dimension becomes current only if its codes and keys are unique. A stream's batch skips that check,
+    whose cost grows with the dimension rather than with the batch.
+    """
     if table.holds_batch(batch_id):
         return
-    changes = updates.select(*named(customer_columns()), *UPDATE_ORDER)
-    merged = upsert_dimension(table.read(), changes, "customer_code", "customer_sk", UPDATE_ORDER)
 
-    def audit(stored: DataFrame) -> None:
-        enforce([checks.unique(stored, ["customer_code"]), checks.unique(stored, ["customer_sk"])])
+    def audit(merged: DataFrame) -> None:
+        enforce([checks.unique(merged, ["customer_code"]), checks.unique(merged, ["customer_sk"])])
 
-    table.replace(merged, audit=audit, batch_id=batch_id)
+    changes = updates.select(*named(customer_columns()), *UPDATE_ORDER)
+    members = _with_key_range(changed_members(table.read(), changes, "customer_code", "customer_sk", UPDATE_ORDER))
+    keys = ["key_range", "customer_sk"]
+    merge_into(table, materialize(members), keys, audit=audit if batch_id is None else None, batch_id=batch_id)
 
 
 def start_fact(table: VersionedTable, sales: DataFrame, keys: Masters) -> None:
@@ -140,5 +158,9 @@ def refresh_daily_summary(summary: VersionedTable, sales: DataFrame, feed: DataF
     summary.replace(lookup(summary.read(), touched, ["sale_date"], "left_anti").unionByName(recomputed))
 
 
+def _with_key_range(members: DataFrame) -> DataFrame:
+    return members.withColumn("key_range", F.floor(F.col("customer_sk") / CUSTOMERS_PER_RANGE))
+
+
 def _loadable(sales: DataFrame, keys: Masters) -> DataFrame:
     return key_sales(sales, keys).where(F.col("reasons").isNull())

@@ -14,6 +14,7 @@ from starmill.retail.star import Dimensions, StarSchema, build_checked_star_sche
 from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, Sources
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.curated import CuratedZone, FileFormat
+from starmill.sources.scratch import materialize
 from starmill.sources.zones import Zones
 
 logger = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ def source_path(zones: Zones, source: str) -> str:
 
 
 def extract(spark: SparkSession, root: str, *, multiline: bool = True) -> Sources:
-    """Read the four raw sources and the calendar under a root. See ``read_csv`` for what fails and for ``multiline``."""
+    """The four raw sources and the calendar under a root. See ``read_csv`` for what fails and for ``multiline``."""
     tasks = {
         source: partial(read_csv, spark, source_path(Zones(root), source), SCHEMAS[table], multiline=multiline)
         for source, table in SOURCE_TABLES.items()
@@ -33,6 +34,12 @@ def extract(spark: SparkSession, root: str, *, multiline: bool = True) -> Source
     return Sources(**concurrently(spark, tasks))
 
 
+def stage(sources: Sources) -> Sources:
+    """Typed scratch copies of the sources. A build reads each several times, and text is best parsed only once."""
+    tasks = {source: partial(materialize, table) for source, table in sources._asdict().items()}
+    return Sources(**concurrently(sources.sales.sparkSession, tasks))
+
+
 def export_sources(sources: Sources, root: str) -> None:
     """Lay the sources out under a new root as the CSV files that ``extract`` reads."""
     tasks = {
@@ -65,7 +72,7 @@ def full_refresh(
     Raises:
         QualityError: One or more checks failed; nothing was written to the curated zone.
     """
-    star = build_checked_star_schema(sources or extract(spark, root))
+    star = build_checked_star_schema(sources or stage(extract(spark, root)))
     zone = CuratedZone(spark, Zones(root).curated)
     written = {}
     for names in (Dimensions._fields, ["fact_sales"]):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions import quoted
 from starmill.quality.constraints import TableSpec
 from starmill.sources.files import unique_name
 
@@ -20,11 +21,11 @@ class Namespace:
         self.name = name
         self.location = location
         self.buckets = buckets or spark.sparkContext.defaultParallelism
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
     def qualified(self, table_name: str) -> str:
         """The quoted name by which SQL finds a table or view of this namespace."""
-        return f"{_identifier(self.name)}.{_identifier(table_name)}"
+        return f"{quoted(self.name)}.{quoted(table_name)}"
 
     def read(self, table_name: str) -> DataFrame:
         """The rows of a table or view."""
@@ -60,10 +61,10 @@ class Namespace:
 
 
 def _definition(spec: TableSpec, buckets: int) -> str:
-    columns = ", ".join(f"{_identifier(column.name)} {column.declaration()}" for column in spec.columns)
+    columns = ", ".join(f"{quoted(column.name)} {column.declaration()}" for column in spec.columns)
     if spec.distribution_key is None:
         return f"({columns}) USING parquet"
-    return f"({columns}) USING parquet CLUSTERED BY ({_identifier(spec.distribution_key)}) INTO {buckets} BUCKETS"
+    return f"({columns}) USING parquet CLUSTERED BY ({quoted(spec.distribution_key)}) INTO {buckets} BUCKETS"
 
 
 def _gather_buckets(rows: DataFrame, key: str | None, buckets: int) -> DataFrame:
@@ -73,9 +74,5 @@ def _gather_buckets(rows: DataFrame, key: str | None, buckets: int) -> DataFrame
     return rows.withColumn(_BUCKET, F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", _BUCKET).drop(_BUCKET)
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -61,12 +61,14 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Iterable[Partition] | None = None,
         *,
+        carried_over: DataFrame | None = None,
         audit: Callable[[DataFrame], None] | None = None,
         notes: Mapping[str, str] | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Store the rows in place of the whole table, or in place of the given partitions.
 
+        ``carried_over`` are rows read from the replaced partitions that stay; they are copied without a shuffle.
         ``audit`` is shown the new version as it is stored, and keeps it from becoming current by raising.
         ``notes`` become current in the same step as the rows.
         """
@@ -78,6 +80,9 @@ class VersionedTable:
         if state and partitions is not None:
             kept = set(state["folders"]).difference(self._folders_of(state["folders"], partitions))
             rows = self._conform(rows, StructType.fromJson(state["schema"]))
+        # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        rows = rows if carried_over is None else carried_over.unionByName(rows)
         state |= {"schema": rows.schema.jsonValue(), "folders": sorted(kept) + self._write(rows, version + 1)}
         if batch_id is not None:
             state["batch_id"] = batch_id
@@ -97,9 +102,7 @@ class VersionedTable:
         if not all(isinstance(rows.schema[name].dataType, DateType | IntegralType) for name in self.partition_by):
             raise TypeError(f"partition columns must be dates or integers: {self.partition_by}")
         folders = [f"write={unique_name(f'v{version:06d}')}"]
-        # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.write.partitionBy(self.partition_by).parquet((self._root / folders[0]).uri)
+        rows.write.partitionBy(self.partition_by).parquet((self._root / folders[0]).uri)
         for column in self.partition_by:
             folders = [
                 f"{folder}/{name}"

@@ -51,7 +51,8 @@ def test_a_backfill_rewrites_only_the_months_it_touches(frame, monthly):
         assert monthly.folders()[0] == january_folder and len(monthly.folders()) == 2
 
 
-def test_customers_keep_their_keys_through_repeated_and_stale_updates(frame, table):
+def test_customers_keep_their_keys_through_repeated_and_stale_updates(spark, frame, tmp_path):
+    table = incremental.customer_table(spark, str(tmp_path))
     incremental.start_customer_dimension(table, frame(CUSTOMERS, [customer("C5")]))
     newer = [(1, LATER, *customer("C5", tier=None)), (2, LATER, *customer("C1", tier="Bloom"))]
     for updates in (newer, newer, [(3, NOON, *customer("C5", tier="Stale"))]):
@@ -60,7 +61,8 @@ def test_customers_keep_their_keys_through_repeated_and_stale_updates(frame, tab
         assert rows(members) == [(1, "C5", None), (2, "C1", "Bloom")]
 
 
-def test_a_dimension_with_repeated_keys_does_not_become_current(frame, table):
+def test_a_dimension_with_repeated_keys_does_not_become_current(spark, frame, tmp_path):
+    table = incremental.customer_table(spark, str(tmp_path))
     incremental.start_customer_dimension(table, frame(CUSTOMERS, [customer()]))
     table.append(table.read())
     with pytest.raises(QualityError):

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from starmill.operators.baskets import Baskets, mine_itemsets
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.graph import connected_components
-from starmill.operators.history import as_of_join, diff_snapshots
+from starmill.operators.history import aggregate_as_of, diff_snapshots
 from starmill.operators.joins import hot_keys, lookup, salted_join
 from starmill.operators.keys import add_surrogate_key
 from starmill.operators.linkage import link_equal, link_near
 from starmill.operators.ranking import sample_per_group, top_per_group
 from starmill.operators.sessions import merge_sessions
-from starmill.operators.windows import group_sum, next_value, previous_value, running_sum, sliced_window
+from starmill.operators.windows import SlicedWindow
 from tests.comparison import assert_same_rows, plan_of, rows
 from tests.made_up import NOON
 
@@ -90,41 +90,38 @@ def test_sliced_window_equals_a_plain_window(frame):
     steps = [None, *random.sample(range(-200, 200), 120)]
     table = frame("g int, step int, v int", [(random.choice([None, 1, 2]), s, random.choice([None, None, s])) for s in steps])
     amount = F.coalesce("v", F.lit(0))
-    functions = {
-        "so_far": running_sum(amount),
-        "whole": group_sum(F.col("v")),
-        "earlier": previous_value(F.col("v")),
-        "later": next_value(F.col("step")),
-    }
+    sliced = SlicedWindow(["g"], order_by=["step"], slice_by=F.floor(F.col("step") / 25))
     window = Window.partitionBy("g").orderBy("step")
+    assert_same_rows(sliced.with_previous(table, "x", "v"), table.select("*", F.lag(F.struct("v")).over(window)))
+    assert_same_rows(sliced.with_next(table, "x", "v"), table.select("*", F.lead(F.struct("v")).over(window)))
     assert_same_rows(
-        sliced_window(table, functions, group_by=["g"], order_by=["step"], slice_by=F.floor(F.col("step") / 25)),
-        table.select(
-            "*",
-            F.sum(amount).over(window),
-            F.sum("v").over(Window.partitionBy("g")),
-            F.last("v", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lead("step").over(window),
-        ),
+        sliced.with_sums(table, {"v": amount}),
+        table.select("*", F.sum(amount).over(window), F.sum(amount).over(Window.partitionBy("g"))),
     )
 
 
-def test_as_of_join_takes_the_version_in_force(frame):
+def test_events_are_summed_under_the_version_in_force(frame):
     second, later = timedelta(seconds=1), NOON + timedelta(days=9)
     versions = frame(
         "key string, valid_from timestamp_ntz, tier string",
         [("a", None, "first"), ("a", NOON, "second"), ("a", later, None), ("b", later, "late"), (None, None, "nobody")],
     )
     expected = [
+        ("a", NOON - timedelta(days=1), "first"),
         ("a", NOON - second, "first"),
         ("a", NOON, "second"),
+        ("a", NOON + timedelta(hours=12), "second"),
+        ("a", NOON + timedelta(hours=13), "second"),
         ("a", later - second, "second"),
         ("a", later + timedelta(days=1), None),
         ("b", NOON, None),
         (None, NOON, None),
     ]
     events = frame("key string, at timestamp_ntz", [event[:2] for event in expected])
-    assert rows(as_of_join(events, versions, "key", "at")) == expected
+    counts = Counter()
+    for key, at, events_summed, tier in aggregate_as_of(events, versions, "key", "at", [F.count("*").alias("n")]).collect():
+        counts[key, at.date(), tier] += events_summed
+    assert counts == Counter((key, at.date(), tier) for key, at, tier in expected)
 
 
 def test_snapshot_differences_include_removed_keys(frame):

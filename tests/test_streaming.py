@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from starmill.operators.routing import Intake
 from starmill.plans.incremental.customers import dim_customer_upsert
 from starmill.plans.streams import replays
-from starmill.retail.incremental import start_customer_dimension
-from starmill.retail.tables import SALES, SCHEMAS, UPDATE_ORDER, read_masters, read_table
+from starmill.retail.incremental import read_customer_dimension, start_customer_dimension
+from starmill.retail.tables import SALES, SCHEMAS, read_masters, read_table
 from starmill.sources.versioned import VersionedTable
 from starmill.statements import statement_of
 from starmill.streaming import loads, totals
@@ -105,10 +105,10 @@ def assert_is_current_dimension(dimension, data_dir: str) -> None:
 
 
 def test_a_customer_key_never_changes(spark, odd_dir, rig):
-    dimension = rig.failing_table()
+    dimension = rig.failing_table("key_range")
     start_customer_dimension(dimension, read_table(spark, odd_dir, "raw_customers"))
     rig.run(loads.upsert_customers(rig.stream("customer_updates"), dimension, rig.checkpoint))
-    assert_is_current_dimension(dimension.read().drop(*UPDATE_ORDER), odd_dir)
+    assert_is_current_dimension(read_customer_dimension(dimension), odd_dir)
     early, final = (set(rows(dimension.read(version=n).select("customer_sk", "customer_code"))) for n in (2, 3))
     assert early < final
 
