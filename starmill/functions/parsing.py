@@ -12,7 +12,7 @@ from starmill.functions import ColumnOrName, as_column
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def split_fields(line: ColumnOrName) -> Column:

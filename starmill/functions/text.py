@@ -36,6 +36,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def plain_code(code: ColumnOrName) -> Column:
+    """An id without padding and in upper case; null if nothing is left."""
+    return empty_to_null(ascii_upper(squeeze_spaces(code)))
+
+
 def valid_email(text: ColumnOrName) -> Column:
     """The text if it has exactly one @ with something on both sides, otherwise null."""
     text = as_column(text)

@@ -81,7 +81,8 @@ class Baskets:
         if not self._has_many_blocks:
             return diagonal
         right = self._segments.where(F.col("block") > 0).withColumnsRenamed({"indexes": "right", "block": "later"})
-        return diagonal.union(left.join(right, self._basket).where(F.col("block") < F.col("later")).select("left", "right"))
+        off_diagonal = left.join(right, self._basket).where(F.col("block") < F.col("later"))
+        return diagonal.union(off_diagonal.select("left", "right"))
 
 
 def mine_itemsets(
@@ -95,9 +96,8 @@ def mine_itemsets(
     all_baskets = lines.select(*basket).distinct().count()
     needed = max(min_baskets, ceil(all_baskets * min_support))
     common = materialize(lines.groupBy(item).count().where(F.col("count") >= needed))
-    transactions = materialize(
-        lookup(lines, common, [item], "left_semi").groupBy(*basket).agg(F.collect_set(item).alias("items")).select("items")
-    )
+    kept_lines = lookup(lines, common, [item], "left_semi")
+    transactions = materialize(kept_lines.groupBy(*basket).agg(F.collect_set(item).alias("items")).select("items"))
     # FP-growth rounds its fraction up to a count; aiming half a basket low keeps floating point out of the way.
     fraction = (needed - 0.5) / max(transactions.count(), needed)
     itemsets = FPGrowth(minSupport=fraction).fit(transactions).freqItemsets.where(F.col("freq") >= needed)

@@ -15,6 +15,11 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates that add partial totals up further, under their own names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -81,12 +81,6 @@ def salted_join(
     return _rows_first(spread.join(copied, [*on, _SALT], how).drop(_SALT), rows)
 
 
-def with_match_count(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    """Add how many table rows carry each row's key: 0 for a null or unknown key. No row is lost or multiplied."""
-    matches = table.groupBy(key).agg(F.count("*").alias(name))
-    return lookup(rows, measured(matches), [key], "left").fillna(0, [name])
-
-
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     """Undo the move of the join columns to the front."""
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

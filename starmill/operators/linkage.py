@@ -1,36 +1,54 @@
 """Linking records that share a value, or nearly do, without comparing all records with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.text import fold_spelling
 from starmill.operators.joins import lookup, measured
+from starmill.sources.scratch import materialize
 
 
-def link_equal(records: DataFrame, record: str, value: str) -> DataFrame:
-    """Links ``a`` < ``b`` from the smallest record with a value to each other record with it.
+def link_equal(records: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
+    """Links ``a`` < ``b`` from the smallest record with some non-null values to each other record with them.
 
-    A value that n records share yields n - 1 links, which connect them just as all pairs would.
+    Values that n records share yield n - 1 links, which connect them just as all pairs would.
     """
-    holders = records.select(F.col(record).alias("b"), value).dropna()
-    shared = holders.groupBy(value).agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").drop("last")
-    return lookup(holders, measured(shared), [value]).where("a < b").select("a", "b")
+    holders = records.select(F.col(record).alias("b"), *columns).dropna()
+    shared = holders.groupBy(*columns).agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
+    return lookup(holders, measured(shared), columns).where("a < b").select("a", "b")
 
 
-def link_near(records: DataFrame, record: str, text: str) -> DataFrame:
+def link_near(records: DataFrame, record: str, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Links ``a`` < ``b`` between the smallest records of any two texts that are one typing error apart.
 
+    Only records that agree in the ``within`` columns are linked. Links may repeat, and a few are two edits apart.
+
     A missing, extra or wrong character, or two swapped ones, leaves two texts equal after deleting at most one
     character from each. So distinct texts are joined on those variants. The texts that share one variant are
-    bounded by its length and the alphabet, however many records there are. Links may repeat, and a few are two
-    edits apart.
+    bounded by its length and the alphabet, however many records there are.
     """
-    spellings = records.dropna(subset=[record, text]).groupBy(text).agg(F.min(record).alias(record))
+    spellings = records.dropna(subset=[record, text, *within]).groupBy(text, *within).agg(F.min(record).alias(record))
     position = F.col("position")
     variants = (
         spellings.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         # Deleting any character of a run gives the same variant.
         .where((position == 1) | (F.substring(text, position, 1) != F.substring(text, position - 1, 1)))
-        .select(F.xxhash64(F.overlay(text, F.lit(""), position, 1)).alias("variant"), record)
+        .select(F.xxhash64(F.overlay(text, F.lit(""), position, 1), *within), record)
     )
-    # The size estimate ignores the variants' number, and must not lead to a broadcast.
-    return variants.toDF("variant", "a").join(variants.toDF("variant", "b").hint("merge"), "variant").where("a < b").drop("variant")
+    # The size estimate ignores how many variants a text has, and must not lead to a broadcast.
+    others = variants.toDF("variant", "b").hint("merge")
+    return variants.toDF("variant", "a").join(others, "variant").where("a < b").drop("variant")
+
+
+def unify_spellings(rows: DataFrame, column: str) -> DataFrame:
+    """Replace each text by the most frequent one that differs only in case, accents, spacing or punctuation.
+
+    Ties go to the smallest text, and a text without letters or digits becomes null. Only distinct texts are folded.
+    """
+    spellings = materialize(rows.groupBy(column).count().withColumn("_folded", fold_spelling(column)))
+    commonest = F.min(F.struct(-F.col("count"), column))[column].alias("_usual")
+    usual = spellings.where(F.col("_folded") != "").groupBy("_folded").agg(commonest)
+    replacements = measured(lookup(spellings, usual, ["_folded"]).select(column, "_usual"))
+    return lookup(rows, replacements, [column], "left").withColumn(column, F.col("_usual")).drop("_usual")

@@ -25,7 +25,9 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("rows_so_far") * 100 >= F.col("rows_in_all") * percent, F.col(value)))
 
 
-def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int, *, slice_width: int) -> DataFrame:
+def with_quantile_scores(
+    rows: DataFrame, measures: Mapping[str, Column], levels: int, *, slice_width: int
+) -> DataFrame:
     """Add a score from 1 to ``levels`` for each measure, by the exact share of rows with a strictly lower value.
 
     Equal values get equal scores. Only the values at which a score starts are collected, and the rows are then

@@ -6,6 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.frames import sums_of
+
 
 def rollup_levels(axes: Sequence[str]) -> list[Sequence[str]]:
     """Every leading part of a hierarchy, from none of it to all."""
@@ -30,13 +32,12 @@ def totals_by_level(
     """
     bits = {axis: 1 << position for position, axis in enumerate(reversed(axes))}
     masks = [sum(bit for axis, bit in bits.items() if axis not in level) for level in levels]
-    added_up = [F.sum(name).alias(name) for name in sums]
     return (
         cells.repartition(member)
         .withColumn("rolled_up", F.explode(F.lit(masks)))
         .withColumns({axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in bits.items()})
         .groupBy("rolled_up", *axes, member)
-        .agg(*added_up)
+        .agg(*sums_of(*sums))
         .groupBy("rolled_up", *axes)
-        .agg(*added_up, F.count(member).alias("members"))
+        .agg(*sums_of(*sums), F.count(member).alias("members"))
     )

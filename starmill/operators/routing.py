@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starmill.concurrency import concurrently
 from starmill.functions import ColumnOrName
 from starmill.functions.conditions import holds
+from starmill.sources.scratch import cached
 from starmill.sources.versioned import VersionedTable
 
 
@@ -34,8 +35,7 @@ class Intake:
     ) -> None:
         """Write both tables from one computation of the rows: replacing them, or appending a stream's batch."""
         write = VersionedTable.replace if batch_id is None else VersionedTable.append
-        rows.persist()
-        try:
+        with cached(rows):
             good = rows.where(is_good).select(*accepted_columns)
             bad = rows.where(~holds(is_good)).select(*quarantine_columns)
             concurrently(
@@ -45,5 +45,3 @@ class Intake:
                     "quarantine": lambda: write(self.quarantine, bad, batch_id=batch_id),
                 },
             )
-        finally:
-            rows.unpersist()

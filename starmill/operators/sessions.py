@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import time_slot
+from starmill.operators.frames import sums_of
 
 
 def merge_sessions(
@@ -17,12 +18,11 @@ def merge_sessions(
     events. Spans that start in the same gap-long slot always belong together and are folded before the shuffle.
     That leaves a group one row per slot, however many events it has.
     """
-    totals = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
+    totals = [F.min(start).alias(start), F.max(end).alias(end), *sums_of(*sums)]
     slots = spans.groupBy(*group_by, time_slot(start, gap_seconds).alias("_slot")).agg(*totals)
     in_order = Window.partitionBy(*group_by).orderBy("_slot")
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.make_dt_interval(
-        secs=F.lit(gap_seconds)
-    )
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     return (
         slots.withColumn("_opens", F.col(start) > reach)
         .withColumn("_session", F.count_if("_opens").over(in_order))

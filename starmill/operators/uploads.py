@@ -14,6 +14,7 @@ from starmill.functions.conditions import any_of, holds
 from starmill.functions.parsing import parse_canonical, split_fields, split_header
 from starmill.functions.text import empty_to_null
 from starmill.operators.joins import lookup, measured
+from starmill.operators.routing import Intake
 
 OK = "ok"
 MISSING_MARKERS = ("", "NA", "null")
@@ -47,7 +48,9 @@ def bind_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     layouts = headers(lines).select("file_name", F.size("names").alias("width"), positions.alias("positions"))
     split = _split_data_lines(lines, layouts)
     status = (
-        F.when(~holds(F.array_min("positions") > 0), "bad_header").when(~_has_header_width(), "bad_record").otherwise(OK)
+        F.when(~holds(F.array_min("positions") > 0), "bad_header")
+        .when(~_has_header_width(), "bad_record")
+        .otherwise(OK)
     )
     record = F.struct(
         *(
@@ -71,6 +74,17 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def route_records(records: DataFrame, intake: Intake, batch_id: int | None = None) -> None:
+    """Store the good records with where they came from, and quarantine the other lines with their text and reason."""
+    intake.route(
+        records,
+        is_good=F.col("status") == OK,
+        accepted_columns=["file_name", "line_no", "record.*"],
+        quarantine_columns=["file_name", "line_no", "line_text", F.col("status").alias("reason")],
+        batch_id=batch_id,
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and header position, its missing and present values and the narrowest type that fits them all."""
     columns = measured(headers(lines))

@@ -5,3 +5,34 @@ DataFrame. A job that stores tables takes the ``root`` of the lake to keep them
 space. A ``.sql`` file of the same name beside a job states its result in plain DuckDB SQL, and the tests hold
 the job to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from importlib.resources import files
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of this package, by name."""
+    return {
+        name: function
+        for module in pkgutil.walk_packages(__path__, f"{__name__}.")
+        for name, function in vars(import_module(module.name)).items()
+        if inspect.isfunction(function) and function.__module__ == module.name and _is_job(function)
+    }
+
+
+def statement_of(job: Job) -> str | None:
+    """The DuckDB query that states what a job returns, if SQL can state it."""
+    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

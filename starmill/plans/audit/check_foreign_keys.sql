@@ -9,7 +9,8 @@ WITH orphans (key_name, key_text, key_number) AS (
 )
 SELECT 'fk:' || key_name || '->' || key_name AS check_name, count(sale_rows) = 0 AS passed,
     count(sale_rows) AS violations, coalesce(sum(sale_rows), 0)::BIGINT AS orphan_rows,
-    array_to_string((list(key_text ORDER BY key_number, key_text) FILTER (key_text IS NOT NULL))[:5], ', ') AS sample_keys
+    array_to_string((list(key_text ORDER BY key_number, key_text) FILTER (key_text IS NOT NULL))[:5], ', ')
+        AS sample_keys
 FROM (VALUES ('customer_id'), ('product_id'), ('store_id'), ('date_key')) AS checks (key_name)
 LEFT JOIN (SELECT *, count(*) AS sale_rows FROM orphans GROUP BY ALL) USING (key_name)
 GROUP BY key_name

@@ -10,7 +10,7 @@ from starmill.functions.dates import calendar_attributes, date_from_key, date_ke
 from starmill.functions.money import net_amount, or_zero
 from starmill.operators.frames import stack
 from starmill.quality.constraints import count_breaches
-from starmill.retail.sales import sale_date, sale_rows, with_master_matches
+from starmill.retail.sales import count_master_ids, sale_date, sale_rows, with_master_matches
 from starmill.retail.star import build_star_schema
 from starmill.retail.tables import Masters, read_masters, read_sources, read_table
 from starmill.retail.warehouse import DIM_DATE, offered_rows
@@ -31,7 +31,8 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sale's fact rows are counted from its matches, so the check stays cheap even when the fact would explode.
     """
-    sales = with_master_matches(read_table(spark, data_dir, "raw_sales"), read_masters(spark, data_dir))
+    known_ids = count_master_ids(read_masters(spark, data_dir))
+    sales = with_master_matches(read_table(spark, data_dir, "raw_sales"), known_ids)
     combinations = prod(F.col(f"{entity}_matches") for entity in Masters._fields)
     fact_rows_per_sale = F.when(F.col("order_datetime").isNull(), 0).otherwise(combinations)
     by_fan_out = sales.groupBy(sale_date(), fact_rows_per_sale.alias("fan_out")).agg(

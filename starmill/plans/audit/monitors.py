@@ -10,7 +10,7 @@ from starmill.operators.joins import lookup, measured
 from starmill.operators.quantiles import cumulative_histogram, percentile
 from starmill.operators.series import with_baselines
 from starmill.quality.profile import profile_columns
-from starmill.retail.sales import is_orphan, sale_date, sale_month, sale_rows, with_master_matches
+from starmill.retail.sales import count_master_ids, is_orphan, sale_date, sale_month, sale_rows, with_master_matches
 from starmill.retail.tables import read_masters, read_table
 
 BASELINE_DAYS = 28
@@ -40,7 +40,7 @@ def daily_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which sales collapse or orphans jump, measured against the four weeks before."""
     sales = read_table(spark, data_dir, "raw_sales").where(filled("order_datetime"))
     days = (
-        with_master_matches(sales, read_masters(spark, data_dir))
+        with_master_matches(sales, count_master_ids(read_masters(spark, data_dir)))
         .groupBy(sale_date())
         .agg(sale_rows(), F.count_if(is_orphan()).alias("orphan_rows"))
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, date_of
 from starmill.functions.money import AMOUNT
-from starmill.functions.text import full_name
+from starmill.functions.text import full_name, plain_code
 from starmill.operators.frames import stack, union_by_name
 from starmill.operators.joins import lookup, measured
 from starmill.quality import checks
 from starmill.quality.gate import enforce, verdicts
-from starmill.retail.sales import sale_rows, total_net_amount
+from starmill.retail.sales import sale_period, sale_rows, total_net_amount
 from starmill.retail.tables import read_masters, read_table
 
 REQUIRED_SALES_COLUMNS = (
@@ -63,12 +63,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that sales use and the master tables lack, with the period and revenue that the fact would lose."""
     sales = read_table(spark, data_dir, "raw_sales")
-    at_stake = [
-        sale_rows(),
-        F.min("order_datetime").alias("first_sale"),
-        F.max("order_datetime").alias("last_sale"),
-        total_net_amount(),
-    ]
+    at_stake = [sale_rows(), *sale_period(), total_net_amount()]
     missing = {
         entity: checks.missing_keys(
             sales.withColumnRenamed(f"{entity}_id", "missing_key"), "missing_key", master, f"{entity}_id", at_stake
@@ -78,6 +73,24 @@ def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(missing, "dimension")
 
 
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing ids that are one master id in other case or padding, and the revenue that a repair would regain."""
+    master_ids = {
+        entity: master.select(F.col(f"{entity}_id").alias("master_key"))
+        for entity, master in read_masters(spark, data_dir)._asdict().items()
+    }
+    unambiguous = (
+        stack(master_ids, "dimension")
+        .groupBy("dimension", plain_code("master_key").alias("code"))
+        .agg(F.min("master_key").alias("master_key"), F.max("master_key").alias("rival"))
+        .where(F.col("master_key") == F.col("rival"))
+    )
+    orphans = missing_keys(spark, data_dir).withColumn("code", plain_code("missing_key"))
+    return orphans.join(unambiguous, ["dimension", "code"]).select(
+        "dimension", "missing_key", "master_key", "sale_rows", "total_net_amount"
+    )
+
+
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers without a two-part name, and the sales whose exact amounts make no sense."""
     gross = F.col("quantity") * F.col("unit_price")

@@ -12,7 +12,7 @@ from starmill.operators.ranking import most_frequent
 from starmill.operators.windows import SlicedWindow
 from starmill.retail.incremental import versions_over_time
 from starmill.retail.members import member_activity
-from starmill.retail.sales import is_member, sale_date, sale_month, sale_rows, total_net_amount
+from starmill.retail.sales import is_member, sale_date, sale_month, sale_period, sale_rows, total_net_amount
 from starmill.retail.tables import read_table
 
 RFM_LEVELS = 5
@@ -27,8 +27,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = sales.groupBy("customer_id").agg(
         sale_rows(),
         F.count_distinct(date_of("order_datetime")).alias("sale_days"),
-        F.min("order_datetime").alias("first_sale"),
-        F.max("order_datetime").alias("last_sale"),
+        *sale_period(),
         total_net_amount(),
     )
     summary = (
@@ -93,8 +92,8 @@ def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(F.datediff(date_of("order_datetime"), "earlier.sale_date")).alias("mean_gap_days"),
         )
     )
-    move_share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_channel"))
-    return moves.select("from_channel", "to_channel", "moves", "members", move_share.alias("move_share"), "mean_gap_days")
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_channel"))
+    return moves.select("from_channel", "to_channel", "moves", "members", share.alias("move_share"), "mean_gap_days")
 
 
 def sales_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:

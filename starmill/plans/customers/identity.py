@@ -28,8 +28,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     email, *name_and_city = (
         empty_to_null(F.lower(F.trim(name))) for name in ("email", "first_name", "last_name", "city")
     )
-    traits = F.array(F.when(email.contains("@"), F.array(email)), F.when(filled(*name_and_city), F.array(*name_and_city)))
-    links = link_equal(customers.select("customer_id", F.explode(traits).alias("trait")), "customer_id", "trait")
+    by_email = F.when(email.contains("@"), F.array(email))
+    by_name = F.when(filled(*name_and_city), F.array(*name_and_city))
+    traits = customers.select("customer_id", F.explode(F.array(by_email, by_name)).alias("trait"))
+    links = link_equal(traits, "customer_id", ["trait"])
     clusters = connected_components(links).withColumnRenamed("node", "customer_id")
     return (
         customers.select("customer_id")
@@ -63,10 +65,13 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     records = add_surrogate_key(spelled, "record", spelled.columns)
-    keyed = records.withColumn("name_and_city", F.concat("name", F.lit(" "), "city"))
-    candidates = [link_equal(keyed, "record", value) for value in ("email", "name", "name_and_city")]
-    candidates += [link_near(keyed, "record", text) for text in ("name", "name_and_city")]
-
+    candidates = [
+        link_equal(records, "record", ["email"]),
+        link_equal(records, "record", ["name"]),
+        link_equal(records, "record", ["name", "city"]),
+        link_near(records, "record", "name"),
+        link_near(records, "record", "name", within=["city"]),
+    ]
     pairs = materialize(union_by_name(candidates).distinct())
     for side in ("a", "b"):
         pairs = lookup(pairs, records.toDF(side, *(f"{name}_{side}" for name in spelled.columns)), [side])
@@ -89,7 +94,8 @@ def _similarity(name: str) -> Column:
 def _match_score() -> Column:
     """The chance that at least one of two independent findings, by name and by e-mail, is right."""
     city, email = F.col("city_similarity"), F.col("email_similarity")
-    weight = F.when(city > 0, NAME_IN_SAME_CITY * city).when(city == 0, NAME_IN_OTHER_CITY).otherwise(NAME_IN_UNKNOWN_CITY)
+    in_known_city = F.when(city > 0, NAME_IN_SAME_CITY * city).when(city == 0, NAME_IN_OTHER_CITY)
+    weight = F.coalesce(in_known_city, F.lit(NAME_IN_UNKNOWN_CITY))
     by_name = weight * F.coalesce("name_similarity", F.lit(0.0))
     by_email = F.when(email == 1, SAME_EMAIL).when(email > 0, SIMILAR_EMAIL).otherwise(0.0)
     return 1 - (1 - by_name) * (1 - by_email)

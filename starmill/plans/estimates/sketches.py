@@ -29,7 +29,7 @@ SKETCH_SHARDS = 256
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Estimated buyers per store and month, per store, per month and in all, from one stored sketch per store and month."""
+    """Estimated buyers per store and month from stored sketches, which also merge into the coarser totals."""
     sketches = VersionedTable(spark, f"{zones_at(spark, root).curated}/buyer_sketches")
     sketches.replace(
         read_table(spark, data_dir, "raw_sales")

@@ -1,12 +1,10 @@
 """Extracting from and publishing to the zones of the lake."""
 
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import concurrently
 from starmill.functions.money import total
 from starmill.operators.dimensions import star_join
 from starmill.operators.frames import named, stack
@@ -14,9 +12,9 @@ from starmill.plans.refusals import empty_tables_of
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce
 from starmill.quality.profile import profile_columns
-from starmill.retail.refresh import export_sources, extract, full_refresh
-from starmill.retail.sales import sale_rows, total_quantity
-from starmill.retail.star import build_star_schema
+from starmill.retail.refresh import acceptance_report, export_sources, extract, full_refresh, read_published
+from starmill.retail.sales import sale_period, sale_rows, total_quantity
+from starmill.retail.star import StarSchema, build_star_schema
 from starmill.retail.tables import SOURCE_TABLES, read_sources, read_table
 from starmill.sources.curated import CuratedZone
 from starmill.sources.versioned import VersionedTable
@@ -75,10 +73,22 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None
             full_refresh(spark, zones.root, sources=sources, file_format="parquet", on_written=stop)
         full_refresh(spark, zones.root, sources=sources, file_format="parquet")
     except QualityError as refusal:
-        nothing = empty_tables_of(refusal)
-        return _store_day_totals(nothing.fact_sales, nothing.dim_store, nothing.dim_date)
-    zone = CuratedZone(spark, zones.curated)
-    return _store_day_totals(zone.read("fact_sales"), zone.read("dim_store"), zone.read("dim_date"))
+        return _store_day_totals(empty_tables_of(refusal))
+    return _store_day_totals(read_published(spark, zones.root))
+
+
+def publication_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run a full refresh and hold the published files against their sources: columns, row counts and row rules.
+
+    The gate cannot see sales that the lookups dropped; the fact's row count here does. If the gate refuses the
+    sources, nothing is published and the result is empty.
+    """
+    zones, sources = zones_at(spark, root), read_sources(spark, data_dir)
+    try:
+        full_refresh(spark, zones.root, sources=sources)
+    except QualityError as refusal:
+        return acceptance_report(empty_tables_of(refusal), sources).limit(0)
+    return acceptance_report(read_published(spark, zones.root), sources)
 
 
 def publish_curated_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,7 +97,7 @@ def publish_curated_csv(spark: SparkSession, data_dir: str, root: str | None = N
     masters = {name: read_table(spark, data_dir, name) for name in LISTED_COLUMNS}
     zone.publish(masters)
     zone.publish(masters)
-    published = concurrently(spark, {name: partial(zone.read, name) for name in masters})
+    published = zone.read_together(masters)
     return stack({name: table.select(*named(LISTED_COLUMNS[name])) for name, table in published.items()}, "table_name")
 
 
@@ -104,19 +114,17 @@ def fact_parquet_by_month(spark: SparkSession, data_dir: str, root: str | None =
 
     table = VersionedTable(spark, f"{zones_at(spark, root).curated}/fact_sales_by_month", partition_by=list(periods))
     table.replace(fact, audit=audit)
-    return table.read().groupBy(*periods).agg(
-        sale_rows(),
-        F.min("order_datetime").alias("first_sale"),
-        F.max("order_datetime").alias("last_sale"),
-        total_quantity(),
-        total("net_amount").alias("total_net_amount"),
+    return (
+        table.read()
+        .groupBy(*periods)
+        .agg(sale_rows(), *sale_period(), total_quantity(), total("net_amount").alias("total_net_amount"))
     )
 
 
-def _store_day_totals(fact: DataFrame, stores: DataFrame, dates: DataFrame) -> DataFrame:
-    keys = {"store_sk": stores.select("store_sk", "store_code"), "date_sk": dates.select("date_sk", "date_key")}
+def _store_day_totals(star: StarSchema) -> DataFrame:
+    stores, dates = star.dim_store.select("store_sk", "store_code"), star.dim_date.select("date_sk", "date_key")
     return (
-        star_join(fact, keys)
+        star_join(star.fact_sales, {"store_sk": stores, "date_sk": dates})
         .groupBy("store_code", "date_key")
         .agg(sale_rows(), total("net_amount").alias("total_net_amount"))
     )

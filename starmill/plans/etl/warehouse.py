@@ -41,6 +41,13 @@ def warehouse_load(spark: SparkSession, data_dir: str, namespace: Namespace | No
     return count_rows(loaded, "loaded_rows").join(count_rows(rejected, "rejected_rows"), "table_name")
 
 
+def warehouse_daily_channel(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
+    """Load the warehouse and answer from its stored view, which unlike ``sales_daily_channel`` omits rejected rows."""
+    namespace = namespace or _scratch_namespace(spark)
+    load_warehouse(build_star_schema(read_sources(spark, data_dir)), namespace)
+    return namespace.read(DAILY_CHANNEL_VIEW)
+
+
 def fact_hash_layout(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Store the fact once bucketed by store and once by date, and sum up each copy by its key without a shuffle."""
     namespace = namespace or _scratch_namespace(spark)

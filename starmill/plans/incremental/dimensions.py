@@ -1,4 +1,4 @@
-"""Three ways to keep the customer dimension in step: overwriting, keeping history, and inferring members."""
+"""Three ways to keep a dimension in step: overwriting, keeping history, and inferring members."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from starmill.retail.tables import read_table
 from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 
-TRACKED_ATTRIBUTES = ("city", "state", "loyalty_tier")
+TRACKED_ATTRIBUTES = {
+    "customer": ("city", "state", "loyalty_tier"),
+    "product": ("category", "sub_category", "unit_cost"),
+}
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -24,12 +27,12 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 
 def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return each customer's successive cities, states and tiers with the period each was valid."""
-    exported = incremental.first_per_id(read_table(spark, data_dir, "raw_customers"), "customer_id")
-    updates = read_table(spark, data_dir, "customer_updates")
-    versions = incremental.versions_over_time(exported, updates, "customer_id", TRACKED_ATTRIBUTES)
-    history = VersionedTable(spark, f"{zones_at(spark, root).curated}/customer_history")
-    history.replace(validity_periods(versions, "customer_id", TRACKED_ATTRIBUTES))
-    return history.read()
+    return _store_history(spark, data_dir, root, "customer")
+
+
+def dim_product_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return each product's successive categories and unit costs with the period each was valid."""
+    return _store_history(spark, data_dir, root, "product")
 
 
 def inferred_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -47,3 +50,12 @@ def inferred_customers(spark: SparkSession, data_dir: str, root: str | None = No
         .agg(sale_rows(), F.min("order_datetime").alias("first_sale"))
     )
     return dimension.join(activity, "customer_sk", "left").fillna(0, ["sale_rows"])
+
+
+def _store_history(spark: SparkSession, data_dir: str, root: str | None, entity: str) -> DataFrame:
+    key, tracked = f"{entity}_id", TRACKED_ATTRIBUTES[entity]
+    exported = incremental.first_per_id(read_table(spark, data_dir, f"raw_{entity}s"), key)
+    versions = incremental.versions_over_time(exported, read_table(spark, data_dir, f"{entity}_updates"), key, tracked)
+    history = VersionedTable(spark, f"{zones_at(spark, root).curated}/{entity}_history")
+    history.replace(validity_periods(versions, key, tracked))
+    return history.read()

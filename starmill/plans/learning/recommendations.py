@@ -90,4 +90,5 @@ def _best_of_block(model: ALSModel, ratings: DataFrame, items: range, places: in
             )
             yield scored[np.isfinite(scored["score"])]
 
-    return users.withColumn("tried", F.coalesce("tried", F.array())).mapInPandas(score, "user long, item long, score float")
+    with_tried = users.withColumn("tried", F.coalesce("tried", F.array()))
+    return with_tried.mapInPandas(score, "user long, item long, score float")

@@ -45,7 +45,8 @@ def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly margin at the unit cost that was in force at the moment of each sale."""
-    listed = read_table(spark, data_dir, "raw_products").groupBy("product_id").agg(F.min("unit_cost").alias("unit_cost"))
+    products = read_table(spark, data_dir, "raw_products")
+    listed = products.groupBy("product_id").agg(F.min("unit_cost").alias("unit_cost"))
     costs = versions_over_time(listed, read_table(spark, data_dir, "product_updates"), "product_id", ["unit_cost"])
     sales = read_table(spark, data_dir, "raw_sales").where(filled("product_id", "order_datetime"))
     has_net = filled(net_amount())

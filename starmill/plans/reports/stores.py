@@ -37,7 +37,8 @@ def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("month_net").over(within_year).alias("year_to_date_net"),
     )
     year_before = F.col("previous_year_net")
-    return compared.withColumn("year_growth", F.when(year_before > 0, ratio(F.col("month_net") - year_before, year_before)))
+    growth = ratio(F.col("month_net") - year_before, year_before)
+    return compared.withColumn("year_growth", F.when(year_before > 0, growth))
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store_id", sale_date())
         .agg(sale_rows(), total(net_amount()).alias("day_net"))
     )
-    series = fill_days(days, ["store_id"], "sale_date").fillna(0, ["sale_rows"]).withColumn("day_net", or_zero("day_net"))
+    zeros = {"sale_rows": F.coalesce("sale_rows", F.lit(0)), "day_net": or_zero("day_net")}
+    series = fill_days(days, ["store_id"], "sale_date").withColumns(zeros)
     by_day = Window.partitionBy("store_id").orderBy("sale_date")
     return series.withColumns(
         {f"net_{span}_days": F.sum("day_net").over(by_day.rowsBetween(1 - span, 0)) for span in TRAILING_DAYS}

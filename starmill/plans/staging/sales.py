@@ -1,15 +1,33 @@
-"""Screening and combining sales sources."""
+"""Standardising, screening and combining sales sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.text import plain_code
 from starmill.operators.dedup import keep_first
 from starmill.operators.frames import union_by_name
+from starmill.operators.linkage import unify_spellings
 from starmill.operators.routing import Intake
 from starmill.retail.sales import screen_sales
 from starmill.retail.tables import SALES, read_masters, read_table
+from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 
+LABEL_COLUMNS = ("payment_type", "channel")
+
+
+def stage_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage every sale with its ids unpadded and upper-cased, and each label in its most frequent spelling.
+
+    Loading from this table loses fewer sales to unknown ids, and reports no longer split a channel by spelling.
+    """
+    sales = read_table(spark, data_dir, "raw_sales")
+    for label in LABEL_COLUMNS:
+        sales = unify_spellings(sales, label)
+    staged = VersionedTable(spark, f"{zones_at(spark, root).staging}/standardised_sales")
+    staged.replace(sales.withColumns({name: plain_code(name) for name in SALES.names if name.endswith("_id")}))
+    return staged.read()
+
 
 def sales_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the loadable sales and quarantine the rest, so that no orphan vanishes unseen. Returns the quarantine."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_by_name
 from starmill.operators.routing import Intake
-from starmill.operators.uploads import OK, header_drift, infer_column_types, parse_records
+from starmill.operators.uploads import OK, header_drift, infer_column_types, parse_records, route_records
 from starmill.retail.tables import SALES, read_table
 from starmill.sources.zones import zones_at
 
@@ -27,12 +27,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sales_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the uploaded sales as typed rows, quarantine the malformed lines, and list what became of each line."""
     intake = Intake.at(spark, f"{zones_at(spark, root).staging}/uploaded_sales")
-    intake.route(
-        parse_records(read_table(spark, data_dir, "sales_csv_lines"), SALES),
-        is_good=F.col("status") == OK,
-        accepted_columns=["file_name", "line_no", "record.*"],
-        quarantine_columns=["file_name", "line_no", "line_text", F.col("status").alias("reason")],
-    )
+    route_records(parse_records(read_table(spark, data_dir, "sales_csv_lines"), SALES), intake)
     staged = intake.accepted.read().withColumn("status", F.lit(OK))
     quarantined = intake.quarantine.read().withColumnRenamed("reason", "status")
     return union_by_name([staged, quarantined]).select("file_name", "line_no", "status", *SALES.names)

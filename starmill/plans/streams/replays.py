@@ -32,7 +32,8 @@ class _Workspace:
 
     def replay(self, table: str) -> Replay:
         """A replay of one input table into a landing folder of its own."""
-        return Replay(read_table(self._spark, self._data_dir, table), ARRIVAL_COLUMNS[table], f"{self._landing}/{table}")
+        rows = read_table(self._spark, self._data_dir, table)
+        return Replay(rows, ARRIVAL_COLUMNS[table], f"{self._landing}/{table}")
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -98,9 +98,8 @@ def foreign_key(
 
 def row_rules(table: DataFrame, rules: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """One check per named condition, in one scan: it is true on all ``checked_rows``. Unknown is a violation."""
-    counts = table.groupBy(*by).agg(
-        F.count("*").alias("checked_rows"), F.array(*(F.count_if(~holds(rule)) for rule in rules.values())).alias("_broken")
-    )
+    broken = F.array(*(F.count_if(~holds(rule)) for rule in rules.values()))
+    counts = table.groupBy(*by).agg(F.count("*").alias("checked_rows"), broken.alias("_broken"))
     findings = rows_of(
         {"check_name": F.lit(name), "violations": F.col("_broken")[position]} for position, name in enumerate(rules)
     )

@@ -16,10 +16,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     data_types = dict.fromkeys(field.dataType for field in table.schema)
     slots = {data_type: f"slot_{number}" for number, data_type in enumerate(data_types)}
+    blank = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
     cells = rows_of(
-        {"column_name": F.lit(field.name)}
-        | {slot: F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind, slot in slots.items()}
-        for field in table.schema
+        {"column_name": F.lit(field.name), **blank, slots[field.dataType]: field.name} for field in table.schema
     )
     histogram = table.select(cells).groupBy("column_name", *slots.values()).count()
 

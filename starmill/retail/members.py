@@ -27,5 +27,5 @@ def member_activity(sales: DataFrame) -> DataFrame:
         )
     )
     (latest_day,) = customers.agg(F.unix_date(F.max("last_date"))).first()
-    recency_days = F.lit(latest_day).cast("int") - F.unix_date("last_date")
-    return customers.where(is_member()).select("customer_id", recency_days.alias("recency_days"), "frequency", "monetary")
+    recency = (F.lit(latest_day).cast("int") - F.unix_date("last_date")).alias("recency_days")
+    return customers.where(is_member()).select("customer_id", recency, "frequency", "monetary")

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
-from starmill.operators.frames import count_rows
-from starmill.quality.gate import QualityError
+from starmill.operators.dimensions import extend_calendar
+from starmill.operators.frames import count_rows, stack
+from starmill.quality import checks
+from starmill.quality.gate import QualityError, report
 from starmill.retail.star import Dimensions, StarSchema, build_checked_star_schema
 from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, Sources
+from starmill.retail.warehouse import TABLES
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.curated import CuratedZone, FileFormat
 from starmill.sources.scratch import materialize
@@ -55,6 +58,7 @@ def full_refresh(
     *,
     sources: Sources | None = None,
     file_format: FileFormat = "csv",
+    multiline: bool = True,
     on_written: Callable[[list[str]], None] | None = None,
 ) -> StarSchema:
     """Rebuild the star schema and publish it to the root's curated zone.
@@ -67,12 +71,13 @@ def full_refresh(
         root: The folder that holds the zones.
         sources: Tables to use instead of the root's CSV files.
         file_format: The format to publish in.
+        multiline: Whether fields of the CSV files may hold line breaks, which keeps each file in one task.
         on_written: Told the names of the tables written so far, after the dimensions and after the fact.
 
     Raises:
         QualityError: One or more checks failed; nothing was written to the curated zone.
     """
-    star = build_checked_star_schema(sources or stage(extract(spark, root)))
+    star = build_checked_star_schema(sources or stage(extract(spark, root, multiline=multiline)))
     zone = CuratedZone(spark, Zones(root).curated)
     written = {}
     for names in (Dimensions._fields, ["fact_sales"]):
@@ -83,6 +88,34 @@ def full_refresh(
     return star
 
 
+def read_published(spark: SparkSession, root: str) -> StarSchema:
+    """The star schema that is current in the root's curated zone."""
+    zone = CuratedZone(spark, Zones(root).curated)
+    return StarSchema(**zone.read_together(StarSchema._fields))
+
+
+def acceptance_report(star: StarSchema, sources: Sources) -> DataFrame:
+    """Checks per table that inform rather than gate: the declared columns, one row per source row, and row rules."""
+    origins = StarSchema(
+        sources.customers,
+        sources.products,
+        sources.stores,
+        extend_calendar(sources.calendar, sources.sales, "order_datetime"),
+        sources.sales,
+    )
+    rules = {
+        "dim_customer": {"name_has_space": F.col("full_name").contains(" ")},
+        "fact_sales": {"gross_at_least_net": F.col("gross_amount") >= F.col("net_amount")},
+    }
+    results = {}
+    for spec, table, origin in zip(TABLES, star, origins, strict=True):
+        found = [checks.column_set(table, [column.name for column in spec.columns]), checks.row_count(table, origin)]
+        if spec.name in rules:
+            found.append(checks.row_rules(table, rules[spec.name]))
+        results[spec.name] = report(found).drop("check_no")
+    return stack(results, "table_name")
+
+
 def audited_refresh(
     spark: SparkSession, root: str, *, sources: Sources | None = None, file_format: FileFormat = "csv"
 ) -> DataFrame:

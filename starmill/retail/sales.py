@@ -11,15 +11,13 @@ from starmill.functions.conditions import any_of, labels_of
 from starmill.functions.dates import date_key, date_of, month_start
 from starmill.functions.money import net_amount, total
 from starmill.operators.dimensions import number_members
-from starmill.operators.joins import lookup, with_match_count
+from starmill.operators.joins import lookup, measured
 from starmill.retail.tables import Masters
 
 # Sales without a loyalty card are booked on this customer.
 WALK_IN_CUSTOMER = "C000000000"
 # The lines of one order share these columns.
 ORDER_KEY = ("store_id", "customer_id", "order_datetime")
-# Customers come last, as the one master table that may be too large to broadcast.
-LOOKUP_ORDER = ("store", "product", "customer")
 
 
 def is_member() -> Column:
@@ -42,6 +40,11 @@ def sale_rows() -> Column:
     return F.count("*").alias("sale_rows")
 
 
+def sale_period() -> tuple[Column, Column]:
+    """Aggregates: the time of the first and of the last sale."""
+    return F.min("order_datetime").alias("first_sale"), F.max("order_datetime").alias("last_sale")
+
+
 def total_quantity() -> Column:
     """Aggregate: the units sold."""
     return F.sum("quantity").alias("total_quantity")
@@ -61,11 +64,20 @@ def daily_channel_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def with_master_matches(sales: DataFrame, masters: Masters) -> DataFrame:
-    """Add ``customer_matches``, ``product_matches`` and ``store_matches``: the master rows with the sale's id."""
-    for entity in LOOKUP_ORDER:
-        sales = with_match_count(sales, getattr(masters, entity), f"{entity}_id", f"{entity}_matches")
-    return sales
+def count_master_ids(masters: Masters) -> Masters:
+    """Each master table reduced to its distinct ids, with the number of rows that carry each."""
+    return Masters._make(
+        measured(table.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_matches")))
+        for entity, table in masters._asdict().items()
+    )
+
+
+def with_master_matches(sales: DataFrame, id_counts: Masters) -> DataFrame:
+    """Add ``customer_matches``, ``product_matches`` and ``store_matches`` from ``count_master_ids``.
+
+    They are 0 for a null or unknown id. No sale is lost or multiplied.
+    """
+    return _look_up_ids(sales, id_counts).fillna(0, [f"{entity}_matches" for entity in Masters._fields])
 
 
 def is_orphan() -> Column:
@@ -76,7 +88,7 @@ def is_orphan() -> Column:
 def screen_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     """Add the ``reasons`` why a sale cannot be loaded, null if it can."""
     unknown = {entity: F.col(f"{entity}_matches") == 0 for entity in Masters._fields}
-    return with_master_matches(sales, masters).select(*sales.columns, _reasons(unknown))
+    return with_master_matches(sales, count_master_ids(masters)).select(*sales.columns, _reasons(unknown))
 
 
 def member_keys(masters: Masters) -> Masters:
@@ -90,14 +102,19 @@ def member_keys(masters: Masters) -> Masters:
 
 def key_sales(sales: DataFrame, keys: Masters) -> DataFrame:
     """Add the keys from ``member_keys``, the date key, the net amount and ``reasons`` as in ``screen_sales``."""
-    for entity in LOOKUP_ORDER:
-        sales = lookup(sales, getattr(keys, entity), [f"{entity}_id"], "left")
     unknown = {entity: F.col(f"{entity}_sk").isNull() for entity in Masters._fields}
-    return sales.select(
+    return _look_up_ids(sales, keys).select(
         "*", date_key("order_datetime").alias("date_key"), net_amount().alias("net_amount"), _reasons(unknown)
     )
 
 
+def _look_up_ids(sales: DataFrame, tables: Masters) -> DataFrame:
+    # Customers come last, as the one master table that may be too large to broadcast.
+    for entity in ("store", "product", "customer"):
+        sales = lookup(sales, getattr(tables, entity), [f"{entity}_id"], "left")
+    return sales
+
+
 def _reasons(unknown: Mapping[str, Column]) -> Column:
     faults = {f"no_{name}": F.col(name).isNull() for name in ("sale_id", "order_datetime")}
     faults |= {f"unknown_{entity}": is_unknown for entity, is_unknown in unknown.items()}

@@ -1,6 +1,6 @@
 """The curated zone: named tables that are published together or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Literal, TypedDict
 
@@ -56,7 +56,14 @@ class CuratedZone:
 
     def read(self, name: str) -> DataFrame:
         """A published table with the types it was written with; ``KeyError`` if there is none of that name."""
-        stored = self._log.read()[name]
+        return self._read_table(self._log.read()[name])
+
+    def read_together(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Published tables as they stood at one moment, so that their keys agree even if a release comes between."""
+        current = self._log.read()
+        return concurrently(self.spark, {name: partial(self._read_table, current[name]) for name in names})
+
+    def _read_table(self, stored: StoredTable) -> DataFrame:
         path, schema = (self._root / stored["folder"]).uri, StructType.fromJson(stored["schema"])
         if stored["file_format"] == "csv":
             return read_csv(self.spark, path, schema)

@@ -20,6 +20,11 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
 
+    def qualified_uri(self) -> str:
+        """The escaped URI with its scheme, for tools that do not share the session's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()

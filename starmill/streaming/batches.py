@@ -3,14 +3,18 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmill.functions.dates import date_of, month_start
 from starmill.operators.merge import merge_into
 from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.versioned import VersionedTable
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+
+def for_each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
     """Call ``handle`` with each batch and its id, and free the scratch tables that it makes.
 
     A batch that was under way during a stop is handled again, so every write must carry the batch id.
@@ -23,6 +27,32 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_in_scope)
 
 
+def for_each_new_delivery(feed: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
+    """Like ``for_each_batch``, but every ``delivery_id`` reaches ``handle`` once, however late it comes again.
+
+    Without a watermark, ``dropDuplicates`` would hold every id in state for ever, and it sends all copies of a row
+    to one task. Here the ids lie in a table beside the checkpoint. A redelivery repeats its ``received_at``, so a
+    batch is compared only with the ids of the days that it holds.
+    """
+    seen = VersionedTable(feed.sparkSession, f"{checkpoint}/seen_deliveries", partition_by=["month_start"])
+    arrival = [month_start("received_at").alias("month_start"), date_of("received_at").alias("received_on")]
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        if seen.holds_batch(batch_id):
+            return
+        deliveries = batch.distinct()
+        if seen.version():
+            days = batch.select(*arrival).distinct().collect()
+            earlier = seen.read([month] for month, _ in days).where(F.col("received_on").isin([day for _, day in days]))
+            deliveries = deliveries.join(earlier, "delivery_id", "left_anti")
+        deliveries = materialize(deliveries, seen.spark)
+        handle(deliveries, batch_id)
+        # The ids are noted last, so that a batch which is handled again finds the same deliveries new.
+        seen.append(deliveries.select("delivery_id", *arrival), batch_id=batch_id)
+
+    return for_each_batch(feed, checkpoint, handle_new)
+
+
 def store_aggregate(totals: DataFrame, keys: Sequence[str], table: VersionedTable, checkpoint: str) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregation by merging in the groups that each batch changes."""
 

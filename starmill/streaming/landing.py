@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from starmill.operators.frames import empty_frame
 from starmill.operators.joins import lookup
 from starmill.operators.routing import Intake
-from starmill.operators.uploads import OK, bind_records, header_drift
+from starmill.operators.uploads import OK, bind_records, header_drift, route_records
 from starmill.retail.tables import SALES
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import cached, materialize
 from starmill.sources.versioned import VersionedTable
 from starmill.streaming.batches import for_each_batch
 
@@ -29,7 +29,7 @@ def land_uploads(
 ) -> DataStreamWriter:
     """Stage the records of each new upload as text, quarantine its bad lines, and enter it in the ledger.
 
-    An upload is a file anywhere under ``landing``, or a folder ``file_name=<name>`` of parts that follow each other
+    An upload is a file anywhere under ``landing``, or several files ``<name>.part<digits>`` that follow each other
     in name order. It must appear in one step, by a rename. By default any of the usual line endings ends a line.
     """
     if not ledger.version():
@@ -43,15 +43,9 @@ def land_uploads(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _number_lines(materialize(batch.withColumn("position", F.monotonically_increasing_id()), spark))
-        records = bind_records(lines, SALES.names)
-        staged.route(
-            records,
-            is_good=F.col("status") == OK,
-            accepted_columns=["file_name", "line_no", "record.*"],
-            quarantine_columns=["file_name", "line_no", "line_text", F.col("status").alias("reason")],
-            batch_id=batch_id,
-        )
-        ledger.append(_ledger_entries(lines, records), batch_id=batch_id)
+        with cached(bind_records(lines, SALES.names)) as records:
+            route_records(records, staged, batch_id)
+            ledger.append(_ledger_entries(lines, records), batch_id=batch_id)
 
     return for_each_batch(texts, checkpoint, land_batch)
 
@@ -81,11 +75,6 @@ def _ledger_entries(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _upload_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    folder_value = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1)
-    return F.when(folder_value != "", _unescape(folder_value)).otherwise(F.substring_index(path, "/", -1))
-
-
-def _unescape(text: Column) -> Column:
-    """Undo percent-escapes. A plus sign stands for itself in paths."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    escaped = F.regexp_replace(F.substring_index(uri, "/", -1), r"\.part[0-9]+\z", "")
+    # In a path, a plus sign stands for itself.
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

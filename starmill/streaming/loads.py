@@ -10,28 +10,24 @@ from starmill.operators.routing import Intake
 from starmill.retail.incremental import GROWING_FACT_COLUMNS, merge_customer_updates, merge_deliveries
 from starmill.retail.sales import key_sales, member_keys
 from starmill.retail.tables import Masters
-from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
-from starmill.streaming.batches import for_each_batch
+from starmill.streaming.batches import for_each_batch, for_each_new_delivery
 
 
 def load_fact(feed: DataFrame, masters: Masters, fact: Intake, checkpoint: str) -> DataStreamWriter:
-    """Append each delivery once: to the fact with its keys resolved, or to the quarantine with its reasons.
-
-    A redelivery may come at any time, so the state remembers every delivery id.
-    """
+    """Append each delivery once: to the fact with its keys resolved, or to the quarantine with its reasons."""
     keys = member_keys(masters)
 
     def load_batch(deliveries: DataFrame, batch_id: int) -> None:
         fact.route(
-            key_sales(materialize(deliveries, feed.sparkSession), keys),
+            key_sales(deliveries, keys),
             is_good=F.col("reasons").isNull(),
             accepted_columns=["delivery_id", *GROWING_FACT_COLUMNS],
             quarantine_columns=[*feed.columns, "reasons"],
             batch_id=batch_id,
         )
 
-    return for_each_batch(feed.dropDuplicates(["delivery_id"]), checkpoint, load_batch)
+    return for_each_new_delivery(feed, checkpoint, load_batch)
 
 
 def upsert_sales(feed: DataFrame, current_sales: VersionedTable, checkpoint: str) -> DataStreamWriter:

@@ -7,13 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill.functions.conditions import filled
 from starmill.functions.dates import hour_start, month_start
 from starmill.functions.money import TOTAL, net_amount
+from starmill.operators.frames import sums_of
 from starmill.operators.merge import merge_into
 from starmill.operators.sessions import merge_sessions
-from starmill.retail.sales import daily_channel_totals, is_member, is_orphan, total_net_amount, with_master_matches
+from starmill.retail.sales import (
+    count_master_ids,
+    daily_channel_totals,
+    is_member,
+    is_orphan,
+    total_net_amount,
+    with_master_matches,
+)
 from starmill.retail.tables import TIMESTAMP, Masters
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
-from starmill.streaming.batches import for_each_batch, store_aggregate
+from starmill.streaming.batches import for_each_batch, for_each_new_delivery, store_aggregate
 
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "15 minutes"
 VISIT_GAP_SECONDS = 30 * 60
@@ -28,20 +36,27 @@ def track_daily_channels(sales: DataFrame, totals: VersionedTable, checkpoint: s
 
 
 def track_store_windows(feed: DataFrame, windows: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each store's deliveries and revenue for the hour starting at every quarter hour, with its ``month_start``."""
-    totals = (
-        feed.where(filled("store_id", "order_datetime"))
-        .select("delivery_id", "store_id", "order_datetime", "quantity", "unit_price", "discount")
-        .dropDuplicates(["delivery_id"])
-        .groupBy("store_id", F.window("order_datetime", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"))
-        .agg(F.count("*").alias("deliveries"), total_net_amount())
-        .withColumn("month_start", month_start("window_start"))
-    )
-    return store_aggregate(totals, ["store_id", "window_start"], windows, checkpoint)
+    """Keep each store's deliveries and revenue for the hour from every quarter hour, with its ``month_start``."""
+    keys = ["store_id", "window_start", "month_start"]
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*keys).agg(*sums_of("deliveries", "total_net_amount"))
+
+    def count_batch(deliveries: DataFrame, batch_id: int) -> None:
+        totals = (
+            deliveries.groupBy("store_id", F.window("order_datetime", WINDOW_LENGTH, WINDOW_STEP))
+            .agg(F.count("*").alias("deliveries"), total_net_amount())
+            .select("store_id", F.col("window.start").alias("window_start"), "deliveries", "total_net_amount")
+            .withColumn("month_start", month_start("window_start"))
+        )
+        merge_into(windows, materialize(totals), keys, combine=add_up, batch_id=batch_id)
+
+    return for_each_new_delivery(feed.where(filled("store_id", "order_datetime")), checkpoint, count_batch)
 
 
 def monitor_quality(feed: DataFrame, masters: Masters, hours: VersionedTable, checkpoint: str) -> DataStreamWriter:
     """Keep the counts of incomplete and orphan rows per hour of arrival, with an ``alert`` flag."""
+    known_ids = count_master_ids(masters)
     incomplete = ~filled(*COMPLETE_SALE)
     conditions = {
         "feed_rows": F.lit(True),
@@ -51,11 +66,11 @@ def monitor_quality(feed: DataFrame, masters: Masters, hours: VersionedTable, ch
     }
 
     def add_up(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in conditions))
+        totals = counts.groupBy("hour_start").agg(*sums_of(*conditions))
         return totals.withColumn("alert", F.col("faulty_rows") * ALERT_ONE_IN > F.col("feed_rows"))
 
     def count_batch(deliveries: DataFrame, batch_id: int) -> None:
-        counts = with_master_matches(deliveries, masters).select(
+        counts = with_master_matches(deliveries, known_ids).select(
             hour_start("received_at").alias("hour_start"),
             *(condition.cast("long").alias(name) for name, condition in conditions.items()),
         )

@@ -9,8 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.plans import statement_of
 from starmill.retail.tables import SCHEMAS
-from starmill.statements import statement_of
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

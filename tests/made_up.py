@@ -62,7 +62,8 @@ def sources(spark: SparkSession, **rows: Sequence[tuple]) -> Sources:
         "sales": [sale()],
         "calendar": [(20250303, date(2025, 3, 3), 3, 3, "Março", 1, 2025, 0)],
     }
-    return Sources(**{name: frame(spark, SCHEMAS[SOURCE_TABLES[name]], data) for name, data in (defaults | rows).items()})
+    given = defaults | rows
+    return Sources(**{source: frame(spark, SCHEMAS[table], given[source]) for source, table in SOURCE_TABLES.items()})
 
 
 def odd_tables(seed: int = 0) -> Tables:

@@ -32,7 +32,8 @@ def test_amounts_are_exact_and_null_on_overflow(spark, ansi):
         (100, "99999999.99", "-1.00", "9999999999.00", None),
     ]
     typed = [(quantity, *(value and Decimal(value) for value in values)) for quantity, *values in cases]
-    sales = made_up.frame(session, "quantity int, unit_price decimal(10,2), discount decimal(10,2)", [c[:3] for c in typed])
+    schema = "quantity int, unit_price decimal(10,2), discount decimal(10,2)"
+    sales = made_up.frame(session, schema, [case[:3] for case in typed])
     assert evaluate(sales, F.array(money.gross_amount(), money.net_amount())) == [list(case[3:]) for case in typed]
 
 
@@ -98,7 +99,8 @@ def test_splitting_undoes_a_csv_writer(frame, quoting):
 def test_wrongly_quoted_lines_have_no_fields(frame):
     # These lines are broken on purpose.
     lines = [None, "", '"open,b', 'a"b,c', '"a"b,c', ' "a",b', 'a,"""']
-    assert evaluate(frame("line string", [(line,) for line in lines]), parsing.split_fields("line")) == [None] * len(lines)
+    table = frame("line string", [(line,) for line in lines])
+    assert evaluate(table, parsing.split_fields("line")) == [None] * len(lines)
 
 
 @pytest.mark.parametrize(

@@ -89,7 +89,8 @@ def test_a_summary_refresh_drops_emptied_days_and_recomputes_no_others(frame, ta
     feed = frame(SCHEMAS["sales_feed"], [(1, NOON, *sale("V1", APRIL, quantity=2))])
     for _ in range(2):
         incremental.refresh_daily_summary(table, sales, feed)
-        assert rows(table.read().select("sale_date", "total_quantity")) == [(date(2025, 2, 1), 77), (date(2025, 4, 1), 2)]
+        days = table.read().select("sale_date", "total_quantity")
+        assert rows(days) == [(date(2025, 2, 1), 77), (date(2025, 4, 1), 2)]
 
 
 def test_staged_and_quarantined_sales_add_up_to_the_source(spark, odd_dir, tmp_path):

@@ -1,23 +1,14 @@
 """Every job returns what its SQL statement says: on ordinary tables, on awkward ones and on empty ones."""
 
-import inspect
-import pkgutil
 from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 from starmill import plans
-from starmill.statements import statement_of
 from tests.comparison import assert_matches_statement
 
-JOBS = {
-    name: function
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and statement_of(function)
-}
+JOBS = {name: job for name, job in plans.all_jobs().items() if plans.statement_of(job)}
 GATED_JOBS = ("star_schema_transform", "etl_full_refresh", "etl_restart_after_stop")
 CASES = [
     *((name, folder) for folder in ("small_dir", "odd_dir", "empty_dir") for name in JOBS),

@@ -86,7 +86,10 @@ def test_odd_rows_give_exact_facts_and_sane_predictions(spark, odd_dir, job, fac
 
 @pytest.mark.parametrize(
     ("job", "cut_off", "outcome"),
-    [(customer_churn_scores, datetime(2025, 10, 1), "churned"), (store_demand_forecast, datetime(2025, 11, 3), "actual")],
+    [
+        (customer_churn_scores, datetime(2025, 10, 1), "churned"),
+        (store_demand_forecast, datetime(2025, 11, 3), "actual"),
+    ],
 )
 def test_later_sales_have_no_influence(spark, small_dir, tmp_path, job, cut_off, outcome):
     with connect(small_dir) as database:
@@ -149,9 +152,9 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
 def test_recommendations_run_out_only_with_the_untried_products(frame):
     bought = {"all": "abcd", "some": "ad", "one": "b"}
     purchases = frame("customer_id string, product_id string", [(who, p) for who in bought for p in bought[who]])
-    offers = recommend(purchases, block_size=3).collect()
-    assert rows((who, p) for who, _, p in offers) == [("one", "a"), ("one", "c"), ("one", "d"), ("some", "b"), ("some", "c")]
-    assert rows((who, place) for who, place, _ in offers) == [("one", 1), ("one", 2), ("one", 3), ("some", 1), ("some", 2)]
+    offers = recommend(purchases, block_size=3).toPandas().groupby("customer_id").agg(sorted)
+    assert offers["product_id"].to_dict() == {"one": ["a", "c", "d"], "some": ["b", "c"]}
+    assert offers["place"].to_dict() == {"one": [1, 2, 3], "some": [1, 2]}
 
 
 def test_planted_anomalies_score_highest(spark, tmp_path):

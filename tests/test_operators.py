@@ -55,10 +55,12 @@ def test_identical_rows_are_numbered_by_several_tasks(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_lookup_equals_a_plain_join(skewed, strained_frame, how, null_safe):
-    table = strained_frame("key long, label string", [(0, "hot"), (0, "again"), (10, "cold"), (None, "null"), (1, "idle")])
+    labels = [(0, "hot"), (0, "again"), (10, "cold"), (None, "null"), (1, "idle")]
+    table = strained_frame("key long, label string", labels)
     other = table.withColumnRenamed("key", "other")
     matches = F.col("key").eqNullSafe(F.col("other")) if null_safe else F.col("key") == F.col("other")
-    plain, salted = skewed.join(other, matches, how).drop("other"), lookup(skewed, table, ["key"], how, null_safe=null_safe)
+    plain = skewed.join(other, matches, how).drop("other")
+    salted = lookup(skewed, table, ["key"], how, null_safe=null_safe)
     assert salted.columns == plain.columns
     assert_same_rows(*(joined.groupBy(*joined.drop("id").columns).sum("id") for joined in (salted, plain)))
 
@@ -80,7 +82,8 @@ def test_salting_refuses_keys_that_would_hash_differently(skewed, strained_frame
 
 
 def test_deduplication_keeps_whole_rows(frame):
-    table = frame("key int, a int, b string", [(1, None, "a"), (1, 2, None), (1, 3, "c"), (None, 5, "x"), (None, 4, "y")])
+    versions = [(1, None, "a"), (1, 2, None), (1, 3, "c"), (None, 5, "x"), (None, 4, "y")]
+    table = frame("key int, a int, b string", versions)
     assert rows(keep_first(table, ["key"], summaries=[F.count("*").alias("n")])) == [(1, 2, None, 3), (None, 4, "y", 2)]
     assert rows(keep_latest(table, ["key"], ["a"])) == [(1, 3, "c"), (None, 5, "x")]
 
@@ -88,7 +91,8 @@ def test_deduplication_keeps_whole_rows(frame):
 def test_sliced_window_equals_a_plain_window(frame):
     random = Random(0)
     steps = [None, *random.sample(range(-200, 200), 120)]
-    table = frame("g int, step int, v int", [(random.choice([None, 1, 2]), s, random.choice([None, None, s])) for s in steps])
+    data = [(random.choice([None, 1, 2]), step, random.choice([None, None, step])) for step in steps]
+    table = frame("g int, step int, v int", data)
     amount = F.coalesce("v", F.lit(0))
     sliced = SlicedWindow(["g"], order_by=["step"], slice_by=F.floor(F.col("step") / 25))
     window = Window.partitionBy("g").orderBy("step")
@@ -119,13 +123,15 @@ def test_events_are_summed_under_the_version_in_force(frame):
     ]
     events = frame("key string, at timestamp_ntz", [event[:2] for event in expected])
     counts = Counter()
-    for key, at, events_summed, tier in aggregate_as_of(events, versions, "key", "at", [F.count("*").alias("n")]).collect():
+    summed = aggregate_as_of(events, versions, "key", "at", [F.count("*").alias("n")])
+    for key, at, events_summed, tier in summed.collect():
         counts[key, at.date(), tier] += events_summed
     assert counts == Counter((key, at.date(), tier) for key, at, tier in expected)
 
 
 def test_snapshot_differences_include_removed_keys(frame):
-    old, new = (frame("key int, city string", data) for data in ([(1, "A"), (2, "B"), (3, None)], [(1, None), (4, "D")]))
+    old = frame("key int, city string", [(1, "A"), (2, "B"), (3, None)])
+    new = frame("key int, city string", [(1, None), (4, "D")])
     assert rows(diff_snapshots(old, new, "key")) == [
         (1, "city", "changed", "A", None),
         (2, "city", "removed", "B", None),
@@ -145,7 +151,8 @@ def test_sessions_bridge_exactly_the_gap_and_swallow_inner_spans(frame):
 def test_components_follow_long_chains_and_hubs(frame):
     chain = Random(0).sample(range(60), 60)
     links = [*pairwise(chain), *((150, leaf) for leaf in range(100, 140)), (201, 200), (200, 201), (300, 300)]
-    expected = [(node, min(group), len(group)) for group in (chain, [150, *range(100, 140)], [200, 201], [300]) for node in group]
+    groups = [chain, [150, *range(100, 140)], [200, 201], [300]]
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_same_rows(connected_components(frame("a int, b int", links)), expected)
 
 
@@ -180,7 +187,7 @@ def test_itemsets_need_both_minimums(baskets, basket_lines):
 
 def test_equal_values_are_linked_as_a_star(frame):
     records = frame("id int, v string", [(3, "x"), (1, "x"), (2, "x"), (4, "y"), (5, None), (6, None)])
-    assert rows(link_equal(records, "id", "v")) == [(1, 2), (1, 3)]
+    assert rows(link_equal(records, "id", ["v"])) == [(1, 2), (1, 3)]
 
 
 @pytest.mark.parametrize("typo", ["ariana", "marian", "marianna", "nariana", "mraiana"])

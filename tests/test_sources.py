@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.operators.routing import Intake
-from starmill.plans.incremental.customers import dim_customer_upsert
+from starmill.plans import statement_of
+from starmill.plans.incremental.dimensions import dim_customer_upsert
 from starmill.plans.streams import replays
 from starmill.retail.incremental import read_customer_dimension, start_customer_dimension
 from starmill.retail.tables import SALES, SCHEMAS, read_masters, read_table
 from starmill.sources.versioned import VersionedTable
-from starmill.statements import statement_of
 from starmill.streaming import loads, totals
 from starmill.streaming.batches import catch_up
 from starmill.streaming.daily_close import DailyBooks, close_days
