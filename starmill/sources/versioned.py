@@ -92,6 +92,10 @@ class VersionedTable:
             audit(self._scan(state["folders"], rows.schema))
         self._log.commit(version + 1, state)
 
+    def compact(self) -> None:
+        """Fold the folders of many appends into one write. The rows and the record of batches stay the same."""
+        self.replace(self.read())
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)

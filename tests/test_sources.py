@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.quality.constraints import ColumnSpec, TableSpec
+from starmill.sources.catalog import Namespace
 from starmill.sources.commits import CommitLog
 from starmill.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from starmill.sources.curated import CuratedZone
@@ -32,7 +34,7 @@ def read_text(spark, tmp_path):
 
 
 def test_any_text_survives_a_csv_round_trip(spark, frame, tmp_path):
-    characters = ["a", " ", '"', ",", "\n", "\r", "\\", "#", "\t", "\ufeff", "é"]
+    characters = ["a", " ", '"', ",", "\n", "\r", "\\", "#", "\t", "\0", "\ufeff", "é"]
     texts = ["NA", "null", "007", *("".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size))]
     table = frame("first string, last string", [(text, text) for text in texts] + [(None, None)])
     write_csv(table, str(tmp_path / "texts"))
@@ -114,7 +116,20 @@ def test_a_repeated_batch_is_written_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     for batch_id in (0, 1, 1, 0):
         table.append(spark.range(batch_id, batch_id + 1), batch_id=batch_id)
-    assert rows(table.read()) == [(0,), (1,)]
+    table.compact()
+    table.append(spark.range(1, 2), batch_id=1)
+    assert rows(table.read()) == [(0,), (1,)] and len(table.folders()) == 1
+
+
+def test_a_hot_partition_or_bucket_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    one_key = session.range(200_000, numPartitions=8).withColumn("key", (F.col("id") < 0).cast("int"))
+    table = VersionedTable(session, str(tmp_path / "table"), partition_by=["key"])
+    table.replace(one_key)
+    namespace = Namespace(session, "hot_bucket", str(tmp_path / "warehouse"), buckets=4)
+    namespace.load(TableSpec("t", "id", (ColumnSpec("id", "bigint"), ColumnSpec("key", "int")), "key"), one_key)
+    assert len(table.read().inputFiles()) >= 4 and len(namespace.read("t").inputFiles()) >= 4
 
 
 def test_a_refused_or_mismatched_write_leaves_the_table_as_it_was(spark, tmp_path):
