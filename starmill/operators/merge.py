@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup, measured
-from starmill.sources.versioned import Partition, VersionedTable
-
-Combine = Callable[[DataFrame], DataFrame]
+from starmill.sources.versioned import Audit, VersionedTable
 
 
 def merge_into(
@@ -15,9 +14,9 @@ def merge_into(
     changes: DataFrame,
     keys: Sequence[str],
     *,
-    combine: Combine | None = None,
-    within: Column | None = None,
-    audit: Callable[[DataFrame], None] | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    search: Column | bool = True,
+    audit: Audit | None = None,
     batch_id: int | None = None,
 ) -> None:
     """Replace the stored rows of each changed key, rewriting only the partitions that lose or gain rows.
@@ -28,7 +27,8 @@ def merge_into(
         keys: The columns that identify what is replaced; nulls equal each other.
         combine: Reduces the changes together with the stored rows of their keys to the rows to keep. By
             default the changes win.
-        within: A condition that every affected stored row meets. It spares the search a scan of the others.
+        search: Where to look for replaced rows outside the changes' own partitions: everywhere, among the rows
+            that meet a condition, or nowhere if a key always stays in its partition.
         audit: Is shown the merged table, and keeps it from becoming current by raising.
         batch_id: The stream batch that the changes come from, so that a replayed batch is skipped.
     """
@@ -37,25 +37,15 @@ def merge_into(
     if not table.version():
         table.replace(changes, audit=audit, batch_id=batch_id)
         return
+
     changed_keys = measured(changes.select(*keys).distinct())
-    partitions = _touched_partitions(table, changes, changed_keys, within)
+
+    def with_replaced_rows(stored: DataFrame) -> DataFrame:
+        return lookup(stored, changed_keys, keys, "left_semi", null_safe=True).unionByName(changes)
+
+    affected = changes if search is False else with_replaced_rows(table.read().where(F.lit(search)))
+    partitions = table.partitions_of(affected)
     stored = table.read(partitions)
-    if combine is not None:
-        changes = combine(lookup(stored, changed_keys, keys, "left_semi", null_safe=True).unionByName(changes))
+    merged = changes if combine is None else combine(with_replaced_rows(stored))
     unchanged = lookup(stored, changed_keys, keys, "left_anti", null_safe=True)
-    table.replace(changes, partitions, carried_over=unchanged, audit=audit, batch_id=batch_id)
-
-
-def _touched_partitions(
-    table: VersionedTable, changes: DataFrame, changed_keys: DataFrame, within: Column | None
-) -> list[Partition] | None:
-    """The partitions to rewrite, one collected row for each; ``None`` if the table has no partitions."""
-    if not table.partition_by:
-        return None
-    touched = changes.select(*table.partition_by)
-    keys = changed_keys.columns
-    if not set(table.partition_by) <= set(keys):
-        searched = table.read() if within is None else table.read().where(within)
-        replaced = lookup(searched, changed_keys, keys, "left_semi", null_safe=True)
-        touched = touched.unionByName(replaced.select(*table.partition_by))
-    return touched.distinct().collect()
+    table.replace(merged, partitions, carried_over=unchanged, audit=audit, batch_id=batch_id)

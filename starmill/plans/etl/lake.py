@@ -112,7 +112,7 @@ def fact_parquet_by_month(spark: SparkSession, data_dir: str, root: str | None =
     def audit(stored: DataFrame) -> None:
         enforce([checks.column_set(stored, fact.columns), checks.row_count(stored, fact)])
 
-    table = VersionedTable(spark, f"{zones_at(spark, root).curated}/fact_sales_by_month", partition_by=list(periods))
+    table = VersionedTable(spark, f"{zones_at(spark, root).curated}/fact_sales_by_month", layout=periods)
     table.replace(fact, audit=audit)
     return (
         table.read()

@@ -11,7 +11,7 @@ from starmill.retail import incremental
 from starmill.retail.sales import daily_channel_totals, member_keys, sale_month, total_net_amount
 from starmill.retail.tables import SALES, read_masters, read_table
 from starmill.sources.scratch import materialize
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import zones_at
 
 
@@ -19,7 +19,7 @@ def sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """The current version of every sale after merging the feed. Rows without an id go to a quarantine."""
     staging = zones_at(spark, root).staging
     sales, feed = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "sales_feed")
-    current = incremental.monthly_table(spark, f"{staging}/current_sales")
+    current = VersionedTable(spark, f"{staging}/current_sales", by_month("order_datetime"))
     quarantine = VersionedTable(spark, f"{staging}/current_sales_quarantine")
     concurrently(
         spark,
@@ -46,12 +46,11 @@ def sales_month_backfill(spark: SparkSession, data_dir: str, root: str | None =
 
     Only the months that lose or gain a row are rewritten.
     """
-    table = incremental.monthly_table(spark, f"{zones_at(spark, root).staging}/sales_by_month")
+    table = VersionedTable(spark, f"{zones_at(spark, root).staging}/sales_by_month", by_month("order_datetime"))
     table.replace(read_table(spark, data_dir, "raw_sales").select("*", sale_month()))
     before = table.read()
-    corrections = materialize(
-        incremental.latest_deliveries(read_table(spark, data_dir, "sales_feed")).select(*before.columns)
-    )
+    latest = incremental.latest_deliveries(read_table(spark, data_dir, "sales_feed"))
+    corrections = materialize(latest.select(*SALES.names, sale_month()))
     merge_into(table, corrections, ["sale_id"])
 
     stages = {

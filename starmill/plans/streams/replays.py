@@ -7,9 +7,9 @@ same checkpoint with files that land for real.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.routing import Intake
-from starmill.retail.incremental import customer_table, monthly_table, read_customer_dimension, start_customer_dimension
+from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
 from starmill.retail.tables import SALES, read_masters, read_table
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import zones_at
 from starmill.streaming.daily_close import DailyBooks, close_days
 from starmill.streaming.early_sales import hold_early_sales
@@ -47,7 +47,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
 def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The latest version of every sale in the feed, with the delivery that brought it."""
     work = _Workspace(spark, data_dir, root, "delivered_sales")
-    feed, sales = work.replay("sales_feed"), monthly_table(spark, work.result)
+    feed, sales = work.replay("sales_feed"), VersionedTable(spark, work.result, by_month("order_datetime"))
     run_replay(upsert_sales(feed.stream(), sales, work.checkpoint), feed)
     return sales.read().select(*SALES.names, "delivery_id", "received_at")
 
@@ -55,7 +55,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension, started from the export and kept current by the stream of updates."""
     work = _Workspace(spark, data_dir, root, "live_customers")
-    updates, dimension = work.replay("customer_updates"), customer_table(spark, work.result)
+    updates, dimension = work.replay("customer_updates"), VersionedTable(spark, work.result, by_key_range())
     start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
     run_replay(upsert_customers(updates.stream(), dimension, work.checkpoint), updates)
     return read_customer_dimension(dimension)
@@ -72,9 +72,9 @@ def stream_daily_channel(spark: SparkSession, data_dir: str, root: str | None =
 def stream_store_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each store's deliveries and revenue over the hour from every quarter hour of sale time."""
     work = _Workspace(spark, data_dir, root, "store_windows")
-    feed, windows = work.replay("sales_feed"), monthly_table(spark, work.result)
+    feed, windows = work.replay("sales_feed"), VersionedTable(spark, work.result, by_month("window_start"))
     run_replay(track_store_windows(feed.stream(), windows, work.checkpoint), feed)
-    return windows.read().drop("month_start")
+    return windows.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -88,20 +88,21 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, root: str | None
 def stream_customer_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Members' visits: their sales at one store, as long as each follows the last within half an hour."""
     work = _Workspace(spark, data_dir, root, "visits")
-    sales, visits = work.replay("raw_sales"), monthly_table(spark, work.result)
+    sales, visits = work.replay("raw_sales"), VersionedTable(spark, work.result, by_month("visit_start"))
     run_replay(track_visits(sales.stream(), visits, work.checkpoint), sales)
-    return visits.read().drop("month_start")
+    return visits.read()
 
 
 def stream_early_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The deliveries for customers that the export lacks, and whether a customer record released them in time."""
     work = _Workspace(spark, data_dir, root, "early_sales")
     feed, updates = work.replay("sales_feed"), work.replay("customer_updates")
-    early_sales, first_records = monthly_table(spark, work.result), VersionedTable(spark, f"{work.result}_customers")
+    early_sales = VersionedTable(spark, work.result, by_month("received_at"))
+    first_records = VersionedTable(spark, f"{work.result}_customers")
     customers = read_table(spark, data_dir, "raw_customers")
     job = hold_early_sales(feed.stream(), updates.stream(), customers, early_sales, first_records, work.checkpoint)
     run_replay(job, feed, updates)
-    return early_sales.read().drop("month_start")
+    return early_sales.read()
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

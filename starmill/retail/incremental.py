@@ -5,7 +5,7 @@ Applying the same changes twice leaves every table as it was after the first tim
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dedup import keep_first, keep_latest
@@ -16,7 +16,7 @@ from starmill.operators.keys import add_surrogate_key, next_key
 from starmill.operators.merge import merge_into
 from starmill.quality import checks
 from starmill.quality.gate import enforce
-from starmill.retail.sales import daily_channel_totals, key_sales, sale_date, sale_month
+from starmill.retail.sales import daily_channel_totals, key_sales, sale_date
 from starmill.retail.star import build_dim_customer, customer_columns
 from starmill.retail.tables import DELIVERY_ORDER, LONG, TIMESTAMP, UPDATE_ORDER, Masters
 from starmill.sources.scratch import materialize
@@ -38,20 +38,15 @@ GROWING_FACT_COLUMNS = (
 )
 
 
-def monthly_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table with one folder per ``month_start``."""
-    return VersionedTable(spark, path, partition_by=["month_start"])
-
-
 def first_per_id(rows: DataFrame, key: str) -> DataFrame:
     """One row per non-null id of an export: the first by the other columns."""
     return keep_first(rows.where(F.col(key).isNotNull()), [key])
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """The latest delivery of each sale that has an id, with its ``month_start``."""
+    """The latest delivery of each sale that has an id."""
     identified = feed.where(F.col("sale_id").isNotNull())
-    return keep_latest(identified, ["sale_id"], DELIVERY_ORDER).select("*", sale_month())
+    return keep_latest(identified, ["sale_id"], DELIVERY_ORDER)
 
 
 def versions_over_time(exported: DataFrame, updates: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -70,7 +65,7 @@ def start_current_sales(table: VersionedTable, sales: DataFrame) -> None:
         "received_at": F.lit(None).cast(TIMESTAMP),
         "merge_action": F.lit("kept"),
     }
-    table.replace(first_per_id(sales, "sale_id").select("*", sale_month(), *named(unversioned)))
+    table.replace(first_per_id(sales, "sale_id").withColumns(unversioned))
 
 
 def merge_deliveries(table: VersionedTable, feed: DataFrame, batch_id: int | None = None) -> None:
@@ -89,21 +84,21 @@ def merge_deliveries(table: VersionedTable, feed: DataFrame, batch_id: int | Non
     merge_into(table, changes, ["sale_id"], combine=latest_version, batch_id=batch_id)
 
 
-def customer_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A customer dimension with one folder per ``key_range``, so that a few updates rewrite only a few ranges."""
-    return VersionedTable(spark, path, partition_by=["key_range"])
+def by_key_range() -> dict[str, Column]:
+    """A layout for the customer dimension in which a few updates rewrite only a few folders."""
+    return {"key_range": F.floor(F.col("customer_sk") / CUSTOMERS_PER_RANGE)}
 
 
 def read_customer_dimension(table: VersionedTable) -> DataFrame:
     """The dimension without the columns that only serve merging."""
-    return table.read().drop(*UPDATE_ORDER, "key_range")
+    return table.read().drop(*UPDATE_ORDER)
 
 
 def start_customer_dimension(table: VersionedTable, customers: DataFrame) -> None:
     """Store one numbered row per customer of an export, as a version older than any update."""
     unversioned = {"changed_at": F.lit(None).cast(TIMESTAMP), "update_id": F.lit(None).cast(LONG)}
     dimension = build_dim_customer(first_per_id(customers, "customer_id"))
-    table.replace(_with_key_range(dimension.withColumns(unversioned)))
+    table.replace(dimension.withColumns(unversioned))
 
 
 def merge_customer_updates(table: VersionedTable, updates: DataFrame, batch_id: int | None = None) -> None:
@@ -119,9 +114,8 @@ def merge_customer_updates(table: VersionedTable, updates: DataFrame, batch_id:
         enforce([checks.unique(merged, ["customer_code"]), checks.unique(merged, ["customer_sk"])])
 
     changes = updates.select(*named(customer_columns()), *UPDATE_ORDER)
-    members = _with_key_range(changed_members(table.read(), changes, "customer_code", "customer_sk", UPDATE_ORDER))
-    keys = ["key_range", "customer_sk"]
-    merge_into(table, materialize(members), keys, audit=audit if batch_id is None else None, batch_id=batch_id)
+    members = materialize(changed_members(table.read(), changes, "customer_code", "customer_sk", UPDATE_ORDER))
+    merge_into(table, members, ["customer_sk"], audit=audit if batch_id is None else None, batch_id=batch_id)
 
 
 def start_fact(table: VersionedTable, sales: DataFrame, keys: Masters) -> None:
@@ -158,9 +152,5 @@ def refresh_daily_summary(summary: VersionedTable, sales: DataFrame, feed: DataF
     summary.replace(lookup(summary.read(), touched, ["sale_date"], "left_anti").unionByName(recomputed))
 
 
-def _with_key_range(members: DataFrame) -> DataFrame:
-    return members.withColumn("key_range", F.floor(F.col("customer_sk") / CUSTOMERS_PER_RANGE))
-
-
 def _loadable(sales: DataFrame, keys: Masters) -> DataFrame:
     return key_sales(sales, keys).where(F.col("reasons").isNull())

@@ -14,6 +14,8 @@ from starmill.sources.files import Location, unique_name
 
 FileFormat = Literal["csv", "parquet"]
 
+_RELEASE = "release"
+
 
 class StoredTable(TypedDict):
     """Where and how one copy of a table lies in the zone."""
@@ -26,8 +28,7 @@ class StoredTable(TypedDict):
 class CuratedZone:
     """Tables laid out as ``<zone>/<table>/<release>/``, with one commit naming the current release of each.
 
-    A new release replaces the earlier one wholly for every reader. Nothing else in the zone is touched, and
-    expiring old releases is left to the storage's retention rules.
+    A new release replaces the earlier one wholly for every reader. Nothing else in the zone is touched.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -54,6 +55,13 @@ class CuratedZone:
         """The folder of each published table, for tools that read the files themselves."""
         return {name: (self._root / stored["folder"]).uri for name, stored in self._log.read().items()}
 
+    def superseded_paths(self) -> list[str]:
+        """The earlier and unfinished releases of the published tables, for a retention job to expire between loads."""
+        current = self.paths()
+        tables = [self._root / name for name in current]
+        releases = [(table / name).uri for table in tables for name in table.child_names() if name.startswith(_RELEASE)]
+        return sorted(set(releases) - set(current.values()))
+
     def read(self, name: str) -> DataFrame:
         """A published table with the types it was written with; ``KeyError`` if there is none of that name."""
         return self._read_table(self._log.read()[name])
@@ -72,7 +80,7 @@ class CuratedZone:
     def _write_table(self, name: str, table: DataFrame, file_format: FileFormat) -> StoredTable:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"not a valid table name: {name!r}")
-        folder = f"{name}/{unique_name('release')}"
+        folder = f"{name}/{unique_name(_RELEASE)}"
         path = (self._root / folder).uri
         if file_format == "csv":
             write_csv(table, path)

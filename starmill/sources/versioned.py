@@ -1,30 +1,43 @@
-"""Parquet tables that can be appended to and rewritten in place of ``MERGE``, which plain Parquet lacks."""
+"""Parquet tables that can be appended to and partly rewritten in one step, which plain Parquet folders cannot."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from starmill.operators.frames import empty_frame
+from starmill.functions.dates import month_start
+from starmill.operators.frames import empty_frame, named
 from starmill.sources.commits import CommitLog
 from starmill.sources.files import Location, unique_name
 
+Audit = Callable[[DataFrame], None]
 Partition = Sequence[object]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def by_month(moment: str) -> dict[str, Column]:
+    """A layout with one folder per month of a date or timestamp column."""
+    return {"month_start": month_start(moment)}
+
+
 class VersionedTable:
-    """A table whose every write adds a version, laid out as ``<path>/write=<name>/[<column>=<value>/]``.
+    """A table whose every write adds a version, laid out as ``<path>/write=<name>/[<partition>=<value>/]``.
 
     Files are never changed or removed, so a write may read the table it replaces, and earlier versions stay
     readable. A write that carries the ``batch_id`` of a stream is skipped if the table already holds that batch,
-    which makes ``foreachBatch`` exactly-once. Partition columns are dates or integers.
+    which makes ``foreachBatch`` exactly-once.
+
+    Args:
+        spark: The session to read with.
+        path: The table's folder.
+        layout: Named date or integer expressions over the rows, with one folder per value. A merge rewrites whole
+            partitions, so the larger the table, the finer they should be. It must not change between writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None) -> None:
         self.spark = spark
-        self.partition_by = list(partition_by)
+        self.layout = dict(layout or {})
         self._root = Location(spark, path)
         self._log = CommitLog(self._root)
 
@@ -36,20 +49,29 @@ class VersionedTable:
         """Whether this batch of the table's stream has been written already."""
         return batch_id is not None and batch_id <= self._log.read().get("batch_id", -1)
 
+    def notes(self) -> dict[str, str | None]:
+        """What a writer has noted beside the rows."""
+        return self._log.read().get("notes", {})
+
     def folders(self) -> list[str]:
-        """The folders of the current version, relative to the table. Retention may expire all others."""
+        """The folders of the current version, relative to the table."""
         return self._log.read().get("folders", [])
 
-    def notes(self) -> dict[str, str]:
-        """What the writers have noted beside the rows."""
-        return self._log.read().get("notes", {})
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and unfinished writes, for a retention job to expire between loads."""
+        writes = [name for name in self._root.child_names() if name.startswith("write=")]
+        return sorted(set(self._partition_folders(writes)) - set(self.folders()))
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that some rows belong in, one collected row for each."""
+        return rows.select(*named(self.layout)).distinct().collect() if self.layout else [()]
 
     def read(self, partitions: Iterable[Partition] | None = None, *, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version, optionally of some partitions only."""
         state = self._log.read(version)
         if not state:
             raise FileNotFoundError(f"no table has been written to {self._root.uri}")
-        folders = state["folders"] if partitions is None else self._folders_of(state["folders"], partitions)
+        folders = state["folders"] if partitions is None else self._folders_of(state, partitions)
         return self._scan(folders, StructType.fromJson(state["schema"]))
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
@@ -62,34 +84,36 @@ class VersionedTable:
         partitions: Iterable[Partition] | None = None,
         *,
         carried_over: DataFrame | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-        notes: Mapping[str, str] | None = None,
+        audit: Audit | None = None,
+        notes: Mapping[str, str | None] | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Store the rows in place of the whole table, or in place of the given partitions.
 
-        ``carried_over`` are rows read from the replaced partitions that stay; they are copied without a shuffle.
-        ``audit`` is shown the new version as it is stored, and keeps it from becoming current by raising.
-        ``notes`` become current in the same step as the rows.
+        Args:
+            rows: The new rows.
+            partitions: The partitions whose stored rows go; by default all.
+            carried_over: Rows read from those partitions that stay. They are copied without a shuffle.
+            audit: Is shown the new version as it is stored, and keeps it from becoming current by raising.
+            notes: Become current in the same step as the rows.
+            batch_id: The stream batch that the rows come from.
         """
         if self.holds_batch(batch_id):
             return
         version = self.version()
         state = self._log.read(version)
-        kept = set()
+        kept = []
         if state and partitions is not None:
-            kept = set(state["folders"]).difference(self._folders_of(state["folders"], partitions))
+            kept = sorted(set(state["folders"]) - set(self._folders_of(state, partitions)))
             rows = self._conform(rows, StructType.fromJson(state["schema"]))
-        # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
-        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        rows = rows if carried_over is None else carried_over.unionByName(rows)
-        state |= {"schema": rows.schema.jsonValue(), "folders": sorted(kept) + self._write(rows, version + 1)}
+        folders = kept + self._write(rows, carried_over, version + 1)
+        if audit is not None:
+            audit(self._scan(folders, rows.schema))
+        state |= {"schema": rows.schema.jsonValue(), "layout": list(self.layout), "folders": folders}
         if batch_id is not None:
             state["batch_id"] = batch_id
         if notes is not None:
             state["notes"] = dict(notes)
-        if audit is not None:
-            audit(self._scan(state["folders"], rows.schema))
         self._log.commit(version + 1, state)
 
     def compact(self) -> None:
@@ -102,17 +126,26 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self._root.uri)
         return reader.parquet(*((self._root / folder).uri for folder in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
-        if not all(isinstance(rows.schema[name].dataType, DateType | IntegralType) for name in self.partition_by):
-            raise TypeError(f"partition columns must be dates or integers: {self.partition_by}")
-        folders = [f"write={unique_name(f'v{version:06d}')}"]
-        rows.write.partitionBy(self.partition_by).parquet((self._root / folders[0]).uri)
-        for column in self.partition_by:
+    def _write(self, rows: DataFrame, carried_over: DataFrame | None, version: int) -> list[str]:
+        placed = rows.withColumns(self.layout)
+        if not all(isinstance(placed.schema[name].dataType, DateType | IntegralType) for name in self.layout):
+            raise TypeError(f"partitions must be dates or integers: {list(self.layout)}")
+        if self.layout:
+            # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
+            placed = placed.hint("rebalance", *self.layout)
+        if carried_over is not None:
+            placed = placed.unionByName(carried_over.withColumns(self.layout))
+        folder = f"write={unique_name(f'v{version:06d}')}"
+        placed.write.partitionBy(list(self.layout)).parquet((self._root / folder).uri)
+        return self._partition_folders([folder])
+
+    def _partition_folders(self, folders: list[str]) -> list[str]:
+        for partition in self.layout:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
                 for name in (self._root / folder).child_names()
-                if name.startswith(f"{column}=")
+                if name.startswith(f"{partition}=")
             ]
         return folders
 
@@ -121,12 +154,14 @@ class VersionedTable:
             raise ValueError(f"{self._root.uri} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return rows.select(*schema.names)
 
-    def _folders_of(self, folders: Iterable[str], partitions: Iterable[Partition]) -> list[str]:
+    def _folders_of(self, state: dict, partitions: Iterable[Partition]) -> list[str]:
+        if state["layout"] != list(self.layout):
+            raise ValueError(f"{self._root.uri} is laid out by {state['layout']}, not by {list(self.layout)}")
         wanted = {
             "/".join(
-                f"{column}={_NULL_PARTITION if value is None else value}"
-                for column, value in zip(self.partition_by, partition, strict=True)
+                f"{name}={_NULL_PARTITION if value is None else value}"
+                for name, value in zip(self.layout, partition, strict=True)
             )
             for partition in partitions
         }
-        return [folder for folder in folders if folder.partition("/")[2] in wanted]
+        return [folder for folder in state["folders"] if folder.partition("/")[2] in wanted]

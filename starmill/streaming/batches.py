@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.functions.dates import date_of, month_start
+from starmill.functions.dates import date_of
 from starmill.operators.merge import merge_into
 from starmill.sources.scratch import materialize, scratch_scope
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -34,21 +34,21 @@ def for_each_new_delivery(feed: DataFrame, checkpoint: str, handle: BatchHandler
     to one task. Here the ids lie in a table beside the checkpoint. A redelivery repeats its ``received_at``, so a
     batch is compared only with the ids of the days that it holds.
     """
-    seen = VersionedTable(feed.sparkSession, f"{checkpoint}/seen_deliveries", partition_by=["month_start"])
-    arrival = [month_start("received_at").alias("month_start"), date_of("received_at").alias("received_on")]
+    seen = VersionedTable(feed.sparkSession, f"{checkpoint}/seen_deliveries", by_month("received_on"))
+    received_on = date_of("received_at").alias("received_on")
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         if seen.holds_batch(batch_id):
             return
         deliveries = batch.distinct()
         if seen.version():
-            days = batch.select(*arrival).distinct().collect()
-            earlier = seen.read([month] for month, _ in days).where(F.col("received_on").isin([day for _, day in days]))
+            days = [day for (day,) in batch.select(received_on).distinct().collect()]
+            earlier = seen.read([day.replace(day=1)] for day in days).where(F.col("received_on").isin(days))
             deliveries = deliveries.join(earlier, "delivery_id", "left_anti")
         deliveries = materialize(deliveries, seen.spark)
         handle(deliveries, batch_id)
         # The ids are noted last, so that a batch which is handled again finds the same deliveries new.
-        seen.append(deliveries.select("delivery_id", *arrival), batch_id=batch_id)
+        seen.append(deliveries.select("delivery_id", received_on), batch_id=batch_id)
 
     return for_each_batch(feed, checkpoint, handle_new)
 
@@ -57,7 +57,7 @@ def store_aggregate(totals: DataFrame, keys: Sequence[str], table: VersionedTabl
     """Keep a table equal to a streaming aggregation by merging in the groups that each batch changes."""
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        merge_into(table, materialize(changed, table.spark), [*keys, *table.partition_by], batch_id=batch_id)
+        merge_into(table, materialize(changed, table.spark), keys, batch_id=batch_id)
 
     return for_each_batch(totals, checkpoint, merge_batch).outputMode("update")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.conditions import filled
-from starmill.functions.dates import month_start
 from starmill.operators.frames import union_by_name
 from starmill.operators.joins import lookup
 from starmill.operators.merge import merge_into
@@ -44,7 +43,7 @@ def hold_early_sales(
         if early_sales.version():
             affected = affected.union(lookup(early_sales.read(), records, ["customer_id"], "left_semi").select(*_SALE))
         resolved = materialize(_with_status(affected.distinct(), first_records.read()))
-        merge_into(early_sales, resolved, ["delivery_id", "month_start"], batch_id=batch_id)
+        merge_into(early_sales, resolved, ["delivery_id"], search=False, batch_id=batch_id)
 
     return for_each_batch(events.where(filled("customer_id")), checkpoint, resolve_batch)
 
@@ -59,5 +58,4 @@ def _with_status(sales: DataFrame, first_records: DataFrame) -> DataFrame:
         *_SALE,
         F.when(in_time, "released").otherwise("unresolved").alias("status"),
         F.when(in_time, F.greatest("received_at", "changed_at")).alias("released_at"),
-        month_start("received_at").alias("month_start"),
     )

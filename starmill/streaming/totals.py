@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.conditions import filled
-from starmill.functions.dates import hour_start, month_start
+from starmill.functions.dates import hour_start
 from starmill.functions.money import TOTAL, net_amount
 from starmill.operators.frames import sums_of
 from starmill.operators.merge import merge_into
@@ -36,8 +36,8 @@ def track_daily_channels(sales: DataFrame, totals: VersionedTable, checkpoint: s
 
 
 def track_store_windows(feed: DataFrame, windows: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each store's deliveries and revenue for the hour from every quarter hour, with its ``month_start``."""
-    keys = ["store_id", "window_start", "month_start"]
+    """Keep each store's deliveries and revenue for the hour from every quarter hour."""
+    keys = ["store_id", "window_start"]
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*keys).agg(*sums_of("deliveries", "total_net_amount"))
@@ -47,9 +47,8 @@ def track_store_windows(feed: DataFrame, windows: VersionedTable, checkpoint: st
             deliveries.groupBy("store_id", F.window("order_datetime", WINDOW_LENGTH, WINDOW_STEP))
             .agg(F.count("*").alias("deliveries"), total_net_amount())
             .select("store_id", F.col("window.start").alias("window_start"), "deliveries", "total_net_amount")
-            .withColumn("month_start", month_start("window_start"))
         )
-        merge_into(windows, materialize(totals), keys, combine=add_up, batch_id=batch_id)
+        merge_into(windows, materialize(totals), keys, combine=add_up, search=False, batch_id=batch_id)
 
     return for_each_new_delivery(feed.where(filled("store_id", "order_datetime")), checkpoint, count_batch)
 
@@ -80,7 +79,7 @@ def monitor_quality(feed: DataFrame, masters: Masters, hours: VersionedTable, ch
 
 
 def track_visits(sales: DataFrame, visits: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each member's visits to each store, with their ``month_start``. A late sale may unite two visits.
+    """Keep each member's visits to each store. A late sale may unite two visits.
 
     ``session_window`` needs a watermark and would drop that sale, so the stored visits serve as the state.
     """
@@ -89,14 +88,13 @@ def track_visits(sales: DataFrame, visits: VersionedTable, checkpoint: str) -> D
 
     def unite(spans: DataFrame) -> DataFrame:
         sums = ["sale_rows", "total_net_amount"]
-        united = merge_sessions(spans, visitor, "visit_start", "visit_end", sums, VISIT_GAP_SECONDS)
-        return united.withColumn("month_start", month_start("visit_start"))
+        return merge_sessions(spans, visitor, "visit_start", "visit_end", sums, VISIT_GAP_SECONDS)
 
     def merge_batch(spans: DataFrame, batch_id: int) -> None:
         arrived = materialize(unite(spans), visits.spark)
         (earliest_reach,) = arrived.agg((F.min("visit_start") - gap).cast("string")).first()
         in_reach = F.col("visit_end") >= F.lit(earliest_reach).cast(TIMESTAMP)
-        merge_into(visits, arrived, visitor, combine=unite, within=in_reach, batch_id=batch_id)
+        merge_into(visits, arrived, visitor, combine=unite, search=in_reach, batch_id=batch_id)
 
     spans = sales.where(is_member() & filled("store_id", "order_datetime")).select(
         *visitor,

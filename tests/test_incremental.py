@@ -9,9 +9,9 @@ from starmill.operators.routing import Intake
 from starmill.plans.staging.sales import sales_quarantine
 from starmill.quality.gate import QualityError
 from starmill.retail import incremental
-from starmill.retail.sales import daily_channel_totals, member_keys, sale_month
+from starmill.retail.sales import daily_channel_totals, member_keys
 from starmill.retail.tables import CUSTOMERS, SALES, SCHEMAS, Masters, read_table
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import Zones
 from tests.comparison import assert_same_rows, rows
 from tests.made_up import NOON, customer, sale, sources
@@ -27,7 +27,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def monthly(spark, tmp_path):
-    return incremental.monthly_table(spark, str(tmp_path))
+    return VersionedTable(spark, str(tmp_path), by_month("order_datetime"))
 
 
 def test_merging_deliveries_again_or_late_changes_nothing(frame, monthly):
@@ -40,19 +40,16 @@ def test_merging_deliveries_again_or_late_changes_nothing(frame, monthly):
 
 
 def test_a_backfill_rewrites_only_the_months_it_touches(frame, monthly):
-    def by_month(sales):
-        return frame(SALES, sales).select("*", sale_month())
-
-    monthly.replace(by_month([sale("V1", JANUARY), sale("V2", FEBRUARY), sale("V2", FEBRUARY), sale("V2", None)]))
+    monthly.replace(frame(SALES, [sale("V1", JANUARY), sale("V2", FEBRUARY), sale("V2", FEBRUARY), sale("V2", None)]))
     january_folder = monthly.folders()[0]
     for _ in range(2):
-        merge_into(monthly, by_month([sale("V2", APRIL)]), ["sale_id"])
+        merge_into(monthly, frame(SALES, [sale("V2", APRIL)]), ["sale_id"])
         assert rows(monthly.read().select("sale_id", "order_datetime")) == [("V1", JANUARY), ("V2", APRIL)]
         assert monthly.folders()[0] == january_folder and len(monthly.folders()) == 2
 
 
 def test_customers_keep_their_keys_through_repeated_and_stale_updates(spark, frame, tmp_path):
-    table = incremental.customer_table(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path), incremental.by_key_range())
     incremental.start_customer_dimension(table, frame(CUSTOMERS, [customer("C5")]))
     newer = [(1, LATER, *customer("C5", tier=None)), (2, LATER, *customer("C1", tier="Bloom"))]
     for updates in (newer, newer, [(3, NOON, *customer("C5", tier="Stale"))]):
@@ -62,7 +59,7 @@ def test_customers_keep_their_keys_through_repeated_and_stale_updates(spark, fra
 
 
 def test_a_dimension_with_repeated_keys_does_not_become_current(spark, frame, tmp_path):
-    table = incremental.customer_table(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path), incremental.by_key_range())
     incremental.start_customer_dimension(table, frame(CUSTOMERS, [customer()]))
     table.append(table.read())
     with pytest.raises(QualityError):

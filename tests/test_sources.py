@@ -82,6 +82,7 @@ def test_publishing_replaces_a_table_and_leaves_the_rest(spark, tmp_path, file_f
     zone.publish({"a": spark.range(7, 9)}, file_format)
     assert (rows(zone.read("a")), rows(zone.read("b"))) == ([(7,), (8,)], [(0,)])
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert [path.split("/")[-2] for path in zone.superseded_paths()] == ["a"]
 
 
 def test_a_failed_publication_shows_none_of_its_tables(spark, tmp_path):
@@ -102,7 +103,7 @@ def test_the_latest_commit_is_found_and_never_overwritten(spark, tmp_path):
 
 
 def test_partitions_are_replaced_emptied_or_left_alone(spark, frame, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), partition_by=["month"])
+    table = VersionedTable(spark, str(tmp_path), {"month": F.col("month")})
     first = [(JANUARY, 1), (FEBRUARY, 2), (None, 3)]
     table.replace(frame("month date, n int", first))
     january_files = table.read([(JANUARY,)]).inputFiles()
@@ -110,6 +111,9 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, frame, tmp_path):
     assert rows(table.read()) == [(JANUARY, 1), (FEBRUARY, 4)]
     assert table.read([(JANUARY,)]).inputFiles() == january_files
     assert rows(table.read(version=1)) == first
+    assert len(table.superseded_folders()) == 2
+    with pytest.raises(ValueError, match="laid out"):
+        VersionedTable(spark, str(tmp_path)).append(table.read())
 
 
 def test_a_repeated_batch_is_written_once(spark, tmp_path):
@@ -125,7 +129,7 @@ def test_a_hot_partition_or_bucket_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     one_key = session.range(200_000, numPartitions=8).withColumn("key", (F.col("id") < 0).cast("int"))
-    table = VersionedTable(session, str(tmp_path / "table"), partition_by=["key"])
+    table = VersionedTable(session, str(tmp_path / "table"), {"key": F.col("key")})
     table.replace(one_key)
     namespace = Namespace(session, "hot_bucket", str(tmp_path / "warehouse"), buckets=4)
     namespace.load(TableSpec("t", "id", (ColumnSpec("id", "bigint"), ColumnSpec("key", "int")), "key"), one_key)

@@ -7,13 +7,14 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmill.functions.dates import date_of
 from starmill.operators.routing import Intake
 from starmill.plans import statement_of
 from starmill.plans.incremental.dimensions import dim_customer_upsert
 from starmill.plans.streams import replays
-from starmill.retail.incremental import read_customer_dimension, start_customer_dimension
+from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
 from starmill.retail.tables import SALES, SCHEMAS, read_masters, read_table
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 from starmill.streaming import loads, totals
 from starmill.streaming.batches import catch_up
 from starmill.streaming.daily_close import DailyBooks, close_days
@@ -55,8 +56,8 @@ class Rig:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, str(self.folder / name))
 
-    def failing_table(self, *partition_by: str) -> VersionedTable:
-        return FailingOnce(self.spark, str(self.folder / "result"), partition_by)
+    def failing_table(self, layout=None) -> VersionedTable:
+        return FailingOnce(self.spark, str(self.folder / "result"), layout)
 
     def run(self, job) -> None:
         self.land(0)
@@ -88,7 +89,7 @@ def test_each_delivery_is_loaded_or_quarantined_once(spark, odd_dir, rig):
 
 
 def test_the_latest_delivery_wins(rig):
-    sales = rig.failing_table("month_start")
+    sales = rig.failing_table(by_month("order_datetime"))
     rig.run(loads.upsert_sales(rig.stream("sales_feed"), sales, rig.checkpoint))
     rig.assert_equals(replays.stream_sales_upsert, sales.read().select(*SALES.names, "delivery_id", "received_at"))
 
@@ -105,7 +106,7 @@ def assert_is_current_dimension(dimension, data_dir: str) -> None:
 
 
 def test_a_customer_key_never_changes(spark, odd_dir, rig):
-    dimension = rig.failing_table("key_range")
+    dimension = rig.failing_table(by_key_range())
     start_customer_dimension(dimension, read_table(spark, odd_dir, "raw_customers"))
     rig.run(loads.upsert_customers(rig.stream("customer_updates"), dimension, rig.checkpoint))
     assert_is_current_dimension(read_customer_dimension(dimension), odd_dir)
@@ -124,7 +125,7 @@ def test_daily_totals_take_late_sales(rig):
 
 
 def test_sliding_windows_count_a_redelivery_once(rig):
-    windows = rig.failing_table("month_start")
+    windows = rig.failing_table(by_month("window_start"))
     rig.run(totals.track_store_windows(rig.stream("sales_feed"), windows, rig.checkpoint))
     rig.assert_equals(replays.stream_store_windows, windows.read().drop("month_start"))
 
@@ -136,13 +137,13 @@ def test_hourly_counts_are_not_doubled(spark, odd_dir, rig):
 
 
 def test_late_sales_unite_visits(rig):
-    visits = rig.failing_table("month_start")
+    visits = rig.failing_table({"day": date_of("visit_start")})
     rig.run(totals.track_visits(rig.stream("raw_sales"), visits, rig.checkpoint))
     rig.assert_equals(replays.stream_customer_visits, visits.read().drop("month_start"))
 
 
 def test_held_sales_are_released_by_records_in_any_order(spark, odd_dir, rig):
-    held, customers = rig.failing_table("month_start"), read_table(spark, odd_dir, "raw_customers")
+    held, customers = rig.failing_table(by_month("received_at")), read_table(spark, odd_dir, "raw_customers")
     streams = rig.stream("sales_feed"), rig.stream("customer_updates")
     rig.run(hold_early_sales(*streams, customers, held, rig.table("records"), rig.checkpoint))
     rig.assert_equals(replays.stream_early_sales, held.read().drop("month_start"))
