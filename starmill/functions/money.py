@@ -9,6 +9,8 @@ from starmill.functions import ColumnOrName, as_column
 AMOUNT = DecimalType(12, 2)
 TOTAL = DecimalType(38, 2)
 
+_LOW_BITS = 20
+
 
 def gross_amount(quantity: ColumnOrName = "quantity", unit_price: ColumnOrName = "unit_price") -> Column:
     """Quantity times price; null if an input is null or the product does not fit ``AMOUNT``."""
@@ -23,8 +25,14 @@ def net_amount(
 
 
 def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of an amount as ``TOTAL``, null without values."""
-    return F.sum(amount).cast(TOTAL)
+    """Aggregate: the exact sum of values that each fit ``AMOUNT``, as ``TOTAL``; null without values.
+
+    A decimal sum this wide allocates a big integer per row. Whole cents are summed instead, their high and low
+    bits apart, so that trillions of the largest amounts still fit 64 bits.
+    """
+    cents = (as_column(amount) * 100).cast("long")
+    high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return ((high.cast("decimal(19,0)") * 2**_LOW_BITS + low) / 100).cast(TOTAL)
 
 
 def or_zero(amount: ColumnOrName) -> Column:

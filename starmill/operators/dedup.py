@@ -4,7 +4,7 @@ These are aggregations rather than windows: each task forwards one candidate per
 than any other. Null keys equal each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +17,34 @@ _WINNER = "_winner"
 def keep_first(
     rows: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[ColumnOrName] | None = None,
+    order_by: Sequence[ColumnOrName] = (),
     *,
     summaries: Sequence[Column] = (),
 ) -> DataFrame:
-    """Keep each key's first row, ascending with nulls last; by default ordered by all other columns.
+    """Keep each key's first row, ascending with nulls last: by ``order_by``, then by all other columns.
 
     ``summaries`` are named aggregates over all rows of the key, appended as columns.
     """
-    if order_by is None:
-        order_by = [name for name in rows.columns if name not in keys]
-    nulls_last = F.struct(*(part for column in map(as_column, order_by) for part in (column.isNull(), column)))
-    return _keep(rows, keys, lambda row: F.min_by(row, nulls_last), summaries)
+    order = {
+        column if isinstance(column, str) else f"_order_{position}": as_column(column)
+        for position, column in enumerate([*order_by, *(name for name in rows.columns if name not in keys)])
+    }
+    # The sort key holds every value, so it doubles as the row.
+    nulls_last = [
+        part for name, column in order.items() for part in (column.isNull().alias(f"_no_{name}"), column.alias(name))
+    ]
+    return _keep(rows, keys, F.min(F.struct(*nulls_last)), summaries)
 
 
 def keep_latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[ColumnOrName], *, summaries: Sequence[Column] = ()
 ) -> DataFrame:
     """Keep each key's row with the greatest version columns. A null version is older than any other."""
-    return _keep(rows, keys, lambda row: F.max_by(row, F.struct(*version)), summaries)
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    return _keep(rows, keys, F.max_by(values, F.struct(*version)), summaries)
 
 
-def _keep(
-    rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column], summaries: Sequence[Column]
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(choose(F.struct(*values)).alias(_WINNER), *summaries)
+def _keep(rows: DataFrame, keys: Sequence[str], winner: Column, summaries: Sequence[Column]) -> DataFrame:
+    winners = rows.groupBy(*keys).agg(winner.alias(_WINNER), *summaries)
     unpacked = [name if name in keys else F.col(_WINNER)[name].alias(name) for name in rows.columns]
     return winners.select(*unpacked, *winners.columns[len(keys) + 1 :])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.conditions import all_of, holds
 from starmill.functions.dates import calendar_attributes, date_from_key, date_key
-from starmill.functions.money import net_amount, or_zero
+from starmill.functions.money import net_amount, or_zero, total
 from starmill.operators.frames import stack
 from starmill.quality.constraints import count_breaches
 from starmill.retail.sales import count_master_ids, sale_date, sale_rows, with_master_matches
@@ -36,7 +36,7 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     combinations = prod(F.col(f"{entity}_matches") for entity in Masters._fields)
     fact_rows_per_sale = F.when(F.col("order_datetime").isNull(), 0).otherwise(combinations)
     by_fan_out = sales.groupBy(sale_date(), fact_rows_per_sale.alias("fan_out")).agg(
-        sale_rows(), F.sum(net_amount()).alias("net")
+        sale_rows(), total(net_amount()).alias("net")
     )
     rows, fan_out, net = F.col("sale_rows"), F.col("fan_out"), F.col("net")
     days = by_fan_out.groupBy("sale_date").agg(

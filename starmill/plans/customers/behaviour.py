@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.conditions import filled
 from starmill.functions.dates import date_of, month_index, month_start
-from starmill.functions.money import total
 from starmill.operators.history import aggregate_as_of
 from starmill.operators.quantiles import with_quantile_scores
 from starmill.operators.ranking import most_frequent
@@ -112,6 +111,6 @@ def sales_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
             F.count_distinct("customer_id").alias("customers"),
-            total("total_net_amount").alias("total_net_amount"),
+            F.sum("total_net_amount").alias("total_net_amount"),
         )
     )

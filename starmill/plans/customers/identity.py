@@ -81,7 +81,7 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_similarity(name).alias(f"{name}_similarity") for name in ("name", "city", "email")),
     )
     likely = compared.withColumn("match_score", _match_score()).where(F.col("match_score") >= MIN_MATCH_SCORE)
-    return keep_first(likely, ["customer_id_a", "customer_id_b"], [-F.col("match_score"), *compared.columns[2:]])
+    return keep_first(likely, ["customer_id_a", "customer_id_b"], [-F.col("match_score")])
 
 
 def _similarity(name: str) -> Column:

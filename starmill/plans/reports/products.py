@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.conditions import at_least, filled
-from starmill.functions.money import net_amount, ratio, total
+from starmill.functions.money import net_amount, ratio
 from starmill.operators.history import aggregate_as_of
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import top_per_group
@@ -18,6 +18,8 @@ TOP_PLACES = 5
 # A product is in a class while the products ahead of it hold less than this percentage of the revenue.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
+# One task ranks the products of a store whose revenues lie within this factor of each other.
+REVENUE_BAND_RATIO = 1.1
 
 
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(total_net_amount())
         .where(revenue > 0)
     )
-    best_first = SlicedWindow(["store_id"], order_by=[-revenue, "product_id"], slice_by=-F.floor(F.log2(revenue)))
+    revenue_band = F.floor(F.log(REVENUE_BAND_RATIO, revenue))
+    best_first = SlicedWindow(["store_id"], order_by=[-revenue, "product_id"], slice_by=-revenue_band)
     ranked = best_first.with_sums(earning, {"products": F.lit(1), "revenue": revenue})
     ahead, whole = F.col("revenue_so_far") - revenue, F.col("revenue_in_all")
     abc_class = (
@@ -111,6 +114,6 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _margin_figures() -> list[Column]:
     """Aggregates over pre-summed sales with a ``unit_cost``; sales without one stay out of all three."""
-    revenue = total(F.when(filled("unit_cost"), F.col("total_net_amount")))
-    cost = total(F.col("total_quantity") * F.col("unit_cost"))
+    revenue = F.sum(F.when(filled("unit_cost"), F.col("total_net_amount")))
+    cost = F.sum(F.col("total_quantity") * F.col("unit_cost"))
     return [revenue.alias("total_net_amount"), cost.alias("total_cost"), (revenue - cost).alias("margin")]

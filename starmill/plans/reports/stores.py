@@ -76,6 +76,6 @@ def weekend_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
             F.count_distinct("sale_date").alias("sale_days"),
-            total("total_net_amount").alias("total_net_amount"),
+            F.sum("total_net_amount").alias("total_net_amount"),
         )
     )

@@ -44,10 +44,6 @@ def sales_quarantine(spark: SparkSession, data_dir: str, root: str | None = None
 def sales_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale id of the export and the feed: the exported row if any, else the first delivery."""
     sources = [read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "sales_feed").drop("received_at")]
-    is_delivered = F.col("delivery_id").isNotNull()
-    return keep_first(
-        union_by_name(sources),
-        ["sale_id"],
-        order_by=[is_delivered, "delivery_id", *SALES.names[1:]],
-        summaries=[(F.count("*") - 1).alias("dropped_rows")],
-    )
+    exported_first = [F.col("delivery_id").isNotNull(), "delivery_id"]
+    dropped_rows = (F.count("*") - 1).alias("dropped_rows")
+    return keep_first(union_by_name(sources), ["sale_id"], exported_first, summaries=[dropped_rows])

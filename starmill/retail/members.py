@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.conditions import filled
-from starmill.functions.money import net_amount, or_zero
+from starmill.functions.money import net_amount, or_zero, total
 from starmill.retail.sales import is_member, sale_date
 from starmill.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def member_activity(sales: DataFrame) -> DataFrame:
     customers = materialize(
         sales.where(filled("order_datetime"))
         .groupBy("customer_id", sale_date())
-        .agg(F.sum(net_amount()).alias("net"))
+        .agg(total(net_amount()).alias("net"))
         .groupBy("customer_id")
         .agg(
             F.max("sale_date").alias("last_date"),

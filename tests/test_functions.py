@@ -37,6 +37,13 @@ def test_amounts_are_exact_and_null_on_overflow(spark, ansi):
     assert evaluate(sales, F.array(money.gross_amount(), money.net_amount())) == [list(case[3:]) for case in typed]
 
 
+def test_totals_are_exact_beyond_64_bits_of_cents(spark):
+    largest = Decimal("9999999999.99")
+    amounts = [F.lit(largest), F.lit(-largest), F.lit(Decimal("-0.01")), F.lit(None).cast(money.AMOUNT)]
+    totals = spark.range(20_000_000).agg(*map(money.total, amounts)).first()
+    assert totals == (largest * 20_000_000, -largest * 20_000_000, -200_000, None)
+
+
 def test_cent_rounding_agrees_with_numpy(spark):
     rounded = evaluate(spark.range(-5000, 20_000), money.round_cents(F.col("id") / 1000))
     assert rounded == np.round(np.arange(-5000, 20_000) / 1000, 2).tolist()
