@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from starmill.plans.customers.identity import customer_fuzzy_match
+from starmill.plans.learning import recommendations
 from starmill.plans.learning.churn import customer_churn_scores
 from starmill.plans.learning.forecast import store_demand_forecast
 from starmill.plans.learning.pricing import sale_anomaly_scores
@@ -129,7 +131,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert days["forecast"].sum() == pytest.approx(days["actual"].sum(), rel=0.2)
 
 
-def test_recommendations_beat_the_best_sellers(spark, medium_dir):
+@pytest.mark.parametrize("shard_size", [recommendations.BUYERS_PER_SHARD, 50])
+def test_recommendations_beat_the_best_sellers(spark, medium_dir, monkeypatch, shard_size):
+    monkeypatch.setattr(recommendations, "recommend", partial(recommend, shard_size=shard_size))
     earlier, later = defaultdict(set), defaultdict(set)
     with connect(medium_dir) as database:
         for is_later, member, product in database.sql(PURCHASES).fetchall():
