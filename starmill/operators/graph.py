@@ -1,13 +1,12 @@
-"""Iterative graph algorithms as joins and aggregations. Hubs are salted, and each pass is stored."""
+"""Iterative graph algorithms as joins and aggregations. Hubs are salted, and the lineage is cut as they go."""
 
-from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import rows_of
-from starmill.operators.joins import broadcast_join, fits_broadcast, hot_keys, lookup, salted_join
+from starmill.operators.joins import lookup, measured, prepare_lookup
 from starmill.sources.scratch import materialize
 
 ITERATIONS_PER_CUT = 4
@@ -23,17 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     mergers = []
     remaining = materialize(links.select("a", "b"))
     for seed in count():
-        merger = materialize(_lowest_neighbours(remaining, seed))
+        merger = measured(_lowest_neighbours(remaining, seed))
         mergers.append(merger)
         remaining = materialize(_contract(remaining, merger))
         if remaining.isEmpty():
             break
 
-    labels = mergers.pop()
-    for merger in reversed(mergers):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("later_label"))
-        followed = lookup(merger, later, ["label"], "left")
-        labels = materialize(followed.select("node", F.coalesce("later_label", "label").alias("label")))
+    labels = mergers[-1]
+    for later, earlier in pairwise(reversed(mergers)):
+        followed = prepare_lookup(earlier, ["label"], "left", sized_like=later)(labels.toDF("label", "final_label"))
+        labels = followed.select("node", F.coalesce("final_label", "label").alias("label"))
+    labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, ["label"]).drop("label")
 
@@ -46,14 +45,13 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = _both_ways(materialize(links), "weight")
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("neighbours")))
     even_share = 1 / max(nodes.count(), 1)
-    # There is one score per node, so the size of the node table settles how scores are joined in every iteration.
-    join = broadcast_join if fits_broadcast(nodes) else partial(salted_join, hot=hot_keys(edges, ["node"]))
+    with_scores = prepare_lookup(edges, ["node"], sized_like=nodes)
 
     scores = nodes.select("node", "strength", F.lit(even_share).alias("score"))
     received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     for iteration in range(1, iterations + 1):
         scores = (
-            join(edges, scores, ["node"])
+            with_scores(scores)
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.sum("weight").alias("strength"), ((1 - damping) * even_share + damping * received).alias("score"))
         )

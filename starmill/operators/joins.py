@@ -1,6 +1,6 @@
 """Joins from a large, possibly skewed table to a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -31,9 +31,20 @@ def lookup(
         # Structs are equal when their null fields line up.
         key = F.struct(*on)
         return lookup(rows.withColumn(_KEY, key), table.withColumn(_KEY, key).drop(*on), [_KEY], how).drop(_KEY)
-    if fits_broadcast(table):
-        return broadcast_join(rows, table, on, how)
-    return salted_join(rows, table, on, how, hot=hot_keys(rows, on))
+    return prepare_lookup(rows, on, how, sized_like=table)(table)
+
+
+def prepare_lookup(
+    rows: DataFrame, on: Sequence[str], how: JoinType = "inner", *, sized_like: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """Choose once how to join the rows to tables that have as many rows, about as wide, as ``sized_like``.
+
+    This serves iterations, whose intermediate tables have no useful size estimate of their own.
+    """
+    if fits_broadcast(sized_like):
+        return lambda table: _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
+    hot = _hot_keys(rows, on)
+    return lambda table: _rows_first(_salted_join(rows, table, on, how, hot), rows)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -50,21 +61,14 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys in a sample. They only steer how work is spread, never a result."""
     sampled = rows.select(F.xxhash64(*on).alias(_KEY)).sample(HOT_KEY_SAMPLE, seed=0)
     frequent = sampled.groupBy(_KEY).count().where(F.col("count") > 1).orderBy(F.desc("count"))
     return [row[_KEY] for row in frequent.take(MAX_HOT_KEYS)]
 
 
-def broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join to a table that has passed ``fits_broadcast``."""
-    return _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", *, hot: Sequence[int]
-) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType, hot: Sequence[int]) -> DataFrame:
     """Shuffle join that spreads the rows of each hot key over many tasks and copies its table rows to each.
 
     Adaptive execution alone cannot split a skewed join whose table ends in an aggregation on the join key, as most
@@ -78,7 +82,7 @@ def salted_join(
     is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _rows_first(spread.join(copied, [*on, _SALT], how).drop(_SALT), rows)
+    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starmill.operators.baskets import Baskets, mine_itemsets
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.graph import connected_components
 from starmill.operators.history import aggregate_as_of, diff_snapshots
-from starmill.operators.joins import hot_keys, lookup, salted_join
+from starmill.operators.joins import lookup
 from starmill.operators.keys import add_surrogate_key
 from starmill.operators.linkage import link_equal, link_near
 from starmill.operators.ranking import sample_per_group, top_per_group
@@ -78,7 +78,7 @@ def test_lookup_broadcasts_a_small_table_without_shuffling_the_rows(spark, frame
 
 def test_salting_refuses_keys_that_would_hash_differently(skewed, strained_frame):
     with pytest.raises(TypeError):
-        salted_join(skewed, strained_frame("key int", [(0,)]), ["key"], hot=hot_keys(skewed, ["key"]))
+        lookup(skewed, strained_frame("key int", [(0,)]), ["key"])
 
 
 def test_deduplication_keeps_whole_rows(frame):
