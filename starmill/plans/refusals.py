@@ -3,7 +3,7 @@
 import logging
 
 from starmill.quality.gate import QualityError
-from starmill.retail.star import StarSchema
+from starmill.retail.star import COPIES, StarSchema
 
 logger = logging.getLogger(__name__)
 
@@ -11,4 +11,4 @@ logger = logging.getLogger(__name__)
 def empty_tables_of(refusal: QualityError) -> StarSchema:
     """Log a refusal and give its tables without rows, so that a report over them is empty but keeps its columns."""
     logger.error("The quality gate refused the star schema: %s", refusal)
-    return StarSchema(**{name: table.limit(0) for name, table in refusal.tables.items()})
+    return StarSchema(**{name: table.drop(COPIES).limit(0) for name, table in refusal.tables.items()})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from starmill.functions.conditions import holds
-from starmill.operators.frames import rows_of, union_by_name
+from starmill.operators.frames import named, rows_of, union_by_name
 from starmill.operators.ranking import top_per_group
 
 RESULT_COLUMNS = ("check_name", "passed", "violations", "details")
@@ -21,14 +21,20 @@ SAMPLE_SIZE = 5
 Limits = tuple[int | Decimal, int | Decimal]
 
 
-def null_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The number of missing values in each column, in one scan. NaN is missing too."""
-    return table.groupBy(*by).agg(*(F.count_if(_is_missing(table, name)).alias(name) for name in columns))
+def null_counts(
+    table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
+    """The number of missing values in each column, in one scan. NaN is missing too; a row counts ``weight`` times."""
+    missing = {name: F.sum(F.when(_is_missing(table, name), weight)) for name in columns}
+    return table.groupBy(*by).agg(*named(missing)).fillna(0, list(columns))
 
 
-def not_null(table: DataFrame, *column_lists: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def not_null(
+    table: DataFrame, *column_lists: Sequence[str], by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """One check per list: none of its columns has a missing value. ``details`` counts them per column."""
-    counts = null_counts(table, list(dict.fromkeys(name for columns in column_lists for name in columns)), by)
+    all_columns = list(dict.fromkeys(name for columns in column_lists for name in columns))
+    counts = null_counts(table, all_columns, by, weight)
     findings = rows_of(
         {
             "check_name": F.lit("not_null:" + ", ".join(columns)),

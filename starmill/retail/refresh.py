@@ -12,7 +12,7 @@ from starmill.operators.dimensions import extend_calendar
 from starmill.operators.frames import count_rows, stack
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, report
-from starmill.retail.star import Dimensions, StarSchema, build_checked_star_schema
+from starmill.retail.star import Dimensions, StarSchema, build_checked_star_schema, row_weight
 from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, Sources
 from starmill.retail.warehouse import TABLES
 from starmill.sources.csv_files import read_csv, write_csv
@@ -131,8 +131,10 @@ def audited_refresh(
         built, accepted = refusal.tables, False
     zone = CuratedZone(spark, Zones(root).curated)
     published = {name: zone.read(name) if name in zone.paths() else built[name].limit(0) for name in built}
+    built_rows = {name: table.agg(F.sum(row_weight(table)).alias("built_rows")) for name, table in built.items()}
     return (
-        count_rows(built, "built_rows")
+        stack(built_rows, "table_name")
+        .fillna(0)
         .withColumn("accepted", F.lit(accepted))
         .join(count_rows(published, "published_rows"), "table_name")
     )

@@ -1,8 +1,10 @@
 """The star schema: four dimensions around a sales fact, and the checks it must pass."""
 
+from math import prod
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
 from starmill.functions import ColumnOrName
@@ -10,13 +12,17 @@ from starmill.functions.conditions import at_least
 from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
 from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, resolve_key
+from starmill.operators.frames import union_by_name
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import enforce, report
 from starmill.retail.tables import Sources
+from starmill.sources.scratch import materialize
 
 # A product is premium from this unit cost upwards.
 PREMIUM_COST = 9
+# In a folded fact, the number of fact rows that a row stands for.
+COPIES = "copies"
 
 _FACT_IDENTITY = ("sale_id", "date_sk", "store_sk", "product_sk", "customer_sk", "order_datetime")
 _FACT_MEASURES = ("quantity", "unit_price", "discount")
@@ -102,6 +108,30 @@ def build_fact_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return _with_amounts(add_surrogate_key(resolved, "sale_sk", resolved.columns))
 
 
+def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The fact for checking only: without ``sale_sk`` values, and with each sale's rows folded into the first.
+
+    Repeated master ids multiply the fact, quadratically if a busy customer is among them. Counting those rows in
+    ``COPIES`` instead of making them lets the gate refuse such a delivery at the cost of an ordinary one.
+    """
+    entities = ("customer", "product", "store")
+    folded = {
+        f"dim_{entity}": getattr(dimensions, f"dim_{entity}")
+        .groupBy(f"{entity}_code")
+        .agg(F.struct(F.min(f"{entity}_sk").alias("first"), F.count("*").alias("rows")).alias(f"{entity}_sk"))
+        for entity in entities
+    }
+    unfolded = {f"{entity}_sk": F.col(f"{entity}_sk.first") for entity in entities}
+    unfolded[COPIES] = prod(F.col(f"{entity}_sk.rows") for entity in entities)
+    stored = materialize(_resolve_keys(sales, dimensions._replace(**folded)).withColumns(unfolded))
+    return _with_amounts(stored.select(F.lit(None).cast("long").alias("sale_sk"), "*"))
+
+
+def row_weight(table: DataFrame) -> Column:
+    """How many rows each row of a star's table stands for: 1, except in a folded fact."""
+    return F.col(COPIES) if COPIES in table.columns else F.lit(1)
+
+
 def build_star_schema(sources: Sources) -> StarSchema:
     """The five tables, unchecked. They lie in scratch space, so what is checked later is what gets published."""
     dimensions = build_dimensions(sources)
@@ -115,22 +145,27 @@ def standard_checks(star: StarSchema) -> list[DataFrame]:
         checks.unique(star.dim_product, ["product_code"]),
         checks.unique(star.dim_store, ["store_code"]),
         checks.unique(star.dim_date, ["date_key"]),
-        checks.not_null(star.fact_sales, _FACT_IDENTITY),
+        checks.not_null(star.fact_sales, _FACT_IDENTITY, weight=row_weight(star.fact_sales)),
         *(checks.foreign_key(star.fact_sales, key, dimension) for key, dimension in dimensions_by_key(star).items()),
     ]
 
 
 def quality_report(sources: Sources) -> DataFrame:
     """The nine checks' results on the star schema that the sources would give, as a dry run of the gate."""
-    return report(standard_checks(build_star_schema(sources)))
+    dimensions = build_dimensions(sources)
+    return report(standard_checks(StarSchema(*dimensions, build_folded_fact(sources.sales, dimensions))))
 
 
 def build_checked_star_schema(sources: Sources) -> StarSchema:
     """Build the five tables and gate them; a ``QualityError`` names every failed check and carries the tables.
 
     An undated sale would vanish in the date lookup unseen by the nine checks, so the source is checked for it too.
+    If master ids repeat, the refusal is certain, and the remaining checks run on the folded fact.
     """
-    star = build_star_schema(sources)
+    tasks = {"dimensions": lambda: build_dimensions(sources), "ids_repeat": lambda: _master_ids_repeat(sources)}
+    dimensions, ids_repeat = concurrently(sources.sales.sparkSession, tasks).values()
+    build_fact = build_folded_fact if ids_repeat else build_fact_sales
+    star = StarSchema(*dimensions, build_fact(sources.sales, dimensions))
     enforce([*standard_checks(star), checks.not_null(sources.sales, ["order_datetime"])], tables=star._asdict())
     return star
 
@@ -144,6 +179,12 @@ def _copied(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+def _master_ids_repeat(sources: Sources) -> bool:
+    masters = {"customer_id": sources.customers, "product_id": sources.products, "store_id": sources.stores}
+    counts = union_by_name(table.groupBy(key).count() for key, table in masters.items())
+    return not counts.where(F.col("count") > 1).isEmpty()
+
+
 def _resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     sales = resolve_date_key(sales, "order_datetime", dimensions.dim_date)
     sales = resolve_key(sales, "store_id", dimensions.dim_store, "store_code", "store_sk")

@@ -5,10 +5,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.quality.gate import QualityError, report
 from starmill.retail.refresh import audited_refresh, export_sources, full_refresh
-from starmill.retail.star import StarSchema, build_star_schema, standard_checks
+from starmill.retail.star import StarSchema, build_star_schema, quality_report, standard_checks
+from starmill.retail.tables import read_sources
 from starmill.retail.warehouse import DAILY_CHANNEL_VIEW, load_warehouse
 from starmill.sources.catalog import Namespace
 from starmill.sources.curated import CuratedZone
@@ -83,6 +85,19 @@ def test_the_account_of_a_refused_run_shows_the_earlier_publication(spark, lake)
     assert {("dim_customer", 3, False, 1), ("fact_sales", 3, False, 2)} < set(rows(account))
 
 
+def test_a_delivery_that_would_explode_the_fact_is_refused_without_building_it(spark, tmp_path):
+    many = 10_000
+    given = sources(spark, customers=[customer()] * many, sales=[sale(None)] * many)
+    given = given._replace(products=given.products.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(many)))))
+    with pytest.raises(QualityError, match=f"sale_id={many**3}$"):
+        full_refresh(spark, str(tmp_path), sources=given)
+
+
+def test_a_dry_run_reports_what_the_checks_find_on_the_whole_fact(spark, odd_dir):
+    given = read_sources(spark, odd_dir)
+    assert rows(quality_report(given)) == rows(report(standard_checks(build_star_schema(given))))
+
+
 def test_the_standard_checks_see_a_damaged_star(star):
     damaged = star._replace(dim_store=star.dim_store.limit(0), dim_date=star.dim_date.union(star.dim_date))
     failed = report(standard_checks(damaged)).where("NOT passed").select("check_no", "check_name", "violations")
