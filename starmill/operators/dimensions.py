@@ -12,6 +12,7 @@ from starmill.operators.frames import named, stack, union_by_name
 from starmill.operators.joins import JoinType, lookup
 from starmill.operators.keys import add_surrogate_key, next_key
 from starmill.sources.scratch import materialize
+from starmill.sources.versioned import VersionedTable
 
 UNKNOWN_KEY = 0
 
@@ -47,6 +48,21 @@ def number_members(source: DataFrame, code: str, key: str) -> DataFrame:
     return add_surrogate_key(source.select(code).dropna().distinct(), key, [code])
 
 
+def number_newcomers(members: DataFrame, source: DataFrame, code: str, key: str) -> DataFrame:
+    """The distinct non-null codes of a table that the members lack, numbered on from the members' last key."""
+    newcomers = source.select(code).dropna().distinct().join(members, code, "left_anti")
+    return add_surrogate_key(newcomers, key, [code], start=next_key(members, key))
+
+
+def register_members(register: VersionedTable, source: DataFrame, code: str, key: str) -> DataFrame:
+    """Give a table's new codes the next keys in a stored register, and return all codes with their keys."""
+    if register.version():
+        register.append(number_newcomers(register.read(), source, code, key))
+    else:
+        register.replace(number_members(source, code, key))
+    return register.read()
+
+
 def resolve_key(
     facts: DataFrame,
     column: str,
@@ -95,8 +111,7 @@ def infer_members(members: DataFrame, facts: DataFrame, code: str, key: str) ->
 
     Codes that only the facts know get the next keys, and one member without a code gets ``UNKNOWN_KEY``.
     """
-    strangers = facts.select(code).dropna().distinct().join(members, code, "left_anti")
-    inferred = add_surrogate_key(strangers, key, [code], start=next_key(members, key))
+    inferred = number_newcomers(members, facts, code, key)
     unknown = members.sparkSession.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1).toDF(key)
     origins = {"master": members, "inferred": inferred, "unknown": unknown}
     return union_by_name(table.withColumn("origin", F.lit(origin)) for origin, table in origins.items())

@@ -18,9 +18,10 @@ TRACKED_ATTRIBUTES = {
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the customer dimension and merge the updates into it. Known customers keep their keys."""
+    """Merge the updates into the stored customer dimension, which starts from the export. Keys never change."""
     dimension = VersionedTable(spark, f"{zones_at(spark, root).curated}/current_customers", incremental.by_key_range())
-    incremental.start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
+    if not dimension.version():
+        incremental.start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
     incremental.merge_customer_updates(dimension, read_table(spark, data_dir, "customer_updates"))
     return incremental.read_customer_dimension(dimension)
 

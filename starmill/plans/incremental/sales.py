@@ -1,9 +1,8 @@
-"""Loads that start a table from the sales export and then apply the feed to it."""
+"""Loads that apply the feed to a stored table. Where the lake lacks the table, it starts from the sales export."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import concurrently
 from starmill.operators.frames import named, union_by_name
 from starmill.operators.joins import lookup
 from starmill.operators.merge import merge_into
@@ -20,23 +19,20 @@ def sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
     staging = zones_at(spark, root).staging
     sales, feed = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "sales_feed")
     current = VersionedTable(spark, f"{staging}/current_sales", by_month("order_datetime"))
-    quarantine = VersionedTable(spark, f"{staging}/current_sales_quarantine")
-    concurrently(
-        spark,
-        {
-            "start": lambda: incremental.start_current_sales(current, sales),
-            "quarantine": lambda: quarantine.replace(union_by_name([sales, feed]).where(F.col("sale_id").isNull())),
-        },
-    )
+    if not current.version():
+        incremental.start_current_sales(current, sales)
     incremental.merge_deliveries(current, feed)
+    unidentified = union_by_name([sales, feed]).where(F.col("sale_id").isNull())
+    merge_into(VersionedTable(spark, f"{staging}/current_sales_quarantine"), unidentified, ["delivery_id"])
     return current.read().select(*SALES.names, "merge_action")
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the feed's new sales to the stored fact, continuing its keys, and return the appended rows."""
-    fact = VersionedTable(spark, f"{zones_at(spark, root).curated}/growing_fact_sales")
-    keys = member_keys(read_masters(spark, data_dir))
-    incremental.start_fact(fact, read_table(spark, data_dir, "raw_sales"), keys)
+    path = f"{zones_at(spark, root).curated}/growing_fact_sales"
+    fact, keys = VersionedTable(spark, path), member_keys(read_masters(spark, data_dir), f"{path}_keys")
+    if not fact.version():
+        incremental.start_fact(fact, read_table(spark, data_dir, "raw_sales"), keys)
     appended = incremental.append_new_sales(fact, read_table(spark, data_dir, "sales_feed"), keys)
     return appended.drop("order_datetime", "channel")
 
@@ -47,7 +43,8 @@ def sales_month_backfill(spark: SparkSession, data_dir: str, root: str | None =
     Only the months that lose or gain a row are rewritten.
     """
     table = VersionedTable(spark, f"{zones_at(spark, root).staging}/sales_by_month", by_month("order_datetime"))
-    table.replace(read_table(spark, data_dir, "raw_sales").select("*", sale_month()))
+    if not table.version():
+        table.replace(read_table(spark, data_dir, "raw_sales").select("*", sale_month()))
     before = table.read()
     latest = incremental.latest_deliveries(read_table(spark, data_dir, "sales_feed"))
     corrections = materialize(latest.select(*SALES.names, sale_month()))
@@ -73,9 +70,13 @@ def sales_month_backfill(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def daily_channel_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the totals per date and channel, refresh the dates that the feed touches, and return the summary."""
+    """Refresh the stored totals per date and channel on the dates that the feed touches, and return them.
+
+    Those dates are summed up anew from the export and the feed, so the feed must hold all deliveries since the export.
+    """
     sales = read_table(spark, data_dir, "raw_sales")
     summary = VersionedTable(spark, f"{zones_at(spark, root).curated}/daily_channel_summary")
-    summary.replace(daily_channel_totals(sales))
+    if not summary.version():
+        summary.replace(daily_channel_totals(sales))
     incremental.refresh_daily_summary(summary, sales, read_table(spark, data_dir, "sales_feed"))
     return summary.read()

@@ -1,6 +1,6 @@
 """Each job replays its tables as a stream, stopping and resuming between deliveries, and returns the table it keeps.
 
-A replay needs a root that has not seen the same replay before. Afterwards, the streaming job can go on from the
+A root that has seen the same replay before is refused. Afterwards, the streaming job can go on from the
 same checkpoint with files that land for real.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.routing import Intake
 from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
+from starmill.retail.sales import member_keys
 from starmill.retail.tables import SALES, read_masters, read_table
 from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import zones_at
@@ -40,7 +41,8 @@ def stream_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
     """The fact as loaded from the feed: each loadable delivery once, with its dimension keys."""
     work = _Workspace(spark, data_dir, root, "delivered_fact_sales")
     feed, fact = work.replay("sales_feed"), Intake.at(spark, work.result)
-    run_replay(load_fact(feed.stream(), read_masters(spark, data_dir), fact, work.checkpoint), feed)
+    keys = member_keys(read_masters(spark, data_dir), f"{work.result}_keys")
+    run_replay(load_fact(feed.stream(), keys, fact, work.checkpoint), feed)
     return fact.accepted.read()
 
 

@@ -10,9 +10,10 @@ from starmill.concurrency import concurrently
 from starmill.functions.conditions import any_of, labels_of
 from starmill.functions.dates import date_key, date_of, month_start
 from starmill.functions.money import net_amount, total
-from starmill.operators.dimensions import number_members
+from starmill.operators.dimensions import register_members
 from starmill.operators.joins import lookup, measured
 from starmill.retail.tables import Masters
+from starmill.sources.versioned import VersionedTable
 
 # Sales without a loyalty card are booked on this customer.
 WALK_IN_CUSTOMER = "C000000000"
@@ -91,13 +92,15 @@ def screen_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     return with_master_matches(sales, count_master_ids(masters)).select(*sales.columns, _reasons(unknown))
 
 
-def member_keys(masters: Masters) -> Masters:
-    """Each master table reduced to its distinct ids with their surrogate keys."""
-    tasks = {
-        entity: partial(number_members, table, f"{entity}_id", f"{entity}_sk")
-        for entity, table in masters._asdict().items()
-    }
-    return Masters(**concurrently(masters.customer.sparkSession, tasks))
+def member_keys(masters: Masters, folder: str) -> Masters:
+    """The distinct ids of each master table with their surrogate keys, kept in a folder so that no key ever shifts."""
+    spark = masters.customer.sparkSession
+
+    def register(entity: str) -> DataFrame:
+        stored = VersionedTable(spark, f"{folder}/{entity}")
+        return register_members(stored, getattr(masters, entity), f"{entity}_id", f"{entity}_sk")
+
+    return Masters(**concurrently(spark, {entity: partial(register, entity) for entity in Masters._fields}))
 
 
 def key_sales(sales: DataFrame, keys: Masters) -> DataFrame:

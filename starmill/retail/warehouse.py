@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
+from starmill.quality import checks
 from starmill.quality.constraints import ColumnSpec, TableSpec, split_by_constraints
+from starmill.quality.gate import enforce
 from starmill.retail.star import StarSchema
 from starmill.sources.catalog import Namespace
 
@@ -128,7 +130,9 @@ def load_warehouse(star: StarSchema, namespace: Namespace) -> dict[str, DataFram
     """Create the tables and the view where needed, and replace the tables' rows with those that meet the constraints.
 
     Returns each table's rejected rows with their reasons. Rejecting a dimension row does not reject its sales.
+    A repeated primary key is no single row's fault, so it raises a ``QualityError`` before anything is loaded.
     """
+    enforce(checks.unique(getattr(star, spec.name), [spec.primary_key]) for spec in TABLES)
     loads, rejected = {}, {}
     for spec, rows in offered_rows(star).items():
         accepted, rejected[spec.name] = split_by_constraints(rows, spec)

@@ -46,8 +46,16 @@ class VersionedTable:
         return self._log.latest_version()
 
     def holds_batch(self, batch_id: int | None) -> bool:
-        """Whether this batch of the table's stream has been written already."""
-        return batch_id is not None and batch_id <= self._log.read().get("batch_id", -1)
+        """Whether this batch of the table's stream has been written already.
+
+        A stream only ever repeats its last batch. An earlier one comes from another checkpoint, and is refused.
+        """
+        if batch_id is None:
+            return False
+        last_batch = self._log.read().get("batch_id", -1)
+        if batch_id < last_batch:
+            raise ValueError(f"{self._root.uri} is at batch {last_batch}, so batch {batch_id} is not from its stream")
+        return batch_id == last_batch
 
     def notes(self) -> dict[str, str | None]:
         """What a writer has noted beside the rows."""

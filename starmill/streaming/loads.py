@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.operators.routing import Intake
 from starmill.retail.incremental import GROWING_FACT_COLUMNS, merge_customer_updates, merge_deliveries
-from starmill.retail.sales import key_sales, member_keys
+from starmill.retail.sales import key_sales
 from starmill.retail.tables import Masters
 from starmill.sources.versioned import VersionedTable
 from starmill.streaming.batches import for_each_batch, for_each_new_delivery
 
 
-def load_fact(feed: DataFrame, masters: Masters, fact: Intake, checkpoint: str) -> DataStreamWriter:
-    """Append each delivery once: to the fact with its keys resolved, or to the quarantine with its reasons."""
-    keys = member_keys(masters)
+def load_fact(feed: DataFrame, keys: Masters, fact: Intake, checkpoint: str) -> DataStreamWriter:
+    """Append each delivery once: to the fact with its ``member_keys``, or to the quarantine with its reasons."""
 
     def load_batch(deliveries: DataFrame, batch_id: int) -> None:
         fact.route(

@@ -16,9 +16,11 @@ class Replay:
     """A table cut by a timestamp into deliveries of about equal size, which land in a new folder one at a time."""
 
     def __init__(self, rows: DataFrame, arrival: str, landing: str) -> None:
-        self._rows, self._landing = rows, landing
+        folder = Location(rows.sparkSession, landing)
+        if folder.exists():
+            raise FileExistsError(f"{landing} exists, and replaying into it again would deliver every row twice")
+        self._rows, self._landing = rows, folder.make_folder().uri
         self._periods = _periods(rows, arrival)
-        Location(rows.sparkSession, landing).make_folder()
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream with the table's schema."""

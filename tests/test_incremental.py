@@ -6,6 +6,7 @@ import pytest
 
 from starmill.operators.merge import merge_into
 from starmill.operators.routing import Intake
+from starmill.plans.incremental.sales import fact_incremental_append, sales_upsert
 from starmill.plans.staging.sales import sales_quarantine
 from starmill.quality.gate import QualityError
 from starmill.retail import incremental
@@ -14,7 +15,7 @@ from starmill.retail.tables import CUSTOMERS, SALES, SCHEMAS, Masters, read_tabl
 from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import Zones
 from tests.comparison import assert_same_rows, rows
-from tests.made_up import NOON, customer, sale, sources
+from tests.made_up import NOON, customer, sale, sources, write_tables
 
 JANUARY, FEBRUARY, APRIL = (datetime(2025, month, 1) for month in (1, 2, 4))
 LATER = NOON + timedelta(hours=1)
@@ -67,9 +68,9 @@ def test_a_dimension_with_repeated_keys_does_not_become_current(spark, frame, tm
     assert table.version() == 2
 
 
-def test_appending_continues_the_keys_once(spark, frame, table):
+def test_appending_continues_the_keys_once(spark, frame, table, tmp_path_factory):
     given = sources(spark, sales=[sale("V1"), sale("V1"), sale("V2", customer="stranger")])
-    keys = member_keys(Masters(given.customers, given.products, given.stores))
+    keys = member_keys(Masters(given.customers, given.products, given.stores), str(tmp_path_factory.mktemp("keys")))
     incremental.start_fact(table, given.sales, keys)
     stored_files = set(table.read().inputFiles())
     feed = frame(SCHEMAS["sales_feed"], [(number, NOON, *sale(f"V{4 - number}")) for number in (1, 2, 3)])
@@ -79,6 +80,22 @@ def test_appending_continues_the_keys_once(spark, frame, table):
     assert stored_files < set(table.read().inputFiles()) and table.read().count() == 4
 
 
+def test_a_later_load_builds_on_the_lake_and_shifts_no_keys(spark, tmp_path):
+    given = sources(spark)
+    masters = {"raw_products": rows(given.products), "raw_stores": rows(given.stores)}
+    monday = [(1, NOON, *sale("V1", customer="C5")), (2, NOON, *sale(None))]
+    tuesday = [(3, LATER, *sale("V2", customer="C1")), (4, LATER, *sale("V3", customer="C5")), (5, LATER, *sale(None))]
+    lake = str(tmp_path / "lake")
+    for day, codes, feed in (("monday", ["C5"], monday), ("tuesday", ["C1", "C5"], tuesday)):
+        data_dir = write_tables(tmp_path / day, **masters, raw_customers=list(map(customer, codes)), sales_feed=feed)
+        appended, current = fact_incremental_append(spark, data_dir, lake), sales_upsert(spark, data_dir, lake)
+
+    assert rows(appended.select("sale_sk", "sale_id", "customer_sk")) == [(2, "V2", 2), (3, "V3", 1)]
+    assert rows(current.select("sale_id")) == [("V1",), ("V2",), ("V3",)]
+    quarantine = VersionedTable(spark, f"{Zones(lake).staging}/current_sales_quarantine").read()
+    assert rows(quarantine.select("delivery_id")) == [(2,), (5,)]
+
+
 def test_a_summary_refresh_drops_emptied_days_and_recomputes_no_others(frame, table):
     sales = frame(SALES, [sale("V1", JANUARY), sale("V2", FEBRUARY)])
     # February is stored with a quantity that the sales do not have, so a recomputation would show.

@@ -104,6 +104,12 @@ def test_the_standard_checks_see_a_damaged_star(star):
     assert rows(failed) == [(4, "unique:date_key", 2), (8, "fk:store_sk->store_sk", 1)]
 
 
+def test_the_warehouse_refuses_a_repeated_primary_key(spark, star, tmp_path):
+    doubled = star._replace(dim_store=star.dim_store.union(star.dim_store))
+    with pytest.raises(QualityError, match="unique:store_sk"):
+        load_warehouse(doubled, Namespace(spark, "refusing_warehouse", str(tmp_path)))
+
+
 def test_the_warehouse_can_be_loaded_twice_and_answers_from_its_view(spark, star, tmp_path):
     namespace = Namespace(spark, "test_warehouse", str(tmp_path), buckets=4)
     load_warehouse(star, namespace)

@@ -118,11 +118,13 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, frame, tmp_path):
 
 def test_a_repeated_batch_is_written_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    for batch_id in (0, 1, 1, 0):
+    for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id=batch_id)
     table.compact()
     table.append(spark.range(1, 2), batch_id=1)
     assert rows(table.read()) == [(0,), (1,)] and len(table.folders()) == 1
+    with pytest.raises(ValueError, match="not from its stream"):
+        table.append(spark.range(1), batch_id=0)
 
 
 def test_a_hot_partition_or_bucket_is_written_by_several_tasks(spark, tmp_path):

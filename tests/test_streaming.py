@@ -13,6 +13,7 @@ from starmill.plans import statement_of
 from starmill.plans.incremental.dimensions import dim_customer_upsert
 from starmill.plans.streams import replays
 from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
+from starmill.retail.sales import member_keys
 from starmill.retail.tables import SALES, SCHEMAS, read_masters, read_table
 from starmill.sources.versioned import VersionedTable, by_month
 from starmill.streaming import loads, totals
@@ -20,6 +21,7 @@ from starmill.streaming.batches import catch_up
 from starmill.streaming.daily_close import DailyBooks, close_days
 from starmill.streaming.early_sales import hold_early_sales
 from starmill.streaming.landing import land_uploads
+from starmill.streaming.replay import Replay
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 from tests.made_up import GOOD_LINE, HEADER, odd_tables, sale, write_file
 
@@ -82,7 +84,8 @@ def rig(spark, odd_dir, tmp_path) -> Rig:
 
 def test_each_delivery_is_loaded_or_quarantined_once(spark, odd_dir, rig):
     fact = Intake(rig.failing_table(), rig.table("quarantine"))
-    rig.run(loads.load_fact(rig.stream("sales_feed"), read_masters(spark, odd_dir), fact, rig.checkpoint))
+    keys = member_keys(read_masters(spark, odd_dir), str(rig.folder / "keys"))
+    rig.run(loads.load_fact(rig.stream("sales_feed"), keys, fact, rig.checkpoint))
     rig.assert_equals(replays.stream_fact_load, fact.accepted.read())
     handled = fact.accepted.read().select("delivery_id").union(fact.quarantine.read().select("delivery_id"))
     assert_same_rows(handled, {row[:1] for row in odd_tables()["sales_feed"]})
@@ -118,6 +121,11 @@ def test_replayed_updates_give_the_current_dimension(spark, small_dir):
     assert_is_current_dimension(replays.stream_customer_upsert(spark, small_dir), small_dir)
 
 
+def test_history_is_not_replayed_into_the_same_folder_twice(spark, odd_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        Replay(read_table(spark, odd_dir, "sales_feed"), "received_at", str(tmp_path))
+
+
 def test_daily_totals_take_late_sales(rig):
     days = rig.failing_table()
     rig.run(totals.track_daily_channels(rig.stream("raw_sales"), days, rig.checkpoint))
@@ -127,7 +135,7 @@ def test_daily_totals_take_late_sales(rig):
 def test_sliding_windows_count_a_redelivery_once(rig):
     windows = rig.failing_table(by_month("window_start"))
     rig.run(totals.track_store_windows(rig.stream("sales_feed"), windows, rig.checkpoint))
-    rig.assert_equals(replays.stream_store_windows, windows.read().drop("month_start"))
+    rig.assert_equals(replays.stream_store_windows, windows.read())
 
 
 def test_hourly_counts_are_not_doubled(spark, odd_dir, rig):
@@ -139,14 +147,14 @@ def test_hourly_counts_are_not_doubled(spark, odd_dir, rig):
 def test_late_sales_unite_visits(rig):
     visits = rig.failing_table({"day": date_of("visit_start")})
     rig.run(totals.track_visits(rig.stream("raw_sales"), visits, rig.checkpoint))
-    rig.assert_equals(replays.stream_customer_visits, visits.read().drop("month_start"))
+    rig.assert_equals(replays.stream_customer_visits, visits.read())
 
 
 def test_held_sales_are_released_by_records_in_any_order(spark, odd_dir, rig):
     held, customers = rig.failing_table(by_month("received_at")), read_table(spark, odd_dir, "raw_customers")
     streams = rig.stream("sales_feed"), rig.stream("customer_updates")
     rig.run(hold_early_sales(*streams, customers, held, rig.table("records"), rig.checkpoint))
-    rig.assert_equals(replays.stream_early_sales, held.read().drop("month_start"))
+    rig.assert_equals(replays.stream_early_sales, held.read())
 
 
 def test_a_closed_day_stays_closed(rig):
