@@ -9,7 +9,7 @@ from starmill.functions import ColumnOrName
 from starmill.functions.dates import calendar_attributes, date_key, date_of
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.frames import named, stack, union_by_name
-from starmill.operators.joins import JoinType, lookup
+from starmill.operators.joins import lookup, unmatched_groups
 from starmill.operators.keys import add_surrogate_key, next_key
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
@@ -50,7 +50,7 @@ def number_members(source: DataFrame, code: str, key: str) -> DataFrame:
 
 def number_newcomers(members: DataFrame, source: DataFrame, code: str, key: str) -> DataFrame:
     """The distinct non-null codes of a table that the members lack, numbered on from the members' last key."""
-    newcomers = source.select(code).dropna().distinct().join(members, code, "left_anti")
+    newcomers = unmatched_groups(source.select(code).dropna().distinct(), members, code)
     return add_surrogate_key(newcomers, key, [code], start=next_key(members, key))
 
 
@@ -70,11 +70,12 @@ def resolve_key(
     code: str,
     key: str,
     *,
-    how: JoinType = "inner",
     null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the surrogate key of each dimension row whose code equals the fact's column."""
-    return lookup(facts, dimension.select(F.col(code).alias(column), key), [column], how, null_safe=null_safe)
+    """Add the surrogate key of each dimension row whose code equals the fact's column, by an inner ``lookup``."""
+    keys = dimension.select(F.col(code).alias(column), key)
+    return lookup(facts, keys, [column], null_safe=null_safe, skewed_like=skewed_like)
 
 
 def resolve_date_key(facts: DataFrame, moment: str, date_dimension: DataFrame) -> DataFrame:
@@ -85,9 +86,10 @@ def resolve_date_key(facts: DataFrame, moment: str, date_dimension: DataFrame) -
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of each dimension, given under the name of its surrogate key, to the facts."""
+    joined = facts
     for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension, [key])
-    return facts
+        joined = lookup(joined, dimension, [key], skewed_like=facts)
+    return joined
 
 
 def changed_members(

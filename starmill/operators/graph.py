@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected links ``a``, ``b``: its ``component``'s smallest node, and its ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
-    neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its shape. So the passes
-    are logarithmic in number even on long chains, and their total work is linear.
+    neighbour with the lowest hash, which removes a constant share of the nodes whatever the graph's shape. So the
+    passes are logarithmic in number even on long chains, and each has less to do than the one before.
     """
     mergers = []
     remaining = materialize(links.select("a", "b"))

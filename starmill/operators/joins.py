@@ -20,22 +20,42 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", *, null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    *,
+    null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table`` on equally named and typed columns, with the result of a plain join.
 
     The table is broadcast if its size allows, so that the rows are not shuffled at all. Otherwise the most
-    frequent keys of the rows are salted over many tasks. With ``null_safe``, null keys match each other.
+    frequent keys of the rows are salted over many tasks.
+
+    Args:
+        rows: The large side.
+        table: The side to look up in.
+        on: The join columns.
+        how: The kind of join.
+        null_safe: Whether null keys match each other.
+        skewed_like: Rows with the same keys that are cheaper to sample, such as the start of a chain of lookups.
     """
-    if null_safe:
-        # Structs are equal when their null fields line up.
-        key = F.struct(*on)
-        return lookup(rows.withColumn(_KEY, key), table.withColumn(_KEY, key).drop(*on), [_KEY], how).drop(_KEY)
-    return prepare_lookup(rows, on, how, sized_like=table)(table)
+    sampled = rows if skewed_like is None else skewed_like
+    if not null_safe:
+        return prepare_lookup(rows, on, how, sized_like=table, skewed_like=sampled)(table)
+    # Structs are equal when their null fields line up.
+    rows, table, sampled = (side.withColumn(_KEY, F.struct(*on)) for side in (rows, table, sampled))
+    return lookup(rows, table.drop(*on), [_KEY], how, skewed_like=sampled).drop(_KEY)
 
 
 def prepare_lookup(
-    rows: DataFrame, on: Sequence[str], how: JoinType = "inner", *, sized_like: DataFrame
+    rows: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    *,
+    sized_like: DataFrame,
+    skewed_like: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Choose once how to join the rows to tables that have as many rows, about as wide, as ``sized_like``.
 
@@ -43,10 +63,20 @@ def prepare_lookup(
     """
     if fits_broadcast(sized_like):
         return lambda table: _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
-    hot = _hot_keys(rows, on)
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, on)
     return lambda table: _rows_first(_salted_join(rows, table, on, how, hot), rows)
 
 
+def unmatched_groups(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregation whose key is null or absent from the table.
+
+    This is an outer join on purpose. The optimizer may move an anti-join below the aggregation, and all rows of
+    a hot key then meet in one task.
+    """
+    known = table.select(key, F.lit(True).alias("_known")).distinct()
+    return groups.join(known, key, "left").where(F.col("_known").isNull()).select(*groups.columns)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -43,7 +43,8 @@ def merge_into(
     def with_replaced_rows(stored: DataFrame) -> DataFrame:
         return lookup(stored, changed_keys, keys, "left_semi", null_safe=True).unionByName(changes)
 
-    affected = changes if search is False else with_replaced_rows(table.read().where(F.lit(search)))
+    looks_elsewhere = table.layout and search is not False
+    affected = with_replaced_rows(table.read().where(F.lit(search))) if looks_elsewhere else changes
     partitions = table.partitions_of(affected)
     stored = table.read(partitions)
     merged = changes if combine is None else combine(with_replaced_rows(stored))

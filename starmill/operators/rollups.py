@@ -32,8 +32,10 @@ def totals_by_level(
     """
     bits = {axis: 1 << position for position, axis in enumerate(reversed(axes))}
     masks = [sum(bit for axis, bit in bits.items() if axis not in level) for level in levels]
+    # The rows multiply after the shuffle, so adaptive execution must not merge its partitions by their size before.
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        cells.repartition(member)
+        cells.repartition(partitions, member)
         .withColumn("rolled_up", F.explode(F.lit(masks)))
         .withColumns({axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in bits.items()})
         .groupBy("rolled_up", *axes, member)

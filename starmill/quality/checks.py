@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from starmill.functions.conditions import holds
 from starmill.operators.frames import named, rows_of, union_by_name
+from starmill.operators.joins import unmatched_groups
 from starmill.operators.ranking import top_per_group
 
 RESULT_COLUMNS = ("check_name", "passed", "violations", "details")
@@ -72,7 +73,7 @@ def missing_keys(
     Grouping comes before the join, so the join sees each key once however many rows carry it.
     """
     per_key = table.groupBy(*by, column).agg(*summaries)
-    return per_key.join(parent.select(F.col(parent_column).alias(column)).distinct(), column, "left_anti")
+    return unmatched_groups(per_key, parent.select(F.col(parent_column).alias(column)), column)
 
 
 def foreign_key(

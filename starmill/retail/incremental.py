@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.dimensions import changed_members
 from starmill.operators.frames import named, union_by_name
-from starmill.operators.joins import lookup, measured
+from starmill.operators.joins import lookup, measured, unmatched_groups
 from starmill.operators.keys import add_surrogate_key, next_key
 from starmill.operators.merge import merge_into
 from starmill.quality import checks
@@ -130,9 +130,9 @@ def append_new_sales(table: VersionedTable, feed: DataFrame, keys: Masters) -> D
     first_key = next_key(fact, "sale_sk")
     # The fact is narrowed down to the delivered ids first, so that it is scanned rather than shuffled.
     delivered_ids = measured(feed.select("sale_id").distinct())
-    known_ids = lookup(fact.select("sale_id"), delivered_ids, ["sale_id"], "left_semi").distinct()
+    known_ids = lookup(fact.select("sale_id"), delivered_ids, ["sale_id"], "left_semi")
     candidates = _loadable(feed, keys).select("delivery_id", *GROWING_FACT_COLUMNS)
-    new_sales = keep_first(candidates, ["sale_id"], ["delivery_id"]).join(known_ids, "sale_id", "left_anti")
+    new_sales = unmatched_groups(keep_first(candidates, ["sale_id"], ["delivery_id"]), known_ids, "sale_id")
     table.append(add_surrogate_key(new_sales, "sale_sk", ["delivery_id"], start=first_key).drop("delivery_id"))
     return table.read().where(F.col("sale_sk") >= first_key)
 

@@ -12,7 +12,7 @@ from starmill.functions.dates import date_key, date_of, month_start
 from starmill.functions.money import net_amount, total
 from starmill.operators.dimensions import register_members
 from starmill.operators.joins import lookup, measured
-from starmill.retail.tables import Masters
+from starmill.retail.tables import LOOKUP_ORDER, Masters
 from starmill.sources.versioned import VersionedTable
 
 # Sales without a loyalty card are booked on this customer.
@@ -112,10 +112,10 @@ def key_sales(sales: DataFrame, keys: Masters) -> DataFrame:
 
 
 def _look_up_ids(sales: DataFrame, tables: Masters) -> DataFrame:
-    # Customers come last, as the one master table that may be too large to broadcast.
-    for entity in ("store", "product", "customer"):
-        sales = lookup(sales, getattr(tables, entity), [f"{entity}_id"], "left")
-    return sales
+    joined = sales
+    for entity in LOOKUP_ORDER:
+        joined = lookup(joined, getattr(tables, entity), [f"{entity}_id"], "left", skewed_like=sales)
+    return joined
 
 
 def _reasons(unknown: Mapping[str, Column]) -> Column:

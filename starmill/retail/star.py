@@ -16,7 +16,7 @@ from starmill.operators.frames import union_by_name
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import enforce, report
-from starmill.retail.tables import Sources
+from starmill.retail.tables import LOOKUP_ORDER, Sources
 from starmill.sources.scratch import materialize
 
 # A product is premium from this unit cost upwards.
@@ -114,15 +114,14 @@ def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     Repeated master ids multiply the fact, quadratically if a busy customer is among them. Counting those rows in
     ``COPIES`` instead of making them lets the gate refuse such a delivery at the cost of an ordinary one.
     """
-    entities = ("customer", "product", "store")
     folded = {
         f"dim_{entity}": getattr(dimensions, f"dim_{entity}")
         .groupBy(f"{entity}_code")
         .agg(F.struct(F.min(f"{entity}_sk").alias("first"), F.count("*").alias("rows")).alias(f"{entity}_sk"))
-        for entity in entities
+        for entity in LOOKUP_ORDER
     }
-    unfolded = {f"{entity}_sk": F.col(f"{entity}_sk.first") for entity in entities}
-    unfolded[COPIES] = prod(F.col(f"{entity}_sk.rows") for entity in entities)
+    unfolded = {f"{entity}_sk": F.col(f"{entity}_sk.first") for entity in LOOKUP_ORDER}
+    unfolded[COPIES] = prod(F.col(f"{entity}_sk.rows") for entity in LOOKUP_ORDER)
     stored = materialize(_resolve_keys(sales, dimensions._replace(**folded)).withColumns(unfolded))
     return _with_amounts(stored.select(F.lit(None).cast("long").alias("sale_sk"), "*"))
 
@@ -186,11 +185,11 @@ def _master_ids_repeat(sources: Sources) -> bool:
 
 
 def _resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    sales = resolve_date_key(sales, "order_datetime", dimensions.dim_date)
-    sales = resolve_key(sales, "store_id", dimensions.dim_store, "store_code", "store_sk")
-    sales = resolve_key(sales, "product_id", dimensions.dim_product, "product_code", "product_sk")
-    sales = resolve_key(sales, "customer_id", dimensions.dim_customer, "customer_code", "customer_sk")
-    return sales.select(*_FACT_IDENTITY, *_FACT_MEASURES, *_FACT_LABELS)
+    keyed = resolve_date_key(sales, "order_datetime", dimensions.dim_date)
+    for entity in LOOKUP_ORDER:
+        dimension = getattr(dimensions, f"dim_{entity}")
+        keyed = resolve_key(keyed, f"{entity}_id", dimension, f"{entity}_code", f"{entity}_sk", skewed_like=sales)
+    return keyed.select(*_FACT_IDENTITY, *_FACT_MEASURES, *_FACT_LABELS)
 
 
 def _with_amounts(rows: DataFrame) -> DataFrame:

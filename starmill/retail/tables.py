@@ -74,6 +74,9 @@ SOURCE_TABLES = {
     "calendar": "ref_calendar",
 }
 
+# Customers come last, as the one master table that is likely too large to broadcast.
+LOOKUP_ORDER = ("store", "product", "customer")
+
 # Of several versions of a sale or master row, the one with the greatest of these columns counts.
 DELIVERY_ORDER = ("received_at", "delivery_id")
 UPDATE_ORDER = ("changed_at", "update_id")

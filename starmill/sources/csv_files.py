@@ -15,6 +15,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A part with line breaks in its fields cannot be split, so parts are kept to the size of a task.
+ROWS_PER_PART = 1_000_000
 
 
 class MissingColumnsError(ValueError):
@@ -49,14 +51,14 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a table to a new folder, one part per task. Null and empty text both become an empty field."""
+    """Write a table to a new folder of parts. Null and empty text both become an empty field."""
     # As text, a timestamp shows its fraction of a second only if it has one.
     timestamps = {
         field.name: F.col(field.name).cast("string")
         for field in table.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
-    table.withColumns(timestamps).write.options(**_DIALECT, emptyValue="").csv(path)
+    table.withColumns(timestamps).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_PART).csv(path)
 
 
 def _typed(field: StructField, path: str) -> Column:

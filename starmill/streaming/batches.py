@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.dates import date_of
+from starmill.operators.joins import unmatched_groups
 from starmill.operators.merge import merge_into
 from starmill.sources.scratch import materialize, scratch_scope
 from starmill.sources.versioned import VersionedTable, by_month
@@ -44,7 +45,7 @@ def for_each_new_delivery(feed: DataFrame, checkpoint: str, handle: BatchHandler
         if seen.version():
             days = [day for (day,) in batch.select(received_on).distinct().collect()]
             earlier = seen.read([day.replace(day=1)] for day in days).where(F.col("received_on").isin(days))
-            deliveries = deliveries.join(earlier, "delivery_id", "left_anti")
+            deliveries = unmatched_groups(deliveries, earlier, "delivery_id")
         deliveries = materialize(deliveries, seen.spark)
         handle(deliveries, batch_id)
         # The ids are noted last, so that a batch which is handled again finds the same deliveries new.

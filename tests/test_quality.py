@@ -10,7 +10,7 @@ from starmill.quality import checks
 from starmill.quality.constraints import ColumnSpec, TableSpec, count_breaches, split_by_constraints
 from starmill.quality.gate import QualityError, enforce
 from tests import made_up
-from tests.comparison import rows
+from tests.comparison import plan_of, rows
 
 
 def test_not_null_counts_cells_per_column(frame):
@@ -33,6 +33,11 @@ def test_foreign_key_samples_the_five_smallest_in_their_own_order(frame):
     assert result.sample_keys == "9, 10, 20, 30, 100"
 
 
+def test_foreign_keys_are_grouped_before_they_are_joined(spark):
+    plan = plan_of(checks.missing_keys(spark.range(10**9), "id", spark.range(3), "id", [F.count("*")]))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_an_unknown_condition_breaks_a_rule(frame):
     result = checks.row_rules(frame("n int", [(1,), (-1,), (None,)]), {"positive": F.col("n") > 0}).first()
     assert (result.check_name, result.violations, result.checked_rows) == ("positive", 2, 3)
