@@ -1,7 +1,7 @@
 """Models beat their naive rivals on held-out sales, never look ahead, and cope with odd and empty input."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from random import Random
 
@@ -49,6 +49,16 @@ PURCHASES = """
     SELECT DISTINCT order_datetime >= '2025-10-01', customer_id, product_id FROM raw_sales
     WHERE customer_id <> 'C000000000' AND product_id IS NOT NULL AND order_datetime IS NOT NULL
 """
+UNUSABLE_SALES = [sale(at=None), sale(store=None, customer=None), (None,) * 10]
+
+
+def purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
+    """Each member's products before the cut-off, and from it onwards."""
+    earlier, later = defaultdict(set), defaultdict(set)
+    with connect(data_dir) as database:
+        for is_later, member, product in database.sql(PURCHASES).fetchall():
+            (later if is_later else earlier)[member].add(product)
+    return earlier, later
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -117,6 +127,36 @@ def test_equal_members_share_a_segment(spark, tmp_path):
     assert rows(customer_segments(spark, data_dir).select("segment")) == [(0,)] * 7
 
 
+def test_five_distinct_habits_become_the_five_segments(spark, tmp_path):
+    habits = [(300, 1, "2.00"), (0, 1, "20.00"), (30, 5, "50.00"), (300, 30, "90.00"), (0, 40, "900.00")]
+    sales = [
+        sale(customer=f"C{habit}-{member}", at=datetime(2025, 12, 1) - timedelta(days=silence + visit), price=price)
+        for habit, (silence, visits, price) in enumerate(habits)
+        for member in range(6)
+        for visit in range(visits)
+    ]
+    segments = customer_segments(spark, write_tables(tmp_path, raw_sales=sales + UNUSABLE_SALES))
+    assert rows(segments.select("customer_id", "segment")) == [(f"C{h}-{m}", h) for h in range(5) for m in range(6)]
+
+
+def test_a_regular_who_has_gone_quiet_is_at_risk(spark, tmp_path):
+    weeks_active = {f"C{number}": 52 if number % 2 else 4 + number // 2 for number in range(1, 61)}
+    sales = [
+        sale(customer=member, at=datetime(2025, 1, 1) + timedelta(weeks=week))
+        for member, weeks in weeks_active.items()
+        for week in range(weeks)
+    ]
+    members = customer_churn_scores(spark, write_tables(tmp_path, raw_sales=sales + UNUSABLE_SALES)).toPandas()
+    assert len(members) == 60 and area_under_curve(members["churn_risk"], members["churned"]) == 1
+
+
+def test_a_weekly_pattern_is_forecast_despite_a_freak_day(spark, tmp_path):
+    days = [datetime(2025, 6, 2) + timedelta(days=number) for number in range(26 * 7)]
+    sales = [sale(at=day) for day in days for _ in range(3 + day.weekday())] + [sale(at=days[100])] * 2000
+    forecast = store_demand_forecast(spark, write_tables(tmp_path, raw_sales=sales + UNUSABLE_SALES)).toPandas()
+    assert len(forecast) == 28 and (forecast["forecast"] - forecast["actual"]).abs().max() < 1.5
+
+
 def test_churn_risk_beats_recency_and_is_calibrated(spark, medium_dir):
     members = customer_churn_scores(spark, medium_dir).toPandas()
     churned = members["churned"]
@@ -134,10 +174,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
 @pytest.mark.parametrize("shard_size", [recommendations.BUYERS_PER_SHARD, 50])
 def test_recommendations_beat_the_best_sellers(spark, medium_dir, monkeypatch, shard_size):
     monkeypatch.setattr(recommendations, "recommend", partial(recommend, shard_size=shard_size))
-    earlier, later = defaultdict(set), defaultdict(set)
-    with connect(medium_dir) as database:
-        for is_later, member, product in database.sql(PURCHASES).fetchall():
-            (later if is_later else earlier)[member].add(product)
+    earlier, later = purchases(medium_dir)
     buyers = Counter(product for products in earlier.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     popular = {member: set([p for p in best_sellers if p not in tried][:5]) for member, tried in earlier.items()}
@@ -161,6 +198,23 @@ def test_recommendations_run_out_only_with_the_untried_products(frame):
     assert offers["place"].to_dict() == {"one": [1, 2, 3], "some": [1, 2]}
 
 
+def test_odd_members_get_as_many_untried_products_as_there_are(spark, odd_dir):
+    earlier, _ = purchases(odd_dir)
+    catalogue = set().union(*earlier.values())
+    offers = product_recommendations(spark, odd_dir).collect()
+    for member, tried in earlier.items():
+        offered = [product for who, _, product in offers if who == member]
+        assert len(offered) == len(set(offered) & (catalogue - tried)) == min(5, len(catalogue - tried))
+
+
+def test_members_are_offered_what_people_of_their_taste_buy(frame):
+    menus = {taste: [f"{taste} {number}" for number in range(8)] for taste in range(12)}
+    held_out = {f"C{taste}-{number}": menu[number % 8] for taste, menu in menus.items() for number in range(16)}
+    bought = [(who, p) for who, secret in held_out.items() for p in menus[int(secret.split()[0])] if p != secret]
+    offers = recommend(frame("customer_id string, product_id string", bought), places=1)
+    assert {who: product for who, _, product in offers.collect()} == held_out
+
+
 def test_planted_anomalies_score_highest(spark, tmp_path):
     random = Random(0)
     usual = [{"quantity": 1}, {"quantity": 2}, {"quantity": 1, "discount": "5.00"}, {"quantity": 30}]

@@ -196,6 +196,14 @@ def test_every_kind_of_typo_is_linked(frame, typo):
     assert set(rows(link_near(records, "id", "name"))) == {(1, 2)}
 
 
+def test_near_links_equal_a_comparison_of_all_pairs(frame):
+    random = Random(0)
+    names = sorted({"".join(random.choices("abé😀", k=random.randint(1, 5))) for _ in range(150)})
+    variants = [{name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)} for name in names]
+    expected = {(a, b) for a, b in combinations(range(len(names)), 2) if variants[a] & variants[b]}
+    assert set(rows(link_near(frame("id int, name string", [*enumerate(names), (-1, None)]), "id", "name"))) == expected
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 5, "place"))
 
