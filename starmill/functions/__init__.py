@@ -12,5 +12,5 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def quoted(name: str) -> str:
-    """A name as a SQL identifier."""
+    """A name as a SQL identifier, so that a dot in it is not read as a path into a struct."""
     return "`" + name.replace("`", "``") + "`"

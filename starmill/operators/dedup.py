@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import ColumnOrName, as_column
+from starmill.functions import ColumnOrName, as_column, quoted
 
 _WINNER = "_winner"
 
@@ -27,8 +27,9 @@ def keep_first(
     """
     order = {
         column if isinstance(column, str) else f"_order_{position}": as_column(column)
-        for position, column in enumerate([*order_by, *(name for name in rows.columns if name not in keys)])
+        for position, column in enumerate(order_by)
     }
+    order |= {name: F.col(quoted(name)) for name in rows.columns if name not in keys}
     # The sort key holds every value, so it doubles as the row.
     nulls_last = [
         part for name, column in order.items() for part in (column.isNull().alias(f"_no_{name}"), column.alias(name))
@@ -40,7 +41,7 @@ def keep_latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[ColumnOrName], *, summaries: Sequence[Column] = ()
 ) -> DataFrame:
     """Keep each key's row with the greatest version columns. A null version is older than any other."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
     return _keep(rows, keys, F.max_by(values, F.struct(*version)), summaries)
 
 

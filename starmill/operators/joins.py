@@ -74,7 +74,7 @@ def unmatched_groups(groups: DataFrame, table: DataFrame, key: str) -> DataFrame
     a hot key then meet in one task.
     """
     known = table.select(key, F.lit(True).alias("_known")).distinct()
-    return groups.join(known, key, "left").where(F.col("_known").isNull()).select(*groups.columns)
+    return groups.join(known, key, "left").where(F.col("_known").isNull()).select(*map(quoted, groups.columns))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -117,4 +117,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Join
 
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     """Undo the move of the join columns to the front."""
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions import ColumnOrName, as_column
+from starmill.functions import ColumnOrName, as_column, quoted
 from starmill.sources.scratch import materialize
 
 _ORIGIN = "_origin"
@@ -28,17 +28,18 @@ def add_surrogate_key(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
     unlike a random salt it is the same when a lost task is retried. Rows that tie without being identical may
     swap keys between runs, so order by all columns that matter.
     """
+    columns = [quoted(name) for name in rows.columns]
     ordered = rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(
         *(as_column(column).asc_nulls_last() for column in order_by), _ORIGIN
     )
     stored = materialize(
         ordered.select(
-            *rows.columns,
+            *columns,
             F.spark_partition_id().alias(_RANGE),
             F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias(_POSITION),
         )
     )
-    return stored.select((_rows_before_range(stored) + F.col(_POSITION) + start).alias(key), *rows.columns)
+    return stored.select((_rows_before_range(stored) + F.col(_POSITION) + start).alias(key), *columns)
 
 
 def next_key(table: DataFrame, key: str) -> int:

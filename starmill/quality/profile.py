@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
+from starmill.functions import quoted
 from starmill.operators.frames import rows_of
 
 
@@ -18,7 +19,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     slots = {data_type: f"slot_{number}" for number, data_type in enumerate(data_types)}
     blank = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
     cells = rows_of(
-        {"column_name": F.lit(field.name), **blank, slots[field.dataType]: field.name} for field in table.schema
+        {"column_name": F.lit(field.name), **blank, slots[field.dataType]: quoted(field.name)} for field in table.schema
     )
     histogram = table.select(cells).groupBy("column_name", *slots.values()).count()
 

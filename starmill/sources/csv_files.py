@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from starmill.functions import quoted
 from starmill.functions.parsing import parse_lossless
 
 # RFC 4180: a quote inside a field is doubled, and padding is part of the value.
@@ -54,7 +55,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     """Write a table to a new folder of parts. Null and empty text both become an empty field."""
     # As text, a timestamp shows its fraction of a second only if it has one.
     timestamps = {
-        field.name: F.col(field.name).cast("string")
+        field.name: F.col(quoted(field.name)).cast("string")
         for field in table.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
@@ -62,7 +63,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def _typed(field: StructField, path: str) -> Column:
-    text = F.col(field.name)
+    text = F.col(quoted(field.name))
     if isinstance(field.dataType, StringType):
         return text
     complaint = F.concat(F.lit(f"malformed {field.name} in {path}: "), text)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from starmill.functions import quoted
 from starmill.functions.dates import month_start
 from starmill.operators.frames import empty_frame, named
 from starmill.sources.commits import CommitLog
@@ -132,7 +133,7 @@ class VersionedTable:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._root.uri)
-        return reader.parquet(*((self._root / folder).uri for folder in folders)).select(*schema.names)
+        return reader.parquet(*((self._root / folder).uri for folder in folders)).select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, carried_over: DataFrame | None, version: int) -> list[str]:
         placed = rows.withColumns(self.layout)
@@ -160,7 +161,7 @@ class VersionedTable:
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self._root.uri} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        return rows.select(*schema.names)
+        return rows.select(*map(quoted, schema.names))
 
     def _folders_of(self, state: dict, partitions: Iterable[Partition]) -> list[str]:
         if state["layout"] != list(self.layout):
