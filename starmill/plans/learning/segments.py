@@ -30,7 +30,8 @@ def customer_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
     standardised = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
     points = members.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=SEGMENTS, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=SEGMENTS, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(points)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][MEASURES.index("monetary")])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

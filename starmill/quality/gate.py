@@ -34,7 +34,8 @@ def report(checks: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
 def verdicts(checks: Iterable[DataFrame], by: Sequence[str] = (), *, explain_with: str = "details") -> DataFrame:
     """One row, or one per group, with ``passed``, the names of the ``failures`` and a ``message``.
 
-    The message is null on a pass. Otherwise it gives each failed check's name and ``explain_with`` column.
+    The message is null on a pass. Otherwise it gives each failed check's name and ``explain_with`` column, in the
+    order of the list. Results that come in one DataFrame are ordered by name.
     """
     line = F.concat_ws(": ", "check_name", F.col(explain_with).cast("string")).alias("line")
     failure = F.when(~holds(F.col("passed")), F.struct("check_no", "check_name", line))

@@ -127,6 +127,13 @@ def test_equal_members_share_a_segment(spark, tmp_path):
     assert rows(customer_segments(spark, data_dir).select("segment")) == [(0,)] * 7
 
 
+@pytest.mark.parametrize("quantities", [[1], [1, 2], [1, 1, 1, 2, 2, 3, 3]])
+def test_fewer_distinct_members_than_segments_get_one_each(spark, tmp_path, quantities):
+    sales = [sale(customer=f"C{number}", quantity=quantity) for number, quantity in enumerate(quantities, 1)]
+    segments = customer_segments(spark, write_tables(tmp_path, raw_sales=sales))
+    assert [segment for *_, segment in rows(segments)] == [quantity - 1 for quantity in quantities]
+
+
 def test_five_distinct_habits_become_the_five_segments(spark, tmp_path):
     habits = [(300, 1, "2.00"), (0, 1, "20.00"), (30, 5, "50.00"), (300, 30, "90.00"), (0, 40, "900.00")]
     sales = [
