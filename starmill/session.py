@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library's jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "starmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Results never depend on these settings, so any other session works too."""
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the actions that run inside the block.
+
+    Only what the block changed is restored, so blocks in several threads leave the session as they found it.
+    """
+    changed = {key: before for key, value in settings.items() if (before := spark.conf.get(key)) != value}
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, before in changed.items():
+            spark.conf.set(key, before)

@@ -1,15 +1,18 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive the executors that made them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import temporary_settings
 from starmill.sources.files import Location, OwnFolder, unique_name
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -35,12 +38,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute the rows once into a scratch Parquet table and read them from there, with ``spark`` if given.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table is read column by
-    column and tells the planner its real size.
+    column and tells the planner its real size. The shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, spark, scratch_path(spark, "table"))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(compute(), spark, path)
 
 
 @contextmanager
@@ -67,6 +75,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    with temporary_settings(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> Location:
     folder = OwnFolder(Location(spark, parent), "starmill")
