@@ -75,3 +75,9 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values as lists that start at the given offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def binary_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.LargeBinaryArray:
+    """The bytes as values that start at the given offsets, not copied."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -3,13 +3,16 @@
 The results are compact reports with counts and digests in place of texts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.decontamination import find_contamination
-from starmill.llm.documents import read_corpus_table
+from starmill.llm.documents import read_corpus_table, text_or_empty
 from starmill.llm.language import fit_language_profiles, identify_language
+from starmill.llm.line_dedup import dedup_lines
 from starmill.llm.quality import assess_quality, fit_quality_model
+from starmill.llm.sentence_dedup import dedup_sentence_spans
+from starmill.llm.tokenization import decode_documents, encode_documents, load_model
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -47,5 +50,29 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    model = load_model()
+    decoded = decode_documents(encode_documents(_texts(spark, data_dir), model), model)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to runs of sentences seen earlier, with a digest of what is left."""
+    cleaned = dedup_sentence_spans(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_removed_sentences", "n_removed_chars", _kept_digest())
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to equal or nearly equal earlier lines, with a digest of what is left."""
+    return dedup_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", _kept_digest())
+
+
+def _kept_digest() -> Column:
+    return F.sha2(text_or_empty(), 256).alias("kept_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
