@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from starmill.llm.decontamination import find_contamination
 from starmill.llm.documents import read_corpus_table, text_or_empty
+from starmill.llm.jaccard import near_duplicate_groups
 from starmill.llm.language import fit_language_profiles, identify_language
 from starmill.llm.line_dedup import dedup_lines
+from starmill.llm.pii import find_pii, fit_pii_model
+from starmill.llm.pii_examples import planted_examples
+from starmill.llm.pii_rules import RULE_KINDS
 from starmill.llm.quality import assess_quality, fit_quality_model
 from starmill.llm.sentence_dedup import dedup_sentence_spans
+from starmill.llm.suffix_dedup import dedup_substrings
 from starmill.llm.tokenization import decode_documents, encode_documents, load_model
 
 FOLDS = 4
@@ -24,6 +29,25 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and a digest of what the patterns find, and all its spans as ``kind:start:end``."""
+    docs = _texts(spark, data_dir)
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_pii(docs, fit_pii_model(planted_examples(docs))).select(
+        "doc_id",
+        *map(count, RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its likelihood ratio against the trusted documents, and whether it is kept."""
     docs = _texts(spark, data_dir)
@@ -70,6 +94,22 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", _kept_digest())
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(_texts(spark, data_dir)).drop("text")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 200-byte strings that occur twice, with a digest of what is left."""
+    return dedup_substrings(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _kept_digest() -> Column:
     return F.sha2(text_or_empty(), 256).alias("kept_sha256")
 
