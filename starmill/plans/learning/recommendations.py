@@ -1,31 +1,18 @@
 """Product recommendations by implicit-feedback matrix factorisation."""
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.concurrency import concurrently
 from starmill.functions.conditions import filled
-from starmill.operators.dimensions import number_members
-from starmill.operators.frames import union_by_name
-from starmill.operators.joins import lookup
-from starmill.operators.keys import add_surrogate_key
-from starmill.operators.ranking import top_per_group
+from starmill.operators.factorisation import TILE_SIZE, ImplicitALS, best_unrated
 from starmill.retail.sales import is_member
 from starmill.retail.tables import TIMESTAMP, read_table
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, materialize_outcome
 
 CUT_OFF = date(2025, 10, 1)
 PLACES = 5
-ALS_SETTINGS = {"implicitPrefs": True, "rank": 12, "maxIter": 6, "regParam": 0.3, "alpha": 10.0, "seed": 0}
-# Products are scored in blocks of this many, which bounds each broadcast to a few hundred kilobytes.
-PRODUCTS_PER_BLOCK = 4096
-BUYERS_PER_SHARD = 1_000_000
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
@@ -34,77 +21,16 @@ def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date =
     return recommend(read_table(spark, data_dir, "raw_sales").where(is_member() & filled("product_id") & earlier))
 
 
-def recommend(
-    purchases: DataFrame,
-    places: int = PLACES,
-    *,
-    block_size: int = PRODUCTS_PER_BLOCK,
-    shard_size: int = BUYERS_PER_SHARD,
-) -> DataFrame:
-    """For each ``customer_id``, the best ``product_id`` values by ``place`` among those only others have bought."""
-    bought = materialize(purchases.groupBy("customer_id", "product_id").agg(F.log1p(F.count("*")).alias("rating")))
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    numberings = {
-        "customers": lambda: number_members(bought, "customer_id", "user"),
-        "products": lambda: add_surrogate_key(buyers, "item", ["product_id"], start=0),
-    }
-    customers, products = concurrently(purchases.sparkSession, numberings).values()
-    product_count = products.count()
-    if not product_count:
-        return bought.select("customer_id", F.lit(1).alias("place"), "product_id")
+def recommend(purchases: DataFrame, places: int = PLACES, *, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each ``customer_id``, the best ``product_id`` values by ``place`` among those only others have bought.
 
-    ratings = lookup(lookup(bought, products, ["product_id"]), customers, ["customer_id"])
-    user_factors, item_factors = _factorise(ratings, product_count, shard_size)
-    blocks = [range(first, min(first + block_size, product_count)) for first in range(0, product_count, block_size)]
-    candidates = union_by_name(_best_of_block(user_factors, item_factors, ratings, items, places) for items in blocks)
-    best = top_per_group(candidates, ["user"], [F.desc("score"), "item"], places, "place")
-    return lookup(best.join(customers, "user"), products, ["item"]).select("customer_id", "place", "product_id")
-
-
-def _factorise(ratings: DataFrame, item_count: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
-    """The ``features`` of each ``user`` and of each ``item``.
-
-    ALS holds all ratings of an item in one task, so a best seller is learned as several items that each have a
-    share of its buyers. A purchase falls into exactly one of them, so their factors add up to the product's.
-    """
-    shard = F.pmod(F.xxhash64("user", "item"), F.ceil(F.col("buyers") / shard_size))
-    sharded = ratings.withColumn("item", F.col("item") + shard * item_count)
-    tasks = ratings.sparkSession.sparkContext.defaultParallelism
-    model = ALS(**ALS_SETTINGS, numUserBlocks=tasks, numItemBlocks=tasks).fit(sharded)
-    summed = F.array(*(F.sum(F.col("features")[axis]) for axis in range(model.rank))).alias("features")
-    return (
-        model.userFactors.select(F.col("id").cast("long").alias("user"), "features"),
-        model.itemFactors.groupBy((F.col("id") % item_count).alias("item")).agg(summed),
-    )
-
-
-def _best_of_block(
-    user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame, items: range, places: int
-) -> DataFrame:
-    """Each user's highest-scoring untried items of one block, by a matrix product inside the tasks.
-
-    The model's own ``recommendForAllUsers`` cannot leave out what a user has bought.
+    ``tile_size`` bounds a task's memory and never changes the result.
     """
-    in_block = F.col("item").between(items[0], items[-1])
-    block = np.array([features for _, features in sorted(item_factors.where(in_block).collect())], dtype=np.float32)
-    shared_block = ratings.sparkSession.sparkContext.broadcast(block)
-    tried = ratings.where(in_block).groupBy("user").agg(F.collect_list(F.col("item") - items[0]).alias("tried"))
-    users = user_factors.join(tried, "user", "left").withColumn("tried", F.coalesce("tried", F.array()))
-    kept = min(places, len(items))
+    pairs = purchases.groupBy(F.col("customer_id").alias("user"), F.col("product_id").alias("item"))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = np.stack(batch["features"]) @ shared_block.value.T
-            owners = np.repeat(np.arange(len(batch)), batch["tried"].map(len))
-            scores[owners, np.concatenate(batch["tried"].to_numpy())] = -np.inf
-            best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-            scored = pd.DataFrame(
-                {
-                    "user": np.repeat(batch["user"].to_numpy(), kept),
-                    "item": best.ravel() + items[0],
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-            yield scored[np.isfinite(scored["score"])]
+    def best_products() -> DataFrame:
+        ratings = materialize(pairs.agg(F.log1p(F.count("*")).alias("rating")))
+        return best_unrated(*ImplicitALS().fit(ratings), ratings, places, tile_size)
 
-    return users.mapInPandas(score, "user long, item long, score float")
+    best = materialize_outcome(purchases.sparkSession, best_products)
+    return best.select(F.col("user").alias("customer_id"), "place", F.col("item").alias("product_id"))
