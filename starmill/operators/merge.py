@@ -1,20 +1,25 @@
 """Merging changes into a stored table by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup, measured
+from starmill.sources.scratch import materialize
 from starmill.sources.versioned import Audit, VersionedTable
 
+Combine = Callable[[DataFrame], DataFrame]
+
+COMPACT_EVERY = 50
+
 
 def merge_into(
     table: VersionedTable,
     changes: DataFrame,
     keys: Sequence[str],
     *,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
+    combine: Combine | None = None,
     search: Column | bool = True,
     audit: Audit | None = None,
     batch_id: int | None = None,
@@ -50,3 +55,74 @@ def merge_into(
     merged = changes if combine is None else combine(with_replaced_rows(stored))
     unchanged = lookup(stored, changed_keys, keys, "left_anti", null_safe=True)
     table.replace(merged, partitions, carried_over=unchanged, audit=audit, batch_id=batch_id)
+
+
+class MergedTable:
+    """A table for frequent small merges. A merge only appends its rows, and reads nothing of what is stored.
+
+    Readers get the ``base`` with the pending ``changes`` folded in. Only the rows of changed keys are regrouped for
+    that, so the base is scanned rather than shuffled while the changes are few. Every so often the changes are
+    merged into the base, which rewrites each touched partition once for many merges.
+
+    Args:
+        spark: The session to read with.
+        path: The folder of the base. The changes lie beside it.
+        layout: The partitions of the base.
+        keys: The columns by which rows are combined; nulls equal each other.
+        combine: Reduces rows to those to keep. Combining in steps must give the same as combining at once.
+        search: Gives, for some changes, where to look for the rows that they replace, as in ``merge_into``.
+        compact_every: How many merges may be pending.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Mapping[str, Column],
+        keys: Sequence[str],
+        combine: Combine,
+        search: Callable[[DataFrame], Column | bool] = lambda changes: True,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
+        self.base, self.changes = VersionedTable(spark, path, layout), VersionedTable(spark, f"{path}_changes")
+        self.compact_every = compact_every
+        self._keys, self._combine, self._search = list(keys), combine, search
+
+    def holds_batch(self, batch_id: int | None) -> bool:
+        """Whether this batch of the table's stream has been merged already."""
+        return self.changes.holds_batch(batch_id)
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self.base.version() or self.changes.version())
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows with the table's columns. A replayed stream batch is skipped."""
+        if self.holds_batch(batch_id):
+            return
+        if len(self.changes.folders()) >= self.compact_every:
+            self.compact()
+        write = self.changes.append if self._has_pending() else self.changes.replace
+        write(rows, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self._has_pending():
+            return self.base.read()
+        changes = self.changes.read()
+        if not self.base.version():
+            return self._combine(changes)
+        base, changed_keys = self.base.read(), measured(changes.select(self._keys).distinct())
+        touched, others = (lookup(base, changed_keys, self._keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+        return others.unionByName(self._combine(touched.unionByName(changes)))
+
+    def compact(self) -> None:
+        """Merge the pending changes into the base, which notes in the same step that it holds them."""
+        if self._has_pending():
+            changes = materialize(self._combine(self.changes.read()))
+            search, version = self._search(changes), self.changes.version()
+            merge_into(self.base, changes, self._keys, combine=self._combine, search=search, batch_id=version)
+
+    def _has_pending(self) -> bool:
+        version = self.changes.version()
+        return version > 0 and not self.base.holds_batch(version)

@@ -1,16 +1,18 @@
 """Splitting rows between a table and its quarantine."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.concurrency import concurrently
 from starmill.functions import ColumnOrName
-from starmill.functions.conditions import holds
-from starmill.sources.scratch import cached
+from starmill.sources.files import Location, OwnFolder
 from starmill.sources.versioned import VersionedTable
 
+_TARGET = "routed_to"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -33,15 +35,25 @@ class Intake:
         *,
         batch_id: int | None = None,
     ) -> None:
-        """Write both tables from one computation of the rows: replacing them, or appending a stream's batch."""
-        write = VersionedTable.replace if batch_id is None else VersionedTable.append
-        with cached(rows):
-            good = rows.where(is_good).select(*accepted_columns)
-            bad = rows.where(~holds(is_good)).select(*quarantine_columns)
-            concurrently(
-                rows.sparkSession,
-                {
-                    "accepted": lambda: write(self.accepted, good, batch_id=batch_id),
-                    "quarantine": lambda: write(self.quarantine, bad, batch_id=batch_id),
-                },
-            )
+        """Fill both tables in one partitioned write: replacing them, or appending a stream's batch."""
+        spark = rows.sparkSession
+        tables = {"accepted": self.accepted, "quarantine": self.quarantine}
+        both = rows.select(
+            F.when(is_good, "accepted").otherwise("quarantine").alias(_TARGET),
+            F.struct(*accepted_columns).alias("accepted"),
+            F.struct(*quarantine_columns).alias("quarantine"),
+        )
+        schemas = {target: both.schema[target].dataType for target in tables}
+        values = defaultdict(list)
+        for target, schema in schemas.items():
+            for name in schema.names:
+                values[name].append(F.when(F.col(_TARGET) == target, F.col(target)[name]))
+
+        draft = OwnFolder(Location(spark, self.accepted.path), "draft")
+        try:
+            flat = both.select(_TARGET, *(F.coalesce(*either).alias(name) for name, either in values.items()))
+            flat.write.partitionBy(_TARGET).parquet(draft.uri, mode="append")
+            for target, table in tables.items():
+                table.adopt(draft / f"{_TARGET}={target}", schemas[target], batch_id=batch_id)
+        finally:
+            draft.remove()

@@ -18,12 +18,16 @@ def sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """The current version of every sale after merging the feed. Rows without an id go to a quarantine."""
     staging = zones_at(spark, root).staging
     sales, feed = read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "sales_feed")
-    current = VersionedTable(spark, f"{staging}/current_sales", by_month("order_datetime"))
-    if not current.version():
+    current = incremental.current_sales_at(spark, f"{staging}/current_sales")
+    quarantine = VersionedTable(spark, f"{staging}/current_sales_quarantine")
+    if not current.exists():
         incremental.start_current_sales(current, sales)
     incremental.merge_deliveries(current, feed)
-    unidentified = union_by_name([sales, feed]).where(F.col("sale_id").isNull())
-    merge_into(VersionedTable(spark, f"{staging}/current_sales_quarantine"), unidentified, ["delivery_id"])
+    has_no_id = F.col("sale_id").isNull()
+    if quarantine.version():
+        quarantine.append(lookup(feed.where(has_no_id), quarantine.read(), ["delivery_id"], "left_anti"))
+    else:
+        quarantine.replace(union_by_name([sales, feed]).where(has_no_id))
     return current.read().select(*SALES.names, "merge_action")
 
 

@@ -7,16 +7,23 @@ same checkpoint with files that land for real.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.routing import Intake
-from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
+from starmill.retail import incremental
 from starmill.retail.sales import member_keys
 from starmill.retail.tables import SALES, read_masters, read_table
-from starmill.sources.versioned import VersionedTable, by_month
+from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 from starmill.streaming.daily_close import DailyBooks, close_days
-from starmill.streaming.early_sales import hold_early_sales
+from starmill.streaming.early_sales import early_sales_at, first_records_at, hold_early_sales
 from starmill.streaming.loads import load_fact, upsert_customers, upsert_sales
 from starmill.streaming.replay import Replay, run_replay
-from starmill.streaming.totals import monitor_quality, track_daily_channels, track_store_windows, track_visits
+from starmill.streaming.totals import (
+    monitor_quality,
+    store_windows_at,
+    track_daily_channels,
+    track_store_windows,
+    track_visits,
+    visits_at,
+)
 
 # The timestamp by which the rows of each table arrive.
 ARRIVAL_COLUMNS = {"raw_sales": "order_datetime", "sales_feed": "received_at", "customer_updates": "changed_at"}
@@ -49,7 +56,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str, root: str | None = None
 def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The latest version of every sale in the feed, with the delivery that brought it."""
     work = _Workspace(spark, data_dir, root, "delivered_sales")
-    feed, sales = work.replay("sales_feed"), VersionedTable(spark, work.result, by_month("order_datetime"))
+    feed, sales = work.replay("sales_feed"), incremental.current_sales_at(spark, work.result)
     run_replay(upsert_sales(feed.stream(), sales, work.checkpoint), feed)
     return sales.read().select(*SALES.names, "delivery_id", "received_at")
 
@@ -57,10 +64,10 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension, started from the export and kept current by the stream of updates."""
     work = _Workspace(spark, data_dir, root, "live_customers")
-    updates, dimension = work.replay("customer_updates"), VersionedTable(spark, work.result, by_key_range())
-    start_customer_dimension(dimension, read_table(spark, data_dir, "raw_customers"))
+    updates, dimension = work.replay("customer_updates"), incremental.live_customers_at(spark, work.result)
+    incremental.start_customer_dimension(dimension.base, read_table(spark, data_dir, "raw_customers"))
     run_replay(upsert_customers(updates.stream(), dimension, work.checkpoint), updates)
-    return read_customer_dimension(dimension)
+    return incremental.read_customer_dimension(dimension)
 
 
 def stream_daily_channel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -74,7 +81,7 @@ def stream_daily_channel(spark: SparkSession, data_dir: str, root: str | None =
 def stream_store_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each store's deliveries and revenue over the hour from every quarter hour of sale time."""
     work = _Workspace(spark, data_dir, root, "store_windows")
-    feed, windows = work.replay("sales_feed"), VersionedTable(spark, work.result, by_month("window_start"))
+    feed, windows = work.replay("sales_feed"), store_windows_at(spark, work.result)
     run_replay(track_store_windows(feed.stream(), windows, work.checkpoint), feed)
     return windows.read()
 
@@ -90,7 +97,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, root: str | None
 def stream_customer_visits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Members' visits: their sales at one store, as long as each follows the last within half an hour."""
     work = _Workspace(spark, data_dir, root, "visits")
-    sales, visits = work.replay("raw_sales"), VersionedTable(spark, work.result, by_month("visit_start"))
+    sales, visits = work.replay("raw_sales"), visits_at(spark, work.result)
     run_replay(track_visits(sales.stream(), visits, work.checkpoint), sales)
     return visits.read()
 
@@ -99,8 +106,8 @@ def stream_early_sales(spark: SparkSession, data_dir: str, root: str | None = No
     """The deliveries for customers that the export lacks, and whether a customer record released them in time."""
     work = _Workspace(spark, data_dir, root, "early_sales")
     feed, updates = work.replay("sales_feed"), work.replay("customer_updates")
-    early_sales = VersionedTable(spark, work.result, by_month("received_at"))
-    first_records = VersionedTable(spark, f"{work.result}_customers")
+    early_sales = early_sales_at(spark, work.result)
+    first_records = first_records_at(spark, f"{work.result}_customers")
     customers = read_table(spark, data_dir, "raw_customers")
     job = hold_early_sales(feed.stream(), updates.stream(), customers, early_sales, first_records, work.checkpoint)
     run_replay(job, feed, updates)

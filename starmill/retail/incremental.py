@@ -5,7 +5,7 @@ Applying the same changes twice leaves every table as it was after the first tim
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.dedup import keep_first, keep_latest
@@ -13,14 +13,14 @@ from starmill.operators.dimensions import changed_members
 from starmill.operators.frames import named, union_by_name
 from starmill.operators.joins import lookup, measured, unmatched_groups
 from starmill.operators.keys import add_surrogate_key, next_key
-from starmill.operators.merge import merge_into
+from starmill.operators.merge import MergedTable, merge_into
 from starmill.quality import checks
 from starmill.quality.gate import enforce
 from starmill.retail.sales import daily_channel_totals, key_sales, sale_date
 from starmill.retail.star import build_dim_customer, customer_columns
 from starmill.retail.tables import DELIVERY_ORDER, LONG, TIMESTAMP, UPDATE_ORDER, Masters
 from starmill.sources.scratch import materialize
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_month
 
 CUSTOMERS_PER_RANGE = 1_000_000
 
@@ -58,18 +58,8 @@ def versions_over_time(exported: DataFrame, updates: DataFrame, key: str, attrib
     return union_by_name([effective, exported.select(key, *attributes)])
 
 
-def start_current_sales(table: VersionedTable, sales: DataFrame) -> None:
-    """Store one row per sale of an export, as a version older than any delivery."""
-    unversioned = {
-        "delivery_id": F.lit(None).cast(LONG),
-        "received_at": F.lit(None).cast(TIMESTAMP),
-        "merge_action": F.lit("kept"),
-    }
-    table.replace(first_per_id(sales, "sale_id").withColumns(unversioned))
-
-
-def merge_deliveries(table: VersionedTable, feed: DataFrame, batch_id: int | None = None) -> None:
-    """Keep the latest version of each sale, in whatever order deliveries come.
+def current_sales_at(spark: SparkSession, path: str) -> MergedTable:
+    """The table that keeps the latest version of each sale, in whatever order deliveries come.
 
     ``merge_action`` tells whether a sale was ``kept`` as exported, ``updated`` since, or ``inserted`` by the feed.
     """
@@ -80,8 +70,22 @@ def merge_deliveries(table: VersionedTable, feed: DataFrame, batch_id: int | Non
         action = F.when(F.col("was_exported"), "updated").otherwise("inserted")
         return winners.withColumn("merge_action", action).drop("was_exported")
 
-    changes = materialize(latest_deliveries(feed).withColumn("merge_action", F.lit("inserted")))
-    merge_into(table, changes, ["sale_id"], combine=latest_version, batch_id=batch_id)
+    return MergedTable(spark, path, by_month("order_datetime"), ["sale_id"], latest_version)
+
+
+def start_current_sales(table: MergedTable, sales: DataFrame) -> None:
+    """Store one row per sale of an export, as a version older than any delivery."""
+    unversioned = {
+        "delivery_id": F.lit(None).cast(LONG),
+        "received_at": F.lit(None).cast(TIMESTAMP),
+        "merge_action": F.lit("kept"),
+    }
+    table.base.replace(first_per_id(sales, "sale_id").withColumns(unversioned))
+
+
+def merge_deliveries(table: MergedTable, feed: DataFrame, batch_id: int | None = None) -> None:
+    """Merge deliveries into the table of ``current_sales_at``. Only they are written."""
+    table.merge(latest_deliveries(feed).withColumn("merge_action", F.lit("inserted")), batch_id)
 
 
 def by_key_range() -> dict[str, Column]:
@@ -89,7 +93,19 @@ def by_key_range() -> dict[str, Column]:
     return {"key_range": F.floor(F.col("customer_sk") / CUSTOMERS_PER_RANGE)}
 
 
-def read_customer_dimension(table: VersionedTable) -> DataFrame:
+def live_customers_at(spark: SparkSession, path: str) -> MergedTable:
+    """A customer dimension for a stream of updates, which would otherwise rewrite most key ranges in each batch."""
+    keys = ["customer_sk"]
+    return MergedTable(spark, path, by_key_range(), keys, lambda rows: keep_latest(rows, keys, UPDATE_ORDER))
+
+
+def changed_customers(dimension: DataFrame, updates: DataFrame) -> DataFrame:
+    """The dimension's rows as the updates change or add them, under stable keys."""
+    changes = updates.select(*named(customer_columns()), *UPDATE_ORDER)
+    return changed_members(dimension, changes, "customer_code", "customer_sk", UPDATE_ORDER)
+
+
+def read_customer_dimension(table: VersionedTable | MergedTable) -> DataFrame:
     """The dimension without the columns that only serve merging."""
     return table.read().drop(*UPDATE_ORDER)
 
@@ -101,21 +117,13 @@ def start_customer_dimension(table: VersionedTable, customers: DataFrame) -> Non
     table.replace(dimension.withColumns(unversioned))
 
 
-def merge_customer_updates(table: VersionedTable, updates: DataFrame, batch_id: int | None = None) -> None:
-    """Overwrite customers with their latest version under stable keys.
-
-    The merged dimension becomes current only if its codes and keys are unique. A stream's batch skips that check,
-    whose cost grows with the dimension rather than with the batch.
-    """
-    if table.holds_batch(batch_id):
-        return
+def merge_customer_updates(table: VersionedTable, updates: DataFrame) -> None:
+    """Overwrite customers with their latest version. The result becomes current only if codes and keys are unique."""
 
     def audit(merged: DataFrame) -> None:
         enforce([checks.unique(merged, ["customer_code"]), checks.unique(merged, ["customer_sk"])])
 
-    changes = updates.select(*named(customer_columns()), *UPDATE_ORDER)
-    members = materialize(changed_members(table.read(), changes, "customer_code", "customer_sk", UPDATE_ORDER))
-    merge_into(table, members, ["customer_sk"], audit=audit if batch_id is None else None, batch_id=batch_id)
+    merge_into(table, materialize(changed_customers(table.read(), updates)), ["customer_sk"], audit=audit)
 
 
 def start_fact(table: VersionedTable, sales: DataFrame, keys: Masters) -> None:

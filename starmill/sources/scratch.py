@@ -51,18 +51,6 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -
         return _store(compute(), spark, path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while the block runs several jobs over them; lost parts are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends, as a long-running stream must after each batch."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from starmill.functions import quoted
-from starmill.functions.dates import month_start
+from starmill.functions.dates import date_of, month_start
 from starmill.operators.frames import empty_frame, named
 from starmill.sources.commits import CommitLog
 from starmill.sources.files import Location, unique_name
@@ -22,6 +22,11 @@ def by_month(moment: str) -> dict[str, Column]:
     return {"month_start": month_start(moment)}
 
 
+def by_day(moment: str) -> dict[str, Column]:
+    """A layout with one folder per day of a date or timestamp column."""
+    return {"day_start": date_of(moment)}
+
+
 class VersionedTable:
     """A table whose every write adds a version, laid out as ``<path>/write=<name>/[<partition>=<value>/]``.
 
@@ -38,6 +43,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None) -> None:
         self.spark = spark
+        self.path = path
         self.layout = dict(layout or {})
         self._root = Location(spark, path)
         self._log = CommitLog(self._root)
@@ -118,17 +124,34 @@ class VersionedTable:
         folders = kept + self._write(rows, carried_over, version + 1)
         if audit is not None:
             audit(self._scan(folders, rows.schema))
-        state |= {"schema": rows.schema.jsonValue(), "layout": list(self.layout), "folders": folders}
-        if batch_id is not None:
-            state["batch_id"] = batch_id
         if notes is not None:
             state["notes"] = dict(notes)
-        self._log.commit(version + 1, state)
+        self._commit(version + 1, state, rows.schema, folders, batch_id)
+
+    def adopt(self, files: Location, schema: StructType, *, batch_id: int | None = None) -> None:
+        """Move a new folder of Parquet files in, as the whole table or as a batch appended to it. It may be absent."""
+        if self.layout:
+            raise ValueError(f"{self._root.uri} is partitioned, so it cannot take files as they are")
+        if self.holds_batch(batch_id):
+            return
+        version = self.version()
+        state = self._log.read(version)
+        folders = [] if batch_id is None else state.get("folders", [])
+        if folders:
+            self._conform(empty_frame(self.spark, schema), StructType.fromJson(state["schema"]))
+        if files.exists():
+            folders.append(_folder_name(version + 1))
+            files.move_to(self._root.make_folder() / folders[-1])
+        self._commit(version + 1, state, schema, folders, batch_id)
 
     def compact(self) -> None:
         """Fold the folders of many appends into one write. The rows and the record of batches stay the same."""
         self.replace(self.read())
 
+    def _commit(self, version: int, state: dict, schema: StructType, folders: list[str], batch_id: int | None) -> None:
+        state = state | {"schema": schema.jsonValue(), "layout": list(self.layout), "folders": folders}
+        self._log.commit(version, state if batch_id is None else state | {"batch_id": batch_id})
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -144,7 +167,7 @@ class VersionedTable:
             placed = placed.hint("rebalance", *self.layout)
         if carried_over is not None:
             placed = placed.unionByName(carried_over.withColumns(self.layout))
-        folder = f"write={unique_name(f'v{version:06d}')}"
+        folder = _folder_name(version)
         placed.write.partitionBy(list(self.layout)).parquet((self._root / folder).uri)
         return self._partition_folders([folder])
 
@@ -174,3 +197,7 @@ class VersionedTable:
             for partition in partitions
         }
         return [folder for folder in state["folders"] if folder.partition("/")[2] in wanted]
+
+
+def _folder_name(version: int) -> str:
+    return f"write={unique_name(f'v{version:06d}')}"

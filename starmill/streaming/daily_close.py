@@ -11,7 +11,7 @@ from starmill.functions.conditions import holds
 from starmill.functions.dates import date_of
 from starmill.retail.sales import daily_channel_totals
 from starmill.sources.versioned import VersionedTable
-from starmill.streaming.batches import for_each_batch
+from starmill.streaming.batches import for_each_new_delivery
 
 ALLOWANCE_DAYS = 2
 
@@ -23,7 +23,7 @@ class DailyBooks:
     closed_days: VersionedTable
     """Final totals per date and channel. Rows are only ever appended."""
     open_sales: VersionedTable
-    """The deliveries of the days that are still open. This is all the state there is."""
+    """The deliveries of the days that are still open."""
     backfill: VersionedTable
     """The deliveries that no day's close could take, as they arrived, with a ``reason``."""
 
@@ -41,6 +41,9 @@ def close_days(
     Sales that are ``late`` for their day, ``undated``, or dated more than the allowance ``ahead`` go to the backfill
     table. So the state never spans more than twice the allowance. A watermark would do neither: it drops late rows
     unseen, and one till with a fast clock would close everyone's day early. The clock here is ``received_at``.
+
+    Redeliveries are dropped first, so each ``delivery_id`` ends up in exactly one of the three tables, also if it
+    comes again after its day has closed.
     """
     sold_on, received_on = date_of("order_datetime"), date_of("received_at")
 
@@ -60,7 +63,7 @@ def close_days(
         if books.open_sales.version():
             pending = books.open_sales.read().unionByName(pending)
         is_due = holds(sold_on <= _date(closed_through))
-        totals = daily_channel_totals(pending.where(is_due).distinct())
+        totals = daily_channel_totals(pending.where(is_due))
         diverted = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         concurrently(
             feed.sparkSession,
@@ -72,7 +75,7 @@ def close_days(
         # The state moves last, so that a batch which is handled again starts from the same state.
         books.open_sales.replace(pending.where(~is_due), notes={"closed_through": closed_through}, batch_id=batch_id)
 
-    return for_each_batch(feed, checkpoint, close_batch)
+    return for_each_new_delivery(feed, checkpoint, close_batch)
 
 
 def _date(text: str | None) -> Column:

@@ -1,15 +1,16 @@
 """Sales that arrive before their customer's record does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.conditions import filled
+from starmill.operators.dedup import keep_first
 from starmill.operators.frames import union_by_name
 from starmill.operators.joins import lookup
-from starmill.operators.merge import merge_into
+from starmill.operators.merge import MergedTable
 from starmill.sources.scratch import materialize
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import by_day
 from starmill.streaming.batches import for_each_batch
 
 PATIENCE_DAYS = 7
@@ -17,12 +18,26 @@ PATIENCE_DAYS = 7
 _SALE = ("delivery_id", "sale_id", "customer_id", "received_at")
 
 
+def early_sales_at(spark: SparkSession, path: str) -> MergedTable:
+    """The table of held and released sales. A further record can only bring a release forward."""
+
+    def earliest_release(sales: DataFrame) -> DataFrame:
+        return keep_first(sales, ["delivery_id"], ["released_at"])
+
+    return MergedTable(spark, path, by_day("received_at"), ["delivery_id"], earliest_release, lambda changes: False)
+
+
+def first_records_at(spark: SparkSession, path: str) -> MergedTable:
+    """The table of each new customer's earliest update."""
+    return MergedTable(spark, path, by_day("changed_at"), ["customer_id"], _earliest)
+
+
 def hold_early_sales(
     feed: DataFrame,
     updates: DataFrame,
     customers: DataFrame,
-    early_sales: VersionedTable,
-    first_records: VersionedTable,
+    early_sales: MergedTable,
+    first_records: MergedTable,
     checkpoint: str,
 ) -> DataStreamWriter:
     """Keep the deliveries whose customer is not among ``customers``, and release them when a record turns up.
@@ -35,15 +50,14 @@ def hold_early_sales(
     events = union_by_name([feed.select(*_SALE), updates.select("customer_id", "changed_at")])
 
     def resolve_batch(batch: DataFrame, batch_id: int) -> None:
-        strangers = materialize(lookup(batch, known, ["customer_id"], "left_anti"), early_sales.spark)
+        strangers = materialize(lookup(batch, known, ["customer_id"], "left_anti"), feed.sparkSession)
         records = _earliest(strangers.where(filled("changed_at")))
-        merge_into(first_records, records, ["customer_id"], combine=_earliest, batch_id=batch_id)
+        first_records.merge(records, batch_id)
 
         affected = strangers.where(filled("delivery_id")).select(*_SALE)
-        if early_sales.version():
+        if early_sales.exists():
             affected = affected.union(lookup(early_sales.read(), records, ["customer_id"], "left_semi").select(*_SALE))
-        resolved = materialize(_with_status(affected.distinct(), first_records.read()))
-        merge_into(early_sales, resolved, ["delivery_id"], search=False, batch_id=batch_id)
+        early_sales.merge(_with_status(affected.distinct(), first_records.read()), batch_id)
 
     return for_each_batch(events.where(filled("customer_id")), checkpoint, resolve_batch)
 

@@ -1,5 +1,7 @@
 """Taking up sales files as they land."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,13 +12,14 @@ from starmill.operators.joins import lookup
 from starmill.operators.routing import Intake
 from starmill.operators.uploads import OK, bind_records, header_drift, route_records
 from starmill.retail.tables import SALES
-from starmill.sources.scratch import cached, materialize
+from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
 from starmill.streaming.batches import for_each_batch
 
 LEDGER_COLUMNS = "file_name string, header_ok boolean, data_lines long, accepted_lines long, rejected_lines long"
 
 _SPLIT = ("path", "split_start")
+_PART_SUFFIX = r"\.part[0-9]+\z"
 
 
 def land_uploads(
@@ -26,15 +29,22 @@ def land_uploads(
     ledger: VersionedTable,
     checkpoint: str,
     line_ending: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataStreamWriter:
     """Stage the records of each new upload as text, quarantine its bad lines, and enter it in the ledger.
 
     An upload is a file anywhere under ``landing``, or several files ``<name>.part<digits>`` that follow each other
-    in name order. It must appear in one step, by a rename. By default any of the usual line endings ends a line.
+    in name order. Its ``file_name`` is its path below ``landing``, and an empty one is entered too. It must appear in
+    one step, by a rename. By default any of the usual line endings ends a line.
+
+    With ``batch_bytes``, files beyond that size wait for the next batch. That could separate the parts of an upload,
+    so parts are then refused.
     """
     if not ledger.version():
         ledger.replace(empty_frame(spark, StructType.fromDDL(LEDGER_COLUMNS)))
-    reader = spark.readStream.text(landing, lineSep=line_ending, recursiveFileLookup=True)
+    upload_name = _upload_name(Location(spark, landing), allow_parts=batch_bytes is None)
+    limits = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.options(**limits).text(landing, lineSep=line_ending, recursiveFileLookup=True)
     texts = reader.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -42,39 +52,51 @@ def land_uploads(
     )
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = _number_lines(materialize(batch.withColumn("position", F.monotonically_increasing_id()), spark))
-        with cached(bind_records(lines, SALES.names)) as records:
-            route_records(records, staged, batch_id)
-            ledger.append(_ledger_entries(lines, records), batch_id=batch_id)
+        stored = materialize(batch.withColumn("position", F.monotonically_increasing_id()), spark)
+        lines = _number_lines(stored, upload_name)
+        records = bind_records(lines, SALES.names)
+        route_records(records, staged, batch_id)
+        # An empty file has no lines, so only the stream's own list of the files that it has taken up shows it.
+        taken_up = spark.read.schema("path string").json(f"{checkpoint}/sources/0").dropna()
+        new_uploads = taken_up.select(upload_name).distinct().join(ledger.read(), "file_name", "left_anti")
+        ledger.append(_ledger_entries(new_uploads, lines, records), batch_id=batch_id)
 
     return for_each_batch(texts, checkpoint, land_batch)
 
 
-def _number_lines(texts: DataFrame) -> DataFrame:
+def _number_lines(texts: DataFrame, upload_name: Column) -> DataFrame:
     """Number the lines of each upload from 1, without bringing an upload together in one task.
 
     Positions are consecutive within a file split, so a line's number follows from the sizes of the earlier splits.
     """
     splits = texts.groupBy(*_SPLIT).agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT)) - F.col("size")
-    shifts = splits.withColumn("file_name", _upload_name(F.col("path"))).select(
+    shifts = splits.withColumn("file_name", upload_name).select(
         *_SPLIT, "file_name", (lines_before + 1 - F.col("first_position")).alias("shift")
     )
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return lookup(texts, materialize(shifts), _SPLIT).select("file_name", line_no, "line_text")
 
 
-def _ledger_entries(lines: DataFrame, records: DataFrame) -> DataFrame:
+def _ledger_entries(uploads: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy("file_name").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("status") == OK).alias("accepted_lines"),
         F.count_if(F.col("status") != OK).alias("rejected_lines"),
     )
     files = header_drift(lines, SALES.names).select("file_name", (F.size("missing") == 0).alias("header_ok"))
-    return files.join(counts, "file_name", "left").fillna(0)
-
-
-def _upload_name(uri: Column) -> Column:
-    escaped = F.regexp_replace(F.substring_index(uri, "/", -1), r"\.part[0-9]+\z", "")
+    entries = uploads.join(files, "file_name", "full").join(counts, "file_name", "left")
+    return entries.fillna(False).fillna(0)
+
+
+def _upload_name(landing: Location, allow_parts: bool) -> Column:
+    """The ``file_name`` of the upload that the URI in ``path`` belongs to."""
+    depth = urlsplit(landing.qualified_uri()).path.count("/")
+    escaped = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    if allow_parts:
+        escaped = F.regexp_replace(escaped, _PART_SUFFIX, "")
+    else:
+        refusal = F.raise_error(F.concat(F.lit("batches of a limited size cannot take parts: "), "path"))
+        escaped = F.when(escaped.rlike(_PART_SUFFIX), refusal).otherwise(escaped)
     # In a path, a plus sign stands for itself.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")

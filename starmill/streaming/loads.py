@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmill.operators.merge import MergedTable
 from starmill.operators.routing import Intake
-from starmill.retail.incremental import GROWING_FACT_COLUMNS, merge_customer_updates, merge_deliveries
+from starmill.retail.incremental import GROWING_FACT_COLUMNS, changed_customers, merge_deliveries
 from starmill.retail.sales import key_sales
 from starmill.retail.tables import Masters
-from starmill.sources.versioned import VersionedTable
 from starmill.streaming.batches import for_each_batch, for_each_new_delivery
 
 
@@ -29,11 +29,16 @@ def load_fact(feed: DataFrame, keys: Masters, fact: Intake, checkpoint: str) ->
     return for_each_new_delivery(feed, checkpoint, load_batch)
 
 
-def upsert_sales(feed: DataFrame, current_sales: VersionedTable, checkpoint: str) -> DataStreamWriter:
+def upsert_sales(feed: DataFrame, current_sales: MergedTable, checkpoint: str) -> DataStreamWriter:
     """Keep the latest version of each delivered sale. An older delivery that is read later changes nothing."""
     return for_each_batch(feed, checkpoint, partial(merge_deliveries, current_sales))
 
 
-def upsert_customers(updates: DataFrame, dimension: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep a stored customer dimension current. A key, once given, never changes."""
-    return for_each_batch(updates, checkpoint, partial(merge_customer_updates, dimension))
+def upsert_customers(updates: DataFrame, dimension: MergedTable, checkpoint: str) -> DataStreamWriter:
+    """Keep the dimension of ``live_customers_at`` current. A key, once given, never changes."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if not dimension.holds_batch(batch_id):
+            dimension.merge(changed_customers(dimension.read(), batch), batch_id)
+
+    return for_each_batch(updates, checkpoint, merge_batch)

@@ -10,6 +10,7 @@ from starmill.sources.files import Location
 from starmill.streaming.batches import catch_up
 
 DELIVERIES = 3
+BATCH_BYTES = 64 << 30
 
 
 class Replay:
@@ -22,9 +23,10 @@ class Replay:
         self._rows, self._landing = rows, folder.make_folder().uri
         self._periods = _periods(rows, arrival)
 
-    def stream(self) -> DataFrame:
-        """The landing folder as a stream with the table's schema."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._landing)
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The landing folder as a stream with the table's schema. Files beyond a batch's size wait for the next."""
+        reader = self._rows.sparkSession.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(self._rows.schema).parquet(self._landing)
 
     def land(self, delivery: int) -> None:
         """Put the files of one delivery, counted from 0, into the landing folder."""

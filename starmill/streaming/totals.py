@@ -1,6 +1,6 @@
 """Streams that keep totals: per day and channel, per store and sliding hour, per hour of arrival and per visit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +8,7 @@ from starmill.functions.conditions import filled
 from starmill.functions.dates import hour_start
 from starmill.functions.money import TOTAL, net_amount
 from starmill.operators.frames import sums_of
-from starmill.operators.merge import merge_into
+from starmill.operators.merge import MergedTable, merge_into
 from starmill.operators.sessions import merge_sessions
 from starmill.retail.sales import (
     count_master_ids,
@@ -20,10 +20,11 @@ from starmill.retail.sales import (
 )
 from starmill.retail.tables import TIMESTAMP, Masters
 from starmill.sources.scratch import materialize
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.versioned import VersionedTable, by_day
 from starmill.streaming.batches import for_each_batch, for_each_new_delivery, store_aggregate
 
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "15 minutes"
+VISITOR = ["customer_id", "store_id"]
 VISIT_GAP_SECONDS = 30 * 60
 # An hour raises an alert when more than one in this many of its rows is faulty.
 ALERT_ONE_IN = 5
@@ -35,20 +36,26 @@ def track_daily_channels(sales: DataFrame, totals: VersionedTable, checkpoint: s
     return store_aggregate(daily_channel_totals(sales), ["sale_date", "channel"], totals, checkpoint)
 
 
-def track_store_windows(feed: DataFrame, windows: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each store's deliveries and revenue for the hour from every quarter hour."""
+def store_windows_at(spark: SparkSession, path: str) -> MergedTable:
+    """The table for ``track_store_windows``."""
     keys = ["store_id", "window_start"]
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*keys).agg(*sums_of("deliveries", "total_net_amount"))
 
+    return MergedTable(spark, path, by_day("window_start"), keys, add_up, search=lambda changes: False)
+
+
+def track_store_windows(feed: DataFrame, windows: MergedTable, checkpoint: str) -> DataStreamWriter:
+    """Keep each store's deliveries and revenue for the hour from every quarter hour."""
+
     def count_batch(deliveries: DataFrame, batch_id: int) -> None:
         totals = (
             deliveries.groupBy("store_id", F.window("order_datetime", WINDOW_LENGTH, WINDOW_STEP))
             .agg(F.count("*").alias("deliveries"), total_net_amount())
             .select("store_id", F.col("window.start").alias("window_start"), "deliveries", "total_net_amount")
         )
-        merge_into(windows, materialize(totals), keys, combine=add_up, search=False, batch_id=batch_id)
+        windows.merge(totals, batch_id)
 
     return for_each_new_delivery(feed.where(filled("store_id", "order_datetime")), checkpoint, count_batch)
 
@@ -78,29 +85,32 @@ def monitor_quality(feed: DataFrame, masters: Masters, hours: VersionedTable, ch
     return for_each_batch(feed, checkpoint, count_batch)
 
 
-def track_visits(sales: DataFrame, visits: VersionedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep each member's visits to each store. A late sale may unite two visits.
+def visits_at(spark: SparkSession, path: str) -> MergedTable:
+    """The table for ``track_visits``."""
 
-    ``session_window`` needs a watermark and would drop that sale, so the stored visits serve as the state.
-    """
-    visitor = ["customer_id", "store_id"]
-    gap = F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS))
+    def in_reach(arrived: DataFrame) -> Column:
+        gap = F.make_dt_interval(secs=F.lit(VISIT_GAP_SECONDS))
+        (earliest,) = arrived.agg((F.min("visit_start") - gap).cast("string")).first()
+        return F.col("visit_end") >= F.lit(earliest).cast(TIMESTAMP)
+
+    return MergedTable(spark, path, by_day("visit_start"), VISITOR, _unite_visits, in_reach)
 
-    def unite(spans: DataFrame) -> DataFrame:
-        sums = ["sale_rows", "total_net_amount"]
-        return merge_sessions(spans, visitor, "visit_start", "visit_end", sums, VISIT_GAP_SECONDS)
 
-    def merge_batch(spans: DataFrame, batch_id: int) -> None:
-        arrived = materialize(unite(spans), visits.spark)
-        (earliest_reach,) = arrived.agg((F.min("visit_start") - gap).cast("string")).first()
-        in_reach = F.col("visit_end") >= F.lit(earliest_reach).cast(TIMESTAMP)
-        merge_into(visits, arrived, visitor, combine=unite, search=in_reach, batch_id=batch_id)
+def track_visits(sales: DataFrame, visits: MergedTable, checkpoint: str) -> DataStreamWriter:
+    """Keep each member's visits to each store. A late sale may unite two visits.
 
+    ``session_window`` needs a watermark and would drop that sale, so the stored visits serve as the state.
+    """
     spans = sales.where(is_member() & filled("store_id", "order_datetime")).select(
-        *visitor,
+        *VISITOR,
         F.col("order_datetime").alias("visit_start"),
         F.col("order_datetime").alias("visit_end"),
         F.lit(1).alias("sale_rows"),
         net_amount().cast(TOTAL).alias("total_net_amount"),
     )
-    return for_each_batch(spans, checkpoint, merge_batch)
+    return for_each_batch(spans, checkpoint, lambda batch, batch_id: visits.merge(_unite_visits(batch), batch_id))
+
+
+def _unite_visits(spans: DataFrame) -> DataFrame:
+    sums = ["sale_rows", "total_net_amount"]
+    return merge_sessions(spans, VISITOR, "visit_start", "visit_end", sums, VISIT_GAP_SECONDS)

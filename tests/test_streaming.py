@@ -5,25 +5,31 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyarrow.parquet import read_metadata
 from pyspark.errors import StreamingQueryException
 
-from starmill.functions.dates import date_of
+from starmill.operators.merge import MergedTable
 from starmill.operators.routing import Intake
 from starmill.plans import statement_of
 from starmill.plans.incremental.dimensions import dim_customer_upsert
 from starmill.plans.streams import replays
-from starmill.retail.incremental import by_key_range, read_customer_dimension, start_customer_dimension
+from starmill.retail.incremental import (
+    current_sales_at,
+    live_customers_at,
+    read_customer_dimension,
+    start_customer_dimension,
+)
 from starmill.retail.sales import member_keys
 from starmill.retail.tables import SALES, SCHEMAS, read_masters, read_table
-from starmill.sources.versioned import VersionedTable, by_month
+from starmill.sources.versioned import VersionedTable
 from starmill.streaming import loads, totals
 from starmill.streaming.batches import catch_up
 from starmill.streaming.daily_close import DailyBooks, close_days
-from starmill.streaming.early_sales import hold_early_sales
+from starmill.streaming.early_sales import early_sales_at, first_records_at, hold_early_sales
 from starmill.streaming.landing import land_uploads
 from starmill.streaming.replay import Replay
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
-from tests.made_up import GOOD_LINE, HEADER, odd_tables, sale, write_file
+from tests.made_up import GOOD_LINE, HEADER, NOON, customer, odd_tables, sale, write_file
 
 
 class FailingOnce(VersionedTable):
@@ -58,8 +64,21 @@ class Rig:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, str(self.folder / name))
 
-    def failing_table(self, layout=None) -> VersionedTable:
-        return FailingOnce(self.spark, str(self.folder / "result"), layout)
+    def failing_table(self) -> VersionedTable:
+        return FailingOnce(self.spark, str(self.folder / "result"))
+
+    def failing_merged_table(self, table_at) -> MergedTable:
+        """Its first batch is compacted into the base, so that the second is folded into stored rows."""
+        table = table_at(self.spark, str(self.folder / "result"))
+        table.changes, table.compact_every = FailingOnce(self.spark, table.changes.path), 1
+        return table
+
+    def rows_written_for(self, job, name: str, row: tuple) -> int:
+        """Deliver one more row, and count the rows in the files that the job adds to its tables."""
+        before = set(self.folder.glob("result*/**/*.parquet"))
+        write_file(self.folder / name / "last.parquet", SCHEMAS[name], [row])
+        catch_up(job)
+        return sum(read_metadata(file).num_rows for file in set(self.folder.glob("result*/**/*.parquet")) - before)
 
     def run(self, job) -> None:
         self.land(0)
@@ -92,7 +111,7 @@ def test_each_delivery_is_loaded_or_quarantined_once(spark, odd_dir, rig):
 
 
 def test_the_latest_delivery_wins(rig):
-    sales = rig.failing_table(by_month("order_datetime"))
+    sales = rig.failing_merged_table(current_sales_at)
     rig.run(loads.upsert_sales(rig.stream("sales_feed"), sales, rig.checkpoint))
     rig.assert_equals(replays.stream_sales_upsert, sales.read().select(*SALES.names, "delivery_id", "received_at"))
 
@@ -109,11 +128,11 @@ def assert_is_current_dimension(dimension, data_dir: str) -> None:
 
 
 def test_a_customer_key_never_changes(spark, odd_dir, rig):
-    dimension = rig.failing_table(by_key_range())
-    start_customer_dimension(dimension, read_table(spark, odd_dir, "raw_customers"))
+    dimension = rig.failing_merged_table(live_customers_at)
+    start_customer_dimension(dimension.base, read_table(spark, odd_dir, "raw_customers"))
     rig.run(loads.upsert_customers(rig.stream("customer_updates"), dimension, rig.checkpoint))
     assert_is_current_dimension(read_customer_dimension(dimension), odd_dir)
-    early, final = (set(rows(dimension.read(version=n).select("customer_sk", "customer_code"))) for n in (2, 3))
+    early, final = (set(rows(table.read().select("customer_sk", "customer_code"))) for table in (dimension.base, dimension))
     assert early < final
 
 
@@ -133,7 +152,7 @@ def test_daily_totals_take_late_sales(rig):
 
 
 def test_sliding_windows_count_a_redelivery_once(rig):
-    windows = rig.failing_table(by_month("window_start"))
+    windows = rig.failing_merged_table(totals.store_windows_at)
     rig.run(totals.track_store_windows(rig.stream("sales_feed"), windows, rig.checkpoint))
     rig.assert_equals(replays.stream_store_windows, windows.read())
 
@@ -145,22 +164,73 @@ def test_hourly_counts_are_not_doubled(spark, odd_dir, rig):
 
 
 def test_late_sales_unite_visits(rig):
-    visits = rig.failing_table({"day": date_of("visit_start")})
+    visits = rig.failing_merged_table(totals.visits_at)
     rig.run(totals.track_visits(rig.stream("raw_sales"), visits, rig.checkpoint))
     rig.assert_equals(replays.stream_customer_visits, visits.read())
 
 
 def test_held_sales_are_released_by_records_in_any_order(spark, odd_dir, rig):
-    held, customers = rig.failing_table(by_month("received_at")), read_table(spark, odd_dir, "raw_customers")
+    held, customers = rig.failing_merged_table(early_sales_at), read_table(spark, odd_dir, "raw_customers")
     streams = rig.stream("sales_feed"), rig.stream("customer_updates")
-    rig.run(hold_early_sales(*streams, customers, held, rig.table("records"), rig.checkpoint))
+    records = first_records_at(spark, str(rig.folder / "records"))
+    rig.run(hold_early_sales(*streams, customers, held, records, rig.checkpoint))
     rig.assert_equals(replays.stream_early_sales, held.read())
 
 
-def test_a_closed_day_stays_closed(rig):
-    def delivery(number: int, sold: int | None, received: int) -> tuple:
-        return (number, datetime(2026, 1, received, 23), *sale(at=sold and datetime(2026, 1, sold)))
+def stream_row(name: str, number: int) -> tuple:
+    one_sale = sale(f"V{number}", customer=f"C{number}", store=f"L{number}")
+    stamped = {"sales_feed": one_sale, "customer_updates": customer(f"C{number}")}
+    return (number, NOON, *stamped[name]) if name in stamped else one_sale
+
+
+@pytest.mark.parametrize(
+    ("name", "table_at", "track", "rows_per_change"),
+    [
+        ("sales_feed", current_sales_at, loads.upsert_sales, 1),
+        ("customer_updates", live_customers_at, loads.upsert_customers, 1),
+        ("sales_feed", totals.store_windows_at, totals.track_store_windows, 4),
+        ("raw_sales", totals.visits_at, totals.track_visits, 1),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_its_change(spark, frame, rig, name, table_at, track, rows_per_change):
+    table = table_at(spark, str(rig.folder / "result"))
+    if name == "customer_updates":
+        start_customer_dimension(table.base, frame(SCHEMAS["raw_customers"], [customer("C1")]))
+    job = track(rig.stream(name, [stream_row(name, number) for number in range(30)]), table, rig.checkpoint)
+    rig.land(0)
+    catch_up(job)
+    table.compact()
+    assert rig.rows_written_for(job, name, stream_row(name, 30)) == rows_per_change
+    assert table.read().count() == 31 * rows_per_change
+
+
+def test_one_record_writes_only_itself_and_the_sale_that_it_releases(spark, frame, rig):
+    feed = rig.stream("sales_feed", [stream_row("sales_feed", number) for number in range(30)])
+    updates = rig.stream("customer_updates", [stream_row("customer_updates", number) for number in range(29)])
+    held = early_sales_at(spark, str(rig.folder / "result"))
+    records = first_records_at(spark, str(rig.folder / "result_records"))
+    job = hold_early_sales(feed, updates, frame(SCHEMAS["raw_customers"], []), held, records, rig.checkpoint)
+    rig.land(0)
+    catch_up(job)
+    assert rig.rows_written_for(job, "customer_updates", stream_row("customer_updates", 29)) == 2
+    assert rows(held.read().groupBy("status").count()) == [("released", 30)]
+
+
+def delivery(number: int, sold: int | None, received: int) -> tuple:
+    return (number, datetime(2026, 1, received, 23), *sale(at=sold and datetime(2026, 1, sold)))
+
+
+def test_a_delivery_that_comes_again_after_its_day_closed_is_counted_once(rig):
+    first = [delivery(1, 1, 1), delivery(2, 1, 9), delivery(2, 1, 9), delivery(3, 9, 9), delivery(4, None, 9)]
+    books = DailyBooks(rig.table("closed"), rig.failing_table(), rig.table("backfill"))
+    rig.run(close_days(rig.stream("sales_feed", first, first), books, rig.checkpoint))
+
+    assert rows(books.closed_days.read().select("transactions")) == [(1,)]
+    assert rows(books.open_sales.read().select("delivery_id")) == [(3,)]
+    assert rows(books.backfill.read().select("delivery_id")) == [(2,), (4,)]
 
+
+def test_a_closed_day_stays_closed(rig):
     first = [delivery(1, 1, 1), delivery(1, 1, 1), delivery(2, 1, 3), delivery(3, 4, 4), delivery(4, 30, 4)]
     second = [delivery(5, 1, 2), delivery(3, 4, 4), delivery(6, 4, 7), delivery(7, None, 7), delivery(8, 7, 7)]
     books = DailyBooks(rig.failing_table(), rig.table("open"), rig.table("backfill"))
@@ -195,3 +265,28 @@ def test_landed_files_are_taken_up_once_even_when_split_over_tasks(spark, tmp_pa
         ("shop 1+.csv", 203, 'V9,"cut', "bad_record"),
         ("shop2.csv", 2, GOOD_LINE, "bad_header"),
     ]
+
+
+def test_uploads_are_told_apart_by_their_folder_and_empty_ones_are_entered(spark, tmp_path):
+    landing = tmp_path / "landing zone"
+    swapped = HEADER.replace("unit_price,discount", "discount,unit_price")
+    for shop, header in (("shop1", HEADER), ("shop2", swapped)):
+        (landing / shop).mkdir(parents=True)
+        (landing / shop / "sales.csv").write_text(f"{header}\n{GOOD_LINE}\n")
+    staged, ledger = Intake.at(spark, str(tmp_path / "staged")), VersionedTable(spark, str(tmp_path / "ledger"))
+    job = land_uploads(spark, str(landing), staged, ledger, str(tmp_path / "checkpoint"), batch_bytes=10_000)
+    catch_up(job)
+    (landing / "shop1" / "empty.csv").touch()
+    catch_up(job)
+
+    assert rows(ledger.read()) == [
+        ("shop1/empty.csv", False, 0, 0, 0),
+        ("shop1/sales.csv", True, 1, 1, 0),
+        ("shop2/sales.csv", True, 1, 1, 0),
+    ]
+    prices = staged.accepted.read().select("file_name", "unit_price")
+    assert rows(prices) == [("shop1/sales.csv", "9.50"), ("shop2/sales.csv", "0.50")]
+
+    (landing / "shop1" / "large.csv.part1").write_text(HEADER)
+    with pytest.raises(StreamingQueryException, match="cannot take parts"):
+        catch_up(job)
