@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from starmill.functions.parsing import LocalFormats
 from starmill.plans import all_jobs
 from starmill.quality.gate import QualityError
 from starmill.retail.refresh import full_refresh
@@ -31,7 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="rebuild and publish the star schema from the CSV files of a lake")
     refresh.add_argument("root", help="the folder that holds data/raw and data/reference")
     refresh.add_argument("--format", choices=["csv", "parquet"], default="csv", help="the format to publish in")
-    refresh.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can split")
+    refresh.add_argument("--schema", help="the catalog schema in which to name the published tables")
+    refresh.add_argument("--time-format", action="append", default=[], help="a pattern besides ISO, as dd/MM/yyyy HH:mm")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run a ready-made job and write its result as Parquet")
@@ -50,7 +52,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session("starmill refresh")
-    full_refresh(spark, arguments.root, file_format=arguments.format, multiline=not arguments.single_line)
+    formats = LocalFormats(tuple(arguments.time_format))
+    full_refresh(spark, arguments.root, file_format=arguments.format, formats=formats, schema=arguments.schema)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

@@ -4,6 +4,9 @@
 declared type should. These expressions give null instead, so that the caller can quarantine or fail.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampNTZType
@@ -13,6 +16,47 @@ from starmill.functions import ColumnOrName, as_column
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The fields of a timestamp pattern, and where they stand in the ISO form.
+_TIME_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
+_ISO_DATE, _ISO_TIMESTAMP = "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"
+
+
+@dataclass(frozen=True)
+class LocalFormats:
+    """Spellings that a source uses besides the ISO ones. None is accepted unless it is declared.
+
+    Attributes:
+        moments: Patterns for dates and timestamps, made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and
+            literal characters. Each field has that many digits, and a time field that is left out is zero.
+        decimal_marks: Characters that may stand for the point in a decimal.
+        currency_signs: Texts of which one may lead a decimal.
+    """
+
+    moments: tuple[str, ...] = ()
+    decimal_marks: str = ""
+    currency_signs: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        for pattern in self.moments:
+            if not set(_TIME_FIELD.findall(_ISO_DATE)) <= set(_TIME_FIELD.findall(pattern)):
+                raise ValueError(f"{pattern!r} lacks yyyy, MM or dd")
+
+    def respell(self, text: ColumnOrName, data_type: DataType) -> Column:
+        """The text in ISO spelling if it has a declared one, and otherwise as it is. It still has to be parsed."""
+        text = as_column(text)
+        match data_type:
+            case DateType() | TimestampNTZType():
+                for pattern in self.moments:
+                    text = _in_iso_order(text, pattern, isinstance(data_type, DateType))
+            case DecimalType():
+                if self.currency_signs:
+                    text = F.regexp_replace(text, rf"\A(?:{'|'.join(map(re.escape, self.currency_signs))})", "")
+                if self.decimal_marks:
+                    text = F.translate(text, self.decimal_marks, "." * len(self.decimal_marks))
+        return text
+
+
+ISO_ONLY = LocalFormats()
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -22,10 +66,16 @@ def split_fields(line: ColumnOrName) -> Column:
     return (
         F.when(line == "", None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw_fields, _unquote))
+        .when(is_whole_record(line), F.transform(raw_fields, _unquote))
     )
 
 
+def is_whole_record(line: ColumnOrName) -> Column:
+    """Whether the line is rightly quoted on its own, so that no field of it runs on into the next line."""
+    line = as_column(line)
+    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def split_header(line: ColumnOrName) -> Column:
     """The names in a header line, which may start with a byte-order mark."""
     return split_fields(F.regexp_replace(line, r"\A\x{FEFF}", ""))
@@ -61,6 +111,15 @@ def parse_canonical(text: ColumnOrName, data_type: DataType) -> Column:
     return _cast_if_shaped(as_column(text), data_type, shape)
 
 
+def _in_iso_order(text: Column, pattern: str, as_date: bool) -> Column:
+    """Moves digits rather than parsing them, so neither the session's time zone nor its parser policy has a say."""
+    parts, fields = _TIME_FIELD.split(pattern), _TIME_FIELD.findall(pattern)
+    shape = "".join(f"([0-9]{{{len(part)}}})" if part in fields else re.escape(part) for part in parts)
+    target = _ISO_DATE if as_date and "HH" not in fields else _ISO_TIMESTAMP
+    moved = _TIME_FIELD.sub(lambda field: f"${fields.index(field[0]) + 1}" if field[0] in fields else "00", target)
+    return F.regexp_replace(text, rf"\A{shape}\z", moved)
+
+
 def _cast_if_shaped(text: Column, data_type: DataType, shape: str | None) -> Column:
     value = text.try_cast(data_type)
     return value if shape is None else F.when(text.rlike(rf"\A{shape}\z"), value)

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold_spelling
+from starmill.operators.frames import rows_of
 from starmill.operators.joins import lookup, measured
 from starmill.sources.scratch import materialize
 
+VARIANT_WIDTH = 24
+
 
 def link_equal(records: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
     """Links ``a`` < ``b`` from the smallest record with some non-null values to each other record with them.
@@ -20,26 +23,32 @@ def link_equal(records: DataFrame, record: str, columns: Sequence[str]) -> DataF
     return lookup(holders, measured(shared), columns).where("a < b").select("a", "b")
 
 
-def link_near(records: DataFrame, record: str, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """Links ``a`` < ``b`` between the smallest records of any two texts that are one typing error apart.
-
-    Only records that agree in the ``within`` columns are linked. Links may repeat, and a few are two edits apart.
+def near_spellings(
+    records: DataFrame, text: str, max_edits: int, within: Column | None = None, width: int = VARIANT_WIDTH
+) -> DataFrame:
+    """All pairs ``<text>_a``, ``<text>_b`` of texts at most ``max_edits`` apart: both ways round, and each with itself.
 
-    A missing, extra or wrong character, or two swapped ones, leaves two texts equal after deleting at most one
-    character from each. So distinct texts are joined on those variants. The texts that share one variant are
-    bounded by its length and the alphabet, however many records there are.
+    Two such texts become equal when up to that many characters are deleted from each, and so do their first
+    ``width`` characters. Distinct texts are joined on those variants, and the whole texts are then compared, so the
+    width bounds the work for a long text and never changes the result. Only texts that agree in the expression
+    ``within`` are paired.
     """
-    spellings = records.dropna(subset=[record, text, *within]).groupBy(text, *within).agg(F.min(record).alias(record))
-    position = F.col("position")
-    variants = (
-        spellings.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        # Deleting any character of a run gives the same variant.
-        .where((position == 1) | (F.substring(text, position, 1) != F.substring(text, position - 1, 1)))
-        .select(F.xxhash64(F.overlay(text, F.lit(""), position, 1), *within), record)
-    )
+    spellings = materialize(records.select(text).dropna().distinct().withColumn("a", F.monotonically_increasing_id()))
+    variants = spellings.select("*", F.left(text, F.lit(width)).alias("variant"), F.lit(1).alias("position"))
+    for _ in range(max_edits):
+        # The position behind the last character deletes nothing.
+        positions = F.explode(F.sequence("position", F.length("variant") + 1))
+        variants = variants.withColumn("position", positions)
+        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
+    keyed = variants.select(F.xxhash64("variant", F.lit(within)).alias("key"), "a").distinct()
     # The size estimate ignores how many variants a text has, and must not lead to a broadcast.
-    others = variants.toDF("variant", "b").hint("merge")
-    return variants.toDF("variant", "a").join(others, "variant").where("a < b").drop("variant")
+    pairs = keyed.join(keyed.toDF("key", "b").hint("merge"), "key").where("a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(spellings.toDF(f"{text}_{side}", side), side)
+    ends = [f"{text}_a", f"{text}_b"]
+    near = pairs.where(F.levenshtein(*ends, max_edits) >= 0)
+    both_ways = near.select(rows_of(dict(zip(ends, order)) for order in (ends, reversed(ends))))
+    return materialize(both_ways.union(spellings.select(text, text)))
 
 
 def unify_spellings(rows: DataFrame, column: str) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions.conditions import any_of, holds
-from starmill.functions.parsing import parse_canonical, split_fields, split_header
+from starmill.functions.parsing import ISO_ONLY, LocalFormats, parse_canonical, split_fields, split_header
 from starmill.functions.text import empty_to_null
 from starmill.operators.joins import lookup, measured
 from starmill.operators.routing import Intake
+from starmill.sources.scratch import materialize
 
-OK = "ok"
+OK, BAD_VALUE = "ok", "bad_value"
+LINE_KEY = ["file_name", "line_no"]
 MISSING_MARKERS = ("", "NA", "null")
 # From the narrowest type to the widest; a column gets the widest that any of its values needs.
 INFERRED_TYPES = ("empty", "integer", "float", "text")
@@ -61,30 +63,52 @@ def bind_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split.select(*lines.columns, status.alias("status"), F.when(status == OK, record).alias("record"))
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Like ``bind_records``, but the record is typed, and one malformed value makes the status ``bad_value``."""
-    texts, typed, status = F.col("record"), F.col("typed"), F.col("status")
-    values = F.struct(*(parse_canonical(texts[field.name], field.dataType).alias(field.name) for field in schema))
-    is_malformed = any_of(texts[name].isNotNull() & typed[name].isNull() for name in schema.names)
-    return (
-        bind_records(lines, schema.names)
-        .withColumn("typed", values)
-        .withColumn("status", F.when(is_malformed, "bad_value").otherwise(status))
-        .select(*lines.columns, "status", F.when(status == OK, typed).alias("record"))
+def parse_records(lines: DataFrame, schema: StructType, formats: LocalFormats = ISO_ONLY) -> DataFrame:
+    """Like ``bind_records``, but the record is typed, and one malformed value makes the status ``bad_value``.
+
+    Such a line keeps its bound fields as ``texts``, so that it can be parsed again without its file's header.
+    """
+    bound = bind_records(lines, schema.names).withColumnRenamed("record", "texts")
+    typed = _with_typed_record(bound, schema, formats)
+    status = F.when(_is_malformed(schema), BAD_VALUE).otherwise(F.col("status"))
+    return typed.select(
+        *lines.columns,
+        status.alias("status"),
+        F.when(status == OK, F.col("record")).alias("record"),
+        F.when(status == BAD_VALUE, F.col("texts")).alias("texts"),
     )
 
 
 def route_records(records: DataFrame, intake: Intake, batch_id: int | None = None) -> None:
     """Store the good records with where they came from, and quarantine the other lines with their text and reason."""
+    details = records.drop("status", "record").columns
     intake.route(
         records,
         is_good=F.col("status") == OK,
-        accepted_columns=["file_name", "line_no", "record.*"],
-        quarantine_columns=["file_name", "line_no", "line_text", F.col("status").alias("reason")],
+        accepted_columns=[*LINE_KEY, "record.*"],
+        quarantine_columns=[*details, F.col("status").alias("reason")],
         batch_id=batch_id,
     )
 
 
+def replay_quarantine(intake: Intake, schema: StructType, formats: LocalFormats) -> None:
+    """Move the lines that ``parse_records`` quarantined, and that parse under further formats, to the accepted table.
+
+    A record is added only if the table lacks its line, and leaves the quarantine afterwards. So a replay that stops
+    in between, or that runs again, doubles and loses nothing.
+    """
+    quarantined = intake.quarantine.read()
+    parsed = _with_typed_record(quarantined, schema, formats)
+    is_recovered = (F.col("reason") == BAD_VALUE) & ~_is_malformed(schema)
+    recovered = materialize(parsed.where(is_recovered).select(*LINE_KEY, "record.*"))
+    if recovered.isEmpty():
+        return
+    # The accepted lines are narrowed down to the recovered ones first, so that they are scanned rather than shuffled.
+    known = lookup(intake.accepted.read().select(LINE_KEY), recovered.select(LINE_KEY), LINE_KEY, "left_semi")
+    intake.accepted.append(recovered.join(known, LINE_KEY, "left_anti"))
+    intake.quarantine.replace(parsed.where(~is_recovered).select(quarantined.columns))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and header position, its missing and present values and the narrowest type that fits them all."""
     columns = measured(headers(lines))
@@ -117,6 +141,18 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_typed_record(rows: DataFrame, schema: StructType, formats: LocalFormats) -> DataFrame:
+    values = (
+        parse_canonical(formats.respell(F.col("texts")[field.name], field.dataType), field.dataType).alias(field.name)
+        for field in schema
+    )
+    return rows.withColumn("record", F.struct(*values))
+
+
+def _is_malformed(schema: StructType) -> Column:
+    return any_of(F.col("texts")[name].isNotNull() & F.col("record")[name].isNull() for name in schema.names)
+
+
 def _split_data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     data_lines = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     return lookup(data_lines, measured(layouts), ["file_name"], "left").withColumn("fields", split_fields("line_text"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import date_key, date_of
 from starmill.functions.money import AMOUNT
 from starmill.functions.text import full_name, plain_code
-from starmill.operators.frames import stack, union_by_name
+from starmill.operators.frames import rows_of, stack, union_by_name
 from starmill.operators.joins import lookup, measured
 from starmill.quality import checks
 from starmill.quality.gate import enforce, verdicts
 from starmill.retail.sales import sale_period, sale_rows, total_net_amount
-from starmill.retail.tables import read_masters, read_table
+from starmill.retail.tables import Masters, read_masters, read_table
 
 REQUIRED_SALES_COLUMNS = (
     ("sale_id",),
@@ -57,30 +57,23 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_table(spark, data_dir, "raw_sales").withColumn("date_key", date_key("order_datetime"))
     parents = {f"{entity}_id": table for entity, table in read_masters(spark, data_dir)._asdict().items()}
     parents["date_key"] = read_table(spark, data_dir, "ref_calendar")
-    return union_by_name(checks.foreign_key(sales, key, parent) for key, parent in parents.items()).drop("details")
+    return checks.foreign_keys(sales, {key: (parent, key) for key, parent in parents.items()}).drop("details")
 
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that sales use and the master tables lack, with the period and revenue that the fact would lose."""
-    sales = read_table(spark, data_dir, "raw_sales")
-    at_stake = [sale_rows(), *sale_period(), total_net_amount()]
-    missing = {
-        entity: checks.missing_keys(
-            sales.withColumnRenamed(f"{entity}_id", "missing_key"), "missing_key", master, f"{entity}_id", at_stake
-        )
-        for entity, master in read_masters(spark, data_dir)._asdict().items()
-    }
-    return stack(missing, "dimension")
+    ids = rows_of({"dimension": F.lit(entity), "missing_key": f"{entity}_id"} for entity in Masters._fields)
+    key = F.struct("dimension", "missing_key").alias("key")
+    used = read_table(spark, data_dir, "raw_sales").select("*", ids).select("*", key)
+    known = _master_ids(spark, data_dir).dropna().toDF("dimension", "missing_key").select(key)
+    missing = checks.missing_keys(used, "key", known, "key", [sale_rows(), *sale_period(), total_net_amount()])
+    return missing.select("key.*", *missing.columns[1:])
 
 
 def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing ids that are one master id in other case or padding, and the revenue that a repair would regain."""
-    master_ids = {
-        entity: master.select(F.col(f"{entity}_id").alias("master_key"))
-        for entity, master in read_masters(spark, data_dir)._asdict().items()
-    }
     unambiguous = (
-        stack(master_ids, "dimension")
+        _master_ids(spark, data_dir)
         .groupBy("dimension", plain_code("master_key").alias("code"))
         .agg(F.min("master_key").alias("master_key"), F.max("master_key").alias("rival"))
         .where(F.col("master_key") == F.col("rival"))
@@ -162,3 +155,9 @@ def _delivery_checks(feed: DataFrame, stores: DataFrame, by: list[str]) -> list[
         checks.unique(feed, ["sale_id"], by=by),
         checks.foreign_key(feed, "store_id", stores, by=by),
     ]
+
+
+def _master_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    masters = read_masters(spark, data_dir)._asdict()
+    ids = {entity: master.select(F.col(f"{entity}_id").alias("master_key")) for entity, master in masters.items()}
+    return stack(ids, "dimension")

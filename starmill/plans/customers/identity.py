@@ -1,18 +1,24 @@
 """Finding people who registered more than once."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import concurrently
 from starmill.functions.conditions import filled
 from starmill.functions.text import empty_to_null, fold_spelling, valid_email
 from starmill.operators.dedup import keep_first
 from starmill.operators.frames import union_by_name
-from starmill.operators.graph import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.keys import add_surrogate_key
-from starmill.operators.linkage import link_equal, link_near
+from starmill.operators.linkage import link_equal, near_spellings
+from starmill.retail.people import identity_clusters, merge_people
+from starmill.retail.sales import sale_rows
 from starmill.retail.tables import read_table
-from starmill.sources.scratch import materialize
+from starmill.sources.curated import CuratedZone
+from starmill.sources.scratch import materialize, materialize_outcome
+from starmill.sources.zones import zones_at
 
 # How strongly each finding alone suggests that two records are one person.
 SAME_EMAIL, SIMILAR_EMAIL = 0.9, 0.3
@@ -20,41 +26,51 @@ NAME_IN_SAME_CITY, NAME_IN_UNKNOWN_CITY, NAME_IN_OTHER_CITY = 0.9, 0.6, 0.4
 # Texts more edits apart than this count as different.
 MAX_EDITS = 2
 MIN_MATCH_SCORE = 0.5
+# The digits of an address narrow the search too, so fewer of its characters are needed than of a name.
+EMAIL_VARIANT_WIDTH = 14
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customer ids that any chain of shared e-mail addresses, or shared names and cities, connects."""
-    customers = read_table(spark, data_dir, "raw_customers").where(filled("customer_id"))
-    email, *name_and_city = (
-        empty_to_null(F.lower(F.trim(name))) for name in ("email", "first_name", "last_name", "city")
-    )
-    by_email = F.when(email.contains("@"), F.array(email))
-    by_name = F.when(filled(*name_and_city), F.array(*name_and_city))
-    traits = customers.select("customer_id", F.explode(F.array(by_email, by_name)).alias("trait"))
-    links = link_equal(traits, "customer_id", ["trait"])
-    clusters = connected_components(links).withColumnRenamed("node", "customer_id")
-    return (
-        customers.select("customer_id")
-        .distinct()
-        .join(clusters, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("component", "customer_id").alias("cluster_id"),
-            F.coalesce("size", F.lit(1)).alias("cluster_size"),
-        )
-    )
+    return identity_clusters(read_table(spark, data_dir, "raw_customers"))
+
+
+def customer_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge each person's registrations into one dimension row, move their sales to its key, and count those sales.
+
+    The curated zone gets ``merged_customers``, the ``customer_key_map`` from every id to its surviving key, and
+    ``merged_sales``, in which unregistered buyers have no key. All three become visible together.
+    """
+    dimension, key_map = merge_people(read_table(spark, data_dir, "raw_customers"))
+    sales = lookup(read_table(spark, data_dir, "raw_sales"), key_map, ["customer_id"], "left")
+    zone = CuratedZone(spark, zones_at(spark, root).curated)
+    zone.publish({"merged_customers": dimension, "customer_key_map": key_map, "merged_sales": sales}, "parquet")
+    people, stored_sales = zone.read_together(["merged_customers", "merged_sales"]).values()
+    counts = stored_sales.groupBy("customer_sk").agg(sale_rows())
+    return people.join(counts, "customer_sk", "left").fillna(0, ["sale_rows"])
 
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customer ids that are probably one person, scored from 0.5 to 1, to be confirmed before a merge.
 
-    Case, accents, spacing and punctuation are ignored, and a name may hold a typing error. Records that are spelled
-    alike are each paired with the smallest id among them rather than with one another, so the list grows with the
+    Case, accents, spacing and punctuation are ignored, and name, city and e-mail may each hold two typing errors.
+    Every pair that scores 0.5 is listed or connected by listed pairs. Records with the same e-mail, or the same name
+    and city, are each paired with the first among them rather than with one another, so the list grows with the
     duplicates and not with their square.
     """
-    spelled = (
-        read_table(spark, data_dir, "raw_customers")
-        .where(filled("customer_id"))
+    spelled = spelled_records(read_table(spark, data_dir, "raw_customers"))
+    records = add_surrogate_key(spelled, "record", spelled.columns)
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    pairs = materialize_outcome(spark, lambda: union_by_name(_candidates(records)).select(ends).distinct())
+    for side in ("a", "b"):
+        pairs = lookup(pairs, _as_side(records, side), [side])
+    return likely_matches(pairs)
+
+
+def spelled_records(customers: DataFrame) -> DataFrame:
+    """The distinct ids with their ``name``, ``city`` and ``email`` in the form in which they are compared."""
+    return (
+        customers.where(filled("customer_id"))
         .select(
             "customer_id",
             fold_spelling(F.concat("first_name", "last_name")).alias("name"),
@@ -64,26 +80,55 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: empty_to_null(name) for name in ("name", "city")})
         .distinct()
     )
-    records = add_surrogate_key(spelled, "record", spelled.columns)
-    candidates = [
-        link_equal(records, "record", ["email"]),
-        link_equal(records, "record", ["name"]),
-        link_equal(records, "record", ["name", "city"]),
-        link_near(records, "record", "name"),
-        link_near(records, "record", "name", within=["city"]),
-    ]
-    pairs = materialize(union_by_name(candidates).distinct())
-    for side in ("a", "b"):
-        pairs = lookup(pairs, records.toDF(side, *(f"{name}_{side}" for name in spelled.columns)), [side])
+
+
+def likely_matches(pairs: DataFrame) -> DataFrame:
+    """Score pairs of spelled records, suffixed ``_a`` and ``_b``, and keep the best likely one of each two ids."""
     compared = pairs.where(F.col("customer_id_a") != F.col("customer_id_b")).select(
         "customer_id_a",
         "customer_id_b",
-        *(_similarity(name).alias(f"{name}_similarity") for name in ("name", "city", "email")),
+        _similarity("name").alias("name_similarity"),
+        _similarity("city").alias("city_similarity"),
+        (_similarity("email") * (_digits("email_a") == _digits("email_b")).cast("int")).alias("email_similarity"),
     )
     likely = compared.withColumn("match_score", _match_score()).where(F.col("match_score") >= MIN_MATCH_SCORE)
     return keep_first(likely, ["customer_id_a", "customer_id_b"], [-F.col("match_score")])
 
 
+def _candidates(records: DataFrame) -> Iterator[DataFrame]:
+    """Pairs of records for each way of reaching the least score. All but an equal e-mail need a near name."""
+    yield link_equal(records, "record", ["email"])
+    yield link_equal(records.fillna("", ["city"]), "record", ["name", "city"])
+
+    searches = {
+        "name": lambda: near_spellings(records, "name", MAX_EDITS),
+        "city": lambda: near_spellings(records, "city", MAX_EDITS),
+        "email": lambda: near_spellings(records, "email", MAX_EDITS, _digits("email"), EMAIL_VARIANT_WIDTH),
+    }
+    names, cities, emails = concurrently(records.sparkSession, searches).values()
+
+    def firsts(*columns: str) -> tuple[DataFrame, DataFrame]:
+        first = materialize(records.where(filled("name")).groupBy(*columns).agg(F.min("record").alias("record")))
+        return _as_side(first, "a"), _as_side(first, "b")
+
+    here, there = firsts("name", "city")
+    yield here.join(names, "name_a").join(cities, "city_a").join(there, ["name_b", "city_b"]).select("a", "b")
+    yield here.where(~filled("city_a")).join(names, "name_a").join(there, "name_b").select("a", "b")
+
+    here, there = firsts("name", "city", "email")
+    mistyped = here.join(emails.where("email_a != email_b"), "email_a").join(there, "email_b")
+    yield mistyped.join(names, ["name_a", "name_b"], "left_semi").select("a", "b")
+
+
+def _as_side(records: DataFrame, side: str) -> DataFrame:
+    return records.toDF(*(side if name == "record" else f"{name}_{side}" for name in records.columns))
+
+
+def _digits(email: str) -> Column:
+    """Namesakes tell their addresses apart by a number, so another number is no typing error."""
+    return F.regexp_replace(email, "[^0-9]+", "")
+
+
 def _similarity(name: str) -> Column:
     """1 less the edits per character between the two sides; 0 beyond ``MAX_EDITS``, and null if a side is null."""
     left, right = F.col(f"{name}_a"), F.col(f"{name}_b")

@@ -12,11 +12,13 @@ from starmill.plans.refusals import empty_tables_of
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce
 from starmill.quality.profile import profile_columns
-from starmill.retail.refresh import acceptance_report, export_sources, extract, full_refresh, read_published
+from starmill.retail.refresh import acceptance_report, export_sources, extract, full_refresh, read_published, stage
 from starmill.retail.sales import sale_period, sale_rows, total_quantity
-from starmill.retail.star import StarSchema, build_star_schema
-from starmill.retail.tables import SOURCE_TABLES, read_sources, read_table
+from starmill.retail.staging import staged_refresh
+from starmill.retail.star import StarSchema, build_star_schema, flatten
+from starmill.retail.tables import SOURCE_TABLES, Sources, read_deliveries, read_sources, read_table
 from starmill.sources.curated import CuratedZone
+from starmill.sources.scratch import scratch_path, scratch_scope
 from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import zones_at
 
@@ -26,17 +28,30 @@ LISTED_COLUMNS = {
     "raw_products": {"code": "product_id", "name": "product_name", "detail": "brand", "unit_cost": "unit_cost"},
     "raw_stores": {"code": "store_id", "name": "store_name", "detail": "city", "since_date": "opening_date"},
 }
+LISTED_SALES_COLUMNS = (
+    "sale_sk",
+    "sale_id",
+    "date_key",
+    "store_sk",
+    "product_sk",
+    "customer_sk",
+    "order_datetime",
+    "quantity",
+    "net_amount",
+    "channel",
+    "loyalty_tier",
+    "unit_cost",
+    "region",
+)
 
 
 class PlannedStop(Exception):
     """Ends the first attempt of a recovery drill."""
 
 
-def extract_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export the five sources to a new lake as CSV, and count per column what extracting them gives back."""
-    zones = zones_at(spark, root)
-    export_sources(read_sources(spark, data_dir), zones.root)
-    extracted = extract(spark, zones.root)
+def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five sources to a scratch lake as CSV, and count per column what extracting them gives back."""
+    extracted = _through_csv(spark, data_dir)
     profiles = {table: profile_columns(getattr(extracted, source)) for source, table in SOURCE_TABLES.items()}
     return stack(profiles, "table_name").select(
         "table_name", "column_name", "row_count", "null_count", "distinct_count", "total_chars"
@@ -44,19 +59,35 @@ def extract_sources(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def etl_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export the five sources to a new lake as CSV, run the full refresh on it and read the published fact.
+    """Export the five sources as CSV, run the full refresh from those files to the root, and read the published fact.
 
     If the gate refuses the sources, nothing is published and the result is empty.
     """
     zones = zones_at(spark, root)
-    export_sources(read_sources(spark, data_dir), zones.root)
-    try:
-        full_refresh(spark, zones.root)
-    except QualityError as refusal:
-        return empty_tables_of(refusal).fact_sales
+    with scratch_scope(spark):
+        try:
+            full_refresh(spark, zones.root, sources=stage(_through_csv(spark, data_dir)))
+        except QualityError as refusal:
+            return empty_tables_of(refusal).fact_sales
     return CuratedZone(spark, zones.curated).read("fact_sales")
 
 
+def etl_staged_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh a lake through its staging zone, without and then with the later deliveries, and list the final sales.
+
+    The result is read by the tables' catalog names, as any reader would. It is empty if the gate refuses a refresh.
+    """
+    zones, sources = zones_at(spark, root), read_sources(spark, data_dir)
+    with scratch_scope(spark):
+        try:
+            staged_refresh(spark, zones.root, sources=sources)
+            staged_refresh(spark, zones.root, sources=sources, deliveries=read_deliveries(spark, data_dir))
+        except QualityError as refusal:
+            return _listed_sales(empty_tables_of(refusal))
+    schema = CuratedZone(spark, zones.curated).schema
+    return _listed_sales(StarSchema._make(spark.table(f"{schema}.{name}") for name in StarSchema._fields))
+
+
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A recovery drill: stop a full refresh between the dimensions and the fact, then simply run it again.
 
@@ -121,6 +152,17 @@ def fact_parquet_by_month(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
+def _through_csv(spark: SparkSession, data_dir: str) -> Sources:
+    """The sources as extracted from CSV copies, which lie in a fresh folder for each run."""
+    folder = scratch_path(spark, "export")
+    export_sources(read_sources(spark, data_dir), folder)
+    return extract(spark, folder)
+
+
+def _listed_sales(star: StarSchema) -> DataFrame:
+    return flatten(star, LISTED_SALES_COLUMNS)
+
+
 def _store_day_totals(star: StarSchema) -> DataFrame:
     stores, dates = star.dim_store.select("store_sk", "store_code"), star.dim_date.select("date_sk", "date_key")
     return (

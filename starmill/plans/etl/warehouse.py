@@ -23,7 +23,9 @@ FACT_LAYOUTS = ("store_sk", "date_sk")
 def sales_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, units and transactions per date and channel, from the reporting view.
 
-    Leaves ``fact_sales``, ``dim_date`` and the view registered in the session for further SQL.
+    Leaves the view registered in the session, with ``dim_date`` and ``fact_sales`` under it. That fact has no
+    ``sale_sk``, since the report need not pay for the sort that numbers it. The facts of ``warehouse_load`` and
+    ``etl_staged_refresh`` have it.
     """
     sources = read_sources(spark, data_dir)
     dimensions = build_dimensions(sources)
@@ -49,14 +51,14 @@ def warehouse_daily_channel(spark: SparkSession, data_dir: str, namespace: Names
 
 
 def fact_hash_layout(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
-    """Store the fact once bucketed by store and once by date, and sum up each copy by its key without a shuffle."""
+    """Store the fact once bucketed by store and once by date, and sum up each copy by its key."""
     namespace = namespace or _scratch_namespace(spark)
     fact = build_star_schema(read_sources(spark, data_dir)).fact_sales
     columns = tuple(ColumnSpec(name, data_type) for name, data_type in fact.dtypes)
     specs = {key: TableSpec(f"fact_sales_by_{key}", "sale_sk", columns, distribution_key=key) for key in FACT_LAYOUTS}
     concurrently(spark, {key: partial(namespace.load, spec, fact) for key, spec in specs.items()})
     totals = {
-        key: namespace.read(spec.name)
+        key: namespace.read_by_split(spec.name)
         .groupBy(F.col(key).alias("key_value"))
         .agg(sale_rows(), total_quantity(), total("net_amount").alias("total_net_amount"))
         for key, spec in specs.items()

@@ -2,8 +2,9 @@
 
 import logging
 
+from starmill.operators.frames import empty_frame
 from starmill.quality.gate import QualityError
-from starmill.retail.star import COPIES, StarSchema
+from starmill.retail.star import COPIES, LAST_KEYS, StarSchema, refused_star
 
 logger = logging.getLogger(__name__)
 
@@ -11,4 +12,5 @@ logger = logging.getLogger(__name__)
 def empty_tables_of(refusal: QualityError) -> StarSchema:
     """Log a refusal and give its tables without rows, so that a report over them is empty but keeps its columns."""
     logger.error("The quality gate refused the star schema: %s", refusal)
-    return StarSchema(**{name: table.drop(COPIES).limit(0) for name, table in refusal.tables.items()})
+    tables = (table.drop(COPIES, LAST_KEYS) for table in refused_star(refusal))
+    return StarSchema._make(empty_frame(table.sparkSession, table.schema) for table in tables)

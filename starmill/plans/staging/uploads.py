@@ -3,12 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import union_by_name
+from starmill.functions.parsing import LocalFormats
+from starmill.operators.frames import stack, union_by_name
+from starmill.operators.joins import lookup, measured
 from starmill.operators.routing import Intake
-from starmill.operators.uploads import OK, header_drift, infer_column_types, parse_records, route_records
+from starmill.operators.uploads import (
+    BAD_VALUE,
+    LINE_KEY,
+    OK,
+    header_drift,
+    infer_column_types,
+    parse_records,
+    replay_quarantine,
+    route_records,
+)
 from starmill.retail.tables import SALES, read_table
 from starmill.sources.zones import zones_at
 
+# How the shops' spreadsheets write times and money.
+SHOP_FORMATS = LocalFormats(moments=("dd/MM/yyyy HH:mm",), decimal_marks=",", currency_signs=("$",))
+
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each uploaded file whether its header names exactly the sales columns, and what it lacks or adds."""
@@ -33,6 +47,25 @@ def csv_sales_ingest(spark: SparkSession, data_dir: str, root: str | None = None
     return union_by_name([staged, quarantined]).select("file_name", "line_no", "status", *SALES.names)
 
 
+def csv_quarantine_replay(
+    spark: SparkSession, data_dir: str, root: str | None = None, formats: LocalFormats = SHOP_FORMATS
+) -> DataFrame:
+    """Load the uploads strictly, replay the quarantine under local formats, and list the lines with malformed values.
+
+    Those that are ``recovered`` are shown as the staging table now holds them. The others stay quarantined.
+    """
+    intake = Intake.at(spark, f"{zones_at(spark, root).staging}/uploaded_sales")
+    route_records(parse_records(read_table(spark, data_dir, "sales_csv_lines"), SALES), intake)
+
+    def malformed_lines() -> DataFrame:
+        return intake.quarantine.read().where(F.col("reason") == BAD_VALUE).select(LINE_KEY)
+
+    before = measured(malformed_lines())
+    replay_quarantine(intake, SALES, formats)
+    outcomes = {True: lookup(intake.accepted.read(), before, LINE_KEY, "left_semi"), False: malformed_lines()}
+    return stack(outcomes, "recovered").select(*LINE_KEY, "recovered", *SALES.names)
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each uploaded file from all its values, as a start for declaring a schema."""
     return infer_column_types(read_table(spark, data_dir, "sales_csv_lines"))

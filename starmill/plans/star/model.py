@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.dimensions import resolve_key, star_join
+from starmill.operators.dimensions import resolve_key
 from starmill.plans.refusals import empty_tables_of
 from starmill.quality.gate import QualityError
 from starmill.retail import star
@@ -58,11 +58,7 @@ def star_schema_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         tables = star.build_checked_star_schema(read_sources(spark, data_dir))
     except QualityError as refusal:
         tables = empty_tables_of(refusal)
-    needed = {
-        key: dimension.select(key, *(name for name in dimension.columns if name in FLAT_SALES_COLUMNS))
-        for key, dimension in reversed(star.dimensions_by_key(tables).items())
-    }
-    return star_join(tables.fact_sales, needed).select(*FLAT_SALES_COLUMNS)
+    return star.flatten(tables, FLAT_SALES_COLUMNS)
 
 
 def lookup_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,24 +83,52 @@ def foreign_key(
 
     ``orphan_rows`` counts the rows that carry them and ``sample_keys`` lists the smallest few.
     """
-    parent_column = parent_column or column
-    missing = missing_keys(table, column, parent, parent_column, [F.count("*").alias("_rows")], by)
-    # Both branches read the same columns of `missing`, so they share its shuffle and the table is scanned once.
-    smallest = top_per_group(missing, by, [F.col(column).asc_nulls_last(), "_rows"], SAMPLE_SIZE)
-    sample = F.sort_array(F.collect_list("_sample")).cast("array<string>")
+    return foreign_keys(table, {column: (parent, parent_column or column)}, by)
+
+
+def foreign_keys(table: DataFrame, parents: Mapping[str, tuple[DataFrame, str]], by: Sequence[str] = ()) -> DataFrame:
+    """One ``foreign_key`` check for each column, given with its parent table and column, in one scan of the table."""
+    names = {column: f"fk:{column}->{parent_column}" for column, (_, parent_column) in parents.items()}
+    # Each check has a slot of its own for its key, which so keeps its type and its order.
+    slots = {column: f"_key_{number}" for number, column in enumerate(parents)}
+
+    def entry(column: str, key: str) -> dict[str, Column]:
+        keys = {slot: F.lit(None).cast(table.schema[other].dataType) for other, slot in slots.items()}
+        return {"check_name": F.lit(names[column]), **keys, slots[column]: F.col(key)}
+
+    used = table.select(*by, rows_of(entry(column, column) for column in parents))
+    per_key = used.groupBy(used.columns).agg(F.count("*").alias("_rows"))
+    known = union_by_name(
+        parent.dropna(subset=[key]).select(*named(entry(column, key))) for column, (parent, key) in parents.items()
+    )
+    matching = [F.col(name).eqNullSafe(F.col(f"_known{name}")) for name in known.columns]
+    judged = per_key.join(known.distinct().toDF(*(f"_known{name}" for name in known.columns)), matching, "left").select(
+        *used.columns, F.when(F.col("_knowncheck_name").isNull(), F.col("_rows")).alias("_orphans")
+    )
+    # Both branches read all of `judged`, so they share its shuffle and the table is scanned once.
+    order = [F.col("_orphans").isNull(), *(F.col(slot).asc_nulls_last() for slot in slots.values())]
+    text = F.coalesce(*(F.col(slot).cast("string") for slot in slots.values())).alias("text")
+    is_sample = F.col("_orphans").isNotNull() & text.isNotNull()
+    samples = top_per_group(judged, [*by, "check_name"], order, SAMPLE_SIZE, "place").select(
+        *by, "check_name", F.when(is_sample, F.struct("place", text)).alias("_sample")
+    )
+    findings = [judged.select(*by, "check_name", "_orphans"), samples]
+    if not by:
+        findings.append(table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([*names.values()])).alias("check_name")))
+    sample = F.sort_array(F.collect_list("_sample"))["text"]
     counts = (
-        union_by_name([missing.select(*by, "_rows"), smallest.select(*by, F.col(column).alias("_sample"))])
-        .groupBy(*by)
+        union_by_name(findings)
+        .groupBy(*by, "check_name")
         .agg(
-            F.count("_rows").alias("violations"),
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+            F.count("_orphans").alias("violations"),
+            F.coalesce(F.sum("_orphans"), F.lit(0)).alias("orphan_rows"),
             F.when(F.size(sample) > 0, F.array_join(sample, ", ")).alias("sample_keys"),
         )
     )
     details = F.concat_ws(
         ", such as ", F.format_string("%d unknown keys on %d rows", "violations", "orphan_rows"), "sample_keys"
     )
-    return _judge(counts.withColumns({"check_name": F.lit(f"fk:{column}->{parent_column}"), "details": details}), by)
+    return _judge(counts.withColumn("details", details), by)
 
 
 def row_rules(table: DataFrame, rules: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:

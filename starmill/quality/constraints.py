@@ -43,12 +43,13 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. All rows with one value of its ``distribution_key`` are stored in the same hash bucket."""
+    """A warehouse table. All rows with one value of its ``distribution_key`` lie in the same one of its ``buckets``."""
 
     name: str
     primary_key: str
     columns: tuple[ColumnSpec, ...]
     distribution_key: str | None = None
+    buckets: int = 16
 
     def breaches(self) -> dict[tuple[str, str], Column]:
         """For each column and rule, whether a row breaks it."""

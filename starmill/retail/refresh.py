@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
+from starmill.functions.parsing import ISO_ONLY, LocalFormats
 from starmill.operators.dimensions import extend_calendar
 from starmill.operators.frames import count_rows, stack
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, report
-from starmill.retail.star import Dimensions, StarSchema, build_checked_star_schema, row_weight
+from starmill.retail.star import Dimensions, StarSchema, build_checked_star_schema, refused_star, row_weight
 from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, Sources
-from starmill.retail.warehouse import TABLES
+from starmill.retail.warehouse import TABLES, create_daily_channel_view
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.curated import CuratedZone, FileFormat
 from starmill.sources.scratch import materialize
@@ -28,10 +29,10 @@ def source_path(zones: Zones, source: str) -> str:
     return f"{zones.reference if source == 'calendar' else zones.raw}/{source}.csv"
 
 
-def extract(spark: SparkSession, root: str, *, multiline: bool = True) -> Sources:
-    """The four raw sources and the calendar under a root. See ``read_csv`` for what fails and for ``multiline``."""
+def extract(spark: SparkSession, root: str, formats: LocalFormats = ISO_ONLY) -> Sources:
+    """The four raw sources and the calendar under a root. See ``read_csv`` for what fails."""
     tasks = {
-        source: partial(read_csv, spark, source_path(Zones(root), source), SCHEMAS[table], multiline=multiline)
+        source: partial(read_csv, spark, source_path(Zones(root), source), SCHEMAS[table], formats=formats)
         for source, table in SOURCE_TABLES.items()
     }
     return Sources(**concurrently(spark, tasks))
@@ -58,7 +59,8 @@ def full_refresh(
     *,
     sources: Sources | None = None,
     file_format: FileFormat = "csv",
-    multiline: bool = True,
+    formats: LocalFormats = ISO_ONLY,
+    schema: str | None = None,
     on_written: Callable[[list[str]], None] | None = None,
 ) -> StarSchema:
     """Rebuild the star schema and publish it to the root's curated zone.
@@ -71,20 +73,22 @@ def full_refresh(
         root: The folder that holds the zones.
         sources: Tables to use instead of the root's CSV files.
         file_format: The format to publish in.
-        multiline: Whether fields of the CSV files may hold line breaks, which keeps each file in one task.
+        formats: How the CSV files spell timestamps and money, besides the ISO way.
+        schema: The catalog schema in which the tables and the reporting view are named, as in ``CuratedZone``.
         on_written: Told the names of the tables written so far, after the dimensions and after the fact.
 
     Raises:
         QualityError: One or more checks failed; nothing was written to the curated zone.
     """
-    star = build_checked_star_schema(sources or stage(extract(spark, root, multiline=multiline)))
-    zone = CuratedZone(spark, Zones(root).curated)
+    star = build_checked_star_schema(sources or stage(extract(spark, root, formats)))
+    zone = CuratedZone(spark, Zones(root).curated, schema)
     written = {}
     for names in (Dimensions._fields, ["fact_sales"]):
         written |= zone.write({name: getattr(star, name) for name in names}, file_format)
         if on_written:
             on_written(list(written))
     zone.release(written)
+    create_daily_channel_view(spark, zone.namespace())
     return star
 
 
@@ -128,7 +132,7 @@ def audited_refresh(
         built, accepted = full_refresh(spark, root, sources=sources, file_format=file_format)._asdict(), True
     except QualityError as refusal:
         logger.error("The quality gate refused the refresh of %s: %s", root, refusal)
-        built, accepted = refusal.tables, False
+        built, accepted = refused_star(refusal)._asdict(), False
     zone = CuratedZone(spark, Zones(root).curated)
     published = {name: zone.read(name) if name in zone.paths() else built[name].limit(0) for name in built}
     built_rows = {name: table.agg(F.sum(row_weight(table)).alias("built_rows")) for name, table in built.items()}

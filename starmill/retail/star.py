@@ -1,5 +1,6 @@
 """The star schema: four dimensions around a sales fact, and the checks it must pass."""
 
+from collections.abc import Sequence
 from math import prod
 from typing import NamedTuple
 
@@ -11,11 +12,17 @@ from starmill.functions import ColumnOrName
 from starmill.functions.conditions import at_least
 from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
-from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, resolve_key
+from starmill.operators.dimensions import (
+    build_date_dimension,
+    build_dimension,
+    resolve_date_key,
+    resolve_key,
+    star_join,
+)
 from starmill.operators.frames import union_by_name
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
-from starmill.quality.gate import enforce, report
+from starmill.quality.gate import QualityError, enforce, report
 from starmill.retail.tables import LOOKUP_ORDER, Sources
 from starmill.sources.scratch import materialize
 
@@ -23,6 +30,8 @@ from starmill.sources.scratch import materialize
 PREMIUM_COST = 9
 # In a folded fact, the number of fact rows that a row stands for.
 COPIES = "copies"
+LAST_KEYS = "last_keys"
+FOLDED_FACT = "folded_fact_sales"
 
 _FACT_IDENTITY = ("sale_id", "date_sk", "store_sk", "product_sk", "customer_sk", "order_datetime")
 _FACT_MEASURES = ("quantity", "unit_price", "discount")
@@ -112,16 +121,19 @@ def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The fact for checking only: without ``sale_sk`` values, and with each sale's rows folded into the first.
 
     Repeated master ids multiply the fact, quadratically if a busy customer is among them. Counting those rows in
-    ``COPIES`` instead of making them lets the gate refuse such a delivery at the cost of an ordinary one.
+    ``COPIES`` instead of making them lets the gate refuse such a delivery at the cost of an ordinary one. The keys of
+    one id are consecutive, so a row stands for all combinations from its own keys through its ``LAST_KEYS``.
     """
     folded = {
         f"dim_{entity}": getattr(dimensions, f"dim_{entity}")
         .groupBy(f"{entity}_code")
-        .agg(F.struct(F.min(f"{entity}_sk").alias("first"), F.count("*").alias("rows")).alias(f"{entity}_sk"))
+        .agg(F.struct(F.min(f"{entity}_sk").alias("first"), F.max(f"{entity}_sk").alias("last")).alias(f"{entity}_sk"))
         for entity in LOOKUP_ORDER
     }
-    unfolded = {f"{entity}_sk": F.col(f"{entity}_sk.first") for entity in LOOKUP_ORDER}
-    unfolded[COPIES] = prod(F.col(f"{entity}_sk.rows") for entity in LOOKUP_ORDER)
+    ranges = {f"{entity}_sk": F.col(f"{entity}_sk") for entity in LOOKUP_ORDER}
+    unfolded = {key: keys["first"] for key, keys in ranges.items()}
+    unfolded[COPIES] = prod(keys["last"] - keys["first"] + 1 for keys in ranges.values())
+    unfolded[LAST_KEYS] = F.struct("date_sk", *(keys["last"].alias(key) for key, keys in ranges.items()))
     stored = materialize(_resolve_keys(sales, dimensions._replace(**folded)).withColumns(unfolded))
     return _with_amounts(stored.select(F.lit(None).cast("long").alias("sale_sk"), "*"))
 
@@ -145,30 +157,44 @@ def standard_checks(star: StarSchema) -> list[DataFrame]:
         checks.unique(star.dim_store, ["store_code"]),
         checks.unique(star.dim_date, ["date_key"]),
         checks.not_null(star.fact_sales, _FACT_IDENTITY, weight=row_weight(star.fact_sales)),
-        *(checks.foreign_key(star.fact_sales, key, dimension) for key, dimension in dimensions_by_key(star).items()),
+        *_foreign_key_checks(star),
     ]
 
 
 def quality_report(sources: Sources) -> DataFrame:
-    """The nine checks' results on the star schema that the sources would give, as a dry run of the gate."""
-    dimensions = build_dimensions(sources)
-    return report(standard_checks(StarSchema(*dimensions, build_folded_fact(sources.sales, dimensions))))
+    """The nine checks' results on the star schema that the sources give, as a dry run of the gate."""
+    return report(standard_checks(_build_for_gate(sources)))
 
 
 def build_checked_star_schema(sources: Sources) -> StarSchema:
     """Build the five tables and gate them; a ``QualityError`` names every failed check and carries the tables.
 
     An undated sale would vanish in the date lookup unseen by the nine checks, so the source is checked for it too.
-    If master ids repeat, the refusal is certain, and the remaining checks run on the folded fact.
+    If master ids repeat, the refusal is certain. The remaining checks then run on the folded fact, which the error
+    carries as ``folded_fact_sales``.
     """
-    tasks = {"dimensions": lambda: build_dimensions(sources), "ids_repeat": lambda: _master_ids_repeat(sources)}
-    dimensions, ids_repeat = concurrently(sources.sales.sparkSession, tasks).values()
-    build_fact = build_folded_fact if ids_repeat else build_fact_sales
-    star = StarSchema(*dimensions, build_fact(sources.sales, dimensions))
-    enforce([*standard_checks(star), checks.not_null(sources.sales, ["order_datetime"])], tables=star._asdict())
+    star = _build_for_gate(sources)
+    tables = star._asdict()
+    if COPIES in star.fact_sales.columns:
+        tables[FOLDED_FACT] = tables.pop("fact_sales")
+    enforce([*standard_checks(star), checks.not_null(sources.sales, ["order_datetime"])], tables=tables)
     return star
 
 
+def refused_star(refusal: QualityError) -> StarSchema:
+    """The tables that the gate refused. The fact may be folded, so count its rows with ``row_weight``."""
+    return StarSchema._make(refusal.tables.values())
+
+
+def flatten(star: StarSchema, columns: Sequence[str]) -> DataFrame:
+    """The fact joined to its dimensions, which bring only the wanted columns into the joins."""
+    needed = {
+        key: dimension.select(key, *(name for name in dimension.columns if name in columns and name != key))
+        for key, dimension in reversed(dimensions_by_key(star).items())
+    }
+    return star_join(star.fact_sales, needed).select(*columns)
+
+
 def dimensions_by_key(star: StarSchema) -> dict[str, DataFrame]:
     """Each dimension under the name of the key that links it to the fact."""
     return {f"{entity}_sk": getattr(star, f"dim_{entity}") for entity in ("customer", "product", "store", "date")}
@@ -178,6 +204,27 @@ def _copied(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+def _build_for_gate(sources: Sources) -> StarSchema:
+    tasks = {"dimensions": lambda: build_dimensions(sources), "ids_repeat": lambda: _master_ids_repeat(sources)}
+    dimensions, ids_repeat = concurrently(sources.sales.sparkSession, tasks).values()
+    build_fact = build_folded_fact if ids_repeat else build_fact_sales
+    return StarSchema(*dimensions, build_fact(sources.sales, dimensions))
+
+
+def _foreign_key_checks(star: StarSchema) -> list[DataFrame]:
+    """All four keys are checked at once, in one scan. Of a folded fact, every key of every range is checked."""
+    fact, parents = star.fact_sales, dimensions_by_key(star)
+    if COPIES not in fact.columns:
+        results = materialize(checks.foreign_keys(fact, {key: (parent, key) for key, parent in parents.items()}))
+        return [results.where(F.col("check_name").startswith(f"fk:{key}->")) for key in parents]
+
+    def all_keys(key: str) -> DataFrame:
+        ranges = fact.select(key, F.col(LAST_KEYS)[key].alias("last")).distinct()
+        return ranges.select(F.explode(F.sequence(key, "last")).alias(key))
+
+    return [checks.foreign_key(all_keys(key), key, parent) for key, parent in parents.items()]
+
+
 def _master_ids_repeat(sources: Sources) -> bool:
     masters = {"customer_id": sources.customers, "product_id": sources.products, "store_id": sources.stores}
     counts = union_by_name(table.groupBy(key).count() for key, table in masters.items())

@@ -74,6 +74,8 @@ SOURCE_TABLES = {
     "calendar": "ref_calendar",
 }
 
+# The table that brings later versions of a source's rows.
+DELIVERY_TABLES = {"sales": "sales_feed", "customers": "customer_updates", "products": "product_updates"}
 # Customers come last, as the one master table that is likely too large to broadcast.
 LOOKUP_ORDER = ("store", "product", "customer")
 
@@ -110,6 +112,11 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(**{source: read_table(spark, data_dir, table) for source, table in SOURCE_TABLES.items()})
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The later deliveries from a folder of Parquet tables, each under the name of its source."""
+    return {source: read_table(spark, data_dir, table) for source, table in DELIVERY_TABLES.items()}
+
+
 def read_masters(spark: SparkSession, data_dir: str) -> Masters:
     """The three master tables from a folder of Parquet tables."""
     return Masters(*(read_table(spark, data_dir, name) for name in ("raw_customers", "raw_products", "raw_stores")))

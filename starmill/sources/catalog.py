@@ -1,7 +1,10 @@
 """Typed tables in Spark's catalog."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.functions import quoted
 from starmill.quality.constraints import TableSpec
@@ -11,16 +14,12 @@ _BUCKET = "_bucket"
 
 
 class Namespace:
-    """A catalog schema whose Parquet tables lie under one folder. It is created if it is absent.
-
-    Tables with a distribution key get ``buckets`` buckets, by default as many as the cluster has cores.
-    """
+    """A catalog schema whose Parquet tables lie under one folder. It is created if it is absent."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark = spark
         self.name = name
         self.location = location
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
     def qualified(self, table_name: str) -> str:
@@ -31,10 +30,30 @@ class Namespace:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(table_name))
 
+    def read_by_split(self, table_name: str) -> DataFrame:
+        """The rows of a table without its bucket layout.
+
+        Grouping a bucketed table by its key needs no shuffle, but gives each bucket to one task, however much a hot
+        key has filled it. Read this way, its files are split as usual and only partial sums are shuffled.
+        """
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table_name)}").collect())
+        return self.spark.read.schema(self.read(table_name).schema).parquet(details["Location"])
+
+    def expose(self, name: str, path: str, schema: StructType, file_format: str, options: Mapping[str, object]) -> None:
+        """Let a name stand for a folder of files from now on, whatever columns and format it stood for before.
+
+        The folder gets an external table of its own, and the name is a view that is replaced in one step.
+        """
+        table = self.qualified(unique_name(name))
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        settings = ", ".join(f"{key} {_literal(str(value))}" for key, value in {**options, "path": path}.items())
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING {file_format} OPTIONS ({settings})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {table}")
+
     def create_table(self, spec: TableSpec) -> None:
         """Create an empty table if there is none of that name."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} {_definition(spec, self.buckets)} "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} {_definition(spec)} "
             f"LOCATION {self._new_location(spec)}"
         )
 
@@ -50,7 +69,7 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE {twin} LIKE {table} LOCATION {location}")
         try:
             typed = rows.select(*(F.col(column.name).cast(column.data_type) for column in spec.columns))
-            gathered = _gather_buckets(typed, spec.distribution_key, self.buckets)
+            gathered = _gather_buckets(typed, spec.distribution_key, spec.buckets)
             gathered.select(*self.spark.table(twin).columns).write.insertInto(twin)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         finally:
@@ -60,11 +79,11 @@ class Namespace:
         return _literal(f"{self.location}/{spec.name}/{unique_name('load')}")
 
 
-def _definition(spec: TableSpec, buckets: int) -> str:
+def _definition(spec: TableSpec) -> str:
     columns = ", ".join(f"{quoted(column.name)} {column.declaration()}" for column in spec.columns)
     if spec.distribution_key is None:
         return f"({columns}) USING parquet"
-    return f"({columns}) USING parquet CLUSTERED BY ({quoted(spec.distribution_key)}) INTO {buckets} BUCKETS"
+    return f"({columns}) USING parquet CLUSTERED BY ({quoted(spec.distribution_key)}) INTO {spec.buckets} BUCKETS"
 
 
 def _gather_buckets(rows: DataFrame, key: str | None, buckets: int) -> DataFrame:

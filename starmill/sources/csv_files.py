@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starmill.functions import quoted
-from starmill.functions.parsing import parse_lossless
+from starmill.functions.parsing import ISO_ONLY, LocalFormats, is_whole_record, parse_lossless
 
 # RFC 4180: a quote inside a field is doubled, and padding is part of the value.
 _DIALECT = {
@@ -16,6 +16,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What Spark's own reader needs to get the rows of ``write_csv`` back.
+READER_OPTIONS = _DIALECT | {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
 # A part with line breaks in its fields cannot be split, so parts are kept to the size of a task.
 ROWS_PER_PART = 1_000_000
 
@@ -25,16 +31,24 @@ class MissingColumnsError(ValueError):
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    formats: LocalFormats = ISO_ONLY,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts that share one header.
 
     With a schema, columns are bound by header name, extra ones are dropped, and a missing column or a malformed
-    value is an error. Without one, Spark infers the types in an extra pass. Only empty fields are null.
+    value is an error. Values are spelled the ISO way or as ``formats`` declares. Without a schema, Spark infers the
+    types in an extra pass. Only empty fields are null.
 
-    A file that may hold line breaks inside quotes cannot be split, so each part is one task. Pass
-    ``multiline=False`` for very large single files without them.
+    A file with line breaks inside quotes must be parsed by one task. Unless ``multiline`` tells whether there are
+    any, a pass over the plain lines finds out, so that all other files are split over tasks.
     """
+    if multiline is None:
+        multiline = not _every_line_is_a_record(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
@@ -43,7 +57,7 @@ def read_csv(
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
     texts = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in header]))
-    return texts.select(*(_typed(field, path) for field in schema))
+    return texts.select(*(_typed(field, path, formats) for field in schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -54,18 +68,30 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table to a new folder of parts. Null and empty text both become an empty field."""
     # As text, a timestamp shows its fraction of a second only if it has one.
-    timestamps = {
+    texts = {
         field.name: F.col(quoted(field.name)).cast("string")
         for field in table.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
-    table.withColumns(timestamps).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_PART).csv(path)
+    quoting = {"emptyValue": ""}
+    if len(table.columns) == 1:
+        # A lone empty or blank field would leave a blank line, which readers skip.
+        texts = {name: F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in table.columns}
+        quoting = {"quoteAll": True}
+    table.withColumns(texts).write.options(**_DIALECT, **quoting, maxRecordsPerFile=ROWS_PER_PART).csv(path)
+
+
+def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    # Reading by lines would skip one of blanks alone, which is a value.
+    is_blanks = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00-\x20]+\z")
+    return spark.read.text(path).where(~is_whole_record(line) | is_blanks).count() == 0
 
 
-def _typed(field: StructField, path: str) -> Column:
+def _typed(field: StructField, path: str, formats: LocalFormats) -> Column:
     text = F.col(quoted(field.name))
     if isinstance(field.dataType, StringType):
         return text
     complaint = F.concat(F.lit(f"malformed {field.name} in {path}: "), text)
-    value = F.coalesce(parse_lossless(text, field.dataType), F.raise_error(complaint))
+    value = F.coalesce(parse_lossless(formats.respell(text, field.dataType), field.dataType), F.raise_error(complaint))
     return F.when(text.isNotNull(), value).alias(field.name)

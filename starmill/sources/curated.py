@@ -2,19 +2,22 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from hashlib import sha256
 from typing import Literal, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.concurrency import concurrently
+from starmill.sources.catalog import Namespace
 from starmill.sources.commits import CommitLog
-from starmill.sources.csv_files import read_csv, read_header, write_csv
+from starmill.sources.csv_files import READER_OPTIONS, read_csv, write_csv
 from starmill.sources.files import Location, unique_name
 
 FileFormat = Literal["csv", "parquet"]
 
-_RELEASE = "release"
+_RELEASES = "releases"
 
 
 class StoredTable(TypedDict):
@@ -26,22 +29,33 @@ class StoredTable(TypedDict):
 
 
 class CuratedZone:
-    """Tables laid out as ``<zone>/<table>/<release>/``, with one commit naming the current release of each.
+    """Tables laid out as ``<zone>/releases/<table>/<release>/``, with one commit naming the current release of each.
 
-    A new release replaces the earlier one wholly for every reader. Nothing else in the zone is touched.
+    Any reader of the catalog finds exactly the current rows as ``<schema>.<table>``, without this library. A new
+    release replaces the earlier one wholly. Nothing else in the zone is touched.
+
+    Args:
+        spark: The session to read and write with.
+        path: The zone's folder.
+        schema: The catalog schema for the tables' names. By default it is derived from the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self._root = Location(spark, path)
         self._log = CommitLog(self._root)
+        self.schema = schema or f"curated_{sha256(self._root.absolute().uri.encode()).hexdigest()[:12]}"
+
+    def namespace(self) -> Namespace:
+        """The catalog schema in which the tables are named."""
+        return Namespace(self.spark, self.schema, (self._root / _RELEASES).absolute().uri)
 
     def publish(self, tables: Mapping[str, DataFrame], file_format: FileFormat = "csv") -> None:
         """Write the tables and make them current, all in one step."""
         self.release(self.write(tables, file_format))
 
     def write(self, tables: Mapping[str, DataFrame], file_format: FileFormat = "csv") -> dict[str, StoredTable]:
-        """Write the tables and verify their stored columns. Readers see nothing of them before ``release``."""
+        """Write the tables and verify their columns and row counts. Readers see nothing before ``release``."""
         return concurrently(
             self.spark, {name: partial(self._write_table, name, table, file_format) for name, table in tables.items()}
         )
@@ -50,6 +64,15 @@ class CuratedZone:
         """Make written tables current. Published tables of other names stay."""
         version = self._log.latest_version()
         self._log.commit(version + 1, {**self._log.read(version), **written})
+        self.register(written)
+
+    def register(self, names: Iterable[str] | None = None) -> None:
+        """Point the catalog names at the current releases, as a session with a fresh catalog needs once."""
+        current, namespace = self._log.read(), self.namespace()
+        for name in current if names is None else names:
+            path, file_format = (self._root / current[name]["folder"]).absolute().uri, current[name]["file_format"]
+            options = READER_OPTIONS if file_format == "csv" else {}
+            namespace.expose(name, path, StructType.fromJson(current[name]["schema"]), file_format, options)
 
     def paths(self) -> dict[str, str]:
         """The folder of each published table, for tools that read the files themselves."""
@@ -58,8 +81,8 @@ class CuratedZone:
     def superseded_paths(self) -> list[str]:
         """The earlier and unfinished releases of the published tables, for a retention job to expire between loads."""
         current = self.paths()
-        tables = [self._root / name for name in current]
-        releases = [(table / name).uri for table in tables for name in table.child_names() if name.startswith(_RELEASE)]
+        tables = [self._root / _RELEASES / name for name in current]
+        releases = [(table / name).uri for table in tables for name in table.child_names()]
         return sorted(set(releases) - set(current.values()))
 
     def read(self, name: str) -> DataFrame:
@@ -74,22 +97,25 @@ class CuratedZone:
     def _read_table(self, stored: StoredTable) -> DataFrame:
         path, schema = (self._root / stored["folder"]).uri, StructType.fromJson(stored["schema"])
         if stored["file_format"] == "csv":
-            return read_csv(self.spark, path, schema)
+            return read_csv(self.spark, path, schema, multiline=True)
         return self.spark.read.schema(schema).parquet(path)
 
     def _write_table(self, name: str, table: DataFrame, file_format: FileFormat) -> StoredTable:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"not a valid table name: {name!r}")
-        folder = f"{name}/{unique_name(_RELEASE)}"
-        path = (self._root / folder).uri
+        folder = f"{_RELEASES}/{name}/{unique_name('release')}"
+        path, given = (self._root / folder).uri, Observation()
+        counted = table.observe(given, F.count("*").alias("rows"))
         if file_format == "csv":
-            write_csv(table, path)
-            stored_columns = read_header(self.spark, path)
+            write_csv(counted, path)
+            stored = self.spark.read.options(**READER_OPTIONS).csv(path)
         elif file_format == "parquet":
-            table.write.parquet(path)
-            stored_columns = self.spark.read.parquet(path).columns
+            counted.write.parquet(path)
+            stored = self.spark.read.parquet(path)
         else:
             raise ValueError(f"unknown file format: {file_format!r}")
-        if stored_columns != table.columns:
-            raise OSError(f"{path} holds the columns {stored_columns}, not {table.columns}")
+        if stored.columns != table.columns:
+            raise OSError(f"{path} holds the columns {stored.columns}, not {table.columns}")
+        if (stored_rows := stored.count()) != given.get["rows"]:
+            raise OSError(f"{path} holds {stored_rows} rows, not {given.get['rows']}")
         return StoredTable(folder=folder, file_format=file_format, schema=table.schema.jsonValue())

@@ -20,6 +20,11 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
 
+    def absolute(self) -> Location:
+        """The same place with its scheme and full path, as the catalog needs it."""
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def qualified_uri(self) -> str:
         """The escaped URI with its scheme, for tools that do not share the session's default file system."""
         file_system, path = self._resolve()

@@ -42,16 +42,24 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_refresh_publishes_plain_csv_files(spark, lake):
     assert command_line.main(["refresh", str(lake)]) == 0
-    (fact_file,) = (lake / "output" / "curated" / "fact_sales").rglob("*.csv")
+    (fact_file,) = (lake / "output" / "curated" / "releases" / "fact_sales").rglob("*.csv")
     _, record = fact_file.read_text().splitlines()
     assert record == "1,V1,1,1,1,1,2026-01-05 10:00:00,2,9.50,0.50,19.00,18.50,Cash,Counter"
     assert rows(read_published(spark, str(lake)).dim_product) == [(1, "K1", "Chá", "Drinks", "Tea", "007", 9, True)]
 
 
+def test_a_refresh_takes_a_declared_time_format_and_names_its_tables(spark, lake):
+    local_line = GOOD_LINE.replace("2026-01-05T10:00:00", "05/01/2026 10:00")
+    (lake / "data" / "raw" / "sales.csv").write_text(f"{HEADER}\n{local_line}\n")
+    assert command_line.main(["refresh", str(lake), "--time-format", "dd/MM/yyyy HH:mm", "--schema", "shop"]) == 0
+    report = spark.sql("SELECT CAST(full_date AS STRING), transactions FROM shop.vw_sales_daily_channel")
+    assert rows(report) == [("2026-01-05", 1)]
+
+
 def test_a_refused_refresh_fails_with_the_reason(lake, capsys):
     with (lake / "data" / "raw" / "stores.csv").open("a") as stores:
         stores.write("L1,Twin,,,,,\n")
-    assert command_line.main(["refresh", str(lake), "--single-line"]) == 1
+    assert command_line.main(["refresh", str(lake)]) == 1
     assert "unique:store_code" in capsys.readouterr().err and not (lake / "output").exists()
 
 

@@ -3,19 +3,24 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from starmill.operators.merge import merge_into
 from starmill.operators.routing import Intake
+from starmill.operators.uploads import parse_records, replay_quarantine, route_records
+from starmill.plans.customers.identity import customer_merge
 from starmill.plans.incremental.sales import fact_incremental_append, sales_upsert
 from starmill.plans.staging.sales import sales_quarantine
+from starmill.plans.staging.uploads import SHOP_FORMATS
 from starmill.quality.gate import QualityError
 from starmill.retail import incremental
 from starmill.retail.sales import daily_channel_totals, member_keys
 from starmill.retail.tables import CUSTOMERS, SALES, SCHEMAS, Masters, read_table
+from starmill.sources.curated import CuratedZone
 from starmill.sources.versioned import VersionedTable, by_month
 from starmill.sources.zones import Zones
 from tests.comparison import assert_same_rows, rows
-from tests.made_up import NOON, customer, sale, sources, write_tables
+from tests.made_up import GOOD_LINE, HEADER, NOON, customer, sale, sources, write_tables
 
 JANUARY, FEBRUARY, APRIL = (datetime(2025, month, 1) for month in (1, 2, 4))
 LATER = NOON + timedelta(hours=1)
@@ -31,15 +36,28 @@ def monthly(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path), by_month("order_datetime"))
 
 
-def test_merging_deliveries_again_or_late_changes_nothing(frame, monthly):
-    incremental.start_current_sales(monthly, frame(SALES, [sale("V1"), sale("V2")]))
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_merging_deliveries_again_or_late_changes_nothing(spark, frame, tmp_path, compact_every):
+    sales = incremental.current_sales_at(spark, str(tmp_path / "sales"))
+    sales.compact_every = compact_every
+    incremental.start_current_sales(sales, frame(SALES, [sale("V1"), sale("V2")]))
     newer = [(1, LATER, *sale("V2", at=APRIL, quantity=2)), (2, LATER, *sale("V3", quantity=3))]
     for deliveries in (newer, [*newer, (3, NOON, *sale("V2", quantity=9))]):
-        incremental.merge_deliveries(monthly, frame(SCHEMAS["sales_feed"], deliveries))
-        current = monthly.read().select("sale_id", "quantity", "merge_action")
+        incremental.merge_deliveries(sales, frame(SCHEMAS["sales_feed"], deliveries))
+        current = sales.read().select("sale_id", "quantity", "merge_action")
         assert rows(current) == [("V1", 1, "kept"), ("V2", 2, "updated"), ("V3", 3, "inserted")]
 
 
+def test_upserting_one_correction_writes_one_row(spark, tmp_path):
+    export, lake = [sale(None), *(sale(f"V{number}") for number in range(50))], tmp_path / "lake"
+    sales_upsert(spark, write_tables(tmp_path / "monday", raw_sales=export), str(lake))
+    before = set(lake.rglob("*.parquet"))
+    tuesday = write_tables(tmp_path / "tuesday", raw_sales=export, sales_feed=[(1, NOON, *sale("V7", quantity=2))])
+    current = sales_upsert(spark, tuesday, str(lake))
+    assert sum(read_metadata(file).num_rows for file in set(lake.rglob("*.parquet")) - before) == 1
+    assert rows(current.groupBy("merge_action", "quantity").count()) == [("kept", 1, 49), ("updated", 2, 1)]
+
+
 def test_a_backfill_rewrites_only_the_months_it_touches(frame, monthly):
     monthly.replace(frame(SALES, [sale("V1", JANUARY), sale("V2", FEBRUARY), sale("V2", FEBRUARY), sale("V2", None)]))
     january_folder = monthly.folders()[0]
@@ -111,3 +129,35 @@ def test_staged_and_quarantined_sales_add_up_to_the_source(spark, odd_dir, tmp_p
     quarantined = sales_quarantine(spark, odd_dir, str(tmp_path))
     staged = Intake.at(spark, f"{Zones(str(tmp_path)).staging}/sales").accepted.read()
     assert_same_rows(staged.union(quarantined.drop("reasons")), read_table(spark, odd_dir, "raw_sales"))
+
+
+def test_a_replay_moves_each_recovered_line_once_even_after_a_stop(spark, frame, tmp_path, monkeypatch):
+    # The last two lines are broken on purpose.
+    texts = [HEADER, GOOD_LINE, GOOD_LINE.replace("9.50", '"$9,5"'), GOOD_LINE.replace("9.50", "9.505"), "cut"]
+    lines = frame(SCHEMAS["sales_csv_lines"], [("a.csv", *line) for line in enumerate(texts, 1)])
+    intake = Intake.at(spark, str(tmp_path / "uploads"))
+    route_records(parse_records(lines, SALES), intake)
+
+    def stop(kept):
+        raise ConnectionError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(intake.quarantine, "replace", stop)
+        replay_quarantine(intake, SALES, SHOP_FORMATS)
+    replay_quarantine(intake, SALES, SHOP_FORMATS)
+    files = set(tmp_path.rglob("*"))
+    replay_quarantine(intake, SALES, SHOP_FORMATS)
+
+    assert rows(intake.accepted.read().select("line_no", "unit_price")) == [(2, 9.5), (3, 9.5)]
+    quarantined = intake.quarantine.read().select("line_text", "reason")
+    assert rows(quarantined) == [(texts[3], "bad_value"), ("cut", "bad_record")]
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_merging_customers_maps_every_id_and_keeps_every_sale(spark, odd_dir, tmp_path):
+    customer_merge(spark, odd_dir, str(tmp_path))
+    zone = CuratedZone(spark, Zones(str(tmp_path)).curated)
+    keys, sales = dict(rows(zone.read("customer_key_map"))), zone.read("merged_sales")
+    assert keys.keys() == {row.customer_id for row in read_table(spark, odd_dir, "raw_customers").collect()} - {None}
+    assert all(row.customer_sk == keys.get(row.customer_id) for row in sales.collect())
+    assert_same_rows(sales.drop("customer_sk"), read_table(spark, odd_dir, "raw_sales"))

@@ -9,7 +9,7 @@ from starmill import plans
 from tests.comparison import assert_matches_statement
 
 JOBS = {name: job for name, job in plans.all_jobs().items() if plans.statement_of(job)}
-GATED_JOBS = ("star_schema_transform", "etl_full_refresh", "etl_restart_after_stop")
+GATED_JOBS = ("star_schema_transform", "etl_full_refresh", "etl_restart_after_stop", "etl_staged_refresh")
 CASES = [
     *((name, folder) for folder in ("small_dir", "odd_dir", "empty_dir") for name in JOBS),
     *((name, "odd_but_passing_dir") for name in GATED_JOBS),

@@ -2,20 +2,20 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from functools import partial
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from starmill.plans.customers.identity import customer_fuzzy_match
-from starmill.plans.learning import recommendations
+from starmill.plans.customers.identity import customer_fuzzy_match, likely_matches, spelled_records
 from starmill.plans.learning.churn import customer_churn_scores
 from starmill.plans.learning.forecast import store_demand_forecast
 from starmill.plans.learning.pricing import sale_anomaly_scores
 from starmill.plans.learning.recommendations import product_recommendations, recommend
 from starmill.plans.learning.segments import customer_segments
+from starmill.retail.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 from tests.made_up import customer, odd_tables, sale, write_tables
 
@@ -178,9 +178,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert days["forecast"].sum() == pytest.approx(days["actual"].sum(), rel=0.2)
 
 
-@pytest.mark.parametrize("shard_size", [recommendations.BUYERS_PER_SHARD, 50])
-def test_recommendations_beat_the_best_sellers(spark, medium_dir, monkeypatch, shard_size):
-    monkeypatch.setattr(recommendations, "recommend", partial(recommend, shard_size=shard_size))
+def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     earlier, later = purchases(medium_dir)
     buyers = Counter(product for products in earlier.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -197,10 +195,18 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir, monkeypatch, s
     assert hits(recommended) >= 1.5 * hits(popular)
 
 
+def test_recommendations_depend_on_neither_tiles_nor_partitions(spark, strained_spark, small_dir):
+    def offers(session, tile_size):
+        sales = read_table(session, small_dir, "raw_sales").dropna(subset=["customer_id", "product_id"])
+        return rows(recommend(sales, tile_size=tile_size))
+
+    assert offers(spark, 10_000) == offers(strained_spark, 150) != []
+
+
 def test_recommendations_run_out_only_with_the_untried_products(frame):
     bought = {"all": "abcd", "some": "ad", "one": "b"}
     purchases = frame("customer_id string, product_id string", [(who, p) for who in bought for p in bought[who]])
-    offers = recommend(purchases, block_size=3).toPandas().groupby("customer_id").agg(sorted)
+    offers = recommend(purchases, tile_size=3).toPandas().groupby("customer_id").agg(sorted)
     assert offers["product_id"].to_dict() == {"one": ["a", "c", "d"], "some": ["b", "c"]}
     assert offers["place"].to_dict() == {"one": [1, 2, 3], "some": [1, 2]}
 
@@ -263,3 +269,45 @@ def test_respelled_registrations_are_matched(spark, tmp_path):
 def test_many_namesakes_give_a_short_list(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_customers=[customer(f"C{number}") for number in range(500)])
     assert customer_fuzzy_match(spark, data_dir).count() == 499
+
+
+def test_a_namesake_elsewhere_hides_no_match(spark, tmp_path):
+    # These people are made up for the test.
+    cities = {"C1": "Manaus", "C2": "Curitiba", "C3": "Curitba"}
+    customers = [customer(code, "Maria", "Silva", city=city) for code, city in cities.items()]
+    matches = customer_fuzzy_match(spark, write_tables(tmp_path, raw_customers=customers))
+    assert rows(matches.select("customer_id_a", "customer_id_b")) == [("C2", "C3")]
+
+
+def test_every_likely_pair_is_listed_or_connected(spark, frame, tmp_path):
+    # These people and their typing errors are made up for the test.
+    random = Random(0)
+
+    def word(size: int) -> str:
+        return "".join(random.choices("aeilmnorst", k=size))
+
+    def mistyped(text: str) -> str:
+        for _ in range(random.choice([0, 0, 1, 1, 2])):
+            cut = random.randrange(len(text))
+            text = text[:cut] + word(random.randint(0, 1)) + text[cut + random.randint(0, 1) :]
+        return text
+
+    names, cities = [word(random.choice([4, 9, 30])) for _ in range(50)], [word(8) for _ in range(5)]
+    customers = []
+    for number in range(300):
+        name = random.choice(names)
+        email = random.choice([None, f"{mistyped(name)}{random.randint(1, 3)}@mail.example"])
+        city = None if random.random() < 0.1 else mistyped(random.choice(cities))
+        customers.append(customer(f"C{number:03d}", "", mistyped(name), email, city))
+    data_dir = write_tables(tmp_path, raw_customers=customers)
+
+    records = spelled_records(read_table(spark, data_dir, "raw_customers"))
+    schema = ", ".join(f"{name}_{side} string" for side in "ab" for name in records.columns)
+    likely = {row[:2] for row in rows(likely_matches(frame(schema, [a + b for a, b in combinations(rows(records), 2)])))}
+    listed = {row[:2] for row in rows(customer_fuzzy_match(spark, data_dir))}
+    groups = {row[0]: {row[0]} for row in customers}
+    for a, b in listed:
+        united = groups[a] | groups[b]
+        groups.update(dict.fromkeys(united, united))
+    assert len(likely) > 200 and listed <= likely
+    assert all(b in groups[a] for a, b in likely)

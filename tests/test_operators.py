@@ -16,7 +16,7 @@ from starmill.operators.graph import connected_components
 from starmill.operators.history import aggregate_as_of, diff_snapshots
 from starmill.operators.joins import lookup
 from starmill.operators.keys import add_surrogate_key
-from starmill.operators.linkage import link_equal, link_near
+from starmill.operators.linkage import link_equal, near_spellings
 from starmill.operators.ranking import sample_per_group, top_per_group
 from starmill.operators.sessions import merge_sessions
 from starmill.operators.windows import SlicedWindow
@@ -193,15 +193,16 @@ def test_equal_values_are_linked_as_a_star(frame):
 @pytest.mark.parametrize("typo", ["ariana", "marian", "marianna", "nariana", "mraiana"])
 def test_every_kind_of_typo_is_linked(frame, typo):
     records = frame("id int, name string", [(1, "mariana"), (2, typo), (3, "marcelo"), (4, "mariana")])
-    assert set(rows(link_near(records, "id", "name"))) == {(1, 2)}
+    assert rows(near_spellings(records, "name", 2).where("name_a < name_b")) == [tuple(sorted(["mariana", typo]))]
 
 
-def test_near_links_equal_a_comparison_of_all_pairs(frame):
+@pytest.mark.parametrize(("max_edits", "width"), [(1, 24), (2, 24), (2, 4)])
+def test_near_spellings_equal_a_comparison_of_all_pairs(frame, max_edits, width):
     random = Random(0)
-    names = sorted({"".join(random.choices("abé😀", k=random.randint(1, 5))) for _ in range(150)})
-    variants = [{name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)} for name in names]
-    expected = {(a, b) for a, b in combinations(range(len(names)), 2) if variants[a] & variants[b]}
-    assert set(rows(link_near(frame("id int, name string", [*enumerate(names), (-1, None)]), "id", "name"))) == expected
+    names = sorted({"".join(random.choices("abé😀", k=random.randint(0, 7))) for _ in range(150)})
+    all_pairs = frame("a string, b string", [(a, b) for a in names for b in names])
+    found = near_spellings(frame("name string", [(name,) for name in [*names, None]]), "name", max_edits, width=width)
+    assert rows(found) == rows(all_pairs.where(F.levenshtein("a", "b") <= max_edits))
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

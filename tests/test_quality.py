@@ -33,6 +33,22 @@ def test_foreign_key_samples_the_five_smallest_in_their_own_order(frame):
     assert result.sample_keys == "9, 10, 20, 30, 100"
 
 
+def test_a_grouped_foreign_key_check_lists_passing_groups_too(frame):
+    facts = frame("day int, k int", [(1, 1), (2, 1), (2, 7), (None, 1)])
+    result = checks.foreign_key(facts, "k", frame("k int", [(1,)]), by=["day"])
+    assert rows(result.select("day", "passed", "sample_keys")) == [(1, True, None), (2, False, "7"), (None, True, None)]
+
+
+def test_several_foreign_keys_keep_their_types_and_pass_on_an_empty_table(frame):
+    facts = frame("n int, code string", [(10, "10"), (9, "9"), (1, "1")])
+    parents = {"n": (frame("id long", [(1,)]), "id"), "code": (frame("code string", [("1",), (None,)]), "code")}
+    assert rows(checks.foreign_keys(facts, parents).select("check_name", "sample_keys")) == [
+        ("fk:code->code", "10, 9"),
+        ("fk:n->id", "9, 10"),
+    ]
+    assert rows(checks.foreign_keys(facts.limit(0), parents).select("passed")) == [(True,), (True,)]
+
+
 def test_foreign_keys_are_grouped_before_they_are_joined(spark):
     plan = plan_of(checks.missing_keys(spark.range(10**9), "id", spark.range(3), "id", [F.count("*")]))
     assert plan.index("Join") < plan.index("partial_count")

@@ -7,16 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.plans.etl.lake import etl_full_refresh
 from starmill.quality.gate import QualityError, report
-from starmill.retail.refresh import audited_refresh, export_sources, full_refresh
+from starmill.retail import star as star_module
+from starmill.retail.refresh import audited_refresh, export_sources, extract, full_refresh, source_path
+from starmill.retail.staging import staged_refresh
 from starmill.retail.star import StarSchema, build_star_schema, quality_report, standard_checks
-from starmill.retail.tables import read_sources
+from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, read_sources
 from starmill.retail.warehouse import DAILY_CHANNEL_VIEW, load_warehouse
 from starmill.sources.catalog import Namespace
 from starmill.sources.curated import CuratedZone
+from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import Zones
 from tests.comparison import plan_of, rows
-from tests.made_up import NOON, customer, sale, sources
+from tests.made_up import GOOD_LINE, NOON, customer, sale, sources
 
 SATURDAY_NIGHT = datetime(2025, 3, 8, 23, 59, 59)
 SALES = [sale("V3", quantity=3, discount="1.50"), sale("V2", at=SATURDAY_NIGHT, customer="stranger"), sale("V1")]
@@ -89,8 +93,9 @@ def test_a_delivery_that_would_explode_the_fact_is_refused_without_building_it(s
     many = 10_000
     given = sources(spark, customers=[customer()] * many, sales=[sale(None)] * many)
     given = given._replace(products=given.products.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(many)))))
-    with pytest.raises(QualityError, match=f"sale_id={many**3}$"):
+    with pytest.raises(QualityError, match=f"sale_id={many**3}$") as refusal:
         full_refresh(spark, str(tmp_path), sources=given)
+    assert "fact_sales" not in refusal.value.tables
 
 
 def test_a_dry_run_reports_what_the_checks_find_on_the_whole_fact(spark, odd_dir):
@@ -98,6 +103,57 @@ def test_a_dry_run_reports_what_the_checks_find_on_the_whole_fact(spark, odd_dir
     assert rows(quality_report(given)) == rows(report(standard_checks(build_star_schema(given))))
 
 
+def test_a_dry_run_on_unique_ids_checks_the_real_fact(spark, monkeypatch):
+    build = star_module.build_fact_sales
+    monkeypatch.setattr(star_module, "build_fact_sales", lambda *given: build(*given).withColumn("store_sk", F.lit(99)))
+    assert rows(quality_report(sources(spark)).where("NOT passed").select("check_no")) == [(8,)]
+
+
+def test_the_gate_scans_the_fact_twice(spark, star):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    report(standard_checks(star._replace(fact_sales=star.fact_sales.mapInArrow(count, star.fact_sales.schema)))).collect()
+    assert scanned.value == 2 * star.fact_sales.count()
+
+
+def test_one_large_file_is_split_while_another_keeps_its_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    records = {"sales": [GOOD_LINE] * 300, "customers": ['C1,"Ada\nMay",Brook,,,,,'] * 300}
+    for source, table in SOURCE_TABLES.items():
+        file = Path(source_path(Zones(str(tmp_path)), source))
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join([",".join(SCHEMAS[table].names), *records.get(source, [])]))
+    extracted = extract(session, str(tmp_path))
+    by_task = rows(extracted.sales.groupBy(F.spark_partition_id()).count())
+    assert len(by_task) >= 4 and sum(count for _, count in by_task) == 300
+    assert rows(extracted.customers.groupBy("first_name").count()) == [("Ada\nMay", 300)]
+
+
+def test_the_refresh_job_can_run_twice_on_one_root(spark, odd_but_passing_dir, tmp_path):
+    first, second = (rows(etl_full_refresh(spark, odd_but_passing_dir, str(tmp_path))) for _ in range(2))
+    assert first == second != []
+
+
+def test_a_staged_refresh_accounts_for_every_sale_and_serves_the_view(spark, frame, tmp_path):
+    given = sources(spark, customers=[customer(), customer()], sales=[*SALES, sale(None), sale("V5", at=None)])
+    feed = frame(SCHEMAS["sales_feed"], [(1, NOON, *sale("V1", quantity=2)), (2, NOON, *sale(None))])
+    staged_refresh(spark, str(tmp_path), sources=given, deliveries={"sales": feed}, schema="staged")
+
+    def staged(name: str, *columns: str) -> list[tuple]:
+        return rows(VersionedTable(spark, f"{Zones(str(tmp_path)).staging}/{name}").read().select(*columns))
+
+    assert rows(spark.sql("SELECT sale_sk, sale_id, quantity FROM staged.fact_sales")) == [(1, "V1", 2), (2, "V3", 3)]
+    assert rows(spark.table(f"staged.{DAILY_CHANNEL_VIEW}")) == [(NOON.date(), "Counter", Decimal("48.50"), 5, 2)]
+    assert staged("fact_sales_quarantine", "sale_id", "reasons") == [("V2", "unknown_customer"), ("V5", "no_order_datetime")]
+    assert staged("merged_sales_quarantine", "delivery_id", "reasons") == [(2, "no_sale_id"), (None, "no_sale_id")]
+
+
 def test_the_standard_checks_see_a_damaged_star(star):
     damaged = star._replace(dim_store=star.dim_store.limit(0), dim_date=star.dim_date.union(star.dim_date))
     failed = report(standard_checks(damaged)).where("NOT passed").select("check_no", "check_name", "violations")
@@ -111,7 +167,7 @@ def test_the_warehouse_refuses_a_repeated_primary_key(spark, star, tmp_path):
 
 
 def test_the_warehouse_can_be_loaded_twice_and_answers_from_its_view(spark, star, tmp_path):
-    namespace = Namespace(spark, "test_warehouse", str(tmp_path), buckets=4)
+    namespace = Namespace(spark, "test_warehouse", str(tmp_path))
     load_warehouse(star, namespace)
     rejected = load_warehouse(star, namespace)
 

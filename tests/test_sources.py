@@ -10,13 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.functions.parsing import LocalFormats
 from starmill.quality.constraints import ColumnSpec, TableSpec
+from starmill.sources import curated
 from starmill.sources.catalog import Namespace
 from starmill.sources.commits import CommitLog
 from starmill.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from starmill.sources.curated import CuratedZone
 from starmill.sources.files import Location
-from starmill.sources.scratch import materialize, scratch_scope, shared_folder
+from starmill.sources.scratch import materialize, materialize_outcome, scratch_scope, shared_folder
 from starmill.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows, rows
 
@@ -50,12 +52,25 @@ def test_typed_values_survive_a_csv_round_trip(strained_spark, strained_frame, t
     assert_same_rows(read_csv(strained_spark, str(tmp_path / "values"), table.schema), table)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_columns_are_bound_by_name(read_text, multiline):
     table = read_text("\ufeffprice,note,code\r\n9.5,x,007\r\n,y,NA\r\n", multiline=multiline)
     assert rows(table) == [("007", Decimal("9.50")), ("NA", None)]
 
 
+def test_local_spellings_are_read_only_when_declared(read_text):
+    content = 'at,day,price\n31/01/2026 09:05,31.01.2026,"R$9,5"\n2026-02-01 00:00:01,2026-02-01,1.25\n'
+    ddl = "at timestamp_ntz, day date, price decimal(10,2)"
+    formats = LocalFormats(("dd/MM/yyyy HH:mm", "dd.MM.yyyy"), ",", ("R$",))
+    assert rows(read_text(content, ddl, formats=formats)) == [
+        (datetime(2026, 1, 31, 9, 5), date(2026, 1, 31), Decimal("9.50")),
+        (datetime(2026, 2, 1, 0, 0, 1), date(2026, 2, 1), Decimal("1.25")),
+    ]
+    for text, options in ((content, {}), (content.replace("31/01", "31/02"), {"formats": formats})):
+        with pytest.raises(Exception, match="malformed at"):
+            read_text(text, ddl, **options).collect()
+
+
 def test_types_are_inferred_without_a_schema(read_text):
     assert read_text("n,price\n1,9.5\n", None).dtypes == [("n", "int"), ("price", "double")]
 
@@ -85,6 +100,32 @@ def test_publishing_replaces_a_table_and_leaves_the_rest(spark, tmp_path, file_f
     assert [path.split("/")[-2] for path in zone.superseded_paths()] == ["a"]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_any_reader_finds_exactly_the_current_rows_under_one_name(spark, frame, tmp_path, file_format):
+    zone = CuratedZone(spark, str(tmp_path / "the zone"), f"shelf_{file_format}")
+    zone.publish({"a": spark.range(5)}, file_format)
+    values = [(' "x",\n\\', datetime(2025, 3, 9, 2, 30, 0, 100), JANUARY), ("NA", datetime(2025, 1, 1), None)]
+    zone.publish({"a": frame("name string, at timestamp_ntz, day date", values)}, file_format)
+    assert_same_rows(spark.newSession().sql(f"SELECT * FROM shelf_{file_format}.a"), values)
+
+
+def test_a_single_column_keeps_its_null_and_blank_rows(spark, frame, tmp_path):
+    zone = CuratedZone(spark, str(tmp_path))
+    texts, numbers = frame("v string", [("a",), (None,), ("",), (" ",)]), frame("v int", [(1,), (None,)])
+    zone.publish({"texts": texts, "numbers": numbers})
+    assert rows(zone.read("texts")) == [(" ",), ("a",), (None,), (None,)]
+    assert_same_rows(read_csv(spark, zone.paths()["texts"], texts.schema), zone.read("texts"))
+    assert_same_rows(spark.table(f"{zone.schema}.numbers"), numbers)
+
+
+def test_a_table_that_loses_rows_on_the_way_is_not_released(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(curated, "write_csv", lambda table, path: write_csv(table.where("id > 0"), path))
+    zone = CuratedZone(spark, str(tmp_path))
+    with pytest.raises(OSError, match="2 rows, not 3"):
+        zone.publish({"a": spark.range(3)})
+    assert zone.paths() == {}
+
+
 def test_a_failed_publication_shows_none_of_its_tables(spark, tmp_path):
     zone = CuratedZone(spark, str(tmp_path))
     with pytest.raises(ValueError, match="table name"):
@@ -127,16 +168,20 @@ def test_a_repeated_batch_is_written_once(spark, tmp_path):
         table.append(spark.range(1), batch_id=0)
 
 
-def test_a_hot_partition_or_bucket_is_written_by_several_tasks(spark, tmp_path):
+def test_a_hot_partition_or_bucket_is_written_and_read_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     one_key = session.range(200_000, numPartitions=8).withColumn("key", (F.col("id") < 0).cast("int"))
     table = VersionedTable(session, str(tmp_path / "table"), {"key": F.col("key")})
     table.replace(one_key)
-    namespace = Namespace(session, "hot_bucket", str(tmp_path / "warehouse"), buckets=4)
-    namespace.load(TableSpec("t", "id", (ColumnSpec("id", "bigint"), ColumnSpec("key", "int")), "key"), one_key)
+    namespace = Namespace(session, "hot_bucket", str(tmp_path / "ware house"))
+    namespace.load(TableSpec("t", "id", (ColumnSpec("id", "bigint"), ColumnSpec("key", "int")), "key", 4), one_key)
     assert len(table.read().inputFiles()) >= 4 and len(namespace.read("t").inputFiles()) >= 4
 
+    readers = namespace.read_by_split("t").withColumn("task", F.spark_partition_id()).groupBy("key")
+    assert readers.agg(F.count_distinct("task")).first()[1] >= 4
+    assert [column.name for column in session.catalog.listColumns("hot_bucket.t") if column.isBucket] == ["key"]
+
 
 def test_a_refused_or_mismatched_write_leaves_the_table_as_it_was(spark, tmp_path):
     def refuse(stored):
@@ -160,6 +205,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert Location(spark, lasting).exists() and not Location(spark, passing).exists()
 
 
+def test_only_the_outcome_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3).coalesce(1)))
+        return steps[0].where("id > 0")
+
+    outcome = materialize_outcome(spark, compute)
+    assert not Location(spark, steps[0].inputFiles()[0]).exists() and rows(outcome) == [(1,), (2,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
