@@ -7,8 +7,13 @@ from starmill.llm.documents import BLANKS, document_key, let, text_or_empty, wit
 from starmill.sources.scratch import materialize, materialize_outcome
 
 # A sentence runs to a line break, to . ! or ? before white space, or to their full-width forms. It takes closing
-# quotes and the white space after it along, so the sentences of a text add up to the text.
-SENTENCE = r"""(?!\z)\s*+(?:[^.!?\n。！？]++|[.!?](?!["')\]]*+\s))*+(?:[.!?。！？]["')\]]*+)?\s*+"""
+# quotes and the white space after it along, so the sentences of a text add up to the text. Within a line, scraps of
+# up to twelve characters, such as "Dr." or "Yes!", belong to the sentence after them.
+SENTENCE = (
+    r"(?!\z)\s*+(?:[^.!?\n]{0,12}+[.!?]++ ++)*+"
+    r"""(?:[^.!?\n。！？]++|[.!?](?!["')\]]*+\s))*+"""
+    r"""(?:[.!?。！？]["')\]]*+)?\s*+"""
+)
 
 _FINGERPRINT = ["high", "low"]
 
