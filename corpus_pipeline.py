@@ -28,7 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, drop documents with nothing else to them, and bring ``n_chars`` up to date."""
+    """Remove lines that repeat earlier ones, drop documents with nothing else to them, and renew ``n_chars``."""
     cleaned = dedup_lines(_wrapped(docs, without="text")).where((F.col("n_removed") == 0) | (F.col("n_original") > 0))
     renewed = {"text": F.col("text"), "n_chars": F.length("text")}
     return cleaned.select(
@@ -73,4 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame, without: str | None = None) -> DataFrame:
     """The id and text, beside the whole ``row`` in a struct, where no column of an operator can replace its fields."""
-    return docs.select("doc_id", "text", F.struct(*(quoted(name) for name in docs.columns if name != without)).alias("row"))
+    row = F.struct(*(quoted(name) for name in docs.columns if name != without))
+    return docs.select("doc_id", "text", row.alias("row"))

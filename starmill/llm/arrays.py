@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 
 from starmill.llm.documents import text_or_empty
 
+# Spreads bits upwards in a multiplicative hash: 2**64 divided by the golden ratio.
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def per_text(prepare: Callable[[], Callable[[str], object]], result_type: str) -> Column:
     """Apply a function to each row's text, in Arrow batches. ``prepare`` makes the function, once per task.

@@ -45,7 +45,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = unique_name("result")
-    rows = rows.withColumn(name, result)
+    # Out of a generator, the struct is computed once. A projection would be copied into every filter on its fields.
+    rows = rows.withColumn(name, F.explode(F.array(result)))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

@@ -5,8 +5,6 @@ those prefix tokens. Length and positional filters prune the join, and a suffix
 comparison of each remaining pair. Equal sets are folded into one beforehand.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,10 +16,13 @@ from starmill.operators.graph import connected_components
 from starmill.sources.files import unique_name
 from starmill.sources.scratch import materialize, materialize_outcome
 
+BLOCK_BYTES = 4 << 20
 SUFFIX_FILTER_DEPTH = 2
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = 4 << 20) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add ``n_shingles``, and ``component_id``: the smallest ``doc_id`` that links lead to, the row's own included.
 
     A text's set holds its distinct runs of ``words`` words, split at ASCII white space and with A to Z lower-cased.
@@ -31,14 +32,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, bl
     """
 
     def result(group: Column) -> Column:
-        smallest = F.nullif(group["first"]["id"], F.lit(LAST_ID))
-        return F.struct(group["size"].cast("long").alias("n_shingles"), smallest.alias("component_id"))
+        return F.struct(group["size"].cast("long").alias("n_shingles"), _id_of(group["first"]).alias("component_id"))
 
     groups = _groups(docs, words, percent, block_bytes)
     return with_findings(docs, groups.select("doc", F.struct("size", "first")), result)
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = 4 << 20) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, the first. Of repeated rows, one stays."""
     key = unique_name("key")
     firsts = _groups(docs, words, percent, block_bytes).where(F.col("doc") == F.col("first"))
@@ -46,24 +48,51 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, blo
     return kept.dropDuplicates([key]).drop(key)
 
 
-def _groups(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
-    """Each distinct ``doc`` with the ``size`` of its set and the ``first`` document of its group."""
+def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The links of ``near_duplicate_groups`` themselves, as ``doc_id_a``, a later ``doc_id_b`` and their ``jaccard``.
+
+    Of documents with equal sets, the first stands for all: it is paired with each of the others, and with the first
+    of every similar set. A large group of near copies has quadratically many links, so prefer the groups for those.
+    """
+
+    def compute() -> DataFrame:
+        rows, sets = _rows_and_sets(docs, words, percent, block_bytes)
+        postings = _prefix_postings(sets, percent).select("token", "own.*")
+        links = _links(materialize(_pairs_apart(_labelled(postings, []), percent)), sets, percent)
+        for end in ("a", "b"):
+            links = links.join(sets.select("set", "doc").toDF(end, f"doc_{end}"), end)
+        copies = rows.join(sets.select("set", F.col("doc").alias("first")), "set").where("doc != first")
+        pairs = links.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), "jaccard")
+        pairs = pairs.union(copies.select("first", "doc", F.lit(1.0)).distinct())
+        return pairs.select(*(_id_of(F.col(end)).alias(f"doc_id_{end}") for end in ("a", "b")), "jaccard")
+
+    return materialize_outcome(docs.sparkSession, compute)
+
+
+def _id_of(key: Column) -> Column:
+    return F.nullif(key["id"], F.lit(LAST_ID))
+
+
+def _rows_and_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ordered set of every row, and the distinct sets that may have links, each with its first ``doc``."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent from 1 to 100")
-    spark = docs.sparkSession
+    rows = materialize_outcome(docs.sparkSession, lambda: ordered_shingle_sets(docs, words, percent, block_bytes))
+    by_set = rows.where(F.col("set").isNotNull()).groupBy("set", "size")
+    return rows, materialize(by_set.agg(F.min("doc").alias("doc"), F.first("shared").alias("shared")))
+
+
+def _groups(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
+    """Each distinct ``doc`` with the ``size`` of its set and the ``first`` document of its group."""
 
     def compute() -> DataFrame:
-        rows = materialize_outcome(spark, lambda: ordered_shingle_sets(docs, words, percent, block_bytes))
-        linkable = rows.where(F.col("set").isNotNull())
-        sets = materialize(
-            linkable.groupBy("set", "size").agg(F.min("doc").alias("doc"), F.first("shared").alias("shared"))
-        )
+        rows, sets = _rows_and_sets(docs, words, percent, block_bytes)
         labelled = materialize(_labelled(sets.select("set", "doc"), _merges(sets, percent)))
         firsts = materialize(labelled.groupBy("label").agg(F.min("doc").alias("first")))
-        grouped = linkable.join(labelled.drop("doc").join(firsts, "label"), "set").select("doc", "size", "first")
+        grouped = rows.join(labelled.drop("doc").join(firsts, "label"), "set").select("doc", "size", "first")
         return grouped.union(rows.where(F.col("set").isNull()).select("doc", "size", "doc")).distinct()
 
-    return materialize_outcome(spark, compute)
+    return materialize_outcome(docs.sparkSession, compute)
 
 
 def _merges(sets: DataFrame, percent: int) -> list[DataFrame]:
@@ -85,7 +114,7 @@ def _merges(sets: DataFrame, percent: int) -> list[DataFrame]:
     open_pairs = _pairs_apart(materialize(remaining), percent).join(pivot_pairs, ["a", "b"], "left_anti")
     links = _links(materialize(open_pairs), sets, percent)
     for end in ("a", "b"):
-        links = _labelled(links.withColumnRenamed(end, "set"), [first_merge]).withColumnRenamed("label", end).drop("set")
+        links = _labelled(links, [first_merge], end).drop(end).withColumnRenamed("label", end)
     return [first_merge, _components(links)]
 
 
@@ -119,39 +148,43 @@ def _pairs_apart(postings: DataFrame, percent: int) -> DataFrame:
     One set of such a pair lies outside the token's largest group. The filters depend on size and reach alone, so
     they are applied to whole cells of postings, and an outsider never meets the sets that it cannot match.
     """
-    sizes = postings.groupBy("token", "label").count()
-    largest = sizes.groupBy("token").agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("groups"))
-    mixed = materialize(postings.join(materialize(largest.where(F.col("groups") > 1)), "token"))
+    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
+    tokens = postings.groupBy("token", "label").count().groupBy("token").agg(largest, F.count("*").alias("groups"))
+    mixed = materialize(postings.join(materialize(tokens.where(F.col("groups") > 1)), "token"))
     posting, cell = F.struct("reach", "size", "set", "label"), F.struct("reach", "size").alias("cell")
-    outsiders = mixed.where(F.col("label") != F.col("largest")).select("token", posting.alias("own"))
-    reachable = outsiders.join(mixed.select("token", cell).distinct(), "token").where(_passes_filters("own", "cell", percent))
-    met = reachable.join(mixed.select("token", cell, posting.alias("other")), ["token", "cell"])
+    met = (
+        mixed.where(F.col("label") != F.col("largest"))
+        .select("token", posting.alias("own"))
+        .join(mixed.select("token", cell).distinct(), "token")
+        .where(_passes_filters("own", "cell", percent))
+        .join(mixed.select("token", cell, posting.alias("other")), ["token", "cell"])
+    )
     return _pairs(met.where(F.col("own.label") != F.col("other.label")))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough."""
+    """The pairs that are similar enough, with their ``jaccard`` similarity."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select("set", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"), end)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = [
-                overlaps(one.values.to_numpy(), other.values.to_numpy(), needed)
-                for one, other, needed in zip(batch["a_shared"], batch["b_shared"], batch["needed"].to_pylist())
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    @F.arrow_udf("long")
+    def overlaps(ones: pa.Array, others: pa.Array, needed: pa.Array) -> pa.Array:
+        tokens = ((row.values.to_numpy() for row in side) for side in (ones, others))
+        return pa.array(map(overlap, *tokens, needed.to_pylist()), pa.int64())
 
-    needed = F.ceil((F.col("a_size").cast("long") + F.col("b_size")) * percent / (100 + percent)).alias("needed")
-    return pairs.select("a", "b", "a_shared", "b_shared", needed).mapInArrow(verify, "a binary, b binary")
+    total = F.col("a_size").cast("long") + F.col("b_size")
+    needed = F.ceil(total * percent / (100 + percent))
+    compared = pairs.withColumn("common", overlaps.asNondeterministic()("a_shared", "b_shared", needed))
+    common = F.col("common")
+    return compared.where(common >= needed).select("a", "b", (common / (total - common)).alias("jaccard"))
 
 
-def overlaps(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
-    """Whether two ascending arrays of distinct tokens have at least ``needed`` in common."""
+def overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int:
+    """How many tokens two ascending arrays share, or 0 if the suffix filter shows that it is less than ``needed``."""
     if len(one) + len(other) - _least_difference(one, other, SUFFIX_FILTER_DEPTH) < 2 * needed:
-        return False
+        return 0
     merged = np.sort(np.concatenate([one, other]), kind="stable")
-    return bool(np.count_nonzero(merged[1:] == merged[:-1]) >= needed)
+    return np.count_nonzero(merged[1:] == merged[:-1])
 
 
 def _least_difference(one: np.ndarray, other: np.ndarray, depth: int) -> int:
@@ -169,9 +202,9 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize_outcome(links.sparkSession, lambda: connected_components(links).select("node", "component"))
 
 
-def _labelled(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """Add the ``label`` that the merges give each row's ``set``."""
-    rows = rows.withColumn("label", F.col("set"))
+def _labelled(rows: DataFrame, merges: list[DataFrame], column: str = "set") -> DataFrame:
+    """Add the ``label`` that the merges give each row's set."""
+    rows = rows.withColumn("label", F.col(column))
     for merge in merges:
         merged = rows.join(merge.withColumnRenamed("node", "label"), "label", "left")
         rows = merged.withColumn("label", F.coalesce("component", "label")).drop("component")

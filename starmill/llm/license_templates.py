@@ -80,5 +80,7 @@ WORDINGS = {
 }
 
 TEMPLATES = [
-    (name, wording) for name, wordings in WORDINGS.items() for wording in [f"SPDX-License-Identifier: {name}", *wordings]
+    (name, wording)
+    for name, wordings in WORDINGS.items()
+    for wording in [f"SPDX-License-Identifier: {name}", *wordings]
 ]

@@ -72,7 +72,7 @@ def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: flo
     """Each file's best match. A header that a million files carry is compared once."""
     passages = materialize(_passages(files).withColumn("item", F.xxhash64("text")))
     similar = _similarities(passages.select("item", "text").distinct(), templates)
-    matched = passages.select("file", "item").join(materialize(similar.where(F.col("cosine") >= min_similarity)), "item")
+    matched = passages.join(materialize(similar.where(F.col("cosine") >= min_similarity)), "item")
     ranked = F.struct(F.col("license") == RESERVED, _match(F.col("cosine"), F.col("license")).alias("match"))
     return matched.groupBy("file").agg(F.min(ranked)["match"].alias("stated"))
 
@@ -86,14 +86,16 @@ def _passages(files: DataFrame) -> DataFrame:
     lines, paragraphs = (F.filter(F.split("text", separator), has_cue) for separator in ("\n", BLANK_LINE))
     headers = let(paragraphs, lambda found: F.array_append(found, F.array_join(found, "\n")))
     passages = F.concat(lines, headers, F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    return files.select("file", F.explode(F.when(has_cue(F.col("text")), F.array_distinct(F.array_compact(passages)))).alias("text"))
+    cued = files.where(has_cue(F.col("text")))
+    return cued.select("file", F.explode(F.array_distinct(F.array_compact(passages))).alias("text"))
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """The damped frequency of each word and pair of words per ``item``."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda first, second: F.concat(first, F.lit(" "), second))
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
         return F.concat(words, F.array_compact(pairs))
 
     terms = texts.select("item", F.explode(let(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0), with_pairs)))
@@ -112,7 +114,8 @@ def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     by_term, by_template = Window.partitionBy("term"), Window.partitionBy("item")
     rarity = 1 + F.log(licenses / F.size(F.collect_set("item.license").over(by_term)))
     weight = F.col("frequency") * F.coalesce("rarity", F.lit(1.0))
-    posting = F.struct(F.col("item").alias("template"), (weight / F.sqrt(F.sum(weight**2).over(by_template))).alias("unit"))
+    unit_weight = weight / F.sqrt(F.sum(weight**2).over(by_template))
+    posting = F.struct(F.col("item").alias("template"), unit_weight.alias("unit"))
     index = (
         _term_frequencies(templates)
         .withColumn("rarity", rarity)
@@ -125,7 +128,8 @@ def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     norms = weighted.groupBy("item").agg(F.sqrt(F.sum(weight**2)).alias("norm"))
     products = weighted.select("item", weight.alias("weight"), F.inline("postings"))
     dots = products.groupBy("item", "template").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
-    return dots.join(norms.hint("merge"), "item").select("item", "template.license", (F.col("dot") / F.col("norm")).alias("cosine"))
+    cosine = (F.col("dot") / F.col("norm")).alias("cosine")
+    return dots.join(norms.hint("merge"), "item").select("item", "template.license", cosine)
 
 
 def _inherited_licenses(listing: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd:
     if min_chars <= 2 * max_edits:
         raise ValueError("min_chars must be more than twice max_edits")
     originals = materialize_outcome(docs.sparkSession, lambda: _original_lines(docs, max_edits, min_chars, crowd))
-    return with_findings(docs, originals, lambda places: let(_lines(), lambda lines: _rebuilt(lines, places, min_chars)))
+    return with_findings(docs, originals, lambda places: let(_lines(), lambda own: _rebuilt(own, places, min_chars)))
 
 
 def _lines() -> Column:

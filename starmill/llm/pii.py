@@ -8,8 +8,8 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, groupby, islice
-from operator import add
+from itertools import accumulate, groupby, islice, pairwise
+from operator import add, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import per_text
 from starmill.llm.documents import with_fields
 from starmill.llm.pii_rules import RULE_KINDS, Span, digits_of, is_ip_address, luhn_sum, rule_spans
-from starmill.llm.semi_crf import Lattice, SemiMarkovModel, fit_semi_markov
+from starmill.llm.semi_crf import Segment, SemiMarkovModel, fit_semi_markov
 
 KINDS = (*RULE_KINDS, "national_id", "secret")
 SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
@@ -30,7 +30,17 @@ CONTEXT_CHARS = 200
 # Every entity holds a clue: a digit, a plain or disguised at sign, a key prefix, or the first letter of a value that
 # is assigned. Text away from all clues has only one segmentation, so it needs no decoding.
 CLUE = re.compile(r"""[0-9@\[(A=:](?:(?<=[0-9@])|(?<=[\[(])at[\])]|(?<=A)KIA|(?<=[=:]) ?["']?(\w))""")
-TOKEN = re.compile(r"""[\[(]\w{1,4}[\])]|[\w+@](?:[\w%+@/-]|\[(?:\.|at)\]|\.(?=\w)|(?<=[0-9a-f])::?(?=[0-9a-f]{1,4}\b))*|\S""")
+TOKEN = re.compile(
+    r"""
+    [\[(] \w{1,4} [\])]                             # a disguise, such as [at]
+    | [\w+@] (?:
+        [\w%+@/-] | \[(?:\.|at)\] | \.(?=\w)        # a word, with what addresses and numbers hold inside
+        | (?<=[0-9a-f]) ::? (?=[0-9a-f]{1,4}\b)     # the colons of an IPv6 address
+    )*+
+    | \S
+    """,
+    re.VERBOSE,
+)
 SHAPES = [(re.compile(r"[^\W\dA-Z_]"), "a"), (re.compile("[A-Z]"), "A"), (re.compile(r"\d"), "9")]
 ALPHANUMERIC = re.compile(r"[^\W_]+")
 
@@ -40,12 +50,11 @@ def fit_pii_model(examples: Iterable[tuple[str, Sequence[Span]]], max_examples:
 
     A true span that is no candidate, since it lacks a clue or splits a token, is ignored.
     """
-    labelled = []
-    for text, spans in islice(examples, max_examples):
-        labels = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}
-        for stretch in _stretches(text):
-            segments = {stretch.characters(*segment): segment for segment in stretch.lattice.candidates}
-            labelled.append((stretch.lattice, {segments[span]: labels[span] for span in labels if span in segments}))
+    labelled = [
+        (stretch, stretch.entities(spans))
+        for text, spans in islice(examples, max_examples)
+        for stretch in _stretches(text)
+    ]
     return fit_semi_markov(labelled, len(KINDS) + 1)
 
 
@@ -79,7 +88,7 @@ def redacted(text: Column, spans: Column) -> Column:
 def model_spans(text: str, model: SemiMarkovModel) -> Iterator[Span]:
     """The entities of the text's best segmentation."""
     for stretch in _stretches(text):
-        for segment, label in model.decode(stretch.lattice).items():
+        for segment, label in model.decode(stretch).items():
             yield Span(KINDS[label - 1], *stretch.characters(*segment))
 
 
@@ -94,46 +103,6 @@ def _all_spans(text: str, model: SemiMarkovModel) -> list[tuple[str, int, int, b
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-class _Stretch(NamedTuple):
-    """The tokens around a cluster of clues."""
-
-    tokens: list[re.Match]
-    lattice: Lattice
-
-    def characters(self, start: int, end: int) -> tuple[int, int]:
-        """Where a segment of tokens lies in the text."""
-        return self.tokens[start].start(), self.tokens[end - 1].end()
-
-
-def _stretches(text: str) -> Iterator[_Stretch]:
-    clues = []
-    for clue in CLUE.finditer(text):
-        if clues and clue.end() - clues[-1] > 2 * CONTEXT_CHARS:
-            yield _stretch(text, clues)
-            clues = []
-        clues.append(clue.end())
-    if clues:
-        yield _stretch(text, clues)
-
-
-def _stretch(text: str, clue_ends: list[int]) -> _Stretch:
-    tokens = list(TOKEN.finditer(text, max(clue_ends[0] - CONTEXT_CHARS, 0), clue_ends[-1] + CONTEXT_CHARS))
-    token_ends = [token.end() for token in tokens]
-    holders = {bisect_left(token_ends, end) for end in clue_ends}
-    first = max(min(holders) - MAX_ENTITY_TOKENS - CONTEXT_TOKENS + 1, 0)
-    tokens = tokens[first : max(holders) + MAX_ENTITY_TOKENS + 1]
-    clues_before = [0, *accumulate(first + place in holders for place in range(len(tokens)))]
-    described = [_describe(token[0]) for token in tokens]
-    gaps = ["", *(" " * (before.end() < after.start()) for before, after in zip(tokens, tokens[1:]))]
-    candidates = {
-        (start, end): _features(described, gaps, start, end)
-        for start in range(len(tokens))
-        for end in range(start + 1, min(start + MAX_ENTITY_TOKENS, len(tokens)) + 1)
-        if clues_before[end] > clues_before[start]
-    }
-    return _Stretch(tokens, Lattice(len(tokens), candidates))
-
-
 class _Token(NamedTuple):
     """A token in lower case, and ever coarser views of it: ``Ab12-x`` is ``Aa99-a``, ``Aa9-a`` and ``x-x``."""
 
@@ -141,7 +110,6 @@ class _Token(NamedTuple):
     shape: str
     brief: str
     skeleton: str
-    digits: str
 
 
 def _describe(token: str) -> _Token:
@@ -149,30 +117,72 @@ def _describe(token: str) -> _Token:
     for pattern, symbol in SHAPES:
         shape = pattern.sub(symbol, shape)
     brief = "".join(symbol for symbol, _ in groupby(shape))
-    return _Token(token.lower(), shape, brief, ALPHANUMERIC.sub("x", brief), digits_of(token))
-
-
-def _features(tokens: list[_Token], gaps: list[str], start: int, end: int) -> list[str]:
-    """What a candidate looks like as a whole, and what stands around it."""
-    inside = tokens[start:end]
-    joints = ["", *gaps[start + 1 : end]]
-    text, shape, brief, skeleton = ("".join(map(add, joints, view)) for view in list(zip(*inside))[:4])
-    digits = "".join(token.digits for token in inside)
-    alphabet = "".join(symbol for symbol in "aA9" if symbol in brief)
-    size = min(len(text) // 4, 12)
-    features = [
-        "bias",
-        f"skeleton {skeleton} {alphabet}",
-        f"size {end - start} {size} {alphabet}",
-        f"first {inside[0].brief[:4]}",
-        f"last {inside[-1].brief[-4:]}",
-        f"prefix {text[:3]} {end - start}",
-        f"suffix {text[-3:]}",
-        f"after {gaps[end]}{tokens[end].brief[:3]}" if end < len(tokens) else "after",
-        f"before {tokens[start - 1].brief[-3:]}{gaps[start]}" if start else "before",
-    ]
-    if alphabet == "9":
-        features += [f"shape {shape}", f"digits {len(digits)} {len(digits) > 12 and luhn_sum(digits) == 0}"]
-        features += [f"address {skeleton} {is_ip_address(text)}"]
-    cues = tokens[max(start - CONTEXT_TOKENS, 0) : start]
-    return features + [f"cue {cue.text} {alphabet == 'a'} {end - start == 1}" for cue in cues]
+    return _Token(token.lower(), shape, brief, ALPHANUMERIC.sub("x", brief))
+
+
+class _Stretch:
+    """The tokens around a cluster of clues, as a lattice."""
+
+    def __init__(self, text: str, clue_ends: Sequence[int]) -> None:
+        around = TOKEN.finditer(text, max(clue_ends[0] - CONTEXT_CHARS, 0), clue_ends[-1] + CONTEXT_CHARS)
+        places = [token.span() for token in around]
+        holders = {bisect_left(places, end, key=itemgetter(1)) for end in clue_ends}
+        first = max(min(holders) - MAX_ENTITY_TOKENS - CONTEXT_TOKENS + 1, 0)
+        self._places = places[first : max(holders) + MAX_ENTITY_TOKENS + 1]
+        self.length = len(self._places)
+        self._clues_before = [0, *accumulate(first + number in holders for number in range(self.length))]
+        self._tokens = [_describe(text[start:end]) for start, end in self._places]
+        self._gaps = ["", *(" " * (end < start) for (_, end), (start, _) in pairwise(self._places))]
+
+    def characters(self, start: int, end: int) -> tuple[int, int]:
+        """Where a segment of tokens lies in the text."""
+        return self._places[start][0], self._places[end - 1][1]
+
+    def entities(self, spans: Iterable[Span]) -> dict[Segment, int]:
+        """The candidates that are among the spans, with their labels."""
+        labels = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans}
+        candidates = ((start, end) for end in range(1, self.length + 1) for start in self.starts(end))
+        return {segment: label for segment in candidates if (label := labels.get(self.characters(*segment)))}
+
+    def starts(self, end: int) -> list[int]:
+        """A candidate is short enough and holds a clue."""
+        within_reach = range(max(end - MAX_ENTITY_TOKENS, 0), end)
+        return [start for start in within_reach if self._clues_before[start] < self._clues_before[end]]
+
+    def features(self, start: int, end: int) -> list[str]:
+        """What a candidate looks like as a whole, and what stands around it."""
+        tokens, gaps = self._tokens, self._gaps
+        inside, joints = tokens[start:end], ["", *gaps[start + 1 : end]]
+        text, shape, brief, skeleton = ("".join(map(add, joints, view)) for view in zip(*inside))
+        alphabet = "".join(symbol for symbol in "aA9" if symbol in brief)
+        features = [
+            "bias",
+            f"skeleton {skeleton} {alphabet}",
+            f"size {end - start} {min(len(text) // 4, 12)} {alphabet}",
+            f"first {inside[0].brief[:4]}",
+            f"last {inside[-1].brief[-4:]}",
+            f"prefix {text[:3]} {end - start}",
+            f"suffix {text[-3:]}",
+            f"after {gaps[end]}{tokens[end].brief[:3]}" if end < self.length else "after",
+            f"before {tokens[start - 1].brief[-3:]}{gaps[start]}" if start else "before",
+        ]
+        if alphabet == "9":
+            digits = digits_of(text)
+            features += [
+                f"shape {shape}",
+                f"digits {len(digits)} {len(digits) > 12 and luhn_sum(digits) == 0}",
+                f"address {skeleton} {is_ip_address(text)}",
+            ]
+        cues = tokens[max(start - CONTEXT_TOKENS, 0) : start]
+        return features + [f"cue {cue.text} {alphabet == 'a'} {end - start == 1}" for cue in cues]
+
+
+def _stretches(text: str) -> Iterator[_Stretch]:
+    clue_ends = []
+    for clue in CLUE.finditer(text):
+        if clue_ends and clue.end() - clue_ends[-1] > 2 * CONTEXT_CHARS:
+            yield _Stretch(text, clue_ends)
+            clue_ends = []
+        clue_ends.append(clue.end())
+    if clue_ends:
+        yield _Stretch(text, clue_ends)

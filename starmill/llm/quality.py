@@ -48,7 +48,8 @@ def fit_quality_model(
     """Count the raw multinomial on all documents and the trusted one on those listed, in one pass.
 
     Args:
-        docs: The raw corpus. Repeated rows count each time.
+        docs: The raw corpus. Repeated rows and copies count each time, so a text that floods the corpus but is
+            absent from the trusted documents scores low.
         trusted_ids: A ``doc_id`` column that names known good documents. Nulls and repeats are ignored. With no
             trusted text all weights are 0, so that only the fixed rules reject anything.
         buckets: The size of both multinomials, which bounds what reaches the Spark driver.

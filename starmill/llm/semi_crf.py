@@ -8,7 +8,7 @@ of the transitions between neighbouring labels.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Protocol
 
 import numpy as np
 
@@ -17,11 +17,16 @@ OUTSIDE = 0
 Segment = tuple[int, int]
 
 
-class Lattice(NamedTuple):
-    """A sequence's length in tokens, and the features of each segment ``(start, end)`` that could be an entity."""
+class Lattice(Protocol):
+    """The ways in which a sequence of ``length`` tokens could hold entities. Features are made as they are needed."""
 
     length: int
-    candidates: Mapping[Segment, Sequence[str]]
+
+    def starts(self, end: int) -> Sequence[int]:
+        """Where the candidate segments start that end before this token."""
+
+    def features(self, start: int, end: int) -> Sequence[str]:
+        """The features of a candidate."""
 
 
 @dataclass(frozen=True)
@@ -40,22 +45,20 @@ class SemiMarkovModel:
 
     def decode(self, lattice: Lattice) -> dict[Segment, int]:
         """The entities of the best segmentation. One dynamic programme chooses their boundaries and labels."""
-        labels = len(self.transitions)
-        skip = np.where(np.arange(labels) == OUTSIDE, 0.0, -np.inf)
-        endings = {end: [(end - 1, skip)] for end in range(1, lattice.length + 1)}
-        for (start, end), features in lattice.candidates.items():
-            endings[end].append((start, self.scores(features)))
-
-        best, entering, choice = [skip], [], [None]
+        skip = np.where(np.arange(len(self.transitions)) == OUTSIDE, 0.0, -np.inf)
+        best, entering = np.zeros((2, lattice.length + 1, len(skip)))
+        best_start = np.zeros(best.shape, np.int32)
+        best[0] = skip
         for end in range(1, lattice.length + 1):
-            entering.append((best[-1][:, None] + self.transitions).max(axis=0))
-            options = np.array([entering[start] + scores for start, scores in endings[end]])
-            best.append(options.max(axis=0))
-            choice.append(options.argmax(axis=0))
+            entering[end - 1] = (best[end - 1, :, None] + self.transitions).max(axis=0)
+            starts = np.array([end - 1, *lattice.starts(end)])
+            scores = [skip, *(self.scores(lattice.features(start, end)) for start in lattice.starts(end))]
+            options = entering[starts] + scores
+            best[end], best_start[end] = options.max(axis=0), starts[options.argmax(axis=0)]
 
         entities, end, label = {}, lattice.length, int(best[-1].argmax())
         while end:
-            start = endings[end][choice[end][label]][0]
+            start = int(best_start[end, label])
             if label != OUTSIDE:
                 entities[start, end] = label
             end, label = start, int((best[start] + self.transitions[:, label]).argmax())
@@ -85,8 +88,8 @@ class _TrainingSet:
         segments, uses = [], []
         self._true_transitions = np.zeros((labels, labels))
         for example, (lattice, entities) in enumerate(examples):
-            for segment, features in lattice.candidates.items():
-                uses += [(len(segments), numbers[name]) for name in features]
+            for segment in ((start, end) for end in range(1, lattice.length + 1) for start in lattice.starts(end)):
+                uses += [(len(segments), numbers[name]) for name in lattice.features(*segment)]
                 segments.append((example, *segment, entities.get(segment, OUTSIDE)))
             self._count_transitions(lattice.length, entities)
         self.features = dict(numbers)

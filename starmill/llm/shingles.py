@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from starmill.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, value_counts
+from starmill.llm.arrays import ODD_MULTIPLIER, binary_array, flat_bytes, list_array, offsets_of, value_counts
 from starmill.llm.blocks import (
     QUESTIONS,
     block_row,
@@ -32,7 +32,6 @@ CLASSES_PER_DOUBLING = 4
 TOP_CLASS = 127
 # Shingles are counted in 2**32 slots a shard. Two that share a slot seem more frequent, which costs only time.
 SLOT_BITS = 32
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ordered_shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:

@@ -6,15 +6,15 @@ cut into fragments of windows with one anchor, and fragments dealt into buckets
 Within a bucket, shards are transformed by separate tasks, and another merges them and reads off the repeats.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import flat_bytes, list_array, portions, run_starts
+from starmill.llm.anchors import MIN_WIDTH, anchored_fragments
+from starmill.llm.arrays import flat_bytes, list_array, run_starts
 from starmill.llm.blocks import pack_numbers, unpack_numbers
 from starmill.llm.bwt import SYMBOL_TYPE, merge, transform
 from starmill.llm.documents import digest, let, text_or_empty, with_findings
@@ -22,10 +22,10 @@ from starmill.sources.scratch import materialize, materialize_outcome
 
 RANGES = "array<struct<start: int, end: int>>"
 
+# Anchors take a sixth of a window, then half of it where that is crowded, and at last all of it.
+ANCHOR_SHARES = (6, 2, 1)
 SHARDS_PER_BUCKET = 2
-PORTION_BYTES = 1 << 16
 POSITION_BITS = 32
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def dedup_substrings(docs: DataFrame, length: int = 200, shard_bytes: int = 40_000, crowd: int = 1000) -> DataFrame:
@@ -43,11 +43,11 @@ def dedup_substrings(docs: DataFrame, length: int = 200, shard_bytes: int = 40_0
         crowd: Distinct fragments with one anchor are routed again, by a longer anchor, if there are more of them.
             It bounds the size of a bucket and never changes results.
     """
-    if length < 8:
-        raise ValueError("length must be 8 or more")
+    if length < MIN_WIDTH:
+        raise ValueError(f"length must be {MIN_WIDTH} or more")
     data = text_or_empty().cast("binary")
     key = digest(F.concat_ws(":", "doc_id", F.xxhash64(data)))
-    widths = sorted({max(length // 6, 8), max(length // 2, 8), length})
+    widths = sorted({max(length // share, MIN_WIDTH) for share in ANCHOR_SHARES})
     strings = docs.select(key.alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
     found = materialize_outcome(docs.sparkSession, lambda: _repeats(strings, length, widths, shard_bytes, crowd))
 
@@ -58,13 +58,17 @@ def dedup_substrings(docs: DataFrame, length: int = 200, shard_bytes: int = 40_0
             F.array_append(spans["start"], F.length(data)),
             lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")),
         )
-        # Joined as strings, which Spark does in one copy and without looking at the bytes.
-        kept = let(data, lambda own: F.transform(gaps, lambda gap: own.substr(gap["start"] + 1, gap["size"]).cast("string")))
+
+        def pieces(own: Column) -> Column:
+            return F.transform(gaps, lambda gap: own.substr(gap["start"] + 1, gap["size"]).cast("string"))
+
+        removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
         return F.struct(
             F.length(data).cast("long").alias("n_bytes"),
-            F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+            removed.alias("n_removed"),
             spans.alias("spans"),
-            F.array_join(kept, "").cast("binary").alias("kept"),
+            # Joined as strings, which Spark does in one copy and without looking at the bytes.
+            F.array_join(let(data, pieces), "").cast("binary").alias("kept"),
         )
 
     return with_findings(docs, found, result, key)
@@ -77,7 +81,7 @@ def _repeats(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes
     execution is free to split the rows of a hot anchor or fragment over tasks.
     """
     spark = strings.sparkSession
-    placed = materialize_outcome(spark, lambda: _fragments(strings, length, widths[0]))
+    placed = materialize_outcome(spark, lambda: anchored_fragments(strings, length, widths[0]))
 
     def repeats_by_fragment() -> DataFrame:
         fragments = materialize(placed.groupBy("anchor", "key", "data").agg(F.sum("copies").alias("copies")))
@@ -88,9 +92,10 @@ def _repeats(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes
         rerouted = _repeats(marked.where(F.col("count").isNotNull()), length, widths[1:], shard_bytes, crowd)
         return _repeats_in_buckets(marked.where(F.col("count").isNull()), length, shard_bytes).union(rerouted)
 
-    found = placed.join(materialize_outcome(spark, repeats_by_fragment), "key").select("owner", "at", F.inline("ranges"))
+    found = placed.join(materialize_outcome(spark, repeats_by_fragment), "key")
     shifted = F.struct(*((F.col(edge) + F.col("at")).alias(edge) for edge in ("start", "end")))
-    return found.groupBy(F.col("owner").alias("key")).agg(let(F.sort_array(F.collect_set(shifted)), _united).alias("ranges"))
+    by_owner = found.select("owner", "at", F.inline("ranges")).groupBy(F.col("owner").alias("key"))
+    return by_owner.agg(let(F.sort_array(F.collect_set(shifted)), _united).alias("ranges"))
 
 
 def _united(ranges: Column) -> Column:
@@ -105,80 +110,8 @@ def _united(ranges: Column) -> Column:
     return let(F.array(ranges["start"], F.sort_array(ranges["end"])), unite)
 
 
-def _fragments(strings: DataFrame, length: int, width: int) -> DataFrame:
-    """The fragments whose anchor occurs twice, each with its ``owner`` and its place ``at`` there.
-
-    No other fragment can hold a repeat.
-    """
-    strings = strings.select("key", "data", "copies")
-    runs = strings.mapInArrow(partial(_anchor_runs, length, width), "key binary, anchor long, at int, size int, count long")
-    runs = materialize(runs)
-    shared = materialize(runs.groupBy("anchor").agg(F.sum("count").alias("total")).where(F.col("total") > 1))
-    wanted = runs.join(shared, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "at", "size")).alias("runs"))
-
-    def cut(data: Column) -> Column:
-        return F.transform("runs", lambda run: run.withField("data", data.substr(run["at"] + 1, run["size"])))
-
-    cuts = let(F.col("data"), cut)
-    fragments = strings.join(wanted.hint("merge"), "key").select(F.col("key").alias("owner"), "copies", F.inline(cuts))
-    return fragments.withColumn("key", digest("data")).drop("size")
-
-
-def _anchor_runs(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of consecutive windows with one anchor, and the ``count`` of places at which that anchor stands."""
-    choices = length - width + 1
-    for batch in batches:
-        for portion in portions(flat_bytes(batch["data"])[1], PORTION_BYTES):
-            part = batch[portion]
-            data, offsets = flat_bytes(part["data"])
-            windows = len(data) - length + 1
-            if windows < 1:
-                continue
-            hashes = _substring_hashes(data, width)
-            chosen = _sliding_minima(hashes >> POSITION_BITS << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), choices)
-            borders = np.concatenate([offsets, offsets - length + 1]).clip(0, windows)
-            edges = np.union1d(run_starts(chosen), borders)
-            owner = offsets.searchsorted(edges[:-1], "right") - 1
-            inside = edges[:-1] + length <= offsets[owner + 1]
-            owner, starts, ends = owner[inside], edges[:-1][inside], edges[1:][inside]
-            anchor = hashes[chosen[starts].astype(np.uint32)].view(np.int64)
-            starts, ends = starts - offsets[owner], ends - offsets[owner]
-            # Periodic text repeats its anchor at every step. Such runs are joined, up to a bounded size.
-            first = run_starts(owner, anchor, starts // length)
-            count = np.diff(first, append=len(owner))
-            yield pa.record_batch(
-                {
-                    "key": part["key"].take(owner[first]),
-                    "anchor": anchor[first],
-                    "at": starts[first].astype(np.int32),
-                    "size": (ends[first + count - 1] - starts[first] + length - 1).astype(np.int32),
-                    "count": count * part["copies"].to_numpy()[owner[first]],
-                }
-            )
-
-
-def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at each position, built from overlapping halves."""
-    hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=1) * ODD_MULTIPLIER, 8
-    while covered < width:
-        step = min(covered, width - covered)
-        mixed = hashes[:-step] >> 29
-        mixed ^= hashes[:-step]
-        mixed += hashes[step:]
-        mixed *= ODD_MULTIPLIER
-        hashes, covered = mixed, covered + step
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _repeats_in_buckets(fragments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The ``ranges`` of repeats in each fragment. Only the transforms travel from the shards' tasks to the merge."""
     total_bytes = fragments.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets = total_bytes // (SHARDS_PER_BUCKET * shard_bytes) + 1
     dealt = fragments.select(

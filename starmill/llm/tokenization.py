@@ -83,7 +83,8 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
         processor = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
             ids = (np.frombuffer(row.as_py(), ID_TYPE).tolist() if row.is_valid else None for row in batch)
-            yield pa.array((None if row is None else processor.decode(row) for row in ids), pa.string(), size=len(batch))
+            texts = (None if row is None else processor.decode(row) for row in ids)
+            yield pa.array(texts, pa.string(), size=len(batch))
 
     return encoded.withColumn("text", decode("ids"))
 
