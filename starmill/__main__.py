@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("root", help="the folder that holds data/raw and data/reference")
     refresh.add_argument("--format", choices=["csv", "parquet"], default="csv", help="the format to publish in")
     refresh.add_argument("--schema", help="the catalog schema in which to name the published tables")
-    refresh.add_argument("--time-format", action="append", default=[], help="a pattern besides ISO, as dd/MM/yyyy HH:mm")
+    refresh.add_argument("--time-format", action="append", default=[], help="besides ISO, such as dd/MM/yyyy HH:mm")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run a ready-made job and write its result as Parquet")

@@ -93,7 +93,7 @@ def best_unrated(
         last_place = min(places, len(own_items))
         least = np.partition(scores, -last_place, axis=1)[:, -last_place, None]
         row, column = np.nonzero((scores >= least) & np.isfinite(scores))
-        return pd.DataFrame({"user": own_users["user"].to_numpy()[row], "item": own_items.index[column], "score": scores[row, column]})
+        return own_users[["user"]].iloc[row].assign(item=own_items.index[column], score=scores[row, column])
 
     rated = ratings.groupBy("user", tile("item", item_tiles)).agg(F.collect_list("item").alias("rated"))
     # The size estimate of the lists is too low, and must not lead to a broadcast.

@@ -113,7 +113,9 @@ class MergedTable:
         if not self.base.version():
             return self._combine(changes)
         base, changed_keys = self.base.read(), measured(changes.select(self._keys).distinct())
-        touched, others = (lookup(base, changed_keys, self._keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+        touched, others = (
+            lookup(base, changed_keys, self._keys, how, null_safe=True) for how in ("left_semi", "left_anti")
+        )
         return others.unionByName(self._combine(touched.unionByName(changes)))
 
     def compact(self) -> None:

@@ -114,7 +114,8 @@ def foreign_keys(table: DataFrame, parents: Mapping[str, tuple[DataFrame, str]],
     )
     findings = [judged.select(*by, "check_name", "_orphans"), samples]
     if not by:
-        findings.append(table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([*names.values()])).alias("check_name")))
+        every_check = F.explode(F.lit(list(names.values()))).alias("check_name")
+        findings.append(table.sparkSession.range(1, numPartitions=1).select(every_check))
     sample = F.sort_array(F.collect_list("_sample"))["text"]
     counts = (
         union_by_name(findings)

@@ -73,7 +73,8 @@ def staged_refresh(
         store(f"merged_{source}_quarantine", unidentified.withColumn("reasons", F.lit(f"no_{key}")))
         return store(f"merged_{source}", merged)
 
-    staged = Sources(**concurrently(spark, {name: partial(merge, name, rows) for name, rows in sources._asdict().items()}))
+    merges = {source: partial(merge, source, exported) for source, exported in sources._asdict().items()}
+    staged = Sources(**concurrently(spark, merges))
     screened = screen_sales(staged.sales, Masters(staged.customers, staged.products, staged.stores))
     store("fact_sales_quarantine", screened.where(F.col("reasons").isNotNull()))
     dated = staged._replace(sales=staged.sales.dropna(subset=["order_datetime"]))

@@ -303,7 +303,8 @@ def test_every_likely_pair_is_listed_or_connected(spark, frame, tmp_path):
 
     records = spelled_records(read_table(spark, data_dir, "raw_customers"))
     schema = ", ".join(f"{name}_{side} string" for side in "ab" for name in records.columns)
-    likely = {row[:2] for row in rows(likely_matches(frame(schema, [a + b for a, b in combinations(rows(records), 2)])))}
+    all_pairs = frame(schema, [a + b for a, b in combinations(rows(records), 2)])
+    likely = {row[:2] for row in rows(likely_matches(all_pairs))}
     listed = {row[:2] for row in rows(customer_fuzzy_match(spark, data_dir))}
     groups = {row[0]: {row[0]} for row in customers}
     for a, b in listed:

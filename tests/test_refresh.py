@@ -117,7 +117,8 @@ def test_the_gate_scans_the_fact_twice(spark, star):
             scanned.add(len(batch))
             yield batch
 
-    report(standard_checks(star._replace(fact_sales=star.fact_sales.mapInArrow(count, star.fact_sales.schema)))).collect()
+    counted = star._replace(fact_sales=star.fact_sales.mapInArrow(count, star.fact_sales.schema))
+    report(standard_checks(counted)).collect()
     assert scanned.value == 2 * star.fact_sales.count()
 
 
@@ -150,7 +151,8 @@ def test_a_staged_refresh_accounts_for_every_sale_and_serves_the_view(spark, fra
 
     assert rows(spark.sql("SELECT sale_sk, sale_id, quantity FROM staged.fact_sales")) == [(1, "V1", 2), (2, "V3", 3)]
     assert rows(spark.table(f"staged.{DAILY_CHANNEL_VIEW}")) == [(NOON.date(), "Counter", Decimal("48.50"), 5, 2)]
-    assert staged("fact_sales_quarantine", "sale_id", "reasons") == [("V2", "unknown_customer"), ("V5", "no_order_datetime")]
+    left_out = staged("fact_sales_quarantine", "sale_id", "reasons")
+    assert left_out == [("V2", "unknown_customer"), ("V5", "no_order_datetime")]
     assert staged("merged_sales_quarantine", "delivery_id", "reasons") == [(2, "no_sale_id"), (None, "no_sale_id")]
 
 

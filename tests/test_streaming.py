@@ -132,7 +132,8 @@ def test_a_customer_key_never_changes(spark, odd_dir, rig):
     start_customer_dimension(dimension.base, read_table(spark, odd_dir, "raw_customers"))
     rig.run(loads.upsert_customers(rig.stream("customer_updates"), dimension, rig.checkpoint))
     assert_is_current_dimension(read_customer_dimension(dimension), odd_dir)
-    early, final = (set(rows(table.read().select("customer_sk", "customer_code"))) for table in (dimension.base, dimension))
+    versions = dimension.base.read(), dimension.read()
+    early, final = (set(rows(version.select("customer_sk", "customer_code"))) for version in versions)
     assert early < final
 
 
