@@ -5,7 +5,7 @@ edits allowed, so a similar line holds one of them unchanged, and close to the s
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -123,9 +123,9 @@ def _near_repeats(lines: DataFrame, max_edits: int, crowd: int) -> Iterator[Data
     """
     entries = lines.withColumns({"crowd": F.lit(0).cast("long"), "remainder": F.lit(None).cast("string")})
     while True:
-        members = materialize(
-            _segment_members(entries, max_edits).join(entries, "entry").withColumn("sketch", _word_sketch("line"))
-        )
+        # The probes' shuffle and the index are freed before the texts are fetched.
+        met = materialize_outcome(lines.sparkSession, partial(_segment_members, entries, max_edits))
+        members = materialize(met.join(entries, "entry").withColumn("sketch", _word_sketch("line")))
         shortest = F.min("length")
         divisible = shortest - F.ceil(shortest / (max_edits + 1)) > 2 * max_edits
         sizes = _with_rest(members).groupBy("key").agg(((F.count("*") > crowd) & divisible).alias("crowded"))
