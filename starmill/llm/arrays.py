@@ -48,6 +48,13 @@ def value_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def inverse_permutation(order: np.ndarray) -> np.ndarray:
+    """For each number, its place in the order."""
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive items starts, followed by the end of the last."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_intdigest
 
-from starmill.llm.arrays import binary_array, concatenated_ranges, flat_bytes, offsets_of
+from starmill.llm.arrays import binary_array, concatenated_ranges, flat_bytes, inverse_permutation, offsets_of
 from starmill.llm.blocks import (
     QUESTIONS,
     block_row,
@@ -37,6 +37,7 @@ from starmill.llm.documents import text_or_empty
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 ID_TYPE = np.dtype("<u4")
+WORD_COMPRESSION = 7
 
 # No UTF-8 text holds this byte.
 WORD_SEPARATOR = b"\xff"
@@ -97,18 +98,17 @@ def _split_blocks(
     for block in blocks_of(batches, block_bytes):
         normalised = [processor.normalize(text.as_py()).replace(MARKER, " ").encode() for text in block["text"]]
         words, ends = _marked_words(pa.array(normalised, pa.large_binary()))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        shard_of = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)) % shards
+        numbers, distinct, shard_of = _renumbered(words, shards)
         order = np.argsort(shard_of, kind="stable")
         questions = [
-            (shard, zstandard.compress(WORD_SEPARATOR.join(distinct[order[own]])))
+            (shard, zstandard.compress(WORD_SEPARATOR.join(distinct[order[own]]), WORD_COMPRESSION))
             for shard, own in by_shard(shard_of[order])
         ]
         yield block_row(
             questions,
             doc_ids=block["doc_id"],
             ends=pack_numbers(ends),
-            words=pack_numbers(words.indices.to_numpy()),
+            words=pack_numbers(numbers),
             shards=pack_numbers(shard_of),
         )
 
@@ -124,6 +124,18 @@ def _marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return binary_array(edges, data).dictionary_encode(), edges.searchsorted(offsets[1:])
 
 
+def _renumbered(words: pa.DictionaryArray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words as numbers, and by number, each distinct word and its shard.
+
+    Numbers follow frequency, then shard, then spelling, which is the order in which all three compress best.
+    """
+    numbers, distinct = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False)
+    shard_of = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)) % shards
+    keys = pa.table({"rarity": -np.bincount(numbers), "shard": shard_of, "word": words.dictionary})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    return inverse_permutation(order)[numbers], distinct[order], shard_of[order]
+
+
 def _segment_words(model: Broadcast, questions: list[bytes]) -> Iterator[bytes]:
     """Segment each distinct word of a shard once. An answer holds its count of words, their sizes and their ids."""
     asked = pc.split_pattern(pa.array(map(zstandard.decompress, questions), pa.large_binary()), WORD_SEPARATOR)
@@ -165,6 +177,5 @@ def _word_table(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes.append(numbers[1 : numbers[0] + 1])
         ids.append(numbers[numbers[0] + 1 :])
     sizes = np.concatenate(sizes)
-    place = np.empty(len(sizes), np.int64)
-    place[np.argsort(unpack_numbers(block["shards"]), kind="stable")] = np.arange(len(sizes))
+    place = inverse_permutation(np.argsort(unpack_numbers(block["shards"]), kind="stable"))
     return np.concatenate(ids), offsets_of(sizes)[place], sizes[place]
