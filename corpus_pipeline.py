@@ -17,7 +17,7 @@ from starmill.llm.jaccard import drop_near_duplicates
 from starmill.llm.line_dedup import dedup_lines
 from starmill.llm.quality import assess_quality, fit_quality_model
 from starmill.llm.queries import trusted_ids
-from starmill.llm.tokenization import decode_documents, encode_documents, load_model
+from starmill.llm.tokenization import encode_documents, load_model
 from starmill.sources.scratch import materialize_outcome
 
 
@@ -48,10 +48,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``n_tokens`` and packed ``ids``, with a digest of the text that they decode to."""
-    model = load_model()
-    decoded = decode_documents(encode_documents(docs, model), model)
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    """Each document's ``doc_id``, ``n_tokens`` and packed ``ids``, with a digest of the text that they decode to."""
+    encoded = encode_documents(docs, load_model(), decode=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

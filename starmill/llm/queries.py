@@ -17,7 +17,7 @@ from starmill.llm.pii_rules import RULE_KINDS
 from starmill.llm.quality import assess_quality, fit_quality_model
 from starmill.llm.sentence_dedup import dedup_sentence_spans
 from starmill.llm.suffix_dedup import dedup_substrings
-from starmill.llm.tokenization import decode_documents, encode_documents, load_model
+from starmill.llm.tokenization import encode_documents, load_model
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -76,9 +76,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    model = load_model()
-    decoded = decode_documents(encode_documents(_texts(spark, data_dir), model), model)
-    return decoded.select(
+    return encode_documents(_texts(spark, data_dir), load_model(), decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

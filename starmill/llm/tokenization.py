@@ -60,19 +60,22 @@ def load_model(path: str | None = None) -> bytes:
     return model
 
 
-def encode_documents(docs: DataFrame, model: bytes, block_bytes: int = 8 << 20) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, block_bytes: int = 8 << 20, *, decode: bool = False) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``: what the library gives for its text, with begin and end ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers, the form that training loaders map into memory. A null or
     empty text gets the begin and end ids alone. Repeated rows and null ids stay. Other columns are left out, as they
     would have to be shuffled. ``block_bytes`` is the text that a task handles at once; it never changes results.
+
+    With ``decode``, the ``text`` of ``decode_documents`` is added by the same worker, which spares a second one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     split = partial(_split_blocks, shared, block_bytes, shard_count(docs, 2 * block_bytes))
     blocks = texts.mapInArrow(split, f"doc_ids array<long>, ends binary, words binary, shards binary, {QUESTIONS}")
     segmented = with_answers(blocks, partial(_segment_words, shared))
-    return segmented.mapInArrow(partial(_assemble_ids, shared), "doc_id long, n_tokens long, ids binary")
+    columns = "doc_id long, n_tokens long, ids binary" + (", text string" if decode else "")
+    return segmented.mapInArrow(partial(_assemble_ids, shared, decode), columns)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -82,10 +85,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=shared.value)
-        for batch in batches:
-            ids = (np.frombuffer(row.as_py(), ID_TYPE).tolist() if row.is_valid else None for row in batch)
-            texts = (None if row is None else processor.decode(row) for row in ids)
-            yield pa.array(texts, pa.string(), size=len(batch))
+        yield from (_decoded(processor, packed) for packed in batches)
 
     return encoded.withColumn("text", decode("ids"))
 
@@ -149,7 +149,7 @@ def _segment_words(model: Broadcast, questions: list[bytes]) -> Iterator[bytes]:
         yield pack_numbers(np.concatenate([[len(own)], sizes[own], ids[concatenated_ranges(starts[own], sizes[own])]]))
 
 
-def _assemble_ids(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble_ids(model: Broadcast, decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put each word's ids at all its positions."""
     processor = SentencePieceProcessor(model_proto=model.value)
     begin, end = (np.array([id_] * (id_ >= 0), ID_TYPE).tobytes() for id_ in (processor.bos_id(), processor.eos_id()))
@@ -160,13 +160,19 @@ def _assemble_ids(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
             begin + ids[concatenated_ranges(starts[own], sizes[own])].tobytes() + end
             for own in np.split(words, unpack_numbers(block["ends"])[:-1])
         ]
-        yield pa.record_batch(
+        rows = pa.record_batch(
             {
                 "doc_id": pa.array(block["doc_ids"], pa.int64()),
                 "n_tokens": pa.array([len(row) // ID_TYPE.itemsize for row in encoded], pa.int64()),
                 "ids": pa.array(encoded, pa.binary()),
             }
         )
+        yield rows.append_column("text", _decoded(processor, rows["ids"])) if decode else rows
+
+
+def _decoded(processor: SentencePieceProcessor, packed: pa.Array) -> pa.Array:
+    texts = (processor.decode(np.frombuffer(row.as_py(), ID_TYPE).tolist()) if row.is_valid else None for row in packed)
+    return pa.array(texts, pa.string(), size=len(packed))
 
 
 def _word_table(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
