@@ -9,7 +9,7 @@ from starmill.functions import ColumnOrName
 from starmill.functions.dates import calendar_attributes, date_key, date_of
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.frames import named, stack, union_by_name
-from starmill.operators.joins import lookup, unmatched_groups
+from starmill.operators.joins import lookup, lookup_each, unmatched_groups
 from starmill.operators.keys import add_surrogate_key, next_key
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
@@ -64,18 +64,10 @@ def register_members(register: VersionedTable, source: DataFrame, code: str, key
 
 
 def resolve_key(
-    facts: DataFrame,
-    column: str,
-    dimension: DataFrame,
-    code: str,
-    key: str,
-    *,
-    null_safe: bool = False,
-    skewed_like: DataFrame | None = None,
+    facts: DataFrame, column: str, dimension: DataFrame, code: str, key: str, *, null_safe: bool = False
 ) -> DataFrame:
     """Add the surrogate key of each dimension row whose code equals the fact's column, by an inner ``lookup``."""
-    keys = dimension.select(F.col(code).alias(column), key)
-    return lookup(facts, keys, [column], null_safe=null_safe, skewed_like=skewed_like)
+    return lookup(facts, dimension.select(F.col(code).alias(column), key), [column], null_safe=null_safe)
 
 
 def resolve_date_key(facts: DataFrame, moment: str, date_dimension: DataFrame) -> DataFrame:
@@ -86,10 +78,7 @@ def resolve_date_key(facts: DataFrame, moment: str, date_dimension: DataFrame) -
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add the columns of each dimension, given under the name of its surrogate key, to the facts."""
-    joined = facts
-    for key, dimension in dimensions.items():
-        joined = lookup(joined, dimension, [key], skewed_like=facts)
-    return joined
+    return lookup_each(facts, dimensions)
 
 
 def changed_members(

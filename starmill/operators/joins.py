@@ -1,6 +1,6 @@
 """Joins from a large, possibly skewed table to a lookup table of unknown size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,7 @@ _SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: JoinType = "inner",
-    *,
-    null_safe: bool = False,
-    skewed_like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", *, null_safe: bool = False
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table`` on equally named and typed columns, with the result of a plain join.
 
@@ -39,23 +33,33 @@ def lookup(
         on: The join columns.
         how: The kind of join.
         null_safe: Whether null keys match each other.
-        skewed_like: Rows with the same keys that are cheaper to sample, such as the start of a chain of lookups.
     """
-    sampled = rows if skewed_like is None else skewed_like
     if not null_safe:
-        return prepare_lookup(rows, on, how, sized_like=table, skewed_like=sampled)(table)
+        return prepare_lookup(rows, on, how, sized_like=table)(table)
     # Structs are equal when their null fields line up.
-    rows, table, sampled = (side.withColumn(_KEY, F.struct(*on)) for side in (rows, table, sampled))
-    return lookup(rows, table.drop(*on), [_KEY], how, skewed_like=sampled).drop(_KEY)
+    rows, table = (side.withColumn(_KEY, F.struct(*on)) for side in (rows, table))
+    return lookup(rows, table.drop(*on), [_KEY], how).drop(_KEY)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: JoinType = "inner", *, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` in each table, given under its join column. One pass finds the hot keys for all large ones.
+
+    ``skewed_like`` may name rows with the same keys that are cheaper to sample.
+    """
+    large = [[key] for key, table in tables.items() if not fits_broadcast(table)]
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, *large) if large else []
+    for key, table in tables.items():
+        if [key] in large:
+            rows = _rows_first(_salted_join(rows, table, [key], how, hot), rows)
+        else:
+            rows = _rows_first(rows.join(F.broadcast(table), key, how), rows)
+    return rows
 
 
 def prepare_lookup(
-    rows: DataFrame,
-    on: Sequence[str],
-    how: JoinType = "inner",
-    *,
-    sized_like: DataFrame,
-    skewed_like: DataFrame | None = None,
+    rows: DataFrame, on: Sequence[str], how: JoinType = "inner", *, sized_like: DataFrame
 ) -> Callable[[DataFrame], DataFrame]:
     """Choose once how to join the rows to tables that have as many rows, about as wide, as ``sized_like``.
 
@@ -63,7 +67,7 @@ def prepare_lookup(
     """
     if fits_broadcast(sized_like):
         return lambda table: _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
-    hot = _hot_keys(rows if skewed_like is None else skewed_like, on)
+    hot = _hot_keys(rows, on)
     return lambda table: _rows_first(_salted_join(rows, table, on, how, hot), rows)
 
 
@@ -91,9 +95,10 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+def _hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys in a sample. They only steer how work is spread, never a result."""
-    sampled = rows.select(F.xxhash64(*on).alias(_KEY)).sample(HOT_KEY_SAMPLE, seed=0)
+    hashes = rows.select(F.array([F.xxhash64(*on) for on in keys]).alias(_KEY))
+    sampled = hashes.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(_KEY).alias(_KEY))
     frequent = sampled.groupBy(_KEY).count().where(F.col("count") > 1).orderBy(F.desc("count"))
     return [row[_KEY] for row in frequent.take(MAX_HOT_KEYS)]
 

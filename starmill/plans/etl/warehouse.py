@@ -15,7 +15,7 @@ from starmill.retail.tables import read_sources
 from starmill.retail.warehouse import DAILY_CHANNEL_VIEW, create_daily_channel_view, load_warehouse
 from starmill.sources.catalog import Namespace
 from starmill.sources.files import unique_name
-from starmill.sources.scratch import scratch_path
+from starmill.sources.scratch import materialize_outcome, scratch_path, scratch_scope
 
 FACT_LAYOUTS = ("store_sk", "date_sk")
 
@@ -38,25 +38,34 @@ def sales_daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Load the star schema into typed catalog tables, and count the rows that each took and turned away."""
     namespace = namespace or _scratch_namespace(spark)
-    rejected = load_warehouse(build_star_schema(read_sources(spark, data_dir)), namespace)
-    loaded = {name: namespace.read(name) for name in rejected}
-    return count_rows(loaded, "loaded_rows").join(count_rows(rejected, "rejected_rows"), "table_name")
+
+    def load() -> DataFrame:
+        star = build_star_schema(read_sources(spark, data_dir))
+        load_warehouse(star, namespace)
+        # Both counts come from the files' footers, so no column is read again.
+        loaded = count_rows({name: namespace.read(name) for name in star._fields}, "loaded_rows")
+        both = loaded.join(count_rows(star._asdict(), "offered"), "table_name")
+        return both.withColumn("rejected_rows", F.col("offered") - F.col("loaded_rows")).drop("offered")
+
+    return materialize_outcome(spark, load)
 
 
 def warehouse_daily_channel(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Load the warehouse and answer from its stored view, which unlike ``sales_daily_channel`` omits rejected rows."""
     namespace = namespace or _scratch_namespace(spark)
-    load_warehouse(build_star_schema(read_sources(spark, data_dir)), namespace)
+    with scratch_scope(spark):
+        load_warehouse(build_star_schema(read_sources(spark, data_dir)), namespace)
     return namespace.read(DAILY_CHANNEL_VIEW)
 
 
 def fact_hash_layout(spark: SparkSession, data_dir: str, namespace: Namespace | None = None) -> DataFrame:
     """Store the fact once bucketed by store and once by date, and sum up each copy by its key."""
     namespace = namespace or _scratch_namespace(spark)
-    fact = build_star_schema(read_sources(spark, data_dir)).fact_sales
-    columns = tuple(ColumnSpec(name, data_type) for name, data_type in fact.dtypes)
-    specs = {key: TableSpec(f"fact_sales_by_{key}", "sale_sk", columns, distribution_key=key) for key in FACT_LAYOUTS}
-    concurrently(spark, {key: partial(namespace.load, spec, fact) for key, spec in specs.items()})
+    with scratch_scope(spark):
+        fact = build_star_schema(read_sources(spark, data_dir)).fact_sales
+        columns = tuple(ColumnSpec(name, data_type) for name, data_type in fact.dtypes)
+        specs = {key: TableSpec(f"fact_sales_by_{key}", "sale_sk", columns, key) for key in FACT_LAYOUTS}
+        concurrently(spark, {key: partial(namespace.load, spec, fact) for key, spec in specs.items()})
     totals = {
         key: namespace.read_by_split(spec.name)
         .groupBy(F.col(key).alias("key_value"))

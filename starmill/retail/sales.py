@@ -11,7 +11,7 @@ from starmill.functions.conditions import any_of, labels_of
 from starmill.functions.dates import date_key, date_of, month_start
 from starmill.functions.money import net_amount, total
 from starmill.operators.dimensions import register_members
-from starmill.operators.joins import lookup, measured
+from starmill.operators.joins import lookup_each, measured
 from starmill.retail.tables import LOOKUP_ORDER, Masters
 from starmill.sources.versioned import VersionedTable
 
@@ -112,10 +112,7 @@ def key_sales(sales: DataFrame, keys: Masters) -> DataFrame:
 
 
 def _look_up_ids(sales: DataFrame, tables: Masters) -> DataFrame:
-    joined = sales
-    for entity in LOOKUP_ORDER:
-        joined = lookup(joined, getattr(tables, entity), [f"{entity}_id"], "left", skewed_like=sales)
-    return joined
+    return lookup_each(sales, {f"{entity}_id": getattr(tables, entity) for entity in LOOKUP_ORDER}, "left")
 
 
 def _reasons(unknown: Mapping[str, Column]) -> Column:

@@ -12,14 +12,9 @@ from starmill.functions import ColumnOrName
 from starmill.functions.conditions import at_least
 from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
-from starmill.operators.dimensions import (
-    build_date_dimension,
-    build_dimension,
-    resolve_date_key,
-    resolve_key,
-    star_join,
-)
+from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, star_join
 from starmill.operators.frames import union_by_name
+from starmill.operators.joins import lookup_each
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce, report
@@ -232,10 +227,11 @@ def _master_ids_repeat(sources: Sources) -> bool:
 
 
 def _resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    keyed = resolve_date_key(sales, "order_datetime", dimensions.dim_date)
-    for entity in LOOKUP_ORDER:
-        dimension = getattr(dimensions, f"dim_{entity}")
-        keyed = resolve_key(keyed, f"{entity}_id", dimension, f"{entity}_code", f"{entity}_sk", skewed_like=sales)
+    keys = {
+        f"{entity}_id": getattr(dimensions, f"dim_{entity}").selectExpr(f"{entity}_code AS {entity}_id", f"{entity}_sk")
+        for entity in LOOKUP_ORDER
+    }
+    keyed = lookup_each(resolve_date_key(sales, "order_datetime", dimensions.dim_date), keys, skewed_like=sales)
     return keyed.select(*_FACT_IDENTITY, *_FACT_MEASURES, *_FACT_LABELS)
 
 

@@ -39,6 +39,13 @@ class FailingOnce(VersionedTable):
 
     def replace(self, *arguments, batch_id=None, **options):
         super().replace(*arguments, batch_id=batch_id, **options)
+        self._fail_once(batch_id)
+
+    def adopt(self, *arguments, batch_id=None):
+        super().adopt(*arguments, batch_id=batch_id)
+        self._fail_once(batch_id)
+
+    def _fail_once(self, batch_id):
         if batch_id == 1 and not self.failed:
             self.failed = True
             raise ConnectionError("made-up failure")
