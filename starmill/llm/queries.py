@@ -1,13 +1,10 @@
-"""Each operator applied, with production settings, to the whole ``documents`` table of a folder.
-
-The results are compact reports with counts and digests in place of texts.
-"""
+"""Each operator applied, with production settings, to the whole ``documents`` table of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.decontamination import find_contamination
-from starmill.llm.documents import read_corpus_table, text_or_empty
+from starmill.llm.documents import read_corpus_table
 from starmill.llm.jaccard import near_duplicate_groups
 from starmill.llm.language import fit_language_profiles, identify_language
 from starmill.llm.line_dedup import dedup_lines
@@ -82,14 +79,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document loses to runs of sentences seen earlier, with a digest of what is left."""
-    cleaned = dedup_sentence_spans(_texts(spark, data_dir))
-    return cleaned.select("doc_id", "n_removed_sentences", "n_removed_chars", _kept_digest())
+    """Each document's text without the runs of sentences seen earlier, and how much it lost."""
+    return dedup_sentence_spans(_texts(spark, data_dir))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to equal or nearly equal earlier lines, with a digest of what is left."""
-    return dedup_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", _kept_digest())
+    """Each document's text without the lines that equal or nearly equal earlier ones, and how many it lost."""
+    return dedup_lines(_texts(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +104,5 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _kept_digest() -> Column:
-    return F.sha2(text_or_empty(), 256).alias("kept_sha256")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
