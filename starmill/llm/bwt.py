@@ -96,24 +96,29 @@ def _links(shards: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Prefix multiplying: each round sorts one integer per suffix, made of as many ranks as fit and its position."""
+    """Prefix multiplying: each pass sorts one integer per suffix, made of as many of its prefixes' ranks as fit."""
     count = len(symbols)
     bits = max(count - 1, int(symbols.max()), 1).bit_length()
-    fields = 64 // bits - 1
-    if fields < 2:
-        raise ValueError(f"a shard of {count} symbols is too large")
-    rank, positions, depth = symbols.astype(np.uint64), np.arange(count, dtype=np.uint64), 1
+    fields = max(64 // bits - 1, 2)
+    rank, depth = symbols.astype(np.uint64), 1
     while True:
-        keys = rank << bits
+        keys = rank.copy()
         for step in range(depth, fields * depth, depth):
-            keys[: max(count - step, 0)] |= rank[step:]
             keys <<= bits
-        keys |= positions
-        keys.sort()
-        order = (keys & (1 << bits) - 1).view(np.int64)
-        keys >>= bits
+            keys[: max(count - step, 0)] |= rank[step:]
+        order, keys = _sorted_with_order(keys, 64 - fields * bits)
         differs = np.append(False, keys[1:] != keys[:-1])
         if differs[1:].all():
             return order
         rank[order] = np.cumsum(differs)
         depth *= fields
+
+
+def _sorted_with_order(keys: np.ndarray, spare_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting values is several times faster than sorting positions, so positions ride along where they fit."""
+    if len(keys) > 1 << spare_bits:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys << spare_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & (1 << spare_bits) - 1).view(np.int64), packed >> spare_bits

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import let, with_findings
+from starmill.llm.documents import digest, let, with_findings
 from starmill.llm.license_templates import TEMPLATES
 from starmill.operators.joins import lookup
 from starmill.sources.scratch import materialize, materialize_outcome
@@ -70,7 +70,7 @@ def _unrecognised() -> Column:
 
 def _stated_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Each file's best match. A header that a million files carry is compared once."""
-    passages = materialize(_passages(files).withColumn("item", F.xxhash64("text")))
+    passages = materialize(_passages(files).withColumn("item", digest("text")))
     similar = _similarities(passages.select("item", "text").distinct(), templates)
     matched = passages.join(materialize(similar.where(F.col("cosine") >= min_similarity)), "item")
     ranked = F.struct(F.col("license") == RESERVED, _match(F.col("cosine"), F.col("license")).alias("match"))

@@ -110,7 +110,7 @@ def planted_examples(docs: DataFrame, per_format: int = 30, seed: int = 0) -> li
     """Short texts with their true spans, ``per_format`` for each format.
 
     Each takes one passage of plain words from a sample of the documents, drawn by hash. That sample, no larger than
-    the number of examples, is all that reaches the Spark driver.
+    the number of examples, is all that is collected.
     """
     formats = [(kind, form) for kind, forms in FORMATS.items() for form in forms] * per_format
     passages = docs.select(F.regexp_extract("text", PLAIN_PASSAGE, 0).alias("passage")).where(F.col("passage") != "")

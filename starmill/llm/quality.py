@@ -52,7 +52,7 @@ def fit_quality_model(
             absent from the trusted documents scores low.
         trusted_ids: A ``doc_id`` column that names known good documents. Nulls and repeats are ignored. With no
             trusted text all weights are 0, so that only the fixed rules reject anything.
-        buckets: The size of both multinomials, which bounds what reaches the Spark driver.
+        buckets: The size of both multinomials, which bounds what is collected.
         max_trusted: The trusted sample's size at most, drawn by a hash of the id. It bounds the broadcast.
         pseudo_count: Pulls the trusted probability of a rare bucket towards its raw one.
     """

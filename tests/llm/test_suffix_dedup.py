@@ -25,6 +25,11 @@ def test_the_transform_of_a_known_word():
     assert bytes(symbol - 1 if symbol else ord("$") for symbol in transformed([b"banana"]).tolist()) == b"annb$aa"
 
 
+def test_a_shard_of_millions_of_symbols_is_transformed():
+    strings = [b"ba"] * 800_000
+    assert transformed(strings).tolist() == [symbol for symbol in (ord("a") + 1, ord("b") + 1, 0) for _ in strings]
+
+
 @pytest.mark.parametrize("depth", [1, 2, 7, 13, 40])
 def test_merging_orders_all_suffixes_and_finds_their_common_prefixes(depth):
     random = Random(depth)
