@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from starmill.functions import quoted
 from starmill.quality.constraints import TableSpec
+from starmill.sources.ddl import external_definition, literal
 from starmill.sources.files import unique_name
 
 _BUCKET = "_bucket"
@@ -20,7 +21,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         self.location = location
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {literal(location)}")
 
     def qualified(self, table_name: str) -> str:
         """The quoted name by which SQL finds a table or view of this namespace."""
@@ -45,9 +46,7 @@ class Namespace:
         The folder gets an external table of its own, and the name is a view that is replaced in one step.
         """
         table = self.qualified(unique_name(name))
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        settings = ", ".join(f"{key} {_literal(str(value))}" for key, value in {**options, "path": path}.items())
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING {file_format} OPTIONS ({settings})")
+        self.spark.sql(f"CREATE TABLE {table} {external_definition(path, schema, file_format, options)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {table}")
 
     def create_table(self, spec: TableSpec) -> None:
@@ -76,7 +75,7 @@ class Namespace:
             self.spark.sql(f"DROP TABLE {twin}")
 
     def _new_location(self, spec: TableSpec) -> str:
-        return _literal(f"{self.location}/{spec.name}/{unique_name('load')}")
+        return literal(f"{self.location}/{spec.name}/{unique_name('load')}")
 
 
 def _definition(spec: TableSpec) -> str:
@@ -91,7 +90,3 @@ def _gather_buckets(rows: DataFrame, key: str | None, buckets: int) -> DataFrame
     if key is None:
         return rows
     return rows.withColumn(_BUCKET, F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", _BUCKET).drop(_BUCKET)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,17 +1,20 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive the executors that made them."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.functions import quoted
 from starmill.session import temporary_settings
+from starmill.sources.ddl import external_definition
 from starmill.sources.files import Location, OwnFolder, unique_name
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BUCKETS = 100_000
 
 _scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
 
@@ -44,6 +47,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark, scratch_path(spark, "table"))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``materialize``, but joins on the key do not shuffle these rows.
+
+    Each task writes a file per bucket that it has rows for, so few keys should meet in one task. Spark learns a
+    bucket layout only from the catalog, where the scratch folder is entered for a moment.
+    """
+    spark, name = rows.sparkSession, unique_name("starmill_scratch")
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    definition = external_definition(scratch_path(spark, "table"), rows.schema, "parquet", options or {})
+    spark.sql(f"CREATE TABLE {name} {definition} CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS")
+    try:
+        with temporary_settings(spark, {FREE_SHUFFLE_FILES: "true"}):
+            rows.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the rows that ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
