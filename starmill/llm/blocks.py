@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import flat_bytes, list_array, portions, run_starts
-from starmill.sources.files import unique_name
-from starmill.sources.scratch import scratch_path
+from starmill.sources.scratch import materialize_in_buckets
 
 QUESTIONS = "questions array<struct<shard: int, payload: binary>>"
 
-MAX_BUCKETS = 100_000
 # Rows are megabytes wide, so a row group must be able to end after each of them.
 WIDE_ROW_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -70,7 +68,8 @@ def with_answers(blocks: DataFrame, answer: Callable[[list[bytes]], Iterable[byt
         payloads = pa.array(answer(asked["payload"].to_pylist()), pa.binary())
         return asked.select(["block", "shard"]).append_column("payload", payloads)
 
-    stored = _store_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    stored = materialize_in_buckets(numbered, "block", WIDE_ROW_OPTIONS)
     questions = stored.select("block", F.inline("questions"))
     answers = (
         questions.groupBy("shard")
@@ -92,15 +91,3 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     """The numbers that ``pack_numbers`` was given."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.stack(planes, axis=1).view("<u4").ravel()
-
-
-def _store_in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """Spark learns a bucket layout only from the catalog, so the scratch folder is entered there for a moment."""
-    spark, name = rows.sparkSession, unique_name("starmill_blocks")
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-    writer = rows.write.format("parquet").options(path=scratch_path(spark, "blocks"), **WIDE_ROW_OPTIONS)
-    writer.bucketBy(buckets, key).saveAsTable(name)
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from starmill.llm.documents import document_key, let, with_findings
 from starmill.llm.edit_distance import bounded_edit_distance
-from starmill.sources.scratch import materialize, materialize_outcome
+from starmill.session import temporary_settings
+from starmill.sources.scratch import materialize, materialize_in_buckets, materialize_outcome
 
 # One edit replaces a word, splits one into two or joins two into one.
 WORDS_PER_EDIT = 3
+# monotonically_increasing_id keeps the number of the partition above so many bits.
+POSITION_BITS = 33
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 10_000) -> DataFrame:
@@ -112,7 +115,19 @@ def _probes(max_edits: int) -> list[_Probe]:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    return materialize(rows.withColumn("entry", F.monotonically_increasing_id()))
+    """Store the rows with a number as ``entry``, in buckets by the ``part`` that wrote them."""
+    return materialize_in_buckets(_with_part(rows.withColumn("entry", F.monotonically_increasing_id())), "part")
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.shiftright("entry", POSITION_BITS))
+
+
+def _with_texts(met: DataFrame, entries: DataFrame) -> DataFrame:
+    """Send the narrow rows to the buckets in which their entries lie, so that no text is shuffled for this."""
+    members = entries.join(_with_part(met).hint("shuffle_hash"), ["part", "entry"])
+    with temporary_settings(entries.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(members.withColumn("sketch", _word_sketch("line")))
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, crowd: int) -> Iterator[DataFrame]:
@@ -125,7 +140,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, crowd: int) -> Iterator[Data
     while True:
         # The probes' shuffle and the index are freed before the texts are fetched.
         met = materialize_outcome(lines.sparkSession, partial(_segment_members, entries, max_edits))
-        members = materialize(met.join(entries, "entry").withColumn("sketch", _word_sketch("line")))
+        members = _with_texts(met, entries)
         shortest = F.min("length")
         divisible = shortest - F.ceil(shortest / (max_edits + 1)) > 2 * max_edits
         sizes = _with_rest(members).groupBy("key").agg(((F.count("*") > crowd) & divisible).alias("crowded"))
