@@ -24,9 +24,13 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> Column:
-    """Identifies and orders documents, also where ids are null or repeat. Rows equal in id and text share a key."""
+    """Identifies and orders documents, also where ids are null or repeat. Rows equal in id and text share a key.
+
+    The texts under one id are told apart by 64 bits, since a whole source may come without ids.
+    """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"), F.hash("text", doc_id.isNull()).alias("variant"))
+    variant = F.xxhash64("text", doc_id.isNull())
+    return F.struct(F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"), variant.alias("variant"))
 
 
 def digest(value: ColumnOrName) -> Column:

@@ -44,10 +44,10 @@ def ordered_shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes:
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text")).select("doc.*", "text")
     blocks = texts.mapInArrow(
         partial(_count_in_blocks, words, shards, block_bytes),
-        f"ids array<long>, variants array<int>, offsets binary, texts binary, {QUESTIONS}",
+        f"ids array<long>, variants array<long>, offsets binary, texts binary, {QUESTIONS}",
     )
     ordered = with_answers(blocks, _frequency_classes).mapInArrow(
-        partial(_order_sets, words, shards, percent), "id long, variant int, size int, set binary, shared array<long>"
+        partial(_order_sets, words, shards, percent), "id long, variant long, size int, set binary, shared array<long>"
     )
     return ordered.select(F.struct("id", "variant").alias("doc"), "size", "set", "shared")
 
@@ -114,7 +114,7 @@ def _order_sets(width: int, shards: int, percent: int, batches: Iterator[pa.Reco
         yield pa.record_batch(
             {
                 "id": pa.array(block["ids"], pa.int64()),
-                "variant": pa.array(block["variants"], pa.int32()),
+                "variant": pa.array(block["variants"], pa.int64()),
                 "size": sizes,
                 "set": pa.array(digests, pa.binary()),
                 "shared": list_array(offsets_of([len(tokens) for tokens in shared]), np.concatenate(shared)),
