@@ -86,8 +86,8 @@ def _passages(files: DataFrame) -> DataFrame:
     lines, paragraphs = (F.filter(F.split("text", separator), has_cue) for separator in ("\n", BLANK_LINE))
     headers = let(paragraphs, lambda found: F.array_append(found, F.array_join(found, "\n")))
     passages = F.concat(lines, headers, F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    cued = files.where(has_cue(F.col("text")))
-    return cued.select("file", F.explode(F.array_distinct(F.array_compact(passages))).alias("text"))
+    stating = files.where(F.col("is_license_file") | has_cue(F.col("text")))
+    return stating.select("file", F.explode(F.array_distinct(F.array_compact(passages))).alias("text"))
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:

@@ -65,3 +65,10 @@ def test_the_similarity_is_the_plain_cosine_and_the_root_folder_passes_it_on(fra
     files = frame(FILES, [("LICENSE", header), ("a/b", "")])
     found = scan_licenses(files, frame("license string, text string", list(templates.items())))
     assert rows(found.select("license", "similarity")) == [("A", pytest.approx(cosine, abs=1e-6))] * 2
+
+
+def test_a_licence_file_is_matched_even_without_a_cue_word(frame):
+    terms = "Do as you please with this work and buy the author a coffee."
+    files = [("p/LICENSE", terms), ("p/x.c", ""), ("q/story.txt", terms), ("r/LICENSE", None), ("s/LICENSE", "")]
+    found = scan_licenses(frame(FILES, files), frame("license string, text string", [("Coffee", terms)]))
+    assert [name for _, name in rows(found.select("path", "license"))] == ["Coffee"] * 2 + [None] + ["NOASSERTION"] * 2
