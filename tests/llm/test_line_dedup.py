@@ -51,6 +51,6 @@ def test_the_report_removes_at_least_the_exact_repeats(spark, small_dir):
         lines, known = [line for line in text.split("\n") if len(line.strip(" ")) >= 20], len(seen)
         seen.update(lines)
         least.append(len(lines) - (len(seen) - known))
-    removed = [row[2] for row in rows(repeated_lines(spark, small_dir))]
+    removed = [count for _, count in rows(repeated_lines(spark, small_dir).select("doc_id", "n_removed"))]
     assert all(found >= exact for found, exact in zip(removed, least, strict=True))
     assert 0 < sum(removed) < 2 * sum(least)
