@@ -18,6 +18,8 @@ from starmill.operators.ranking import top_per_group
 
 RESULT_COLUMNS = ("check_name", "passed", "violations", "details")
 SAMPLE_SIZE = 5
+# So many low bits of a key are its position in a 64-bit word.
+_POSITION_BITS = 6
 
 Limits = tuple[int | Decimal, int | Decimal]
 
@@ -60,6 +62,21 @@ def unique(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     return _judge(counts.withColumns({"check_name": F.lit("unique:" + ", ".join(columns)), "details": details}), by)
 
 
+def unique_dense(table: DataFrame, column: str) -> DataFrame:
+    """``unique`` for one integer column, without ``repeated_keys``.
+
+    Neighbouring keys are packed into the bits of one word before the shuffle. The result is exact for any values,
+    and surrogate keys that are stored in order shuffle one row for 64.
+    """
+    key = F.col(column).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(1 << _POSITION_BITS)).cast("int"))
+    distinct_keys = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1))
+    words = table.groupBy(F.shiftright(key, _POSITION_BITS)).agg((F.count("*") - distinct_keys).alias("_surplus"))
+    counts = words.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("violations"))
+    details = F.format_string("%d surplus rows", "violations")
+    return _judge(counts.withColumns({"check_name": F.lit(f"unique:{column}"), "details": details}))
+
+
 def missing_keys(
     table: DataFrame,
     column: str,

@@ -132,7 +132,7 @@ def load_warehouse(star: StarSchema, namespace: Namespace) -> dict[str, DataFram
     Returns each table's rejected rows with their reasons. Rejecting a dimension row does not reject its sales.
     A repeated primary key is no single row's fault, so it raises a ``QualityError`` before anything is loaded.
     """
-    enforce(checks.unique(getattr(star, spec.name), [spec.primary_key]) for spec in TABLES)
+    enforce(checks.unique_dense(getattr(star, spec.name), spec.primary_key) for spec in TABLES)
     loads, rejected = {}, {}
     for spec, rows in offered_rows(star).items():
         accepted, rejected[spec.name] = split_by_constraints(rows, spec)

@@ -26,6 +26,16 @@ def test_unique_counts_surplus_rows_with_nulls_equal(frame):
     assert (result.check_name, result.passed, result.violations, result.repeated_keys) == ("unique:k", False, 3, 2)
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], [*range(-130, 130)], [None, None, None, 0, 0, -1, -1, 63, 63, 64, -64, 2**63 - 1, -(2**63), -(2**63)]],
+)
+def test_unique_dense_counts_the_same_surplus_rows(frame, keys):
+    result = checks.unique_dense(frame("k long", [(key,) for key in keys]), "k").first()
+    surplus = len(keys) - len(set(keys))
+    assert (result.check_name, result.passed, result.violations) == ("unique:k", surplus == 0, surplus)
+
+
 def test_foreign_key_samples_the_five_smallest_in_their_own_order(frame):
     facts = frame("k int", [(key,) for key in (None, None, 1, 100, 30, 9, 9, 20, 10, 200, 300)])
     result = checks.foreign_key(facts, "k", frame("id int", [(1,), (1,), (None,)]), "id").first()
