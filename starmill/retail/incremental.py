@@ -3,7 +3,7 @@
 Applying the same changes twice leaves every table as it was after the first time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +58,12 @@ def versions_over_time(exported: DataFrame, updates: DataFrame, key: str, attrib
     return union_by_name([effective, exported.select(key, *attributes)])
 
 
-def current_sales_at(spark: SparkSession, path: str) -> MergedTable:
+def current_sales_at(spark: SparkSession, path: str, layout: Mapping[str, Column] | None = None) -> MergedTable:
     """The table that keeps the latest version of each sale, in whatever order deliveries come.
 
     ``merge_action`` tells whether a sale was ``kept`` as exported, ``updated`` since, or ``inserted`` by the feed.
+    A compaction rewrites each partition that it touches. Those are months, unless another ``layout`` is given for
+    the table's whole life, such as ``by_day("order_datetime")`` for a large one.
     """
 
     def latest_version(versions: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def current_sales_at(spark: SparkSession, path: str) -> MergedTable:
         action = F.when(F.col("was_exported"), "updated").otherwise("inserted")
         return winners.withColumn("merge_action", action).drop("was_exported")
 
-    return MergedTable(spark, path, by_month("order_datetime"), ["sale_id"], latest_version)
+    layout = by_month("order_datetime") if layout is None else layout
+    return MergedTable(spark, path, layout, ["sale_id"], latest_version)
 
 
 def start_current_sales(table: MergedTable, sales: DataFrame) -> None:

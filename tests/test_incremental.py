@@ -17,7 +17,7 @@ from starmill.retail import incremental
 from starmill.retail.sales import daily_channel_totals, member_keys
 from starmill.retail.tables import CUSTOMERS, SALES, SCHEMAS, Masters, read_table
 from starmill.sources.curated import CuratedZone
-from starmill.sources.versioned import VersionedTable, by_month
+from starmill.sources.versioned import VersionedTable, by_day, by_month
 from starmill.sources.zones import Zones
 from tests.comparison import assert_same_rows, rows
 from tests.made_up import GOOD_LINE, HEADER, NOON, customer, sale, sources, write_tables
@@ -48,6 +48,16 @@ def test_merging_deliveries_again_or_late_changes_nothing(spark, frame, tmp_path
         assert rows(current) == [("V1", 1, "kept"), ("V2", 2, "updated"), ("V3", 3, "inserted")]
 
 
+def test_compacting_sales_kept_by_day_rewrites_only_the_corrected_day(spark, frame, tmp_path):
+    sales = incremental.current_sales_at(spark, str(tmp_path / "sales"), by_day("order_datetime"))
+    incremental.start_current_sales(sales, frame(SALES, [sale(f"V{day}", NOON + timedelta(day)) for day in range(3)]))
+    before = set(sales.base.folders())
+    incremental.merge_deliveries(sales, frame(SCHEMAS["sales_feed"], [(1, LATER, *sale("V0", quantity=2))]))
+    sales.compact()
+    assert len(before) == 3 and len(before & set(sales.base.folders())) == 2
+    assert rows(sales.base.read().select("sale_id", "quantity")) == [("V0", 2), ("V1", 1), ("V2", 1)]
+
+
 def test_upserting_one_correction_writes_one_row(spark, tmp_path):
     export, lake = [sale(None), *(sale(f"V{number}") for number in range(50))], tmp_path / "lake"
     sales_upsert(spark, write_tables(tmp_path / "monday", raw_sales=export), str(lake))
