@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
+from unicodedata import east_asian_width
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,14 @@ from starmill.llm.documents import document_key, with_findings
 from starmill.sources.scratch import materialize
 
 MATCH = "struct<item_id: long, distance: int>"
+MIN_CHARS = 40
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 5,
-    min_chars: int = 40,
+    min_chars: int = MIN_CHARS,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """Add ``contaminated``, and ``matches``: each contained ``item_id`` with its least edit ``distance``, by id.
@@ -36,9 +38,10 @@ def find_contamination(
     Args:
         docs: The documents.
         benchmark: ``item_id`` and ``text`` of the test items. Several texts may share an id, null included; the
-            nearest of them counts. An empty benchmark leaves all documents clean.
+            nearest of them counts. Null and blank items match nothing, and neither does an empty benchmark.
         error_percent: The edits allowed per hundred characters of an item, rounded down.
-        min_chars: Shorter items, and null ones, are ignored, since clean text would hold them by chance.
+        min_chars: Shorter items must occur without edits and at word boundaries, since clean text comes near them
+            by chance. For an item of one bare word only white space is a boundary, so "3" is not found in "3.5".
         block_chars: The benchmark is broadcast in blocks of about this size, with one pass over the documents for
             each. The result does not depend on it.
     """
@@ -57,12 +60,14 @@ def find_contamination(
     return with_findings(docs, materialize(matches), result)
 
 
-def with_item_lines(benchmark: DataFrame, min_chars: int = 80) -> DataFrame:
-    """The items, and under the same ids their lines of ``min_chars`` or more.
+def with_item_lines(benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The items, and under the same ids their lines of ``min_chars`` or more, not counting surplus white space.
 
-    Use it on a corpus that has lost lines, where only a part of a leaked item may be left.
+    Use it on a corpus that has lost lines, where only a part of a leaked item may be left. A shorter line, such
+    as "None of the above", is no sign of its item, since clean text holds it by chance.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
+    spaced = F.regexp_replace("text", r"(?U)[^\S\n]+", " ")
+    lines = F.filter(F.split(spaced, "\n"), lambda line: F.length(F.trim(line)) >= min_chars)
     return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), lines)).alias("text"))
 
 
@@ -93,8 +98,11 @@ class _PieceIndex:
 
     def __init__(self, items: Iterable[tuple[int | None, str]], error_percent: int, min_chars: int) -> None:
         folded = ((item_id, _fold(text)) for item_id, text in items)
+        self._min_chars = min_chars
         self._items = [
-            (item_id, text, len(text) * error_percent // 100) for item_id, text in folded if len(text) >= min_chars
+            (item_id, text, len(text) * error_percent // 100 if len(text) >= min_chars else 0)
+            for item_id, text in folded
+            if text
         ]
         owners = defaultdict(list)
         for number, (_, text, budget) in enumerate(self._items):
@@ -117,6 +125,10 @@ class _PieceIndex:
         found = []
         for number, supposed_starts in starts.items():
             item_id, item, budget = self._items[number]
+            if len(item) < self._min_chars:
+                if any(_is_whole_words(item, text, start) for start in supposed_starts):
+                    found.append((item_id, 0))
+                continue
             windows = _merged((max(start - budget, 0), start + len(item) + budget) for start in sorted(supposed_starts))
             distance = min(least_edit_distance(item, text[start:end]) for start, end in windows)
             if distance <= budget:
@@ -128,6 +140,19 @@ def _fold(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _is_whole_words(item: str, text: str, start: int) -> bool:
+    """Whether the item's occurrence at ``start`` of a folded text splits no word at either end."""
+    edges = [text[at - 1 : at + 1] for at in (start, start + len(item)) if 0 < at < len(text)]
+    if _is_one_word(item):
+        return all(" " in edge for edge in edges)
+    return not any(map(_is_one_word, edges))
+
+
+def _is_one_word(chars: str) -> bool:
+    """Wide characters are written without spaces, so a word may end after any of them."""
+    return chars.isalnum() and all(east_asian_width(char) != "W" for char in chars)
+
+
 def _merged(windows: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Join ascending windows that overlap, so that no character is verified twice for one item."""
     start, end = next(windows)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.documents import document_key, let, with_findings
+from starmill.llm.documents import BLANKS, document_key, let, with_findings
 from starmill.llm.edit_distance import bounded_edit_distance
 from starmill.session import temporary_settings
 from starmill.sources.scratch import materialize, materialize_in_buckets, materialize_outcome
@@ -27,41 +27,44 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd:
 
     Lines end at ``\\n`` and are ordered by document, then by place, so a document also loses its own repeats. Rows
     equal in id and text are one document and get equal results. A null text stays null. The added columns are
-    ``n_lines``, ``n_removed``, and ``n_original``, the compared lines that stay; all are 0 for a null or empty text.
+    ``n_lines``, ``n_removed``, and ``n_original``, the lines that stay and are not blank; all are 0 for a null or
+    empty text. Blank lines always stay.
 
     Args:
         docs: The documents.
         max_edits: Insertions, deletions and replacements of code points that still count as a repeat.
-        min_chars: Lines shorter than this, not counting outer blanks, are neither compared nor removed.
+        min_chars: Lines shorter than this, not counting outer spaces, repeat only lines that they equal, since a few
+            edits turn one short line into an unrelated one.
         crowd: Lines that share a segment are partitioned again if there are more of them. It never changes results.
     """
     if min_chars <= 2 * max_edits:
         raise ValueError("min_chars must be more than twice max_edits")
     originals = materialize_outcome(docs.sparkSession, lambda: _original_lines(docs, max_edits, min_chars, crowd))
-    return with_findings(docs, originals, lambda places: let(_lines(), lambda own: _rebuilt(own, places, min_chars)))
+    return with_findings(docs, originals, lambda places: let(_lines(), lambda own: _rebuilt(own, places)))
 
 
 def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _is_compared(line: Column, min_chars: int) -> Column:
-    return F.length(F.trim(line)) >= min_chars
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS)) == ""
 
 
 def _original_lines(docs: DataFrame, max_edits: int, min_chars: int, crowd: int) -> DataFrame:
     """For each document, the places of its lines that have no earlier match. Equal lines are folded first."""
     placed = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(_lines()).alias("at", "line"))
-    compared = placed.where(_is_compared(F.col("line"), min_chars))
+    compared = placed.where(~_is_blank(F.col("line")))
     distinct = _numbered(compared.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first")))
-    repeats = materialize(reduce(DataFrame.union, _near_repeats(distinct, max_edits, crowd)))
+    long_lines = distinct.where(F.length(F.trim("line")) >= min_chars)
+    repeats = materialize(reduce(DataFrame.union, _near_repeats(long_lines, max_edits, crowd)))
     originals = distinct.select("first").join(repeats, "first", "left_anti")
     return originals.groupBy("first.doc").agg(F.collect_list("first.at").alias("places"))
 
 
-def _rebuilt(lines: Column, places: Column, min_chars: int) -> Column:
+def _rebuilt(lines: Column, places: Column) -> Column:
     originals = F.coalesce(places, F.array())
-    short = F.array_compact(F.transform(lines, lambda line, at: F.when(~_is_compared(line, min_chars), at)))
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
 
     def summary(kept: Column) -> Column:
         return F.struct(
@@ -71,7 +74,7 @@ def _rebuilt(lines: Column, places: Column, min_chars: int) -> Column:
             F.size(originals).cast("long").alias("n_original"),
         )
 
-    return let(F.transform(F.sort_array(F.concat(originals, short)), lambda at: lines[at]), summary)
+    return let(F.transform(F.sort_array(F.concat(originals, blank)), lambda at: lines[at]), summary)
 
 
 class _Probe(NamedTuple):

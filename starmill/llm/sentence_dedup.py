@@ -1,9 +1,10 @@
-"""Remove repeated passages by hashing sliding runs of sentences (Raffel et al., 2020)."""
+"""Remove repeated passages by hashing sliding runs of sentences (Raffel et al., 2020) and of words."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.documents import BLANKS, document_key, let, text_or_empty, with_findings
+from starmill.llm.word_runs import WORD, covered_words, repeated_run_starts
 from starmill.sources.scratch import materialize, materialize_outcome
 
 # A sentence runs to a line break, to . ! or ? before white space, or to their full-width forms. It takes closing
@@ -18,12 +19,15 @@ SENTENCE = (
 _FINGERPRINT = ["high", "low"]
 
 
-def dedup_sentence_spans(docs: DataFrame, sentences: int = 3, min_chars: int = 40, long_chars: int = 200) -> DataFrame:
-    """Remove from ``text`` each sentence that is covered by a span which also occurs earlier in the input.
+def dedup_sentence_spans(
+    docs: DataFrame, sentences: int = 3, min_chars: int = 40, long_chars: int = 200, words: int = 50
+) -> DataFrame:
+    """Remove from ``text`` each sentence or word that is covered by a span which also occurs earlier in the input.
 
     Spans are ordered by document, then by place, so the first copy of a passage stays and a document also loses its
     own repeats. White space between sentences is ignored. Rows equal in id and text are one document and get equal
-    results. A null text stays null. The added columns are ``n_removed_sentences`` and ``n_removed_chars``.
+    results. A null text stays null. The added columns are ``n_removed_sentences``, those of which nothing is left,
+    and ``n_removed_chars``.
 
     Args:
         docs: The documents.
@@ -31,9 +35,11 @@ def dedup_sentence_spans(docs: DataFrame, sentences: int = 3, min_chars: int = 4
         min_chars: Runs with fewer characters are no spans, since they repeat by chance.
         long_chars: Runs of fewer sentences are spans too if they have this many characters, which catches passages
             of one or two long sentences.
+        words: Every run of so many consecutive words is a span too, whatever white space parts them. It may start
+            and end inside a sentence, whose other words stay.
     """
-    if sentences < 1:
-        raise ValueError("a span needs at least one sentence")
+    if sentences < 1 or words < 1:
+        raise ValueError("a span needs at least one sentence or word")
     split = F.regexp_extract_all(text_or_empty(), F.lit(SENTENCE), 0)
 
     def covered_sentences() -> DataFrame:
@@ -48,21 +54,50 @@ def dedup_sentence_spans(docs: DataFrame, sentences: int = 3, min_chars: int = 4
         covered = later.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("at"))
         return covered.groupBy("doc").agg(F.collect_set("at").alias("covered"))
 
-    def result(covered: Column) -> Column:
-        def without_covered(all_sentences: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(all_sentences) - 1), covered)
-            return F.array_join(F.transform(kept, lambda at: all_sentences[at]), "")
+    def findings() -> DataFrame:
+        covered = materialize_outcome(docs.sparkSession, covered_sentences)
+        starts = materialize_outcome(docs.sparkSession, lambda: repeated_run_starts(docs, words))
+        found = F.struct(*(F.coalesce(name, F.array()).alias(name) for name in ("covered", "starts")))
+        return covered.join(starts, "doc", "full").select("doc", found.alias("found"))
 
-        def summary(kept: Column) -> Column:
+    def result(found: Column) -> Column:
+        def summary(rest: Column) -> Column:
             return F.struct(
-                kept.alias("text"),
-                F.coalesce(F.array_size(covered), F.lit(0)).cast("long").alias("n_removed_sentences"),
-                F.coalesce(F.length("text") - F.length(kept), F.lit(0)).cast("long").alias("n_removed_chars"),
+                rest["text"].alias("text"),
+                rest["gone"].cast("long").alias("n_removed_sentences"),
+                F.coalesce(F.length("text") - F.length(rest["text"]), F.lit(0)).cast("long").alias("n_removed_chars"),
             )
 
-        return let(F.when(covered.isNull(), F.col("text")).otherwise(let(split, without_covered)), summary)
+        whole = F.struct("text", F.lit(0).alias("gone"))
+        cut = let(split, lambda own: _without(own, found["covered"], covered_words(found["starts"], words)))
+        return let(F.when(found.isNull(), whole).otherwise(cut), summary)
 
-    return with_findings(docs, materialize_outcome(docs.sparkSession, covered_sentences), result)
+    return with_findings(docs, materialize_outcome(docs.sparkSession, findings), result)
+
+
+def _without(sentences: Column, cut_sentences: Column, cut_words: Column) -> Column:
+    """The ``text`` without the sentences and the words at these places, and how many sentences are wholly ``gone``."""
+
+    def others(items: Column, places: Column) -> Column:
+        return F.array_except(F.sequence(F.lit(0), F.size(items) - 1), places)
+
+    def marked(places: Column, stays: bool) -> Column:
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(stays).alias("stays")))
+
+    def words_of(mark: Column) -> Column:
+        words = F.regexp_extract_all(sentences[mark["at"]], F.lit(WORD), 0)
+        return F.transform(words, lambda word: F.struct(mark.alias("sentence"), word.alias("text")))
+
+    def remaining(words: Column) -> Column:
+        uncut = F.transform(others(words, cut_words), lambda at: words[at])
+        return F.filter(uncut, lambda word: word["sentence"]["stays"])
+
+    def joined(kept: Column) -> Column:
+        gone = F.size(sentences) - F.size(F.array_distinct(kept["sentence"]["at"]))
+        return F.struct(F.array_join(kept["text"], "").alias("text"), gone.alias("gone"))
+
+    marks = F.sort_array(F.concat(marked(others(sentences, cut_sentences), True), marked(cut_sentences, False)))
+    return let(let(F.flatten(F.transform(marks, words_of)), remaining), joined)
 
 
 def _spans(docs: DataFrame, least_chars: dict[int, int]) -> DataFrame:

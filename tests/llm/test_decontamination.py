@@ -48,6 +48,25 @@ def test_case_and_spacing_are_ignored_and_long_lines_can_count_alone(frame):
         assert [row[2] for row in rows(find_contamination(docs, items))] == expected
 
 
+def test_short_items_are_found_without_edits_at_word_boundaries(frame):
+    # The items are made up for the test.
+    benchmark = frame(ITEMS, [(1, "Name the longest river"), (2, "42"), (3, "最长的河是哪条"), (4, " \n"), (5, "")])
+    cases = [
+        ("name the\nLONGEST river", [(1, 0)]),
+        ('They asked: "Name the longest river."', [(1, 0)]),
+        ("Rename the longest river, then name the longest river!", [(1, 0)]),
+        ("Rename the longest river", []),
+        ("Name the longest rivers", []),
+        ("Name the longest liver", []),
+        ("It is 42 miles long.", [(2, 0)]),
+        ("It is 42.5 or 142 miles long.", []),
+        ("请问最长的河是哪条呢", [(3, 0)]),
+        ("", []),
+    ]
+    docs = frame(DOCUMENTS, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    assert [row[3] for row in rows(find_contamination(docs, benchmark))] == [matches for _, matches in cases]
+
+
 def test_the_report_flags_the_documents_that_hold_an_item(spark, medium_dir):
     items = [item.text for item in read_corpus_table(spark, medium_dir, "benchmark").collect()]
     docs = read_corpus_table(spark, medium_dir).collect()

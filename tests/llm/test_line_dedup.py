@@ -31,13 +31,15 @@ def test_removal_equals_brute_force_also_when_segments_are_crowded(strained_fram
     pool = [sentence(random, size) for size in (1, 2, 2, 3, 3, 4)] + ["ab" * 9, "a b " * 4, ""]
     docs = [[edited(random, random.choice(pool), random.randint(0, 4)) for _ in range(4)] for _ in range(70)]
 
-    earlier, expected = [], []
+    earlier, seen, expected = [], set(), []
     for doc_id, lines in enumerate(docs):
         kept = []
         for line in lines:
             compared = len(line.strip(" ")) >= 10
             rivals = [other for other in earlier if compared and abs(len(other) - len(line)) <= max_edits]
-            kept += [line] * all(edit_distance(line, other) > max_edits for other in rivals)
+            is_new = line not in seen or not line.strip()
+            kept += [line] * (is_new and all(edit_distance(line, other) > max_edits for other in rivals))
+            seen.add(line)
             earlier += [line] * compared
         expected.append((doc_id, "\n".join(kept), 4, 4 - len(kept)))
 
@@ -45,10 +47,19 @@ def test_removal_equals_brute_force_also_when_segments_are_crowded(strained_fram
     assert rows(dedup_lines(table, max_edits, 10, crowd).drop("n_original")) == expected
 
 
+def test_short_lines_go_only_as_exact_repeats_and_blank_ones_stay(frame):
+    docs = frame(DOCUMENTS, [(1, "Home\n\nShare\n\t\r\nHome"), (2, "Share\n\nShore\n\t\r"), (3, "Home")])
+    assert rows(dedup_lines(docs)) == [
+        (1, "Home\n\nShare\n\t\r", 5, 1, 2),
+        (2, "\nShore\n\t\r", 4, 1, 1),
+        (3, "", 1, 1, 0),
+    ]
+
+
 def test_the_report_removes_at_least_the_exact_repeats(spark, small_dir):
     seen, least = set(), []
     for _, text in rows(read_corpus_table(spark, small_dir).select("doc_id", "text")):
-        lines, known = [line for line in text.split("\n") if len(line.strip(" ")) >= 20], len(seen)
+        lines, known = [line for line in text.split("\n") if line.strip()], len(seen)
         seen.update(lines)
         least.append(len(lines) - (len(seen) - known))
     removed = [count for _, count in rows(repeated_lines(spark, small_dir).select("doc_id", "n_removed"))]

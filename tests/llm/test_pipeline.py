@@ -10,7 +10,7 @@ import corpus_pipeline
 from starmill.llm.tokenization import load_model
 from starmill.sources.scratch import materialize
 from tests.comparison import rows
-from tests.llm.made_up import odd_documents, prose
+from tests.llm.made_up import DOCUMENTS, odd_documents, prose
 from tests.made_up import write_file
 
 SCHEMAS = {
@@ -61,6 +61,26 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     assert rows(decoded) == rows(docs.select("doc_id", "text"))
 
 
+def test_a_list_of_short_lines_outlives_its_shared_footer(spark, frame, tmp_path):
+    footer, listed = prose(Random(0), 1), "Two eggs\nA cup of flour\nSome salt"
+    docs = frame(DOCUMENTS, [(1, footer), (2, f"{listed}\n{footer}"), (3, f"Some salt\n\n{footer}")])
+    assert rows(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))) == [(1, footer), (2, listed)]
+
+
+def test_an_item_leaked_twice_is_found_after_the_later_copy_has_lost_its_middle_line(spark, frame, tmp_path):
+    # The item is made up for the test.
+    random = Random(2)
+    question, choice = "Which of these rivers runs through the most lands?", "None of the above".rjust(50)
+    item = f"{question}\n{prose(random, 1)}\n{choice}"
+    leaks = [(doc_id, f"{prose(random, 1)} {item} {prose(random, 1)}") for doc_id in (1, 2)]
+    clean = (3, f"{prose(random, 1)} {choice}")
+    folder = write_corpus(tmp_path, benchmark=[(1, item)])
+
+    docs = materialize(corpus_pipeline.remove_repeated_lines(spark, frame(DOCUMENTS, [*leaks, clean]), folder))
+    assert [item in text for _, text in rows(docs)] == [True, False, False]
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)) == [clean]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert tokens.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and tokens.count() == 0

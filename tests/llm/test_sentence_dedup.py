@@ -8,7 +8,7 @@ from starmill.llm.documents import read_corpus_table
 from starmill.llm.queries import repeated_sentences
 from starmill.llm.sentence_dedup import dedup_sentence_spans
 from tests.comparison import rows
-from tests.llm.made_up import DOCUMENTS, sentence
+from tests.llm.made_up import DOCUMENTS, sentence, words
 
 
 @pytest.mark.parametrize("span", [2, 3])
@@ -35,6 +35,37 @@ def test_removal_equals_a_scan_in_order(strained_frame, span):
     assert rows(dedup_sentence_spans(table, span).drop("n_removed_chars")) == expected
 
 
+def test_a_passage_that_starts_and_ends_inside_sentences_goes_and_their_other_words_stay(frame):
+    passage = " ".join(sentence(Random(size), size) for size in (18, 12, 20)).rstrip(".")
+    first, shorter = f"First {passage} once.", f"Third {passage.rpartition(' ')[0]} thrice."
+    docs = frame(DOCUMENTS, [(1, first), (2, f"Second {passage} twice."), (3, shorter)])
+    expected = [(1, first, 0, 0), (2, "Second twice.", 1, len(passage) + 1), (3, shorter, 0, 0)]
+    assert rows(dedup_sentence_spans(docs)) == expected
+
+
+@pytest.mark.parametrize("size", [7, 50])
+def test_removal_of_word_runs_equals_a_scan_in_order(strained_frame, size):
+    random = Random(size)
+    pool = [words(random, 4 * size) for _ in range(20)] + [words(random, 3) * 2 * size]
+
+    def excerpt() -> list[str]:
+        return random.choice(pool)[random.randint(0, 2 * size) :][: random.randint(0, 2 * size)]
+
+    docs = [[f"n{number}", *excerpt(), *excerpt()] for number in range(80)] + [["loop"] * (size + 1)]
+
+    seen, expected = set(), []
+    for doc_id, doc in enumerate(docs):
+        covered = set()
+        for start in range(len(doc) - size + 1):
+            run = tuple(doc[start : start + size])
+            covered.update(range(start, start + size) if run in seen else ())
+            seen.add(run)
+        expected.append((doc_id, [word for at, word in enumerate(doc) if at not in covered]))
+
+    table = strained_frame(DOCUMENTS, [(n, random.choice([" ", " \t"]).join(doc)) for n, doc in enumerate(docs)][::-1])
+    assert [(row[0], row[1].split()) for row in rows(dedup_sentence_spans(table, words=size))] == expected
+
+
 def test_scraps_go_with_the_next_sentence_and_never_repeat_on_their_own(frame):
     passage = "Oh. No. So. Hm. Dr. " + " ".join(sentence(Random(seed)) for seed in range(3))
     cleaned = dedup_sentence_spans(frame(DOCUMENTS, [(1, passage), (2, passage), (3, "Oh. No. So. Hm. Fine.")]))
