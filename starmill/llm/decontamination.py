@@ -5,6 +5,7 @@ automaton finds all pieces in a single pass over a text, and Myers' bit-parallel
 edit distance around each hit.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -22,6 +23,8 @@ from starmill.sources.scratch import materialize
 MATCH = "struct<item_id: long, distance: int>"
 MIN_CHARS = 40
 
+_INSIDE_NUMBER = re.compile(r"(?<=\d)[.,]\d|(?<=\d[.,])\d")
+
 
 def find_contamination(
     docs: DataFrame,
@@ -41,7 +44,7 @@ def find_contamination(
             nearest of them counts. Null and blank items match nothing, and neither does an empty benchmark.
         error_percent: The edits allowed per hundred characters of an item, rounded down.
         min_chars: Shorter items must occur without edits and at word boundaries, since clean text comes near them
-            by chance. For an item of one bare word only white space is a boundary, so "3" is not found in "3.5".
+            by chance. Punctuation is a boundary except inside a number, so "3" is not found in "3.5".
         block_chars: The benchmark is broadcast in blocks of about this size, with one pass over the documents for
             each. The result does not depend on it.
     """
@@ -126,7 +129,7 @@ class _PieceIndex:
         for number, supposed_starts in starts.items():
             item_id, item, budget = self._items[number]
             if len(item) < self._min_chars:
-                if any(_is_whole_words(item, text, start) for start in supposed_starts):
+                if not all(_splits_word(text, at) or _splits_word(text, at + len(item)) for at in supposed_starts):
                     found.append((item_id, 0))
                 continue
             windows = _merged((max(start - budget, 0), start + len(item) + budget) for start in sorted(supposed_starts))
@@ -140,17 +143,15 @@ def _fold(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _is_whole_words(item: str, text: str, start: int) -> bool:
-    """Whether the item's occurrence at ``start`` of a folded text splits no word at either end."""
-    edges = [text[at - 1 : at + 1] for at in (start, start + len(item)) if 0 < at < len(text)]
-    if _is_one_word(item):
-        return all(" " in edge for edge in edges)
-    return not any(map(_is_one_word, edges))
-
+def _splits_word(text: str, at: int) -> bool:
+    """Whether a cut before ``at`` falls inside a word or a number.
 
-def _is_one_word(chars: str) -> bool:
-    """Wide characters are written without spaces, so a word may end after any of them."""
-    return chars.isalnum() and all(east_asian_width(char) != "W" for char in chars)
+    Wide characters are written without spaces, so a word may end at any of them.
+    """
+    if not 0 < at < len(text):
+        return False
+    in_word = all(char.isalnum() and east_asian_width(char) != "W" for char in text[at - 1 : at + 1])
+    return in_word or _INSIDE_NUMBER.match(text, at) is not None
 
 
 def _merged(windows: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:

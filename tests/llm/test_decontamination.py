@@ -42,10 +42,10 @@ def test_edited_items_are_found_up_to_their_budget(strained_frame, block_chars):
 
 def test_case_and_spacing_are_ignored_and_long_lines_can_count_alone(frame):
     item = prose(Random(0), 2)
-    texts = [item.upper().replace(" ", " \t"), item.split("\n")[1], "Yes, it is."]
+    texts = [item.upper().replace(" ", " \t"), item.split("\n")[1], "Yes, it is.", "Yesterday it was."]
     docs, benchmark = frame(DOCUMENTS, list(enumerate(texts))), frame(ITEMS, [(None, item), (2, "yes"), (3, None)])
-    for items, expected in ((benchmark, [True, False, False]), (with_item_lines(benchmark), [True, True, False])):
-        assert [row[2] for row in rows(find_contamination(docs, items))] == expected
+    for items, by_line in ((benchmark, False), (with_item_lines(benchmark), True)):
+        assert [row[2] for row in rows(find_contamination(docs, items))] == [True, by_line, True, False]
 
 
 def test_short_items_are_found_without_edits_at_word_boundaries(frame):
@@ -59,7 +59,9 @@ def test_short_items_are_found_without_edits_at_word_boundaries(frame):
         ("Name the longest rivers", []),
         ("Name the longest liver", []),
         ("It is 42 miles long.", [(2, 0)]),
+        ("The answer is 42.", [(2, 0)]),
         ("It is 42.5 or 142 miles long.", []),
+        ("It is 0.42 or 42,000 miles long.", []),
         ("请问最长的河是哪条呢", [(3, 0)]),
         ("", []),
     ]
