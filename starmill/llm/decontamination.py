@@ -64,14 +64,17 @@ def find_contamination(
 
 
 def with_item_lines(benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The items, and under the same ids their lines of ``min_chars`` or more, not counting surplus white space.
+    """The items, and under the same ids their parts of ``min_chars`` or more, not counting surplus white space.
 
-    Use it on a corpus that has lost lines, where only a part of a leaked item may be left. A shorter line, such
-    as "None of the above", is no sign of its item, since clean text holds it by chance.
+    Use it on a corpus that has lost lines, where only a part of a leaked item may be left. The parts are each line,
+    and the first and last together, which meet once those between them are gone. A shorter part, such as "None of
+    the above", is no sign of its item, since clean text holds it by chance.
     """
     spaced = F.regexp_replace("text", r"(?U)[^\S\n]+", " ")
-    lines = F.filter(F.split(spaced, "\n"), lambda line: F.length(F.trim(line)) >= min_chars)
-    return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), lines)).alias("text"))
+    lines = F.array_remove(F.transform(F.split(spaced, "\n"), lambda line: F.trim(line)), "")
+    ends = F.when(F.size(lines) > 2, F.concat_ws(" ", F.element_at(lines, 1), F.element_at(lines, -1)))
+    parts = F.filter(F.array_append(lines, ends), lambda part: F.length(part) >= min_chars)
+    return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), parts)).alias("text"))
 
 
 def least_edit_distance(pattern: str, text: str) -> int:

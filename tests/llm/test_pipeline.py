@@ -81,6 +81,20 @@ def test_an_item_leaked_twice_is_found_after_the_later_copy_has_lost_its_middle_
     assert rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)) == [clean]
 
 
+def test_short_outer_lines_of_an_item_leaked_twice_are_found_together(spark, frame, tmp_path):
+    # The item is made up for the test.
+    random = Random(3)
+    opening, question = "Read the passage below.", "Which river does it describe?"
+    item = f"{opening}\n{prose(random, 2)}\n{question}"
+    leaks = [(doc_id, f"{prose(random, 1)} {item} {prose(random, 1)}") for doc_id in (1, 2)]
+    clean = (3, f"{opening} {prose(random, 1)}")
+    folder = write_corpus(tmp_path, benchmark=[(1, item), (2, None), (3, "\n")])
+
+    docs = materialize(corpus_pipeline.remove_repeated_lines(spark, frame(DOCUMENTS, [*leaks, clean]), folder))
+    assert [item in text for _, text in rows(docs)] == [True, False, False]
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)) == [clean]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert tokens.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and tokens.count() == 0
