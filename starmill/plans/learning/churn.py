@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +36,12 @@ def customer_churn_scores(spark: SparkSession, data_dir: str, cut_off: date = CU
 
     examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churners < examples:
-        learner = LogisticRegression(regParam=REGULARISATION, tol=1e-4)
-        current = learner.fit(training.withColumn("label", F.col("churned").cast("double"))).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+        labelled = {"features": array_to_vector(F.col("features")), "label": F.col("churned").cast("double")}
+        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training.withColumns(labelled))
+        # Only the weights go to the tasks. The model's summary holds the session, which cannot be serialised once
+        # any query in it has been observed.
+        terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+        risk = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
     else:
         # With one outcome or none there is nothing to tell apart, so everyone gets the smoothed base rate.
         risk = F.lit((churners + 1) / (examples + 2))
@@ -66,4 +69,4 @@ def _with_features(standings: DataFrame) -> DataFrame:
     # A silence means more for a regular: this is how many visits the member's own pace would have filled it with.
     missed_visits = F.col("recency_days") * F.col("frequency") / F.col("tenure_days")
     measures = ["recency_days", "tenure_days", "frequency", "recent_frequency", missed_visits]
-    return standings.withColumn("features", array_to_vector(F.array(*map(F.log1p, measures))))
+    return standings.withColumn("features", F.array(*map(F.log1p, measures)))

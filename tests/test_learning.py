@@ -16,6 +16,7 @@ from starmill.plans.learning.pricing import sale_anomaly_scores
 from starmill.plans.learning.recommendations import product_recommendations, recommend
 from starmill.plans.learning.segments import customer_segments
 from starmill.retail.tables import read_table
+from starmill.sources.curated import CuratedZone
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 from tests.made_up import customer, odd_tables, sale, write_tables
 
@@ -157,6 +158,15 @@ def test_a_regular_who_has_gone_quiet_is_at_risk(spark, tmp_path):
     assert len(members) == 60 and area_under_curve(members["churn_risk"], members["churned"]) == 1
 
 
+def test_churn_is_scored_in_a_session_that_has_published(spark, tmp_path):
+    session = spark.newSession()
+    CuratedZone(session, str(tmp_path / "zone")).publish({"numbers": session.range(1)}, "parquet")
+    sales = [sale(customer="gone"), *(sale(customer="loyal", at=datetime(2025, month, 20)) for month in range(1, 13))]
+    scores = customer_churn_scores(session, write_tables(tmp_path / "tables", raw_sales=sales))
+    risks = dict(rows(scores.select("customer_id", "churn_risk")))
+    assert 0 <= risks["loyal"] < 0.5 < risks["gone"] <= 1
+
+
 def test_a_weekly_pattern_is_forecast_despite_a_freak_day(spark, tmp_path):
     days = [datetime(2025, 6, 2) + timedelta(days=number) for number in range(26 * 7)]
     sales = [sale(at=day) for day in days for _ in range(3 + day.weekday())] + [sale(at=days[100])] * 2000
