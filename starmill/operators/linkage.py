@@ -1,16 +1,23 @@
 """Linking records that share a value, or nearly do, without comparing all records with each other."""
 
 from collections.abc import Sequence
+from itertools import combinations, product
+from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.text import fold_spelling
 from starmill.operators.frames import rows_of
 from starmill.operators.joins import lookup, measured
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, materialize_outcome
 
 VARIANT_WIDTH = 24
+# A text is cut into so many more parts than it may have edits.
+INTACT_PARTS = 3
+# Up to so many texts with the same parts are compared directly. More are told apart by their variants first.
+CROWD = 128
+KEYS_PER_TASK = 500_000
 
 
 def link_equal(records: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
@@ -28,27 +35,27 @@ def near_spellings(
 ) -> DataFrame:
     """All pairs ``<text>_a``, ``<text>_b`` of texts at most ``max_edits`` apart: both ways round, and each with itself.
 
-    Two such texts become equal when up to that many characters are deleted from each, and so do their first
-    ``width`` characters. Distinct texts are joined on those variants, and the whole texts are then compared, so the
-    width bounds the work for a long text and never changes the result. Only texts that agree in the expression
-    ``within`` are paired.
+    An edit spoils only one part of a text, so distinct texts are joined on the parts that may have stayed intact,
+    and then compared whole. Texts whose parts are too common for that are joined on keys that are sharper but far
+    more numerous: two near texts become equal when up to ``max_edits`` characters are deleted from each, and so do
+    their first ``width`` characters. Both ways find every pair, so neither ``CROWD`` nor the width changes the
+    result. Only texts that agree in the expression ``within`` are paired.
     """
-    spellings = materialize(records.select(text).dropna().distinct().withColumn("a", F.monotonically_increasing_id()))
-    variants = spellings.select("*", F.left(text, F.lit(width)).alias("variant"), F.lit(1).alias("position"))
-    for _ in range(max_edits):
-        # The position behind the last character deletes nothing.
-        positions = F.explode(F.sequence("position", F.length("variant") + 1))
-        variants = variants.withColumn("position", positions)
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
-    keyed = variants.select(F.xxhash64("variant", F.lit(within)).alias("key"), "a").distinct()
-    # The size estimate ignores how many variants a text has, and must not lead to a broadcast.
-    pairs = keyed.join(keyed.toDF("key", "b").hint("merge"), "key").where("a < b").select("a", "b").distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(spellings.toDF(f"{text}_{side}", side), side)
-    ends = [f"{text}_a", f"{text}_b"]
-    near = pairs.where(F.levenshtein(*ends, max_edits) >= 0)
-    both_ways = near.select(rows_of(dict(zip(ends, order)) for order in (ends, reversed(ends))))
-    return materialize(both_ways.union(spellings.select(text, text)))
+
+    def search() -> DataFrame:
+        labels = [F.monotonically_increasing_id().alias("id"), F.xxhash64(F.lit(within)).alias("scope")]
+        spellings = materialize(records.select(text).dropna().distinct().select(F.col(text).alias("text"), *labels))
+        by_parts = _shared_parts(spellings, max_edits)
+        is_crowded = F.col("holders") > CROWD
+        crowded = materialize(spellings.join(by_parts.where(is_crowded).select("id").distinct(), "id"))
+        shared = by_parts.where(~is_crowded)
+        if not crowded.isEmpty():
+            shared = shared.unionByName(_shared_variants(crowded, max_edits, width))
+        near = _near_pairs(shared.join(spellings, "id"), max_edits)
+        both_ways = near.select(rows_of([{"a": "a", "b": "b"}, {"a": "b", "b": "a"}]))
+        return both_ways.union(spellings.select("text", "text")).toDF(f"{text}_a", f"{text}_b")
+
+    return materialize_outcome(records.sparkSession, search)
 
 
 def unify_spellings(rows: DataFrame, column: str) -> DataFrame:
@@ -61,3 +68,67 @@ def unify_spellings(rows: DataFrame, column: str) -> DataFrame:
     usual = spellings.where(F.col("_folded") != "").groupBy("_folded").agg(commonest)
     replacements = measured(lookup(spellings, usual, ["_folded"]).select(column, "_usual"))
     return lookup(rows, replacements, [column], "left").withColumn(column, F.col("_usual")).drop("_usual")
+
+
+def _alignments(max_edits: int) -> list[tuple[int, ...]]:
+    """The ways in which edits can leave a text no longer: the characters lost, the intact parts, and their shifts."""
+    parts, found = range(max_edits + INTACT_PARTS), set()
+    # Several edits in one part count as one each in that part and its neighbours.
+    for edited, growths in product(combinations(parts, max_edits), product((-1, 0, 1), repeat=max_edits)):
+        intact = [part for part in parts if part not in edited]
+        shifts = [sum(growth for at, growth in zip(edited, growths) if at < part) for part in intact]
+        if sum(growths) <= 0:
+            found.add((-sum(growths), *intact, *shifts))
+    return sorted(found)
+
+
+def _shared_parts(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """Keys for a text's ``own`` parts, and for the parts of any text of which it could be an edited copy."""
+    parts, shifts = ([f"{name}_{number}" for number in range(INTACT_PARTS)] for name in ("part", "shift"))
+    alignments = [dict(zip(["lost", *parts, *shifts], map(F.lit, values))) for values in _alignments(max_edits)]
+    length = F.length("text") + F.col("lost")
+
+    def piece(part: str, shift: str) -> Column:
+        start, end = ((length * (F.col(part) + step) / (max_edits + INTACT_PARTS)).cast("int") for step in (0, 1))
+        return F.col("text").substr(start + F.col(shift) + 1, end - start)
+
+    key = F.xxhash64("scope", length, *parts, *map(piece, parts, shifts))
+    is_own = sum(F.abs(name) for name in ["lost", *shifts]) == 0
+    tasks = _tasks(spellings, len(alignments))
+    return _shared_keys(spellings.repartition(tasks, "id").select("*", rows_of(alignments)), key, is_own, tasks)
+
+
+def _shared_variants(spellings: DataFrame, max_edits: int, width: int) -> DataFrame:
+    """Keys for what is left of a text's first characters when up to ``max_edits`` of them are deleted."""
+    tasks = _tasks(spellings, comb(width + max_edits, max_edits))
+    whole = {"variant": F.left("text", F.lit(width)), "position": F.lit(1)}
+    variants = spellings.repartition(tasks, "id").withColumns(whole)
+    for _ in range(max_edits):
+        # The position behind the last character deletes nothing.
+        positions = F.explode(F.sequence("position", F.length("variant") + 1))
+        variants = variants.withColumn("position", positions)
+        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
+    return _shared_keys(variants, F.xxhash64("variant", "scope"), F.lit(True), tasks)
+
+
+def _tasks(spellings: DataFrame, keys_each: int) -> int:
+    """Enough tasks to sort the keys in memory. Size estimates ignore how many keys a text has."""
+    return max(spellings.count() * keys_each // KEYS_PER_TASK, spellings.sparkSession.sparkContext.defaultParallelism)
+
+
+def _shared_keys(rows: DataFrame, key: Column, is_own: Column, tasks: int) -> DataFrame:
+    """Each ``key`` that one text owns and another holds too, by ``id``. All others are dropped after one shuffle."""
+    same_key = Window.partitionBy("key")
+    is_shared = F.bool_or("own").over(same_key) & (F.min("id").over(same_key) < F.max("id").over(same_key))
+    keyed = rows.select(key.alias("key"), "id", is_own.alias("own")).repartition(tasks, "key")
+    judged = keyed.withColumns({"holders": F.count("*").over(same_key), "shared": is_shared})
+    return materialize(judged.where("shared").drop("shared").distinct())
+
+
+def _near_pairs(keyed: DataFrame, max_edits: int) -> DataFrame:
+    """The near texts ``a`` < ``b`` under one key. They are compared in the join, so no other pair is ever shuffled."""
+    owners = keyed.where("own").select("key", F.col("text").alias("a"))
+    holders = keyed.select("key", F.col("text").alias("b"), "own")
+    pairs = owners.join(holders.hint("merge"), "key").where("a < b OR (a > b AND NOT own)")
+    near = pairs.where(F.levenshtein("a", "b", max_edits) >= 0)
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

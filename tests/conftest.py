@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.shuffles import Shuffles
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,15 @@ def strained_frame(strained_spark):
     return partial(made_up.frame, strained_spark)
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> Shuffles:
+    """Counts the shuffles behind every table that is written during the test."""
+    counted, frame_type = Shuffles(), type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda table: writer_of(counted.add(table))))
+    return counted
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

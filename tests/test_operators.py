@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmill.operators import linkage
 from starmill.operators.baskets import Baskets, mine_itemsets
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.graph import connected_components
@@ -205,6 +206,30 @@ def test_near_spellings_equal_a_comparison_of_all_pairs(frame, max_edits, width)
     assert rows(found) == rows(all_pairs.where(F.levenshtein("a", "b") <= max_edits))
 
 
+@pytest.mark.parametrize(("max_edits", "crowd"), [(2, 1), (2, 6), (2, 10**6), (3, 10**6)])
+def test_near_spellings_are_complete_however_crowded_their_parts_are(frame, monkeypatch, max_edits, crowd):
+    # These names and their typing errors are made up for the test.
+    random = Random(crowd)
+
+    def mistyped(text: str) -> str:
+        for _ in range(random.randint(0, 3)):
+            cut = random.randint(0, len(text))
+            text = text[:cut] + random.choice(["", "x", "é"]) + text[cut + random.randint(0, 1) :]
+        return text
+
+    stems = ["", "ab", "marian", "marianateller", "marianatellerdeoakesbrookwick"]
+    names = frame("name string", [(name,) for name in sorted({mistyped(stem) for stem in stems * 80})])
+    monkeypatch.setattr(linkage, "CROWD", crowd)
+    all_near = names.toDF("a").crossJoin(names.toDF("b")).where(F.levenshtein("a", "b") <= max_edits)
+    assert rows(near_spellings(names, "name", max_edits)) == rows(all_near)
+
+
+def test_a_spelling_unlike_all_others_shuffles_few_keys(frame, shuffles):
+    names = [("".join(Random(seed).choices("abcdefghijklmnop", k=24)),) for seed in range(200)]
+    assert near_spellings(frame("name string", names), "name", 2).count() == len(names)
+    assert 0 < shuffles.rows < 60 * len(names)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 5, "place"))
 
