@@ -2,7 +2,7 @@
 
 Spark's own ALS holds all ratings of an item in one task. Here each step sums up normal equations instead, which
 tasks do for their own rows before the shuffle, so a best seller stays spread out and the model is the same at
-every size.
+every size. Ratings and users are stored in the same buckets, so an iteration shuffles only the items' sums.
 """
 
 from collections.abc import Iterator
@@ -13,11 +13,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import fits_broadcast, lookup
 from starmill.operators.ranking import top_per_group
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import MAX_BUCKETS, materialize, materialize_in_buckets
 
 TILE_SIZE = 2048
+RATINGS_PER_BUCKET = 500_000
 # Scores are rounded, so that ties do not depend on the order in which sums were formed.
 SCORE_DIGITS = 7
 
@@ -35,19 +36,26 @@ class ImplicitALS:
         """The ``features`` of each ``user`` and of each ``item``. The ratings are read often, so store them first."""
         start = F.transform(F.sequence(F.lit(1), F.lit(self.rank)), lambda axis: F.xxhash64("item", axis) / 2.0**64)
         items = materialize(ratings.select("item").distinct().withColumn("features", start))
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        buckets = min(max(ratings.count() // RATINGS_PER_BUCKET, cores), MAX_BUCKETS)
+        by_user = materialize_in_buckets(ratings.repartition(buckets, "user"), "user", buckets=buckets)
         for _ in range(self.iterations):
-            users = self._solve(ratings, "user", items)
-            items = self._solve(ratings, "item", users)
+            rated = lookup(by_user, items, ["item"])
+            if not fits_broadcast(items):
+                # The join has scattered each user's ratings, and a rating is far smaller than a partial sum.
+                rated = rated.repartition(buckets, "user")
+            users = materialize_in_buckets(self._solve(rated, "user", items), "user", buckets=buckets)
+            items = materialize(self._solve(by_user.join(users.hint("shuffle_hash"), "user"), "item", users))
         return users, items
 
-    def _solve(self, ratings: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
-        """The best features of each key while those of the other side are fixed."""
+    def _solve(self, rated: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
+        """The best features of each key while those of the other side, which the ratings come with, are fixed."""
         rank, penalty = self.rank, self.penalty
         rows, columns = np.triu_indices(rank)
         products = [f"features[{row}] * features[{column}]" for row, column in zip(rows, columns)]
         everything = np.array(fixed.agg(_sums(products)).first()[0], float)
         equations = (
-            lookup(ratings.withColumn("extra", F.col("rating") * self.alpha), fixed, fixed.columns[:1])
+            rated.withColumn("extra", F.col("rating") * self.alpha)
             .groupBy(key)
             .agg(
                 _sums([f"extra * {product}" for product in products]).alias("matrix"),
@@ -64,7 +72,7 @@ class ImplicitALS:
                 solutions = np.linalg.solve(matrices, np.stack(batch["vector"])[..., None])[..., 0]
                 yield batch[[key]].assign(features=list(solutions))
 
-        return materialize(equations.mapInPandas(solve, f"{key} {dict(ratings.dtypes)[key]}, features array<double>"))
+        return equations.mapInPandas(solve, f"{key} {dict(rated.dtypes)[key]}, features array<double>")
 
 
 def best_unrated(

@@ -47,14 +47,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark, scratch_path(spark, "table"))
 
 
-def materialize_in_buckets(rows: DataFrame, key: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize_in_buckets(
+    rows: DataFrame, key: str, options: Mapping[str, str] | None = None, *, buckets: int | None = None
+) -> DataFrame:
     """Like ``materialize``, but joins on the key do not shuffle these rows.
 
     Each task writes a file per bucket that it has rows for, so few keys should meet in one task. Spark learns a
-    bucket layout only from the catalog, where the scratch folder is entered for a moment.
+    bucket layout only from the catalog, where the scratch folder is entered for a moment. By default there are as
+    many ``buckets`` as shuffle partitions.
     """
     spark, name = rows.sparkSession, unique_name("starmill_scratch")
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    buckets = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     definition = external_definition(scratch_path(spark, "table"), rows.schema, "parquet", options or {})
     spark.sql(f"CREATE TABLE {name} {definition} CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS")
     try:

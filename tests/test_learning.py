@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmill.operators.factorisation import ImplicitALS
 from starmill.plans.customers.identity import customer_fuzzy_match, likely_matches, spelled_records
 from starmill.plans.learning.churn import customer_churn_scores
 from starmill.plans.learning.forecast import store_demand_forecast
@@ -213,6 +214,14 @@ def test_recommendations_depend_on_neither_tiles_nor_partitions(spark, strained_
     assert offers(spark, 10_000) == offers(strained_spark, 150) != []
 
 
+def test_fitting_shuffles_neither_the_equations_nor_the_features_of_users(spark, shuffles):
+    members = 5000
+    ratings = spark.range(2 * members).selectExpr(f"id % {members} AS user", "id % 3 AS item", "1D AS rating")
+    users, items = ImplicitALS(iterations=2).fit(ratings)
+    assert (users.count(), items.count()) == (members, 3)
+    assert 0 < shuffles.wide_rows < members
+
+
 def test_recommendations_run_out_only_with_the_untried_products(frame):
     bought = {"all": "abcd", "some": "ad", "one": "b"}
     purchases = frame("customer_id string, product_id string", [(who, p) for who in bought for p in bought[who]])
