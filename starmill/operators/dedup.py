@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import ColumnOrName, as_column, quoted
+from starmill.operators.joins import fits_broadcast, split_by_keys
 
 _WINNER = "_winner"
 
@@ -37,6 +38,15 @@ def keep_first(
     return _keep(rows, keys, F.min(F.struct(*nulls_last)), summaries)
 
 
+def keep_first_of_few(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keep_first`` for stored rows whose keys seldom repeat. Only rows that share a key are shuffled whole."""
+    if fits_broadcast(rows):
+        return keep_first(rows, keys)
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    rivals, unrivalled = split_by_keys(rows, repeated.select(*keys))
+    return unrivalled.unionByName(keep_first(rivals, keys))
+
+
 def keep_latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[ColumnOrName], *, summaries: Sequence[Column] = ()
 ) -> DataFrame:

@@ -76,9 +76,9 @@ def resolve_date_key(facts: DataFrame, moment: str, date_dimension: DataFrame) -
     return resolve_key(keyed, "date_key", date_dimension, "date_key", "date_sk").drop("date_key")
 
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the columns of each dimension, given under the name of its surrogate key, to the facts."""
-    return lookup_each(facts, dimensions)
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], *, in_buckets: bool = False) -> DataFrame:
+    """Add the columns of each dimension, given under the name of its surrogate key, by ``lookup_each``."""
+    return lookup_each(facts, dimensions, in_buckets=in_buckets)
 
 
 def changed_members(

@@ -1,22 +1,34 @@
 """Joins from a large, possibly skewed table to a lookup table of unknown size."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import quoted
-from starmill.sources.scratch import materialize
+from starmill.session import small_tasks
+from starmill.sources.parquet import COMPACT
+from starmill.sources.scratch import materialize, materialize_in_buckets
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 1024
 HOT_KEY_SAMPLE = 0.01
+TABLE_ROWS_PER_BUCKET = 1_000_000
+# Every task writes a file per bucket, so with more buckets than this a shuffle is the better way.
+MAX_LOOKUP_BUCKETS = 128
+# A Bloom filter is made of 64-bit words. One that has reached its largest size merely lets more rows through.
+KEYS_PER_FILTER_WORD = 6
+MAX_FILTER_WORDS = 1 << 21
 
 _KEY = "_join_key"
 _SALT = "_salt"
+_LISTED = "_listed"
+_WORD = "_filter_word"
+_BITS = "_filter_bits"
 
 
 def lookup(
@@ -42,17 +54,24 @@ def lookup(
 
 
 def lookup_each(
-    rows: DataFrame, tables: Mapping[str, DataFrame], how: JoinType = "inner", *, skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: JoinType = "inner",
+    *,
+    skewed_like: DataFrame | None = None,
+    in_buckets: bool = False,
 ) -> DataFrame:
     """A ``lookup`` in each table, given under its join column. One pass finds the hot keys for all large ones.
 
-    ``skewed_like`` may name rows with the same keys that are cheaper to sample.
+    ``skewed_like`` may name rows with the same keys that are cheaper to sample. With ``in_buckets``, the rows meet a
+    large table in buckets of a scratch table instead of a shuffle. Compressed by column they take far fewer bytes,
+    but they are stored at once and whole, so this suits rows of which every column is wanted.
     """
     large = [[key] for key, table in tables.items() if not fits_broadcast(table)]
     hot = _hot_keys(rows if skewed_like is None else skewed_like, *large) if large else []
     for key, table in tables.items():
         if [key] in large:
-            rows = _rows_first(_salted_join(rows, table, [key], how, hot), rows)
+            rows = _rows_first(_salted_join(rows, table, [key], how, hot, in_buckets), rows)
         else:
             rows = _rows_first(rows.join(F.broadcast(table), key, how), rows)
     return rows
@@ -71,6 +90,29 @@ def prepare_lookup(
     return lambda table: _rows_first(_salted_join(rows, table, on, how, hot), rows)
 
 
+def mark_listed(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells whether a row's key is among the ``keys``, which are distinct. Nulls equal each other.
+
+    If the keys are too many to broadcast, a Bloom filter of bounded size clears most other rows where they lie, and
+    only the rest is shuffled for the exact answer. The rows are then read more than once.
+    """
+    on, listed = keys.columns, measured(keys.withColumn(name, F.lit(True)))
+
+    def looked_up(some: DataFrame) -> DataFrame:
+        return lookup(some, listed, on, "left", null_safe=True).withColumn(name, F.col(name).isNotNull())
+
+    if fits_broadcast(listed):
+        return looked_up(rows)
+    possible, cleared = _sift(rows, listed, on)
+    return cleared.withColumn(name, F.lit(False)).unionByName(looked_up(possible))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``mark_listed`` finds among the distinct ``keys``, and all others."""
+    marked = mark_listed(rows, keys, _LISTED)
+    return marked.where(F.col(_LISTED)).drop(_LISTED), marked.where(~F.col(_LISTED)).drop(_LISTED)
+
+
 def unmatched_groups(groups: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregation whose key is null or absent from the table.
 
@@ -103,7 +145,21 @@ def _hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[int]:
     return [row[_KEY] for row in frequent.take(MAX_HOT_KEYS)]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType, hot: Sequence[int]) -> DataFrame:
+def _sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is not. A key sets three bits of one word."""
+    code, words = F.xxhash64(*on), min(table.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.shiftrightunsigned(code, 18) % words, reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    bloom_filter = materialize(table.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))
+    probed = rows.withColumn(_WORD, word).join(F.broadcast(bloom_filter), _WORD, "left")
+    is_possible = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(is_possible).drop(_WORD, _BITS), probed.where(~is_possible).drop(_WORD, _BITS)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType, hot: Sequence[int], in_buckets: bool = False
+) -> DataFrame:
     """Shuffle join that spreads the rows of each hot key over many tasks and copies its table rows to each.
 
     Adaptive execution alone cannot split a skewed join whose table ends in an aggregation on the join key, as most
@@ -117,6 +173,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: Join
     is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    if in_buckets:
+        buckets = max(table.count() // TABLE_ROWS_PER_BUCKET + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        if buckets <= MAX_LOOKUP_BUCKETS:
+            # Each task sorts its rows by bucket. A bucket's share of the table is hashed, which spares a second sort.
+            with small_tasks(rows.sparkSession):
+                spread = materialize_in_buckets(spread, [*on, _SALT], COMPACT, buckets=buckets)
+            copied = copied.hint("shuffle_hash")
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 

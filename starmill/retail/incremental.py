@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.dedup import keep_first, keep_latest
+from starmill.operators.dedup import keep_first, keep_first_of_few, keep_latest
 from starmill.operators.dimensions import changed_members
 from starmill.operators.frames import named, union_by_name
 from starmill.operators.joins import lookup, measured, unmatched_groups
@@ -40,7 +40,7 @@ GROWING_FACT_COLUMNS = (
 
 def first_per_id(rows: DataFrame, key: str) -> DataFrame:
     """One row per non-null id of an export: the first by the other columns."""
-    return keep_first(rows.where(F.col(key).isNotNull()), [key])
+    return keep_first_of_few(rows.where(F.col(key).isNotNull()), [key])
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starmill.functions.conditions import any_of, labels_of
 from starmill.functions.dates import date_key, date_of, month_start
 from starmill.functions.money import net_amount, total
 from starmill.operators.dimensions import register_members
-from starmill.operators.joins import lookup_each, measured
+from starmill.operators.joins import fits_broadcast, lookup_each, mark_listed, measured, unmatched_groups
 from starmill.retail.tables import LOOKUP_ORDER, Masters
 from starmill.sources.versioned import VersionedTable
 
@@ -88,8 +88,14 @@ def is_orphan() -> Column:
 
 def screen_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     """Add the ``reasons`` why a sale cannot be loaded, null if it can."""
-    unknown = {entity: F.col(f"{entity}_matches") == 0 for entity in Masters._fields}
-    return with_master_matches(sales, count_master_ids(masters)).select(*sales.columns, _reasons(unknown))
+    id_counts = count_master_ids(masters)
+    tables = {f"{entity}_id": getattr(id_counts, entity) for entity in LOOKUP_ORDER}
+    marked, unknown = sales, {entity: F.col(f"{entity}_matches").isNull() for entity in Masters._fields}
+    if not fits_broadcast(id_counts.customer):
+        # Unknown customers are far fewer than known ones, so looking for those leaves most sales unshuffled.
+        strangers = unmatched_groups(sales.select("customer_id").distinct(), tables.pop("customer_id"), "customer_id")
+        marked, unknown["customer"] = mark_listed(sales, strangers, "_is_stranger"), F.col("_is_stranger")
+    return lookup_each(marked, tables, "left", skewed_like=sales).select(*sales.columns, _reasons(unknown))
 
 
 def member_keys(masters: Masters, folder: str) -> Masters:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import concurrently
 from starmill.operators.dedup import keep_latest
-from starmill.operators.frames import union_by_name
-from starmill.operators.joins import unmatched_groups
+from starmill.operators.frames import stack, union_by_name
 from starmill.retail.incremental import first_per_id
 from starmill.retail.refresh import extract, full_refresh, stage
 from starmill.retail.sales import screen_sales
 from starmill.retail.star import StarSchema
 from starmill.retail.tables import DELIVERY_ORDER, UPDATE_ORDER, Masters, Sources
+from starmill.sources.parquet import COMPACT
+from starmill.sources.scratch import materialize
 from starmill.sources.versioned import VersionedTable
 from starmill.sources.zones import Zones
 
@@ -26,6 +27,8 @@ IDENTITIES = {
     "sales": ("sale_id", DELIVERY_ORDER),
 }
 
+_PRECEDENCE = "_precedence"
+
 
 def staged_refresh(
     spark: SparkSession,
@@ -64,14 +67,14 @@ def staged_refresh(
         if source not in IDENTITIES:
             return store(f"merged_{source}", exported)
         key, order = IDENTITIES[source]
-        offered, merged = [exported], first_per_id(exported, key)
+        offered, candidates = [exported], {2: exported}
         if source in deliveries:
             offered.append(deliveries[source])
             latest = keep_latest(deliveries[source].dropna(subset=[key]), [key], order).select(exported.columns)
-            merged = latest.unionByName(unmatched_groups(merged, deliveries[source], key))
+            candidates[1] = materialize(latest, options=COMPACT)
         unidentified = union_by_name(offered).where(F.col(key).isNull())
         store(f"merged_{source}_quarantine", unidentified.withColumn("reasons", F.lit(f"no_{key}")))
-        return store(f"merged_{source}", merged)
+        return store(f"merged_{source}", first_per_id(stack(candidates, _PRECEDENCE), key).drop(_PRECEDENCE))
 
     merges = {source: partial(merge, source, exported) for source, exported in sources._asdict().items()}
     staged = Sources(**concurrently(spark, merges))

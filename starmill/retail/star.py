@@ -108,7 +108,7 @@ def fact_rows(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def build_fact_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One numbered row per sale and matching combination of dimension rows. Undated and orphan sales drop out."""
-    resolved = _resolve_keys(sales, dimensions)
+    resolved = _resolve_keys(sales, dimensions, in_buckets=True)
     return _with_amounts(add_surrogate_key(resolved, "sale_sk", resolved.columns))
 
 
@@ -182,12 +182,13 @@ def refused_star(refusal: QualityError) -> StarSchema:
 
 
 def flatten(star: StarSchema, columns: Sequence[str]) -> DataFrame:
-    """The fact joined to its dimensions, which bring only the wanted columns into the joins."""
+    """The fact joined to its dimensions. Each table brings only the wanted columns into the joins."""
     needed = {
         key: dimension.select(key, *(name for name in dimension.columns if name in columns and name != key))
-        for key, dimension in reversed(dimensions_by_key(star).items())
+        for key, dimension in dimensions_by_key(star).items()
     }
-    return star_join(star.fact_sales, needed).select(*columns)
+    facts = star.fact_sales.select(*(name for name in star.fact_sales.columns if name in columns or name in needed))
+    return star_join(facts, needed, in_buckets=True).select(*columns)
 
 
 def dimensions_by_key(star: StarSchema) -> dict[str, DataFrame]:
@@ -226,12 +227,13 @@ def _master_ids_repeat(sources: Sources) -> bool:
     return not counts.where(F.col("count") > 1).isEmpty()
 
 
-def _resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def _resolve_keys(sales: DataFrame, dimensions: Dimensions, *, in_buckets: bool = False) -> DataFrame:
     keys = {
         f"{entity}_id": getattr(dimensions, f"dim_{entity}").selectExpr(f"{entity}_code AS {entity}_id", f"{entity}_sk")
         for entity in LOOKUP_ORDER
     }
-    keyed = lookup_each(resolve_date_key(sales, "order_datetime", dimensions.dim_date), keys, skewed_like=sales)
+    dated = resolve_date_key(sales, "order_datetime", dimensions.dim_date)
+    keyed = lookup_each(dated, keys, skewed_like=sales, in_buckets=in_buckets)
     return keyed.select(*_FACT_IDENTITY, *_FACT_MEASURES, *_FACT_LABELS)
 
 

@@ -1,7 +1,7 @@
 """A Spark session with the settings that the library's jobs run best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Compressed rows take ten times their size or more in a task that sorts or groups them.
+SMALL_TASK_BYTES = 16 << 20
 
 
 def build_session(app_name: str = "starmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,3 +40,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     finally:
         for key, before in changed.items():
             spark.conf.set(key, before)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the tasks inside the block read about ``SMALL_TASK_BYTES`` each, unless the session asks for less."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    too_large = [key for key in sizes if as_bytes(spark.conf.get(key)) > SMALL_TASK_BYTES]
+    return temporary_settings(spark, dict.fromkeys(too_large, str(SMALL_TASK_BYTES)))

@@ -14,6 +14,7 @@ from starmill.sources.catalog import Namespace
 from starmill.sources.commits import CommitLog
 from starmill.sources.csv_files import READER_OPTIONS, read_csv, write_csv
 from starmill.sources.files import Location, unique_name
+from starmill.sources.parquet import COMPACT
 
 FileFormat = Literal["csv", "parquet"]
 
@@ -110,7 +111,7 @@ class CuratedZone:
             write_csv(counted, path)
             stored = self.spark.read.options(**READER_OPTIONS).csv(path)
         elif file_format == "parquet":
-            counted.write.parquet(path)
+            counted.write.options(**COMPACT).parquet(path)
             stored = self.spark.read.parquet(path)
         else:
             raise ValueError(f"unknown file format: {file_format!r}")

@@ -1,7 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive the executors that made them."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -37,20 +37,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (parent / unique_name(label)).uri
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute the rows once into a scratch Parquet table and read them from there, with ``spark`` if given.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table is read column by
     column and tells the planner its real size. The shuffle files that led to it are freed at once.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, spark, scratch_path(spark, "table"))
+    return _store(rows, spark, scratch_path(spark, "table"), options)
 
 
 def materialize_in_buckets(
-    rows: DataFrame, key: str, options: Mapping[str, str] | None = None, *, buckets: int | None = None
+    rows: DataFrame, key: str | Sequence[str], options: Mapping[str, str] | None = None, *, buckets: int | None = None
 ) -> DataFrame:
-    """Like ``materialize``, but joins on the key do not shuffle these rows.
+    """Like ``materialize``, but joins on the key's columns do not shuffle these rows.
 
     Each task writes a file per bucket that it has rows for, so few keys should meet in one task. Spark learns a
     bucket layout only from the catalog, where the scratch folder is entered for a moment. By default there are as
@@ -59,7 +61,8 @@ def materialize_in_buckets(
     spark, name = rows.sparkSession, unique_name("starmill_scratch")
     buckets = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     definition = external_definition(scratch_path(spark, "table"), rows.schema, "parquet", options or {})
-    spark.sql(f"CREATE TABLE {name} {definition} CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS")
+    columns = ", ".join(map(quoted, [key] if isinstance(key, str) else key))
+    spark.sql(f"CREATE TABLE {name} {definition} CLUSTERED BY ({columns}) INTO {buckets} BUCKETS")
     try:
         with temporary_settings(spark, {FREE_SHUFFLE_FILES: "true"}):
             rows.write.insertInto(name)
@@ -87,9 +90,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+def _store(rows: DataFrame, spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     with temporary_settings(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from starmill.functions.dates import date_of, month_start
 from starmill.operators.frames import empty_frame, named
 from starmill.sources.commits import CommitLog
 from starmill.sources.files import Location, unique_name
+from starmill.sources.parquet import COMPACT
 
 Audit = Callable[[DataFrame], None]
 Partition = Sequence[object]
@@ -168,7 +169,7 @@ class VersionedTable:
         if carried_over is not None:
             placed = placed.unionByName(carried_over.withColumns(self.layout))
         folder = _folder_name(version)
-        placed.write.partitionBy(list(self.layout)).parquet((self._root / folder).uri)
+        placed.write.options(**COMPACT).partitionBy(list(self.layout)).parquet((self._root / folder).uri)
         return self._partition_folders([folder])
 
     def _partition_folders(self, folders: list[str]) -> list[str]:

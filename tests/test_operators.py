@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmill.operators import linkage
+from starmill.operators import joins, linkage
 from starmill.operators.baskets import Baskets, mine_itemsets
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.graph import connected_components
 from starmill.operators.history import aggregate_as_of, diff_snapshots
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_each, mark_listed
 from starmill.operators.keys import add_surrogate_key
 from starmill.operators.linkage import link_equal, near_spellings
 from starmill.operators.ranking import sample_per_group, top_per_group
@@ -72,6 +72,22 @@ def test_lookup_spreads_a_hot_key(skewed):
     assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_in_buckets_equals_a_plain_join_and_spreads_a_hot_key(skewed, strained_frame, how):
+    table = strained_frame("key long, label string", [(0, "hot"), (0, "again"), (10, "cold"), (None, "null")])
+    joined = lookup_each(skewed, {"key": table}, how, in_buckets=True)
+    assert_same_rows(*(both.groupBy("key", "label").sum("id") for both in (joined, skewed.join(table, "key", how))))
+    assert largest_share(joined) < 0.7
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_listed_keys_are_marked_exactly_even_if_the_filter_is_full(strained_frame, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    values, listed = [None, *range(600)] * 2, [None, *range(0, 900, 3)]
+    table, keys = (strained_frame("key int", [(key,) for key in some]) for some in (values, listed))
+    assert_same_rows(mark_listed(table, keys, "listed"), [(key, key in listed) for key in values])
+
+
 def test_lookup_broadcasts_a_small_table_without_shuffling_the_rows(spark, frame):
     plan = plan_of(lookup(spark.range(10**9), frame("id long, label string", [(1, "one")]), ["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
