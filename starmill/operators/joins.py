@@ -126,7 +126,12 @@ def unmatched_groups(groups: DataFrame, table: DataFrame, key: str) -> DataFrame
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size, which starts from the sizes of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -6,6 +6,13 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from starmill.functions import quoted
 from starmill.operators.frames import rows_of
+from starmill.operators.joins import estimated_bytes
+from starmill.session import SMALL_TASK_BYTES, small_tasks, temporary_settings
+from starmill.sources.scratch import materialize
+
+# A shuffled histogram can be a few times as large as the files. Partitions that turn out small are merged again.
+FILE_BYTES_PER_PARTITION = SMALL_TASK_BYTES // 4
+MAX_PARTITIONS = 20_000
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -13,7 +20,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     The table is scanned once. Its cells are counted per column and value before the shuffle, and every figure is
     read off that histogram. Values are compared in their own type, each type in a slot of its own, and only the
-    results are shown as text.
+    results are shown as text. A task holds all distinct cells that it reads, so this runs at once, in small tasks.
     """
     data_types = dict.fromkeys(field.dataType for field in table.schema)
     slots = {data_type: f"slot_{number}" for number, data_type in enumerate(data_types)}
@@ -41,7 +48,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     counts = ["row_count", "null_count", "distinct_count", "top_count", "total_chars"]
     return (
         _declared_columns(table)
-        .join(figures, "column_name", "left")
+        .join(_in_small_tasks(figures, table), "column_name", "left")
         .fillna(0, counts)
         .select(
             "column_name",
@@ -57,6 +64,14 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def _in_small_tasks(figures: DataFrame, table: DataFrame) -> DataFrame:
+    """Compute a table's figures such that a larger table makes for more tasks, and not for larger ones."""
+    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
+    wanted = min(estimated_bytes(table) // FILE_BYTES_PER_PARTITION, MAX_PARTITIONS) if table.inputFiles() else 0
+    with small_tasks(spark), temporary_settings(spark, {setting: str(max(wanted, int(spark.conf.get(setting))))}):
+        return materialize(figures)
+
+
 def _declared_columns(table: DataFrame) -> DataFrame:
     """One row per column of the schema, so that an empty table has a profile too."""
     columns = rows_of(

@@ -2,6 +2,8 @@
 
 from math import nan
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starmill.plans.audit.source_checks import admit_delivery
 from starmill.quality import checks
 from starmill.quality.constraints import ColumnSpec, TableSpec, count_breaches, split_by_constraints
 from starmill.quality.gate import QualityError, enforce
+from starmill.quality.profile import profile_columns
 from tests import made_up
 from tests.comparison import plan_of, rows
 
@@ -129,3 +132,15 @@ def test_rows_are_split_by_constraints_and_get_defaults(frame):
     accepted, rejected = split_by_constraints(frame("id int, code string, size int", THINGS), SPEC)
     assert rows(accepted) == [(1, "😀😀", None, False), (None, "", 0, False)]
     assert rows(rejected.select("reasons")) == [("max_length:code,range:size",), ("not_null:code",)]
+
+
+def test_a_profile_spreads_a_large_file_over_small_tasks_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session, path, count = spark.newSession(), str(tmp_path / "notes.parquet"), 40_000
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    split_size = session.conf.get("spark.sql.files.maxPartitionBytes")
+    notes = pa.table({"note": [f"{number:01000d}" for number in range(count)]})
+    pq.write_table(notes, path, row_group_size=1000, compression="none")
+    profile = profile_columns(session.read.parquet(path).withColumn("task", F.spark_partition_id()))
+    note, task = profile.orderBy("column_name").collect()
+    assert note.distinct_count == count and task.top_count < count / 2
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == split_size
