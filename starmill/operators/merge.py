@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, measured
+from starmill.operators.joins import lookup, measured, split_by_keys
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import Audit, VersionedTable
 
@@ -112,10 +112,7 @@ class MergedTable:
         changes = self.changes.read()
         if not self.base.version():
             return self._combine(changes)
-        base, changed_keys = self.base.read(), measured(changes.select(self._keys).distinct())
-        touched, others = (
-            lookup(base, changed_keys, self._keys, how, null_safe=True) for how in ("left_semi", "left_anti")
-        )
+        touched, others = split_by_keys(self.base.read(), changes.select(self._keys).distinct())
         return others.unionByName(self._combine(touched.unionByName(changes)))
 
     def compact(self) -> None:

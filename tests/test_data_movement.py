@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from starmill.plans import statement_of
 from starmill.plans.etl import lake
+from starmill.plans.incremental.sales import sales_upsert
 from tests.comparison import assert_matches_sql, rows
 from tests.made_up import NOON, customer, sale, sources, write_tables
 
@@ -53,3 +54,7 @@ def shuffles_per_sale(session, data_dir, shuffles):
 
 def test_each_staged_refresh_shuffles_the_sales_only_to_number_them(shuffles_per_sale):
     assert shuffles_per_sale(lake.etl_staged_refresh) == 2
+
+
+def test_an_upsert_shuffles_unchanged_sales_only_into_their_months(shuffles_per_sale):
+    assert shuffles_per_sale(sales_upsert) == 1
