@@ -156,9 +156,9 @@ def fact_parquet_by_month(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _through_csv(spark: SparkSession, data_dir: str) -> Sources:
-    """The sources as extracted from CSV copies, which lie in a fresh folder for each run."""
+    """The sources as extracted from compressed CSV copies, which lie in a fresh folder for each run."""
     folder = scratch_path(spark, "export")
-    export_sources(read_sources(spark, data_dir), folder)
+    export_sources(read_sources(spark, data_dir), folder, compression="gzip")
     return extract(spark, folder)
 
 

@@ -18,6 +18,7 @@ from starmill.retail.tables import SCHEMAS, SOURCE_TABLES, Sources
 from starmill.retail.warehouse import TABLES, create_daily_channel_view
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.curated import CuratedZone, FileFormat
+from starmill.sources.parquet import COMPACT
 from starmill.sources.scratch import materialize
 from starmill.sources.zones import Zones
 
@@ -40,14 +41,14 @@ def extract(spark: SparkSession, root: str, formats: LocalFormats = ISO_ONLY) ->
 
 def stage(sources: Sources) -> Sources:
     """Typed scratch copies of the sources. A build reads each several times, and text is best parsed only once."""
-    tasks = {source: partial(materialize, table) for source, table in sources._asdict().items()}
+    tasks = {source: partial(materialize, table, options=COMPACT) for source, table in sources._asdict().items()}
     return Sources(**concurrently(sources.sales.sparkSession, tasks))
 
 
-def export_sources(sources: Sources, root: str) -> None:
-    """Lay the sources out under a new root as the CSV files that ``extract`` reads."""
+def export_sources(sources: Sources, root: str, compression: str = "none") -> None:
+    """Lay the sources out under a new root as the CSV files that ``extract`` reads, plain or compressed."""
     tasks = {
-        source: partial(write_csv, table, source_path(Zones(root), source))
+        source: partial(write_csv, table, source_path(Zones(root), source), compression)
         for source, table in sources._asdict().items()
     }
     concurrently(sources.sales.sparkSession, tasks)

@@ -22,7 +22,7 @@ READER_OPTIONS = _DIALECT | {
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-# A part with line breaks in its fields cannot be split, so parts are kept to the size of a task.
+# A compressed part, or one with line breaks in its fields, cannot be split, so parts are kept to the size of a task.
 ROWS_PER_PART = 1_000_000
 
 
@@ -65,7 +65,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, compression: str = "none") -> None:
     """Write a table to a new folder of parts. Null and empty text both become an empty field."""
     # As text, a timestamp shows its fraction of a second only if it has one.
     texts = {
@@ -78,7 +78,8 @@ def write_csv(table: DataFrame, path: str) -> None:
         # A lone empty or blank field would leave a blank line, which readers skip.
         texts = {name: F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in table.columns}
         quoting = {"quoteAll": True}
-    table.withColumns(texts).write.options(**_DIALECT, **quoting, maxRecordsPerFile=ROWS_PER_PART).csv(path)
+    writer = table.withColumns(texts).write.options(**_DIALECT, **quoting, maxRecordsPerFile=ROWS_PER_PART)
+    writer.csv(path, compression=compression)
 
 
 def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:

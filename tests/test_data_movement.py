@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from starmill.plans import statement_of
 from starmill.plans.etl import lake
 from starmill.plans.incremental.sales import sales_upsert
+from starmill.retail import refresh
 from tests.comparison import assert_matches_sql, rows
 from tests.made_up import NOON, customer, sale, sources, write_tables
 
@@ -58,3 +59,15 @@ def test_each_staged_refresh_shuffles_the_sales_only_to_number_them(shuffles_per
 
 def test_an_upsert_shuffles_unchanged_sales_only_into_their_months(shuffles_per_sale):
     assert shuffles_per_sale(sales_upsert) == 1
+
+
+def test_a_full_refresh_reads_compressed_copies_and_shuffles_the_sales_once(shuffles_per_sale, monkeypatch):
+    files = []
+
+    def stage(extracted):
+        files.extend(extracted.sales.inputFiles())
+        return refresh.stage(extracted)
+
+    monkeypatch.setattr(lake, "stage", stage)
+    assert shuffles_per_sale(lake.etl_full_refresh) == 1
+    assert files and all(file.endswith(".csv.gz") for file in files)
