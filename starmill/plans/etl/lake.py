@@ -101,7 +101,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None
     zones, sources = zones_at(spark, root), read_sources(spark, data_dir)
     with scratch_scope(spark):
         try:
-            with suppress(PlannedStop):
+            with suppress(PlannedStop), scratch_scope(spark):
                 full_refresh(spark, zones.root, sources=sources, file_format="parquet", on_written=stop)
             full_refresh(spark, zones.root, sources=sources, file_format="parquet")
         except QualityError as refusal:

@@ -71,3 +71,7 @@ def test_a_full_refresh_reads_compressed_copies_and_shuffles_the_sales_once(shuf
     monkeypatch.setattr(lake, "stage", stage)
     assert shuffles_per_sale(lake.etl_full_refresh) == 1
     assert files and all(file.endswith(".csv.gz") for file in files)
+
+
+def test_a_restart_shuffles_the_sales_once_per_attempt(shuffles_per_sale):
+    assert shuffles_per_sale(lake.etl_restart_after_stop) == 2
