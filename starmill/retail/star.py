@@ -14,11 +14,12 @@ from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
 from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, star_join
 from starmill.operators.frames import union_by_name
-from starmill.operators.joins import lookup_each
+from starmill.operators.joins import lookup_each, measured
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce, report
 from starmill.retail.tables import LOOKUP_ORDER, Sources
+from starmill.sources.parquet import COMPACT
 from starmill.sources.scratch import materialize
 
 # A product is premium from this unit cost upwards.
@@ -119,18 +120,21 @@ def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     ``COPIES`` instead of making them lets the gate refuse such a delivery at the cost of an ordinary one. The keys of
     one id are consecutive, so a row stands for all combinations from its own keys through its ``LAST_KEYS``.
     """
-    folded = {
-        f"dim_{entity}": getattr(dimensions, f"dim_{entity}")
-        .groupBy(f"{entity}_code")
-        .agg(F.struct(F.min(f"{entity}_sk").alias("first"), F.max(f"{entity}_sk").alias("last")).alias(f"{entity}_sk"))
-        for entity in LOOKUP_ORDER
-    }
+
+    def key_ranges(entity: str) -> DataFrame:
+        # The number of further keys is nearly always 0, so unlike the last key it takes next to no room when stored.
+        key = f"{entity}_sk"
+        keys = F.struct(F.min(key).alias("first"), (F.max(key) - F.min(key)).alias("further"))
+        return getattr(dimensions, f"dim_{entity}").groupBy(f"{entity}_code").agg(keys.alias(key))
+
+    folded = dimensions._replace(**{f"dim_{entity}": measured(key_ranges(entity)) for entity in LOOKUP_ORDER})
+    stored = materialize(_resolve_keys(sales, folded, in_buckets=True), options=COMPACT)
     ranges = {f"{entity}_sk": F.col(f"{entity}_sk") for entity in LOOKUP_ORDER}
+    last_keys = [(keys["first"] + keys["further"]).alias(key) for key, keys in ranges.items()]
     unfolded = {key: keys["first"] for key, keys in ranges.items()}
-    unfolded[COPIES] = prod(keys["last"] - keys["first"] + 1 for keys in ranges.values())
-    unfolded[LAST_KEYS] = F.struct("date_sk", *(keys["last"].alias(key) for key, keys in ranges.items()))
-    stored = materialize(_resolve_keys(sales, dimensions._replace(**folded)).withColumns(unfolded))
-    return _with_amounts(stored.select(F.lit(None).cast("long").alias("sale_sk"), "*"))
+    unfolded[COPIES] = prod(keys["further"] + 1 for keys in ranges.values())
+    unfolded[LAST_KEYS] = F.struct("date_sk", *last_keys)
+    return _with_amounts(stored.withColumns(unfolded).select(F.lit(None).cast("long").alias("sale_sk"), "*"))
 
 
 def row_weight(table: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from starmill.plans import statement_of
 from starmill.plans.etl import lake
 from starmill.plans.incremental.sales import sales_upsert
 from starmill.retail import refresh
+from starmill.retail.tables import Sources, read_sources
 from tests.comparison import assert_matches_sql, rows
 from tests.made_up import NOON, customer, sale, sources, write_tables
 
@@ -42,6 +43,13 @@ def data_dir(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture
+def faulty(session, data_dir) -> Sources:
+    """The sources with every customer twice."""
+    given = read_sources(session, data_dir)
+    return given._replace(customers=given.customers.union(given.customers))
+
+
 @pytest.fixture
 def shuffles_per_sale(session, data_dir, shuffles):
     """Runs a job, compares it with its statement, and tells how often it has shuffled the sales whole."""
@@ -75,3 +83,9 @@ def test_a_full_refresh_reads_compressed_copies_and_shuffles_the_sales_once(shuf
 
 def test_a_restart_shuffles_the_sales_once_per_attempt(shuffles_per_sale):
     assert shuffles_per_sale(lake.etl_restart_after_stop) == 2
+
+
+def test_a_refused_refresh_counts_its_fact_without_shuffling_the_sales(session, faulty, shuffles, tmp_path):
+    account = refresh.audited_refresh(session, str(tmp_path), sources=faulty)
+    assert ("fact_sales", faulty.sales.join(faulty.customers, "customer_id").count(), False, 0) in rows(account)
+    assert 0 < shuffles.wide_rows < SALES
