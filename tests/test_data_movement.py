@@ -9,6 +9,7 @@ from starmill.plans import statement_of
 from starmill.plans.etl import lake
 from starmill.plans.incremental.sales import sales_upsert
 from starmill.retail import refresh
+from starmill.retail.star import quality_report
 from starmill.retail.tables import Sources, read_sources
 from tests.comparison import assert_matches_sql, rows
 from tests.made_up import NOON, customer, sale, sources, write_tables
@@ -89,3 +90,8 @@ def test_a_refused_refresh_counts_its_fact_without_shuffling_the_sales(session,
     account = refresh.audited_refresh(session, str(tmp_path), sources=faulty)
     assert ("fact_sales", faulty.sales.join(faulty.customers, "customer_id").count(), False, 0) in rows(account)
     assert 0 < shuffles.wide_rows < SALES
+
+
+def test_a_dry_run_finds_repeated_customers_without_shuffling_the_sales(faulty, shuffles):
+    assert rows(quality_report(faulty).where("NOT passed").select("check_no", "violations")) == [(1, CUSTOMERS)]
+    assert 0 < shuffles.wide_rows < SALES
