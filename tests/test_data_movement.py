@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from starmill.plans import statement_of
 from starmill.plans.etl import lake
 from starmill.plans.incremental.sales import sales_upsert
+from starmill.plans.star.model import star_schema_transform
 from starmill.retail import refresh
 from starmill.retail.star import quality_report
 from starmill.retail.tables import Sources, read_sources
@@ -95,3 +96,7 @@ def test_a_refused_refresh_counts_its_fact_without_shuffling_the_sales(session,
 def test_a_dry_run_finds_repeated_customers_without_shuffling_the_sales(faulty, shuffles):
     assert rows(quality_report(faulty).where("NOT passed").select("check_no", "violations")) == [(1, CUSTOMERS)]
     assert 0 < shuffles.wide_rows < SALES
+
+
+def test_joining_the_fact_back_to_its_dimensions_adds_no_shuffle_of_the_sales(shuffles_per_sale):
+    assert shuffles_per_sale(star_schema_transform) == 1
