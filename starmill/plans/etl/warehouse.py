@@ -10,7 +10,7 @@ from starmill.functions.money import total
 from starmill.operators.frames import count_rows, stack
 from starmill.quality.constraints import ColumnSpec, TableSpec
 from starmill.retail.sales import sale_rows, total_quantity
-from starmill.retail.star import build_dimensions, build_star_schema, fact_rows
+from starmill.retail.star import amount_columns, build_dimensions, build_star_schema, fact_rows
 from starmill.retail.tables import read_sources
 from starmill.retail.warehouse import DAILY_CHANNEL_VIEW, create_daily_channel_view, load_warehouse
 from starmill.sources.catalog import Namespace
@@ -65,7 +65,7 @@ def fact_hash_layout(spark: SparkSession, data_dir: str, namespace: Namespace |
         fact = build_star_schema(read_sources(spark, data_dir)).fact_sales
         columns = tuple(ColumnSpec(name, data_type) for name, data_type in fact.dtypes)
         specs = {key: TableSpec(f"fact_sales_by_{key}", "sale_sk", columns, key) for key in FACT_LAYOUTS}
-        concurrently(spark, {key: partial(namespace.load, spec, fact) for key, spec in specs.items()})
+        concurrently(spark, {key: partial(namespace.load, spec, fact, amount_columns()) for key, spec in specs.items()})
     totals = {
         key: namespace.read_by_split(spec.name)
         .groupBy(F.col(key).alias("key_value"))

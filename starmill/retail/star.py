@@ -13,7 +13,7 @@ from starmill.functions.conditions import at_least
 from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
 from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, star_join
-from starmill.operators.frames import union_by_name
+from starmill.operators.frames import named, union_by_name
 from starmill.operators.joins import lookup_each, measured
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
@@ -62,6 +62,11 @@ def customer_columns() -> dict[str, ColumnOrName]:
     }
 
 
+def amount_columns() -> dict[str, Column]:
+    """The amounts of the fact, from its measures."""
+    return {"gross_amount": gross_amount(), "net_amount": net_amount()}
+
+
 def build_dim_customer(customers: DataFrame) -> DataFrame:
     """One numbered row per customer row, with the two names joined."""
     return build_dimension(customers, "customer_sk", customer_columns())
@@ -244,4 +249,4 @@ def _resolve_keys(sales: DataFrame, dimensions: Dimensions, *, in_buckets: bool
 def _with_amounts(rows: DataFrame) -> DataFrame:
     """Amounts are derived last, which keeps them out of the sort and the scratch table."""
     leading = [name for name in rows.columns if name not in _FACT_LABELS]
-    return rows.select(*leading, gross_amount().alias("gross_amount"), net_amount().alias("net_amount"), *_FACT_LABELS)
+    return rows.select(*leading, *named(amount_columns()), *_FACT_LABELS)

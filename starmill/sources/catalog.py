@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from starmill.functions import quoted
 from starmill.quality.constraints import TableSpec
 from starmill.sources.ddl import external_definition, literal
 from starmill.sources.files import unique_name
+from starmill.sources.parquet import COMPACT
 
 _BUCKET = "_bucket"
 
@@ -56,11 +57,12 @@ class Namespace:
             f"LOCATION {self._new_location(spec)}"
         )
 
-    def load(self, spec: TableSpec, rows: DataFrame) -> None:
+    def load(self, spec: TableSpec, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> None:
         """Replace a table's rows, creating the table if need be.
 
         The rows go to a new folder through a twin of the table, and the table is then pointed at that folder.
         Unlike ``INSERT OVERWRITE``, this keeps the old rows readable until the new ones are complete.
+        Columns given as ``derived`` are computed from the others after the shuffle, and so stay out of it.
         """
         self.create_table(spec)
         table, twin = self.qualified(spec.name), self.qualified(unique_name(spec.name))
@@ -68,7 +70,7 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE {twin} LIKE {table} LOCATION {location}")
         try:
             typed = rows.select(*(F.col(column.name).cast(column.data_type) for column in spec.columns))
-            gathered = _gather_buckets(typed, spec.distribution_key, spec.buckets)
+            gathered = _gather_buckets(typed, spec.distribution_key, spec.buckets).withColumns(dict(derived or {}))
             gathered.select(*self.spark.table(twin).columns).write.insertInto(twin)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         finally:
@@ -80,9 +82,11 @@ class Namespace:
 
 def _definition(spec: TableSpec) -> str:
     columns = ", ".join(f"{quoted(column.name)} {column.declaration()}" for column in spec.columns)
+    options = ", ".join(f"{literal(name)} {literal(value)}" for name, value in COMPACT.items())
+    definition = f"({columns}) USING parquet OPTIONS ({options})"
     if spec.distribution_key is None:
-        return f"({columns}) USING parquet"
-    return f"({columns}) USING parquet CLUSTERED BY ({quoted(spec.distribution_key)}) INTO {spec.buckets} BUCKETS"
+        return definition
+    return f"{definition} CLUSTERED BY ({quoted(spec.distribution_key)}) INTO {spec.buckets} BUCKETS"
 
 
 def _gather_buckets(rows: DataFrame, key: str | None, buckets: int) -> DataFrame:

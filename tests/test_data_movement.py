@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmill.plans import statement_of
-from starmill.plans.etl import lake
+from starmill.plans.etl import lake, warehouse
 from starmill.plans.incremental.sales import sales_upsert
 from starmill.plans.star.model import star_schema_transform
 from starmill.retail import refresh
-from starmill.retail.star import quality_report
+from starmill.retail.star import build_star_schema, quality_report
 from starmill.retail.tables import Sources, read_sources
-from tests.comparison import assert_matches_sql, rows
+from starmill.sources.catalog import Namespace
+from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.made_up import NOON, customer, sale, sources, write_tables
 
 SALES, CUSTOMERS, DELIVERIES = 10_000, 1000, 600
@@ -100,3 +101,17 @@ def test_a_dry_run_finds_repeated_customers_without_shuffling_the_sales(faulty,
 
 def test_joining_the_fact_back_to_its_dimensions_adds_no_shuffle_of_the_sales(shuffles_per_sale):
     assert shuffles_per_sale(star_schema_transform) == 1
+
+
+def test_the_fact_is_shuffled_to_number_it_and_once_per_layout(shuffles_per_sale):
+    assert shuffles_per_sale(warehouse.fact_hash_layout) == 3
+
+
+def test_both_layouts_hold_the_whole_fact_in_compact_files(spark, odd_dir, tmp_path):
+    namespace = Namespace(spark, "compact_layouts", str(tmp_path))
+    warehouse.fact_hash_layout(spark, odd_dir, namespace)
+    fact = build_star_schema(read_sources(spark, odd_dir)).fact_sales
+    for key in warehouse.FACT_LAYOUTS:
+        stored = namespace.read(f"fact_sales_by_{key}")
+        assert_same_rows(stored, fact)
+        assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
