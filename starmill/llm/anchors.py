@@ -54,7 +54,7 @@ def _anchor_runs(length: int, width: int, batches: Iterator[pa.RecordBatch]) ->
             data, offsets = flat_bytes(strings["data"])
             if len(data) < length:
                 continue
-            owner, anchor, starts, ends = _runs_by_place(data, offsets, length, width)
+            owner, anchor, starts, ends = runs_by_place(_substring_hashes(data, width), offsets, length, width)
             # Periodic text repeats its anchor at every step. Such runs are joined, up to a bounded size.
             first = run_starts(owner, anchor, starts // length)
             count = np.diff(first, append=len(owner))
@@ -69,9 +69,8 @@ def _anchor_runs(length: int, width: int, batches: Iterator[pa.RecordBatch]) ->
             )
 
 
-def _runs_by_place(data: np.ndarray, offsets: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+def runs_by_place(hashes: np.ndarray, offsets: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
     """The string, the anchor and the range of window starts of each run that chooses its anchor at one place."""
-    hashes = _substring_hashes(data, width)
     # With its place in the lower half, the smallest hash tells where it stands.
     chosen = _sliding_minima(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), length - width + 1)
     edges = np.union1d(run_starts(chosen), np.append(offsets, offsets - length + 1).clip(0, len(chosen)))
@@ -83,8 +82,12 @@ def _runs_by_place(data: np.ndarray, offsets: np.ndarray, length: int, width: in
 
 
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at each position, built from overlapping halves."""
-    hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=1) * ODD_MULTIPLIER, 8
+    """A hash of the ``width`` bytes at each position."""
+    return widened_hashes(np.ndarray(len(data) - 7, "<u8", data, strides=1) * ODD_MULTIPLIER, 8, width)
+
+
+def widened_hashes(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
+    """From a hash of the ``covered`` items at each position, one of ``width`` items, built from overlapping halves."""
     while covered < width:
         step = min(covered, width - covered)
         mixed = hashes[:-step] >> 29

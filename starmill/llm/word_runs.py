@@ -1,34 +1,49 @@
-"""Find the runs of words that repeat an earlier run, wherever they start, in DataFrame functions alone.
+"""Find the runs of words that repeat an earlier run, wherever they start.
 
 A run's anchor is its phrase with the smallest hash, known as a minimizer (Roberts et al., 2004). Equal runs have equal
 anchors, so a run whose anchor occurs only once cannot repeat and need not be shuffled.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from starmill.llm.documents import document_key, let, text_or_empty
+from starmill.llm.anchors import runs_by_place, widened_hashes
+from starmill.llm.arrays import flat_bytes, offsets_of, portions
+from starmill.llm.documents import document_key, text_or_empty
 from starmill.sources.scratch import materialize
 
 # A word runs to white space or to a full-width end of a sentence. The whole match takes the white space along, so
 # the matches add up to the text; the group is the word alone.
 WORD = r"""(?!\z)\s*+([^\s。！？]*+(?:[。！？]["')\]]*+)?)\s*+"""
+PORTION_BYTES = 1 << 19
+
+_FULL_WIDTH_END = re.compile(r"""(?:。|！|？)["')\]]*""".encode())
+_DOC = "doc struct<id: long, variant: long>"
 
 
 def repeated_run_starts(docs: DataFrame, size: int) -> DataFrame:
     """Each ``doc`` that repeats earlier runs of ``size`` words, with the ascending ``starts`` of those runs."""
     texts = docs.select(document_key().alias("doc"), "text")
-    words = F.regexp_extract_all(text_or_empty(), F.lit(WORD), 1)
-    stretches = materialize(texts.select("doc", F.inline(let(words, lambda own: _stretches(own, size)))))
+    data = F.make_valid_utf8(text_or_empty()).cast("binary").alias("data")
+    stretches = materialize(
+        texts.select("doc", data).mapInArrow(partial(_stretches, size), f"{_DOC}, anchor long, start int, end int")
+    )
     shared = materialize(stretches.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     by_doc = stretches.join(shared, "anchor", "left_semi").groupBy("doc")
     candidates = by_doc.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))
     suspects = materialize(texts.join(candidates, "doc"))
 
     starts = F.flatten(F.transform("stretches", lambda stretch: F.sequence(stretch["start"], stretch["end"])))
-    runs = suspects.select("doc", F.inline(let(words, lambda own: _fingerprints(own, starts, size))))
+    wanted = suspects.select("doc", data, starts.alias("starts"))
+    runs = wanted.mapInArrow(partial(_fingerprints, size), f"{_DOC}, start int, high long, low int")
     firsts = runs.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
     originals = materialize(firsts.groupBy("first.doc").agg(F.collect_list("first.start").alias("originals")))
     compared = suspects.select("doc", "stretches").distinct().join(originals, "doc", "left")
@@ -43,48 +58,41 @@ def covered_words(starts: Column, size: int) -> Column:
     )
 
 
-def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One value for every ``width`` consecutive ones, of which there must be as many. Each pass doubles the reach."""
-
-    def widened(known: Column, step: Column) -> Column:
-        return F.transform(F.slice(known, step + 1, F.size(known)), lambda right, at: combine(known[at], right))
-
-    steps = [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
-    return F.aggregate(F.lit(steps).cast("array<int>"), values, widened)
+def _words(text: bytes) -> list[bytes]:
+    """The words that ``WORD`` finds, for which a text of white space alone is one empty word."""
+    return (_FULL_WIDTH_END.sub(rb"\g<0> ", text).split() or [b""]) if text else []
 
 
-def _hashes(words: Column, width: int, hashed: Callable[..., Column]) -> Column:
-    return _sliding(F.transform(words, lambda word: hashed(word)), width, hashed)
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
+    """A few documents at a time, with all their words and the offsets of the documents among those."""
+    for batch in batches:
+        for portion in portions(flat_bytes(batch["data"])[1], PORTION_BYTES):
+            docs = batch[portion]
+            words = [_words(text) for text in docs["data"].to_pylist()]
+            yield docs, list(chain.from_iterable(words)), offsets_of(np.fromiter(map(len, words), np.int64))
 
 
-def _stretches(words: Column, size: int) -> Column:
+def _stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each ``anchor`` of a text, with the places from ``start`` to ``end`` at which its runs begin."""
     width = max(size // 3, 1)
-    # The leftmost of equal phrases wins, so equal runs of one text lie in different stretches even if they overlap.
-    phrases = F.transform(_hashes(words, width, F.xxhash64), lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-
-    def grouped(anchors: Column) -> Column:
-        def bounded(starts: Column) -> Column:
-            def stretch(start: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(starts, number + 1), F.size(anchors)) - 1
-                return F.struct(anchors[start]["key"].alias("anchor"), start.alias("start"), end.alias("end"))
-
-            return F.transform(starts, stretch)
-
-        changes = F.transform(anchors, lambda own, at: F.when(~own["at"].eqNullSafe(F.get(anchors, at - 1)["at"]), at))
-        return let(F.array_compact(changes), bounded)
-
-    return F.when(F.size(words) >= size, let(_sliding(phrases, size - width + 1, F.least), grouped))
-
-
-def _fingerprints(words: Column, starts: Column, size: int) -> Column:
-    """Each ``start`` with the 96-bit fingerprint of its run."""
-
-    def picked(hashes: Column) -> Column:
-        def run(start: Column) -> Column:
-            return F.struct(start.alias("start"), *(hashes[half][start].alias(half) for half in ("high", "low")))
-
-        return F.transform(starts, run)
-
-    high, low = _hashes(words, size, F.xxhash64), _hashes(words, size, F.hash)
-    return let(F.struct(high.alias("high"), low.alias("low")), picked)
+    for docs, words, offsets in _split(batches):
+        if len(words) < size:
+            continue
+        phrases = widened_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), 1, width)
+        # The leftmost of equal phrases wins, so equal runs of one text lie in different stretches even if they overlap.
+        owner, anchor, starts, ends = runs_by_place(phrases, offsets, size, width)
+        places = {"start": starts.astype(np.int32), "end": (ends - 1).astype(np.int32)}
+        yield pa.record_batch({"doc": docs["doc"].take(owner), "anchor": anchor, **places})
+
+
+def _fingerprints(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each of a text's ``starts`` with the 96-bit fingerprint of its run."""
+    for docs, words, offsets in _split(batches):
+        owner = np.repeat(np.arange(len(docs)), docs["starts"].value_lengths().to_numpy())
+        starts = docs["starts"].flatten().to_numpy()
+        spaced, edges = b" ".join(words), offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        first_words = offsets[owner] + starts
+        bounds = zip(edges[first_words].tolist(), (edges[first_words + size] - 1).tolist())
+        halves = np.frombuffer(b"".join([xxh3_128_digest(spaced[start:end]) for start, end in bounds]), "<i8")
+        fingerprints = {"high": halves[::2].astype(np.int64), "low": halves[1::2].astype(np.int32)}
+        yield pa.record_batch({"doc": docs["doc"].take(owner), "start": starts, **fingerprints})

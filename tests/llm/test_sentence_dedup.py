@@ -3,11 +3,13 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmill.llm import word_runs
 from starmill.llm.documents import read_corpus_table
 from starmill.llm.queries import repeated_sentences
 from starmill.llm.sentence_dedup import dedup_sentence_spans
-from tests.comparison import rows
+from tests.comparison import plan_of, rows
 from tests.llm.made_up import DOCUMENTS, sentence, words
 
 
@@ -66,6 +68,28 @@ def test_removal_of_word_runs_equals_a_scan_in_order(strained_frame, size):
     assert [(row[0], row[1].split()) for row in rows(dedup_sentence_spans(table, words=size))] == expected
 
 
+@pytest.mark.parametrize("size", [1, 4])
+def test_runs_are_found_among_the_same_words_that_are_cut(frame, monkeypatch, size):
+    random = Random(size)
+    pieces = ["a", "é", "。", "！", "？", '"', ")", " ", " ", "\n", "\x0b", "\x1c", "\xa0", "\u3000"]
+    texts = [None, "", " ", "\n", *("".join(random.choices(pieces, k=random.randint(1, 20))) * 2 for _ in range(200))]
+    docs = frame(DOCUMENTS, list(enumerate(texts)))
+
+    seen, expected = set(), []
+    for doc_id, own in sorted(docs.select("doc_id", F.regexp_extract_all("text", F.lit(word_runs.WORD), 1)).collect()):
+        for start in range(len(own or []) - size + 1):
+            run = tuple(own[start : start + size])
+            expected += [(doc_id, start)] if run in seen else []
+            seen.add(run)
+
+    plans, store = [], word_runs.materialize
+    monkeypatch.setattr(word_runs, "materialize", lambda table: plans.append(plan_of(table)) or store(table))
+    found = word_runs.repeated_run_starts(docs, size).select("doc.id", F.explode("starts"))
+    assert sorted(map(tuple, found.collect())) == expected != []
+    # Spark interprets lambdas, which is too slow for the pass over every word of the corpus.
+    assert "lambdafunction" not in plans[0]
+
+
 def test_scraps_go_with_the_next_sentence_and_never_repeat_on_their_own(frame):
     passage = "Oh. No. So. Hm. Dr. " + " ".join(sentence(Random(seed)) for seed in range(3))
     cleaned = dedup_sentence_spans(frame(DOCUMENTS, [(1, passage), (2, passage), (3, "Oh. No. So. Hm. Fine.")]))
