@@ -57,15 +57,16 @@ def faulty(session, data_dir) -> Sources:
 def shuffles_per_sale(session, data_dir, shuffles):
     """Runs a job, compares it with its statement, and tells how often it has shuffled the sales whole."""
 
-    def run(job) -> int:
+    def run(job, customer_rows: int = 0) -> int:
         assert_matches_sql(shuffles.add(job(session, data_dir)), statement_of(job), data_dir)
-        return round(shuffles.wide_rows / SALES)
+        return round((shuffles.wide_rows - customer_rows) / SALES)
 
     return run
 
 
 def test_each_staged_refresh_shuffles_the_sales_only_to_number_them(shuffles_per_sale):
-    assert shuffles_per_sale(lake.etl_staged_refresh) == 2
+    # Each refresh also sorts the customers, whose rows are as wide as sales.
+    assert shuffles_per_sale(lake.etl_staged_refresh, customer_rows=2 * CUSTOMERS) == 2
 
 
 def test_an_upsert_shuffles_unchanged_sales_only_into_their_months(shuffles_per_sale):
