@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import quoted
 from starmill.session import small_tasks
-from starmill.sources.parquet import COMPACT
+from starmill.sources.parquet import compact_for
 from starmill.sources.scratch import materialize, materialize_in_buckets
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -129,6 +129,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def lookup_buckets(table: DataFrame) -> int:
+    """In how many buckets rows can meet the table, or 0 if it is better broadcast or shuffled."""
+    if fits_broadcast(table):
+        return 0
+    buckets = max(table.count() // TABLE_ROWS_PER_BUCKET + 1, table.sparkSession.sparkContext.defaultParallelism)
+    return buckets if buckets <= MAX_LOOKUP_BUCKETS else 0
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate of a table's size, which starts from the sizes of its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -178,13 +186,11 @@ def _salted_join(
     is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    if in_buckets:
-        buckets = max(table.count() // TABLE_ROWS_PER_BUCKET + 1, rows.sparkSession.sparkContext.defaultParallelism)
-        if buckets <= MAX_LOOKUP_BUCKETS:
-            # Each task sorts its rows by bucket. A bucket's share of the table is hashed, which spares a second sort.
-            with small_tasks(rows.sparkSession):
-                spread = materialize_in_buckets(spread, [*on, _SALT], COMPACT, buckets=buckets)
-            copied = copied.hint("shuffle_hash")
+    if in_buckets and (buckets := lookup_buckets(table)):
+        # Each task sorts its rows by bucket. A bucket's share of the table is hashed, which spares a second sort.
+        with small_tasks(rows.sparkSession):
+            spread = materialize_in_buckets(spread, [*on, _SALT], compact_for(rows), buckets=buckets)
+        copied = copied.hint("shuffle_hash")
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import ColumnOrName, as_column, quoted
-from starmill.sources.parquet import COMPACT
+from starmill.sources.parquet import compact_for
 from starmill.sources.scratch import materialize
 
 _ORIGIN = "_origin"
@@ -39,7 +39,7 @@ def add_surrogate_key(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
             F.spark_partition_id().alias(_RANGE),
             F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias(_POSITION),
         ),
-        options=COMPACT,
+        options=compact_for(rows),
     )
     return stored.select((_rows_before_range(stored) + F.col(_POSITION) + start).alias(key), *columns)
 

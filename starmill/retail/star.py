@@ -13,13 +13,13 @@ from starmill.functions.conditions import at_least
 from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
 from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, star_join
-from starmill.operators.frames import named, union_by_name
-from starmill.operators.joins import lookup_each, measured
+from starmill.operators.frames import named, rows_of, union_by_name
+from starmill.operators.joins import lookup_buckets, lookup_each, measured
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce, report
 from starmill.retail.tables import LOOKUP_ORDER, Sources
-from starmill.sources.parquet import COMPACT
+from starmill.sources.parquet import COMPACT, compact_for
 from starmill.sources.scratch import materialize
 
 # A product is premium from this unit cost upwards.
@@ -133,7 +133,9 @@ def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         return getattr(dimensions, f"dim_{entity}").groupBy(f"{entity}_code").agg(keys.alias(key))
 
     folded = dimensions._replace(**{f"dim_{entity}": measured(key_ranges(entity)) for entity in LOOKUP_ORDER})
-    stored = materialize(_resolve_keys(sales, folded, in_buckets=True), options=COMPACT)
+    resolved = _resolve_keys(sales, folded, in_buckets=True)
+    # A lookup in buckets has stored the sales already, and joins them where they lie.
+    stored = resolved if lookup_buckets(folded.dim_customer) else materialize(resolved, options=compact_for(resolved))
     ranges = {f"{entity}_sk": F.col(f"{entity}_sk") for entity in LOOKUP_ORDER}
     last_keys = [(keys["first"] + keys["further"]).alias(key) for key, keys in ranges.items()]
     unfolded = {key: keys["first"] for key, keys in ranges.items()}
@@ -223,9 +225,12 @@ def _foreign_key_checks(star: StarSchema) -> list[DataFrame]:
         results = materialize(checks.foreign_keys(fact, {key: (parent, key) for key, parent in parents.items()}))
         return [results.where(F.col("check_name").startswith(f"fk:{key}->")) for key in parents]
 
+    each_range = ({"key": F.lit(key), "first": key, "further": F.col(LAST_KEYS)[key] - F.col(key)} for key in parents)
+    ranges = materialize(fact.select(rows_of(each_range)).distinct(), options=COMPACT)
+
     def all_keys(key: str) -> DataFrame:
-        ranges = fact.select(key, F.col(LAST_KEYS)[key].alias("last")).distinct()
-        return ranges.select(F.explode(F.sequence(key, "last")).alias(key))
+        keys = F.sequence("first", F.col("first") + F.col("further"))
+        return ranges.where(F.col("key") == key).select(F.explode(keys).alias(key))
 
     return [checks.foreign_key(all_keys(key), key, parent) for key, parent in parents.items()]
 

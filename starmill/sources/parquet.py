@@ -1,6 +1,14 @@
 """How large tables are written as Parquet."""
 
+from pyspark.sql import DataFrame
+
 from starmill.session import SMALL_TASK_BYTES
 
 # Zstandard packs ids, keys and times far tighter than Spark's default. Small row groups let small tasks share a file.
 COMPACT = {"compression": "zstd", "parquet.block.size": str(SMALL_TASK_BYTES)}
+
+
+def compact_for(rows: DataFrame) -> dict[str, str]:
+    """``COMPACT`` without dictionaries for the rows' timestamps, which seldom repeat and pack tighter as they are."""
+    moments = (name for name, kind in rows.dtypes if kind.startswith("timestamp"))
+    return {**COMPACT, **{f"parquet.enable.dictionary#{name}": "false" for name in moments}}

@@ -2,15 +2,24 @@
 
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans import statement_of
 from starmill.plans.etl import lake, warehouse
 from starmill.plans.incremental.sales import sales_upsert
 from starmill.plans.star.model import star_schema_transform
+from starmill.quality.gate import report
 from starmill.retail import refresh
-from starmill.retail.star import build_star_schema, quality_report
+from starmill.retail.star import (
+    StarSchema,
+    build_dimensions,
+    build_folded_fact,
+    build_star_schema,
+    quality_report,
+    standard_checks,
+)
 from starmill.retail.tables import Sources, read_sources
 from starmill.sources.catalog import Namespace
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
@@ -64,6 +73,21 @@ def shuffles_per_sale(session, data_dir, shuffles):
     return run
 
 
+@pytest.fixture
+def stored_sales(spark, monkeypatch) -> list[DataFrame]:
+    """The tables of sales that are written during the test."""
+    stored, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def write(table: DataFrame):
+        if "sale_id" in table.columns:
+            stored.append(table)
+        return writer_of(table)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return stored
+
+
 def test_each_staged_refresh_shuffles_the_sales_only_to_number_them(shuffles_per_sale):
     # Each refresh also sorts the customers, whose rows are as wide as sales.
     assert shuffles_per_sale(lake.etl_staged_refresh, customer_rows=2 * CUSTOMERS) == 2
@@ -100,6 +124,23 @@ def test_a_dry_run_finds_repeated_customers_without_shuffling_the_sales(faulty,
     assert 0 < shuffles.wide_rows < SALES
 
 
+def test_a_folded_fact_is_stored_once_and_every_key_of_its_ranges_is_checked(faulty, stored_sales):
+    dimensions = build_dimensions(faulty)
+    fact = build_folded_fact(faulty.sales, dimensions)
+    first_copies = dimensions.dim_customer.where("customer_sk % 2 = 1")
+    results = report(standard_checks(StarSchema(*dimensions, fact)._replace(dim_customer=first_copies)))
+    assert rows(results.where("NOT passed").select("check_no", "violations")) == [(6, CUSTOMERS)]
+    assert len(stored_sales) == 1
+
+
+def test_sale_times_are_stored_without_a_dictionary(spark):
+    given = sources(spark, sales=[sale()] * 1000)
+    files = build_star_schema(given).fact_sales.inputFiles()
+    chunks = [chunk for file in files for chunk in pq.read_metadata(file).row_group(0).to_dict()["columns"]]
+    in_dictionary = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
+    assert "channel" in in_dictionary and "order_datetime" not in in_dictionary
+
+
 def test_joining_the_fact_back_to_its_dimensions_adds_no_shuffle_of_the_sales(shuffles_per_sale):
     assert shuffles_per_sale(star_schema_transform) == 1
 
