@@ -4,13 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import quoted
 from starmill.session import small_tasks
 from starmill.sources.parquet import compact_for
-from starmill.sources.scratch import materialize, materialize_in_buckets
+from starmill.sources.scratch import materialize, materialize_compactly, materialize_in_buckets
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -65,18 +65,41 @@ def lookup_each(
 
     ``skewed_like`` may name rows with the same keys that are cheaper to sample. With ``in_buckets``, the rows meet a
     large table in buckets of a scratch table instead of a shuffle. Compressed by column they take far fewer bytes,
-    but they are stored at once and whole, so this suits rows of which every column is wanted.
+    but they are stored at once and whole, so this suits rows of which every column is wanted. Rows from a
+    ``store_for_lookup`` lie in such buckets already, and meet that table without being moved.
     """
-    large = [[key] for key, table in tables.items() if not fits_broadcast(table)]
+    laid_out = [key for key in tables if salt_column(key) in rows.columns]
+    large = [[key] for key, table in tables.items() if key not in laid_out and not fits_broadcast(table)]
     hot = _hot_keys(rows if skewed_like is None else skewed_like, *large) if large else []
     for key, table in tables.items():
-        if [key] in large:
+        if key in laid_out:
+            rows = _rows_first(_join_in_place(rows, table, key, how), rows).drop(salt_column(key))
+        elif [key] in large:
             rows = _rows_first(_salted_join(rows, table, [key], how, hot, in_buckets), rows)
         else:
             rows = _rows_first(rows.join(F.broadcast(table), key, how), rows)
     return rows
 
 
+def store_for_lookup(table: DataFrame, key: str, *, skewed_like: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Choose how to store rows so that a later ``lookup_each`` in the table neither shuffles nor copies them.
+
+    For a table that is met in buckets, the stored rows get a ``salt_column``, which spreads the hot keys of
+    ``skewed_like`` over the buckets. Keep it up to the lookup, which drops it.
+    """
+    buckets = lookup_buckets(table)
+    if not buckets:
+        return materialize_compactly
+    salt = salt_column(key)
+    salting = _salting(_is_hot([key], _hot_keys(skewed_like, [key])), _salt_count(table))
+    return lambda rows: _store_in_buckets(rows.withColumn(salt, salting), [key, salt], buckets)
+
+
+def salt_column(key: str) -> str:
+    """The name of the column that ``store_for_lookup`` may add."""
+    return f"{_SALT}_{key}"
+
+
 def prepare_lookup(
     rows: DataFrame, on: Sequence[str], how: JoinType = "inner", *, sized_like: DataFrame
 ) -> Callable[[DataFrame], DataFrame]:
@@ -181,19 +204,43 @@ def _salted_join(
     """
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    hashes = ", ".join(f"{key}L" for key in hot) or "NULL"
-    is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts, is_hot = _salt_count(rows), _is_hot(on, hot)
+    spread = rows.withColumn(_SALT, _salting(is_hot, salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     if in_buckets and (buckets := lookup_buckets(table)):
-        # Each task sorts its rows by bucket. A bucket's share of the table is hashed, which spares a second sort.
-        with small_tasks(rows.sparkSession):
-            spread = materialize_in_buckets(spread, [*on, _SALT], compact_for(rows), buckets=buckets)
-        copied = copied.hint("shuffle_hash")
+        # A bucket's share of the table is hashed, which spares sorting the rows again.
+        spread, copied = _store_in_buckets(spread, [*on, _SALT], buckets), copied.hint("shuffle_hash")
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def _join_in_place(rows: DataFrame, table: DataFrame, key: str, how: JoinType) -> DataFrame:
+    """Join rows that are salted already. Their own salts tell how often to copy the table rows of a hot key."""
+    salt = salt_column(key)
+    last_salts = rows.where(F.col(salt) > 0).groupBy(key).agg(F.max(salt).alias(salt))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salt, F.lit(0))))
+    copied = table.join(F.broadcast(last_salts), key, "left").withColumn(salt, every_salt)
+    return rows.join(copied.hint("shuffle_hash"), [key, salt], how)
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+
+def _is_hot(on: Sequence[str], hot: Sequence[int]) -> Column:
+    hashes = ", ".join(f"{key}L" for key in hot) or "NULL"
+    return F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({hashes})")
+
+
+def _salting(is_hot: Column, salts: int) -> Column:
+    return F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+
+
+def _store_in_buckets(rows: DataFrame, on: Sequence[str], buckets: int) -> DataFrame:
+    """Each task sorts its rows by bucket, so the tasks are kept small."""
+    with small_tasks(rows.sparkSession):
+        return materialize_in_buckets(rows, on, compact_for(rows), buckets=buckets)
+
+
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     """Undo the move of the join columns to the front."""
     return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

@@ -1,15 +1,14 @@
 """Dense surrogate keys for tables of any size."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import ColumnOrName, as_column, quoted
-from starmill.sources.parquet import compact_for
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize_compactly
 
 _ORIGIN = "_origin"
 _RANGE = "_range"
@@ -18,12 +17,20 @@ _POSITION = "_position"
 _POSITION_MASK = (1 << 33) - 1
 
 
-def add_surrogate_key(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], *, start: int = 1) -> DataFrame:
+def add_surrogate_key(
+    rows: DataFrame,
+    key: str,
+    order_by: Sequence[ColumnOrName],
+    *,
+    start: int = 1,
+    store: Callable[[DataFrame], DataFrame] = materialize_compactly,
+) -> DataFrame:
     """Prepend a key that numbers the rows from ``start`` without gaps, ascending with nulls last.
 
     A distributed sort cuts the rows into ranges, each task numbers its own range, and the sizes of the earlier
     ranges are added. The sorted rows are stored, because range boundaries are sampled and would differ if they
-    were computed again. So this runs at once, and the result is cheap to read many times.
+    were computed again. So this runs at once, and the result is cheap to read many times. Another ``store`` may lay
+    the rows out for their next use; columns that it adds are kept.
 
     Ties are broken by input partition. That spreads even a huge group of identical rows over many ranges, and
     unlike a random salt it is the same when a lost task is retried. Rows that tie without being identical may
@@ -33,15 +40,15 @@ def add_surrogate_key(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
     ordered = rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(
         *(as_column(column).asc_nulls_last() for column in order_by), _ORIGIN
     )
-    stored = materialize(
+    stored = store(
         ordered.select(
             *columns,
             F.spark_partition_id().alias(_RANGE),
             F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias(_POSITION),
-        ),
-        options=compact_for(rows),
+        )
     )
-    return stored.select((_rows_before_range(stored) + F.col(_POSITION) + start).alias(key), *columns)
+    kept = map(quoted, stored.drop(_RANGE, _POSITION).columns)
+    return stored.select((_rows_before_range(stored) + F.col(_POSITION) + start).alias(key), *kept)
 
 
 def next_key(table: DataFrame, key: str) -> int:

@@ -55,7 +55,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked star schema joined into one flat sales table for dashboards; empty if the gate refuses it."""
     try:
-        tables = star.build_checked_star_schema(read_sources(spark, data_dir))
+        tables = star.build_checked_star_schema(read_sources(spark, data_dir), by_customer=True)
     except QualityError as refusal:
         tables = empty_tables_of(refusal)
     return star.flatten(tables, FLAT_SALES_COLUMNS)

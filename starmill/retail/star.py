@@ -1,6 +1,7 @@
 """The star schema: four dimensions around a sales fact, and the checks it must pass."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from math import prod
 from typing import NamedTuple
 
@@ -14,13 +15,12 @@ from starmill.functions.money import gross_amount, net_amount
 from starmill.functions.text import full_name
 from starmill.operators.dimensions import build_date_dimension, build_dimension, resolve_date_key, star_join
 from starmill.operators.frames import named, rows_of, union_by_name
-from starmill.operators.joins import lookup_buckets, lookup_each, measured
+from starmill.operators.joins import lookup_buckets, lookup_each, measured, salt_column, store_for_lookup
 from starmill.operators.keys import add_surrogate_key
 from starmill.quality import checks
 from starmill.quality.gate import QualityError, enforce, report
 from starmill.retail.tables import LOOKUP_ORDER, Sources
-from starmill.sources.parquet import COMPACT, compact_for
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, materialize_compactly
 
 # A product is premium from this unit cost upwards.
 PREMIUM_COST = 9
@@ -112,10 +112,17 @@ def fact_rows(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return _with_amounts(_resolve_keys(sales, dimensions))
 
 
-def build_fact_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One numbered row per sale and matching combination of dimension rows. Undated and orphan sales drop out."""
+def build_fact_sales(sales: DataFrame, dimensions: Dimensions, *, by_customer: bool = False) -> DataFrame:
+    """One numbered row per sale and matching combination of dimension rows. Undated and orphan sales drop out.
+
+    The rows are stored in key order, which suits publishing. Stored ``by_customer``, they need no second copy in
+    ``flatten`` when the customers are too many to broadcast, but then carry a salt column for that join.
+    """
     resolved = _resolve_keys(sales, dimensions, in_buckets=True)
-    return _with_amounts(add_surrogate_key(resolved, "sale_sk", resolved.columns))
+    store = materialize_compactly
+    if by_customer:
+        store = store_for_lookup(dimensions.dim_customer, "customer_sk", skewed_like=resolved)
+    return _with_amounts(add_surrogate_key(resolved, "sale_sk", resolved.columns, store=store))
 
 
 def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -135,7 +142,7 @@ def build_folded_fact(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     folded = dimensions._replace(**{f"dim_{entity}": measured(key_ranges(entity)) for entity in LOOKUP_ORDER})
     resolved = _resolve_keys(sales, folded, in_buckets=True)
     # A lookup in buckets has stored the sales already, and joins them where they lie.
-    stored = resolved if lookup_buckets(folded.dim_customer) else materialize(resolved, options=compact_for(resolved))
+    stored = resolved if lookup_buckets(folded.dim_customer) else materialize_compactly(resolved)
     ranges = {f"{entity}_sk": F.col(f"{entity}_sk") for entity in LOOKUP_ORDER}
     last_keys = [(keys["first"] + keys["further"]).alias(key) for key, keys in ranges.items()]
     unfolded = {key: keys["first"] for key, keys in ranges.items()}
@@ -169,17 +176,17 @@ def standard_checks(star: StarSchema) -> list[DataFrame]:
 
 def quality_report(sources: Sources) -> DataFrame:
     """The nine checks' results on the star schema that the sources give, as a dry run of the gate."""
-    return report(standard_checks(_build_for_gate(sources)))
+    return report(standard_checks(_build_for_gate(sources, build_fact_sales)))
 
 
-def build_checked_star_schema(sources: Sources) -> StarSchema:
+def build_checked_star_schema(sources: Sources, *, by_customer: bool = False) -> StarSchema:
     """Build the five tables and gate them; a ``QualityError`` names every failed check and carries the tables.
 
     An undated sale would vanish in the date lookup unseen by the nine checks, so the source is checked for it too.
     If master ids repeat, the refusal is certain. The remaining checks then run on the folded fact, which the error
-    carries as ``folded_fact_sales``.
+    carries as ``folded_fact_sales``. ``by_customer`` lays the fact out for ``flatten``, as in ``build_fact_sales``.
     """
-    star = _build_for_gate(sources)
+    star = _build_for_gate(sources, partial(build_fact_sales, by_customer=by_customer))
     tables = star._asdict()
     if COPIES in star.fact_sales.columns:
         tables[FOLDED_FACT] = tables.pop("fact_sales")
@@ -198,7 +205,8 @@ def flatten(star: StarSchema, columns: Sequence[str]) -> DataFrame:
         key: dimension.select(key, *(name for name in dimension.columns if name in columns and name != key))
         for key, dimension in dimensions_by_key(star).items()
     }
-    facts = star.fact_sales.select(*(name for name in star.fact_sales.columns if name in columns or name in needed))
+    wanted = {*columns, *needed, *map(salt_column, needed)}
+    facts = star.fact_sales.select(*(name for name in star.fact_sales.columns if name in wanted))
     return star_join(facts, needed, in_buckets=True).select(*columns)
 
 
@@ -211,10 +219,10 @@ def _copied(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
-def _build_for_gate(sources: Sources) -> StarSchema:
+def _build_for_gate(sources: Sources, build_whole_fact: Callable[[DataFrame, Dimensions], DataFrame]) -> StarSchema:
     tasks = {"dimensions": lambda: build_dimensions(sources), "ids_repeat": lambda: _master_ids_repeat(sources)}
     dimensions, ids_repeat = concurrently(sources.sales.sparkSession, tasks).values()
-    build_fact = build_folded_fact if ids_repeat else build_fact_sales
+    build_fact = build_folded_fact if ids_repeat else build_whole_fact
     return StarSchema(*dimensions, build_fact(sources.sales, dimensions))
 
 
@@ -226,7 +234,7 @@ def _foreign_key_checks(star: StarSchema) -> list[DataFrame]:
         return [results.where(F.col("check_name").startswith(f"fk:{key}->")) for key in parents]
 
     each_range = ({"key": F.lit(key), "first": key, "further": F.col(LAST_KEYS)[key] - F.col(key)} for key in parents)
-    ranges = materialize(fact.select(rows_of(each_range)).distinct(), options=COMPACT)
+    ranges = materialize_compactly(fact.select(rows_of(each_range)).distinct())
 
     def all_keys(key: str) -> DataFrame:
         keys = F.sequence("first", F.col("first") + F.col("further"))

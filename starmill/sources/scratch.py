@@ -12,6 +12,7 @@ from starmill.functions import quoted
 from starmill.session import temporary_settings
 from starmill.sources.ddl import external_definition
 from starmill.sources.files import Location, OwnFolder, unique_name
+from starmill.sources.parquet import compact_for
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BUCKETS = 100_000
@@ -49,6 +50,11 @@ def materialize(
     return _store(rows, spark, scratch_path(spark, "table"), options)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a large table."""
+    return materialize(rows, options=compact_for(rows))
+
+
 def materialize_in_buckets(
     rows: DataFrame, key: str | Sequence[str], options: Mapping[str, str] | None = None, *, buckets: int | None = None
 ) -> DataFrame:

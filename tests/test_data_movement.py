@@ -15,6 +15,7 @@ from starmill.retail import refresh
 from starmill.retail.star import (
     StarSchema,
     build_dimensions,
+    build_fact_sales,
     build_folded_fact,
     build_star_schema,
     quality_report,
@@ -145,6 +146,19 @@ def test_joining_the_fact_back_to_its_dimensions_adds_no_shuffle_of_the_sales(sh
     assert shuffles_per_sale(star_schema_transform) == 1
 
 
+def test_the_flat_table_stores_the_sales_only_to_look_them_up_and_to_number_them(session, data_dir, stored_sales):
+    assert_matches_sql(star_schema_transform(session, data_dir), statement_of(star_schema_transform), data_dir)
+    assert len(stored_sales) == 2
+
+
+def test_a_fact_stored_by_customer_has_the_same_numbered_rows(session, data_dir):
+    given = read_sources(session, data_dir)
+    dimensions = build_dimensions(given)
+    in_key_order = build_fact_sales(given.sales, dimensions)
+    by_customer = build_fact_sales(given.sales, dimensions, by_customer=True)
+    assert_same_rows(by_customer.select(in_key_order.columns), in_key_order)
+
+
 def test_the_fact_is_shuffled_to_number_it_and_once_per_layout(shuffles_per_sale):
     assert shuffles_per_sale(warehouse.fact_hash_layout) == 3
 

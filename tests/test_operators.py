@@ -15,7 +15,7 @@ from starmill.operators.baskets import Baskets, mine_itemsets
 from starmill.operators.dedup import keep_first, keep_latest
 from starmill.operators.graph import connected_components
 from starmill.operators.history import aggregate_as_of, diff_snapshots
-from starmill.operators.joins import lookup, lookup_each, mark_listed
+from starmill.operators.joins import lookup, lookup_each, mark_listed, store_for_lookup
 from starmill.operators.keys import add_surrogate_key
 from starmill.operators.linkage import link_equal, near_spellings
 from starmill.operators.ranking import sample_per_group, top_per_group
@@ -80,6 +80,16 @@ def test_a_lookup_in_buckets_equals_a_plain_join_and_spreads_a_hot_key(skewed, s
     assert largest_share(joined) < 0.7
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_stored_for_a_lookup_join_as_plain_ones_and_spread_a_hot_key(skewed, strained_frame, how):
+    table = strained_frame("key long, label string", [(0, "hot"), (0, "again"), (10, "cold"), (None, "null")])
+    stored = store_for_lookup(table, "key", skewed_like=skewed)(skewed)
+    joined, plain = lookup_each(stored, {"key": table}, how), skewed.join(table, "key", how)
+    assert joined.columns == plain.columns
+    assert_same_rows(*(both.groupBy("key", "label").sum("id") for both in (joined, plain)))
+    assert largest_share(joined) < 0.7
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_listed_keys_are_marked_exactly_even_if_the_filter_is_full(strained_frame, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
